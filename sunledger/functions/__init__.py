@@ -1,5 +1,7 @@
 """Column expressions. All are built-in Spark functions, so they stay in generated code."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,3 +10,8 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(names: Iterable[str]) -> list[str]:
+    """Names from a file's header, made safe to select whatever characters they hold."""
+    return ["`" + name.replace("`", "``") + "`" for name in names]

@@ -1,12 +1,12 @@
 """The two fleet-wide models of AC power, fitted by MLlib."""
 
 import math
-from collections.abc import Sequence
+import sys
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,32 +15,37 @@ from sunledger.columns import FEATURES, LABEL, LINEAR_MODEL, TREE_MODEL
 from sunledger.errors import MissingInputError, NotEnoughDataError
 from sunledger.functions.metrics import residual, row_count
 from sunledger.functions.numbers import is_finite, varies
-from sunledger.session import shared_folder
+from sunledger.operators.ordering import equal_count_edges
+from sunledger.session import checkpoint, task_count
 from sunledger.sources import files
 
-WEIGHT = "copies"
+VECTOR = "features"
+WEIGHT = "weight"
 
 # Boosting launches hundreds of stages. Below the first size a task costs more to start than to run;
-# above the second its binned rows no longer cache comfortably.
-MIN_ROWS_PER_TASK = 40_000
-MAX_ROWS_PER_TASK = 2_000_000
-
-
-def assembler(features: Sequence[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(features), outputCol="features")
+# above the second its rows no longer cache comfortably.
+CELLS_PER_TASK = (80_000, 2_000_000)
 
 
 @dataclass(frozen=True)
 class PowerModel:
-    """A fitted regressor together with the order of its features."""
+    """A fitted regressor, the steps that make its input vector, and the order of its features."""
 
     name: str
     features: tuple[str, ...]
-    regressor: LinearRegressionModel | GBTRegressionModel
+    steps: PipelineModel
+
+    @property
+    def regressor(self) -> LinearRegressionModel | GBTRegressionModel:
+        return self.steps.stages[-1]
+
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add the vector that the regressor reads to rows whose features are finite."""
+        return PipelineModel(self.steps.stages[:-1]).transform(rows).select(rows["*"], VECTOR)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the unclipped `prediction` to rows whose features are finite."""
-        return self._stages().transform(rows).drop("features")
+        """Add the unclipped `prediction`."""
+        return self.regressor.transform(self.with_vector(rows)).drop(VECTOR)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `prediction`, and `residual` where the label is finite."""
@@ -48,9 +53,9 @@ class PowerModel:
 
     def save(self, spark: SparkSession, folder: str, **facts: Any) -> None:
         """Replace the model in a folder. Its card, written last, also records the given facts."""
-        self._stages().write().overwrite().save(folder)
-        card = {"name": self.name, "features": self.features, **facts}
-        files.write_note(spark, f"{folder}/card.json", card)
+        files.write_note(spark, f"{folder}/card.json", {})
+        self.steps.write().overwrite().save(f"{folder}/steps")
+        files.write_note(spark, f"{folder}/card.json", {"name": self.name, "features": self.features, **facts})
 
     @staticmethod
     def card(spark: SparkSession, folder: str) -> dict[str, Any]:
@@ -62,11 +67,7 @@ class PowerModel:
         card = cls.card(spark, folder)
         if not card:
             raise MissingInputError(f"No finished model at {folder}. Fit and save one first.")
-        inputs, regressor = PipelineModel.load(folder).stages
-        return cls(card["name"], tuple(inputs.getInputCols()), regressor)
-
-    def _stages(self) -> PipelineModel:
-        return PipelineModel([assembler(self.features), self.regressor])
+        return cls(card["name"], tuple(card["features"]), PipelineModel.load(f"{folder}/steps"))
 
 
 @dataclass(frozen=True)
@@ -92,13 +93,19 @@ class ElasticNet:
             maxIter=1000,
             tol=1e-12,
         )
-        vectors = assembler(self.features).transform(train.withColumns(idle))
-        return PowerModel(LINEAR_MODEL, self.features, regression.fit(vectors))
+        assembler = VectorAssembler(inputCols=list(self.features), outputCol=VECTOR)
+        fitted = regression.fit(assembler.transform(train.withColumns(idle)))
+        return PowerModel(LINEAR_MODEL, self.features, PipelineModel([assembler, fitted]))
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees with squared error and no subsampling."""
+    """Gradient-boosted trees with squared error and no subsampling.
+
+    Boosting passes over its input once per level of every tree, and it sees only which bin each feature
+    falls in. So the examples are first folded into one cell per combination of bins, with their count and
+    mean label. Under squared error that gives the same trees, and the cells stop growing with the fleet.
+    """
 
     features: tuple[str, ...] = FEATURES
     trees: int = 60
@@ -108,33 +115,46 @@ class BoostedTrees:
     seed: int = 42
 
     def fit(self, train: DataFrame) -> PowerModel:
-        # MLlib cuts the lineage of its residuals only if the session has a checkpoint folder.
-        shared_folder(train.sparkSession)
-        boosting = GBTRegressor(
+        """Reads `train` twice: for the bin edges and for the cells."""
+        if train.isEmpty():
+            raise NotEnoughDataError("There are no examples to fit the trees on.")
+        # Whole-number features, such as the hour, have few values and serve as their own bins.
+        measures = [name for name, kind in train.select(*self.features).dtypes if kind == "double"]
+        inputs = [f"{name}_bin" if name in measures else name for name in self.features]
+        binning = [self._bucketizer(train, measures)] if measures else []
+        assembler = VectorAssembler(inputCols=inputs, outputCol=VECTOR)
+
+        binned = PipelineModel(binning).transform(train)
+        cells = checkpoint(binned.groupBy(*inputs).agg(F.avg(LABEL).alias(LABEL), row_count(WEIGHT)))
+        # MLlib samples its input, so the seed repeats a fit only if the cells are laid out by content.
+        tasks = task_count(train.sparkSession, cells.count(), *CELLS_PER_TASK)
+        vectors = assembler.transform(cells.repartition(tasks, *inputs).sortWithinPartitions(*inputs))
+        # Bucketizer declares its bins unordered categories. Without that note the trees split on thresholds.
+        ordinal = vectors.select(VECTOR, LABEL, WEIGHT).withMetadata(VECTOR, {})
+        fitted = self._boosting().fit(checkpoint(ordinal))
+        return PowerModel(TREE_MODEL, self.features, PipelineModel([*binning, assembler, fitted]))
+
+    def _bucketizer(self, train: DataFrame, measures: list[str]) -> Bucketizer:
+        """Bins of equal count that include their upper edge.
+
+        Bin 0 is left empty: MLlib only estimates whether zeros occur, and might fold it into bin 1.
+        """
+        splits = [
+            [-math.inf, -sys.float_info.max, *(math.nextafter(edge, math.inf) for edge in edges), math.inf]
+            for edges in equal_count_edges(train, measures, self.max_bins)
+        ]
+        return Bucketizer(splitsArray=splits, inputCols=measures, outputCols=[f"{m}_bin" for m in measures])
+
+    def _boosting(self) -> GBTRegressor:
+        return GBTRegressor(
             labelCol=LABEL,
             weightCol=WEIGHT,
             maxIter=self.trees,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
-            maxBins=self.max_bins,
+            maxBins=self.max_bins + 1,
             seed=self.seed,
         )
-        vectors = assembler(self.features).transform(self._laid_out(train))
-        return PowerModel(TREE_MODEL, self.features, boosting.fit(vectors))
-
-    def _laid_out(self, train: DataFrame) -> DataFrame:
-        """Fold copies into weights, and place and order the rows by their content alone.
-
-        MLlib picks bin edges from a sample, so a seed repeats a fit only if the layout repeats too.
-        """
-        rows = train.count()
-        if rows == 0:
-            raise NotEnoughDataError("There are no examples to fit the trees on.")
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        tasks = max(math.ceil(rows / MAX_ROWS_PER_TASK), min(cores, math.ceil(rows / MIN_ROWS_PER_TASK)))
-        content = [*self.features, LABEL]
-        weighted = train.groupBy(*content).agg(row_count(WEIGHT))
-        return weighted.repartition(tasks, *content).sortWithinPartitions(*content)
 
 
 Estimator = ElasticNet | BoostedTrees

@@ -20,7 +20,7 @@ from sunledger.functions.metrics import rmse, row_count
 from sunledger.functions.numbers import finite_or_null, is_finite, not_null
 from sunledger.functions.times import DAY, REPORT_INTERVAL, period_number, second_of_day, shift_time
 from sunledger.models.kernels import gru
-from sunledger.session import checkpoint
+from sunledger.session import checkpoint, task_count
 
 SLOTS = DAY // REPORT_INTERVAL
 
@@ -28,8 +28,8 @@ SLOTS = DAY // REPORT_INTERVAL
 HISTORY_DAYS = 7
 MAX_HISTORY_AGE = 28
 
-MIN_DAYS_PER_SHARD = 500
-MAX_DAYS_PER_SHARD = 50_000
+# The fewest and the most inverter days that one training task should get.
+DAYS_PER_TASK = (500, 50_000)
 
 
 def daily_profiles(raw: DataFrame) -> DataFrame:
@@ -90,8 +90,7 @@ class RecurrentForecaster:
         weights = gru.initial_weights(self.seed)
         if count == 0:
             raise NotEnoughDataError("No inverter has two days of readings to train the network on.")
-        cores = days.sparkSession.sparkContext.defaultParallelism
-        tasks = max(math.ceil(count / MAX_DAYS_PER_SHARD), min(cores, math.ceil(count / MIN_DAYS_PER_SHARD)))
+        tasks = task_count(days.sparkSession, count, *DAYS_PER_TASK)
         # A hash deals and shuffles the days, so a retried task repeats its steps exactly.
         dealt = days.withColumn("draw", F.xxhash64(*INVERTER, "day_no", F.lit(self.seed)))
         shards = checkpoint(

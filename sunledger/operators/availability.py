@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sunledger.columns import INVERTER, LABEL, PLANT_TIME, READING_ID, WEATHER_MEASURES
 from sunledger.functions.numbers import finite_or_null, is_finite, not_null
-from sunledger.functions.times import MINUTE, REPORT_INTERVAL
+from sunledger.functions.times import HOUR, MINUTE, REPORT_INTERVAL
 from sunledger.operators import timelines
 
 WEATHER_TOLERANCE = 30 * MINUTE
@@ -38,18 +38,49 @@ def reporting_gaps(generation: DataFrame, interval: int = REPORT_INTERVAL) -> Da
     return silences.withColumn("missed_reports", F.floor(seconds / interval) - 1)
 
 
-def daylight_outages(
-    readings: DataFrame, min_irradiation: float = CLEAR_DAYLIGHT, interval: int = REPORT_INTERVAL
-) -> DataFrame:
-    """The episodes in which an inverter kept reporting no output in clear daylight.
+def _inverter_times(readings: DataFrame, min_irradiation: float) -> DataFrame:
+    """Per inverter and time: its mean finite `power` and `sunshine`, and whether it was `down`.
 
-    A time counts only if all its rows agree. A missing or a producing report ends the episode.
+    It was down if all its rows there report no output in clear daylight.
     """
-    idle_in_sun = (F.col(LABEL) <= 0) & (F.col("irradiation") > min_irradiation)
-    down = (
+    return (
         readings.where(not_null("source_key"))
         .groupBy(*INVERTER, "ts")
-        .agg(F.bool_and(idle_in_sun).alias("down"))
-        .where("down")
+        .agg(
+            F.bool_and((F.col(LABEL) <= 0) & (F.col("irradiation") > min_irradiation)).alias("down"),
+            F.avg(finite_or_null(LABEL)).alias("power"),
+            F.avg(finite_or_null("irradiation")).alias("sunshine"),
+        )
     )
+
+
+def daylight_outages(
+    readings: DataFrame, min_irradiation: float = CLEAR_DAYLIGHT, interval: int = REPORT_INTERVAL
+) -> DataFrame:
+    """The episodes in which an inverter was down. A missing or a producing report ends an episode."""
+    down = _inverter_times(readings, min_irradiation).where("down")
     return timelines.episodes(down, INVERTER, interval).withColumnRenamed("times", "down_times")
+
+
+def outage_energy_loss(
+    readings: DataFrame, min_irradiation: float = CLEAR_DAYLIGHT, interval: int = REPORT_INTERVAL
+) -> DataFrame:
+    """Per inverter that was ever down: its availability in clear daylight, and the energy that it lost.
+
+    The loss is the sunshine that it missed, at the yield that it has when it works. It is null for an
+    inverter that never worked.
+    """
+    down, sunshine = F.col("down"), F.col("sunshine")
+    working = (F.col("power") > 0) & (sunshine > min_irradiation)
+    power_per_sunshine = F.sum(F.when(working, F.col("power"))) / F.sum(F.when(working, sunshine))
+    down_times, working_times = F.count_if(down), F.count_if(working)
+    return (
+        _inverter_times(readings, min_irradiation)
+        .groupBy(*INVERTER)
+        .agg(
+            down_times.alias("down_times"),
+            F.try_divide(working_times, working_times + down_times).alias("availability"),
+            (F.sum(F.when(down, sunshine)) * power_per_sunshine * (interval / HOUR)).alias("lost_kwh"),
+        )
+        .where(F.col("down_times") > 0)
+    )

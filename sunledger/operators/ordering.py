@@ -62,6 +62,42 @@ def running_totals(counts: DataFrame, order: Sequence[str], weights: Sequence[st
     return sliced.withColumns(added).drop("_slice")
 
 
+def cumulative_counts(rows: DataFrame, columns: Sequence[str], tallies: Mapping[str, Column]) -> DataFrame:
+    """The exact distributions of several finite columns, from one pass.
+
+    There is a row per column, given by its `place` in `columns`, and distinct `value`. Each tally `t` counts
+    the rows that meet its condition: `t` at that value, `t_so_far` at or below it, and `t_total` in all.
+    """
+    values = F.array(*(F.col(name).cast("double") for name in columns))
+    counts = (
+        rows.select("*", F.posexplode(values).alias("place", "value"))
+        .groupBy("place", "value")
+        .agg(*(F.count_if(condition).alias(name) for name, condition in tallies.items()))
+    )
+    # The columns share one running total. Each holds every row once, so the earlier ones' part is known.
+    own = {}
+    for name in tallies:
+        total = F.expr(f"{name}_total div {len(columns)}")
+        own[f"{name}_so_far"] = F.col(f"{name}_so_far") - F.col("place") * total
+        own[f"{name}_total"] = total
+    return running_totals(counts, ["place", "value"], list(tallies)).withColumns(own)
+
+
+def equal_count_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> list[list[float]]:
+    """Per finite column, the ascending values that end each of at most `bins` bins of about equal count.
+
+    The last bin is open, so a column has fewer than `bins` edges.
+    """
+    counts = cumulative_counts(rows, columns, {"rows": F.lit(True)})
+
+    def full_bins(rows_so_far: str) -> Column:
+        return F.least(F.expr(f"({rows_so_far}) * {bins} div rows_total"), F.lit(bins - 1))
+
+    ends_a_bin = full_bins("rows_so_far") > full_bins("rows_so_far - rows")
+    edges = counts.where(ends_a_bin).select("place", "value").collect()
+    return [sorted(edge.value for edge in edges if edge.place == place) for place in range(len(columns))]
+
+
 def ranks_in_groups(
     rows: DataFrame, keys: Sequence[str], value: str, group_limit: int = GROUP_ROW_LIMIT
 ) -> DataFrame:

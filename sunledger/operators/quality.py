@@ -9,11 +9,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.columns import LABEL, PLANT_TIME, POWER_MEASURES, WEATHER_MEASURES
+from sunledger.columns import INVERTER, LABEL, PLANT_TIME, POWER_MEASURES, WEATHER_MEASURES
 from sunledger.functions.metrics import row_count
 from sunledger.functions.numbers import finite_or_null, is_finite, is_present, not_null, population_std
-from sunledger.functions.times import calendar_parts, canonical_time, parse_time, utc_date
+from sunledger.functions.times import (
+    DAY,
+    HOUR,
+    LATE_AFTER,
+    REPORT_INTERVAL,
+    arrived_late,
+    calendar_parts,
+    canonical_time,
+    parse_time,
+    utc_date,
+)
 from sunledger.operators.readings import is_daylight
+from sunledger.operators.timelines import episodes
+from sunledger.session import checkpoint
+
+# A sensor counts as frozen after this many consecutive reports with the very same values.
+MIN_FROZEN_REPORTS = 4
+
+DELAY_CLASSES = {"after_1h": HOUR, "after_6h": LATE_AFTER, "after_24h": DAY}
 
 
 def audit_times(rows: DataFrame, pattern: str) -> DataFrame:
@@ -121,3 +138,49 @@ def stage_counts(generation: DataFrame, weather: DataFrame) -> DataFrame:
             pairs("complete", "lit_and_complete").alias("example_rows"),
         )
     )
+
+
+def frozen_sensors(weather: DataFrame, min_reports: int = MIN_FROZEN_REPORTS) -> DataFrame:
+    """The episodes in which a weather sensor repeated the same three values, report after report.
+
+    Such rows pass cleaning, and teach the models that power changes while the weather does not.
+    """
+    keys = ["plant_id", "source_key", *WEATHER_MEASURES]
+    reports = weather.where(not_null(*PLANT_TIME, "source_key") & is_finite(*WEATHER_MEASURES))
+    runs = episodes(reports.select(*keys, "ts").distinct(), keys, REPORT_INTERVAL)
+    return runs.where(F.col("times") >= min_reports).withColumnRenamed("times", "reports")
+
+
+def mistyped_inverter_keys(generation: DataFrame) -> DataFrame:
+    """Inverter names that differ from a more frequent name of their plant only in case or outer spaces.
+
+    Every other job compares names exactly, so each of these shows up there as an inverter of its own.
+    """
+    names = checkpoint(
+        generation.where(not_null(*INVERTER))
+        .groupBy(*INVERTER)
+        .agg(row_count())
+        .withColumn("folded", F.lower(F.trim("source_key")))
+    )
+    usual = F.min(F.struct((-F.col("row_count")).alias("rarity"), "source_key", "row_count"))
+    intended = names.groupBy("plant_id", "folded").agg(
+        usual["source_key"].alias("likely_key"), usual["row_count"].alias("likely_key_rows")
+    )
+    variants = names.join(intended, ["plant_id", "folded"]).where(F.col("source_key") != F.col("likely_key"))
+    return variants.drop("folded")
+
+
+def arrival_delays(rows: DataFrame) -> DataFrame:
+    """Per feed and plant, how many rows arrive before their own time, and how many hours after it.
+
+    This shows how much a streaming join sets aside for a given patience.
+    """
+    return (
+        rows.where(not_null(*PLANT_TIME))
+        .groupBy("feed", "plant_id")
+        .agg(
+            row_count(),
+            F.count_if(F.col("received_at") < F.col("ts")).alias("ahead_of_time"),
+            *(F.count_if(arrived_late(seconds)).alias(name) for name, seconds in DELAY_CLASSES.items()),
+        )
+    )

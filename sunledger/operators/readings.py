@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.columns import CALENDAR, FEATURES, LABEL, PLANT_TIME, READING_ID, WEATHER_MEASURES
+from sunledger.functions import quoted
 from sunledger.functions.numbers import is_finite, is_present
 from sunledger.functions.times import calendar_parts, canonical_time
 
@@ -28,7 +29,7 @@ def attach_weather(
     over all tasks, and adaptive execution splits what skew is left, such as readings without a key.
     """
     joined = generation.join(weather.select(*PLANT_TIME, *carried), list(PLANT_TIME), "left")
-    return joined.select(*(f"`{name}`" for name in generation.columns), *carried)
+    return joined.select(*quoted(generation.columns), *carried)
 
 
 def integrate(generation: DataFrame, weather: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def integrate(generation: DataFrame, weather: DataFrame) -> DataFrame:
 
     Everything that follows from `ts` is derived after the join, so it is not shuffled.
     """
-    own = [f"`{name}`" for name in generation.columns if name != "feed"]
+    own = quoted(name for name in generation.columns if name != "feed")
     joined = attach_weather(generation, weather)
     derived = joined.withColumns({"date_time": canonical_time("ts"), **calendar_parts("ts")})
     return derived.select(*own, *CALENDAR, *WEATHER_MEASURES)

@@ -10,7 +10,7 @@ from sunledger.columns import FEATURES, INVERTER, LABEL, READING_ID
 from sunledger.functions.metrics import r_squared, residual, rmse, row_count
 from sunledger.functions.numbers import is_finite, population_std
 from sunledger.functions.times import DAY, shift_time
-from sunledger.operators.ordering import running_totals
+from sunledger.operators.ordering import cumulative_counts
 from sunledger.operators.splits import TimeSplit
 
 VARIABLES = (*FEATURES, LABEL)
@@ -36,24 +36,13 @@ def correlations(examples: DataFrame, variables: Sequence[str] = VARIABLES) -> D
 def drift(split: TimeSplit, variables: Sequence[str] = VARIABLES) -> DataFrame:
     """Per variable: both means, the exact Kolmogorov-Smirnov distance between the sides, and the share
     of test values outside the train range. There are no rows if a side is empty.
-
-    The distinct values of all variables share one running total. Each variable holds every example once,
-    so the part that belongs to earlier variables is known and is subtracted.
     """
-    values = F.array(*(F.col(name).cast("double") for name in variables))
-    counts = (
-        split.examples.where(F.lit(split.usable))
-        .select(split.is_train.alias("is_train"), F.posexplode(values).alias("place", "value"))
-        .groupBy("place", "value")
-        .agg(F.count_if("is_train").alias("train"), F.count_if(~F.col("is_train")).alias("test"))
-    )
-    ordered = running_totals(counts, ["place", "value"], ["train", "test"])
-    place, value, train, test = map(F.col, ("place", "value", "train", "test"))
-    train_so_far = F.col("train_so_far") - place * F.col("train_total")
-    test_so_far = F.col("test_so_far") - place * F.col("test_total")
-    distance = F.abs(train_so_far / F.col("train_total") - test_so_far / F.col("test_total"))
+    sides = {"train": split.is_train, "test": ~split.is_train}
+    counts = cumulative_counts(split.examples.where(F.lit(split.usable)), variables, sides)
+    value, train, test, train_so_far = map(F.col, ("value", "train", "test", "train_so_far"))
+    distance = F.abs(train_so_far / F.col("train_total") - F.col("test_so_far") / F.col("test_total"))
     outside = (train_so_far == 0) | (train_so_far - train == F.col("train_total"))
-    return ordered.groupBy(F.lit(list(variables))[place].alias("variable")).agg(
+    return counts.groupBy(F.lit(list(variables))[F.col("place")].alias("variable")).agg(
         (F.sum(value * train) / F.sum(train)).alias("train_mean"),
         (F.sum(value * test) / F.sum(test)).alias("test_mean"),
         F.max(distance).alias("ks_distance"),

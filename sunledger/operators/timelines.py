@@ -42,7 +42,7 @@ def gaps(rows: DataFrame, keys: Sequence[str], min_seconds: int) -> DataFrame:
     )
 
 
-def _chain(spans: DataFrame, group: Sequence[str], max_step: int, totals: Sequence[str]) -> DataFrame:
+def _chain(spans: DataFrame, group: Sequence[str], max_step: int) -> DataFrame:
     """Merge the spans of a group that start at most `max_step` seconds after the one before ends."""
     in_order = Window.partitionBy(*group).orderBy("first_ts")
     continues = F.col("first_ts") <= shift_time(F.lag("last_ts").over(in_order), max_step)
@@ -53,34 +53,29 @@ def _chain(spans: DataFrame, group: Sequence[str], max_step: int, totals: Sequen
         .agg(
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
-            *(F.sum(total).alias(total) for total in totals),
+            F.sum("times").alias("times"),
         )
         .drop("_chain")
     )
 
 
-def episodes(
-    times: DataFrame, keys: Sequence[str], max_step: int, summed: Sequence[str] = ()
-) -> DataFrame:
+def episodes(times: DataFrame, keys: Sequence[str], max_step: int) -> DataFrame:
     """The longest chains of times that follow each other within `max_step` seconds.
 
-    `times` has one row per series and `ts`. A chain gives its `first_ts`, `last_ts`, number of `times`
-    and the sums of the `summed` columns.
+    `times` has one row per series and `ts`. A chain gives its `first_ts`, `last_ts` and number of `times`.
     """
-    totals = ["times", *summed]
     points = times.select(
         *keys,
         period_number("ts", DAY).alias("_day"),
         F.col("ts").alias("first_ts"),
         F.col("ts").alias("last_ts"),
         F.lit(1).alias("times"),
-        *summed,
     )
-    daily = _chain(points, [*keys, "_day"], max_step, totals)
+    daily = _chain(points, [*keys, "_day"], max_step)
     # Chains near midnight, at most two a day, meet in one group per series. The others are final.
     interior = (second_of_day("first_ts") >= max_step) & (second_of_day("last_ts") < DAY - max_step)
     regrouped = daily.withColumn("_day", F.when(interior, F.col("_day")))
-    return _chain(regrouped, [*keys, "_day"], max_step, totals).drop("_day")
+    return _chain(regrouped, [*keys, "_day"], max_step).drop("_day")
 
 
 def nearest_join(

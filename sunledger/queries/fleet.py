@@ -116,6 +116,24 @@ FROM chained GROUP BY plant_id, source_key, outage
 """
 
 
+def outage_energy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each inverter's daylight outages cost in energy, to rank repairs by."""
+    return availability.outage_energy_loss(inputs.clean(spark, data_dir))
+
+
+OUTAGE_ENERGY_LOSS_SQL = f"""{CLEAN_SQL}, times AS (
+    SELECT plant_id, source_key, ts, bool_and(ac_power <= 0 AND irradiation > 0.1) AS down,
+           avg(ac_power) FILTER (isfinite(ac_power)) AS power,
+           avg(irradiation) FILTER (isfinite(irradiation)) AS sun, power > 0 AND sun > 0.1 AS working
+    FROM clean WHERE source_key IS NOT NULL GROUP BY plant_id, source_key, ts
+)
+SELECT plant_id, source_key, count(*) FILTER (down) AS down_times,
+       count(*) FILTER (working) / nullif(count(*) FILTER (working OR down), 0) AS availability,
+       0.25 * sum(sun) FILTER (down) * sum(power) FILTER (working) / sum(sun) FILTER (working) AS lost_kwh
+FROM times GROUP BY plant_id, source_key HAVING down_times > 0
+"""
+
+
 def plant_power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's curve of AC power against irradiation."""
     return production.power_curve(inputs.clean(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sunledger.columns import POWER_MEASURES, WEATHER_MEASURES
 from sunledger.operators import quality
 from sunledger.queries import inputs
-from sunledger.queries.inputs import EXAMPLES_SQL, FEEDS_SQL
+from sunledger.queries.inputs import EXAMPLES_SQL, FEEDS_SQL, GENERATION_SQL
 from sunledger.sources.feeds import Telemetry, stack
 
 
@@ -104,3 +104,53 @@ FROM (SELECT plant_id, 1 AS stage FROM generation
       UNION ALL SELECT plant_id, 5 FROM examples)
 GROUP BY plant_id
 """
+
+
+def frozen_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The episodes of an hour or more in which a weather sensor was stuck on the same values."""
+    return quality.frozen_sensors(inputs.weather(spark, data_dir))
+
+
+FROZEN_SENSORS_SQL = f"""{FEEDS_SQL}, reports AS (
+    SELECT DISTINCT ts, struct_pack(plant_id, source_key, ambient_temperature, module_temperature, irradiation)
+           AS state
+    FROM skies
+    WHERE plant_id IS NOT NULL AND source_key IS NOT NULL AND ts IS NOT NULL
+      AND isfinite(ambient_temperature) AND isfinite(module_temperature) AND isfinite(irradiation)
+), chained AS (
+    SELECT *, sum(if(step <= INTERVAL 15 MINUTE, 0, 1)) OVER (PARTITION BY state ORDER BY ts) AS episode
+    FROM (SELECT *, ts - lag(ts) OVER (PARTITION BY state ORDER BY ts) AS step FROM reports)
+)
+SELECT state.*, first_ts, last_ts, reports
+FROM (SELECT state, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS reports
+      FROM chained GROUP BY state, episode HAVING count(*) >= 4)
+"""
+
+
+def mistyped_inverter_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inverter names that are probably another name of the same plant in the wrong case or with spaces."""
+    telemetry = Telemetry.in_folder(spark, data_dir)
+    return quality.mistyped_inverter_keys(telemetry.unparsed(telemetry.generation_feeds))
+
+
+MISTYPED_INVERTER_KEYS_SQL = f"""{GENERATION_SQL}
+SELECT plant_id, source_key, count(*) AS row_count, first(source_key) OVER spellings AS likely_key,
+       first(count(*)) OVER spellings AS likely_key_rows
+FROM generation WHERE plant_id IS NOT NULL AND source_key IS NOT NULL GROUP BY plant_id, source_key
+WINDOW spellings AS (PARTITION BY plant_id, lower(trim(source_key, ' ')) ORDER BY count(*) DESC, source_key)
+QUALIFY source_key <> likely_key
+"""
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the rows of each feed and plant reach the collector."""
+    return quality.arrival_delays(stack([inputs.generation(spark, data_dir), inputs.weather(spark, data_dir)]))
+
+
+ARRIVAL_DELAYS_SQL = f"""{FEEDS_SQL}
+SELECT feed, plant_id, count(*) AS row_count, count(*) FILTER (received_at < ts) AS ahead_of_time,
+       count(*) FILTER (received_at > ts + INTERVAL 1 HOUR) AS after_1h,
+       count(*) FILTER (received_at > ts + INTERVAL 6 HOUR) AS after_6h,
+       count(*) FILTER (received_at > ts + INTERVAL 24 HOUR) AS after_24h
+FROM (FROM generation UNION ALL BY NAME FROM skies) WHERE plant_id IS NOT NULL AND ts IS NOT NULL GROUP BY ALL
+"""

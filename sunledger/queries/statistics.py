@@ -6,10 +6,12 @@ from sunledger.operators import readings, splits, statistics
 from sunledger.queries import inputs
 from sunledger.queries.inputs import R2_SQL, RMSE_SQL, SIDES_SQL
 
+VARIABLE_NAMES_SQL = """unnest(range(8)) AS place,
+    unnest(['irradiation', 'ambient_temperature', 'module_temperature', 'dc_power',
+            'hour', 'day', 'month', 'ac_power']) AS variable"""
+
 VARIABLES_SQL = f"""{SIDES_SQL}, variables AS MATERIALIZED (
-    SELECT row_id, side, unnest(range(8)) AS place,
-           unnest(['irradiation', 'ambient_temperature', 'module_temperature', 'dc_power',
-                   'hour', 'day', 'month', 'ac_power']) AS variable,
+    SELECT row_id, side, {VARIABLE_NAMES_SQL},
            unnest([irradiation, ambient_temperature, module_temperature, dc_power,
                    hour, day, month, ac_power]) AS x
     FROM (SELECT *, row_number() OVER () AS row_id FROM sides)
@@ -21,10 +23,15 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.correlations(inputs.examples(spark, data_dir))
 
 
-FEATURE_CORRELATIONS_SQL = f"""{VARIABLES_SQL}
-SELECT a.variable AS variable_a, b.variable AS variable_b, count(*) AS row_count,
-       CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS correlation
-FROM variables a JOIN variables b ON a.row_id = b.row_id AND a.place < b.place GROUP BY 1, 2
+FEATURE_CORRELATIONS_SQL = f"""{VARIABLES_SQL}, names AS (SELECT {VARIABLE_NAMES_SQL}), pairs AS (
+    SELECT a.variable AS variable_a, b.variable AS variable_b, a.x, b.x AS y
+    FROM variables a JOIN variables b ON a.row_id = b.row_id AND a.place < b.place
+)
+SELECT variable_a, variable_b, count(x) AS row_count,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+FROM (SELECT a.variable AS variable_a, b.variable AS variable_b FROM names a JOIN names b ON a.place < b.place)
+LEFT JOIN pairs USING (variable_a, variable_b)
+GROUP BY variable_a, variable_b
 """
 
 

@@ -1,5 +1,6 @@
 """Session settings, the cluster's shared folder, and running independent jobs side by side."""
 
+import math
 import tempfile
 import threading
 import uuid
@@ -73,6 +74,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def task_count(spark: SparkSession, rows: int, fewest: int, most: int) -> int:
+    """How many tasks an iterative fit should use: all cores if each gets its `fewest` rows, and as many
+    more as keep every task under `most`."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(math.ceil(rows / most), min(cores, math.ceil(rows / fewest)))
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

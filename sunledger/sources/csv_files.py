@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sunledger.errors import MissingInputError
+from sunledger.functions import quoted
 from sunledger.functions.times import ISO_PATTERN
 from sunledger.sources import files
 
@@ -40,10 +41,9 @@ def write_csv(
     rows: DataFrame, folder: str, single_file: bool = False, time_pattern: str = ISO_PATTERN
 ) -> None:
     """Replace a folder with the rows as CSV. `single_file` uses one task, so it suits small tables only."""
-    if single_file:
-        rows = rows.coalesce(1)
-    options = {**_DIALECT, "timestampFormat": time_pattern, "maxRecordsPerFile": MAX_ROWS_PER_FILE}
-    files.overwriting(rows).options(**options).csv(folder)
+    rows, rows_per_file = (rows.coalesce(1), 0) if single_file else (rows, MAX_ROWS_PER_FILE)
+    writer = files.overwriting(rows).option("maxRecordsPerFile", rows_per_file)
+    writer.options(**_DIALECT, timestampFormat=time_pattern).csv(folder)
 
 
 def read_csv(
@@ -66,7 +66,12 @@ def schema_from_header(spark: SparkSession, path: str, known: StructType) -> Str
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read every file that `write_csv` put in a folder, refusing one that was left half written."""
+    """Read every file that `write_csv` put in a folder, refusing one that was left half written.
+
+    Columns are found by name, since partitioning a table moves some of them to the end.
+    """
     if not files.is_complete(spark, folder):
         raise MissingInputError(f"No finished CSV export at {folder}. Run the stage that writes it first.")
-    return read_csv(spark, folder, schema)
+    wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = read_csv(spark, folder, schema_from_header(spark, folder, wanted))
+    return rows.select(*quoted(wanted.names))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.errors import MissingInputError
+from sunledger.functions import quoted
 from sunledger.functions.times import DAY_FIRST_PATTERN, ISO_PATTERN, parse_time
 from sunledger.session import split_skewed_joins
 from sunledger.sources import csv_files, files
@@ -83,8 +84,7 @@ class Feed:
             raise MissingInputError(f"Feed {self.name} at {self.path} lacks {', '.join(required)}.")
         rows = reader.schema(found).options(**csv_files.read_options(self.multi_line)).csv(path)
         rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
-        further = [f"`{name}`" for name in found.names if name not in declared.names]
-        return rows.select(*declared.names, *further)
+        return rows.select(*declared.names, *quoted(name for name in found.names if name not in declared.names))
 
 
 GENERATION_DAYFIRST = Feed("generation_dayfirst", GENERATION_SCHEMA, DAY_FIRST_PATTERN)

@@ -3,17 +3,18 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.errors import MissingInputError
+from sunledger.errors import ConfigurationError, MissingInputError
 from sunledger.session import fresh_folder
 from sunledger.sources import files
 
 DEFAULT_DATABASE = "sunledger"
 
 
-@dataclass(frozen=True)
+@dataclass
 class Warehouse:
     """Everything that the jobs store, under `root`.
 
@@ -25,6 +26,10 @@ class Warehouse:
     root: str
     database: str = DEFAULT_DATABASE
 
+    def __post_init__(self) -> None:
+        # The catalog would resolve a relative location against its own folder.
+        self.root = files.qualified(self.spark, self.root)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared folder, with a database of its own."""
@@ -51,7 +56,7 @@ class Warehouse:
 
     def replace_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a catalog table whole and return it as stored."""
-        self._create_database()
+        self._claim_database()
         if partition_by:
             rows = rows.hint("rebalance", *partition_by)
         writer = files.overwriting(rows).format("parquet").option("path", self.table_path(name))
@@ -63,8 +68,8 @@ class Warehouse:
         location, qualified, catalog = self.table_path(name), self._qualified(name), self.spark.catalog
         if not files.is_complete(self.spark, location):
             raise MissingInputError(f"No finished table {name} at {location}. Run the stage that writes it.")
+        self._claim_database()
         if not catalog.tableExists(qualified):
-            self._create_database()
             catalog.createTable(qualified, path=location, source="parquet")
             if any(column.isPartition for column in catalog.listColumns(qualified)):
                 catalog.recoverPartitions(qualified)
@@ -73,8 +78,11 @@ class Warehouse:
     def _qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
 
-    def _create_database(self) -> None:
-        self.spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-            args={"name": self.database, "location": self.path("tables")},
-        )
+    def _claim_database(self) -> None:
+        """Create the database, or check that it is this folder's: its tables must not be taken over."""
+        location = self.path("tables")
+        create = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location"
+        self.spark.sql(create, args={"name": self.database, "location": location})
+        found = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
+        if files.qualified(self.spark, found) != location:
+            raise ConfigurationError(f"Database {self.database} belongs to {found}. Use another for {self.root}.")

@@ -61,9 +61,23 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, allow_empty: bool = True) -> None:
     """The result has the SQL's column names, types and rows."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     found, wanted = ([(f.name, _plain_type(f.type)) for f in table.schema] for table in (actual, expected))
     assert found == wanted, f"found columns {found}, expected {wanted}"
+    assert allow_empty or expected.num_rows > 0, "the tables give this query nothing to find"
     assert_same_rows(actual, expected)
+
+
+def assert_near_rank(estimate, values: Iterable, probability: float) -> None:
+    """The estimate is one of the values, and its rank is within a thousandth of the quantile's."""
+    ordered = sorted(values)
+    first = math.floor((probability - 0.001) * len(ordered))
+    last = math.ceil((probability + 0.001) * len(ordered))
+    assert estimate in ordered[max(first, 1) - 1 : last], f"{estimate} is not near quantile {probability}"
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; the final one if the rows have been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
