@@ -5,7 +5,7 @@ first, and only those few numbers reach the solver.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -61,10 +61,11 @@ def fit_per_group(
     variables = [F.when(is_train, F.col(name).cast("double")) for name in (*features, LABEL)]
     places = range(len(variables))
 
+    @cache
     def covariance(first: int, second: int) -> Column:
         if first == second:
             return population_std(variables[first]) ** 2
-        return F.covar_pop(variables[min(first, second)], variables[max(first, second)])
+        return F.covar_pop(variables[first], variables[second]) if first < second else covariance(second, first)
 
     moments = rows.groupBy(*keys).agg(
         F.count_if(is_train).alias("train_rows"),

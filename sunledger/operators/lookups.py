@@ -4,27 +4,39 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.session import checkpoint
 
-BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_BYTE_LIMIT = 16 * 2**20
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """The size of a row of numbers, texts and arrays of numbers."""
+    size = F.lit(8 * (1 + len(rows.columns)))
+    for name, kind in rows.dtypes:
+        if kind == "string":
+            size += F.zeroifnull(F.octet_length(name))
+        elif kind.startswith("array"):
+            size += 8 * F.zeroifnull(F.array_size(name))
+    return size
 
 
 class Lookup:
-    """A narrow table with one row per key, computed once and counted.
+    """A table with one row per key, computed once and measured.
 
     Spark cannot tell in advance how few rows an aggregate leaves, so it would shuffle the large side of
-    the join by a key that may have two values. Counting first lets a small lookup be broadcast; a large
+    the join by a key that may have two values. Measuring first lets a small lookup be broadcast; a large
     one is joined by shuffle, where adaptive execution splits hot keys.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], broadcast_limit: int = BROADCAST_ROW_LIMIT):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTE_LIMIT):
         self.rows = checkpoint(rows)
-        self.size = self.rows.count()
+        size = self.rows.agg(F.sum(_row_bytes(self.rows))).first()[0] or 0
+        self.is_empty = size == 0
+        self._broadcast = size <= broadcast_bytes
         self._aliases = {key: f"_lookup_{key}" for key in keys}
-        self._broadcast = self.size <= broadcast_limit
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys, where null equals null."""
@@ -33,3 +45,8 @@ class Lookup:
             side = F.broadcast(side)
         same = (F.col(key).eqNullSafe(F.col(alias)) for key, alias in self._aliases.items())
         return rows.join(side, reduce(operator.and_, same), how).drop(*self._aliases.values())
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> Lookup:
+    """The keys that have more than `limit` rows."""
+    return Lookup(rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys), keys)

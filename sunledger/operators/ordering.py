@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.metrics import row_count
-from sunledger.operators.lookups import Lookup
+from sunledger.operators.lookups import Lookup, crowded_keys
 from sunledger.session import checkpoint
 
 # The largest group that one task may sort by itself.
@@ -36,10 +36,12 @@ def row_positions(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     """Number all rows from 0 in ascending order, nulls first. Ties take consecutive numbers.
 
     The input partition salts the ranges, so even a flood of equal rows spreads over many slices, and
-    a retried task salts its rows as before.
+    a retried task salts its rows as before. The number of slices is fixed, because equal rows compress to
+    almost nothing and adaptive execution would merge their slices again.
     """
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_origin", F.spark_partition_id())
-    ordered = salted.repartitionByRange(*order, "_origin").sortWithinPartitions(*order).drop("_origin")
+    ordered = salted.repartitionByRange(slices, *order, "_origin").sortWithinPartitions(*order).drop("_origin")
     offset = F.monotonically_increasing_id().bitwiseAND(2**_ROW_ID_BITS - 1)
     sliced = checkpoint(ordered.withColumns({"_slice": F.spark_partition_id(), "_offset": offset}))
     sizes = dict(sliced.groupBy("_slice").count().collect())
@@ -111,8 +113,8 @@ def ranks_in_groups(
         "rank": F.row_number().over(group.orderBy(value)).cast("long") - 1,
         "row_count": F.count("*").over(group),
     }
-    large = Lookup(rows.groupBy(*keys).count().where(F.col("count") > group_limit).select(*keys), keys)
-    if large.size == 0:
+    large = crowded_keys(rows, keys, group_limit)
+    if large.is_empty:
         return rows.withColumns(windowed)
 
     placed = row_positions(large.join_to(rows, "left_semi"), [*keys, value], "_position")

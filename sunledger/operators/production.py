@@ -7,6 +7,7 @@ from sunledger.columns import INVERTER, LABEL, PLANT_TIME, POWER_MEASURES, READI
 from sunledger.functions.metrics import row_count
 from sunledger.functions.numbers import finite_or_null, is_finite, not_null, population_std
 from sunledger.functions.times import HOUR, REPORT_INTERVAL, period_start, utc_date
+from sunledger.operators.lookups import Lookup
 from sunledger.operators.ordering import exact_quantiles
 from sunledger.operators.readings import daylight
 from sunledger.session import checkpoint
@@ -60,7 +61,7 @@ def inverter_efficiency(generation: DataFrame) -> DataFrame:
     )
     plants = inverters.groupBy("plant_id").agg((F.sum("ac") / F.sum("dc")).alias("plant_efficiency"))
     efficiency = F.col("ac") / F.col("dc")
-    return inverters.join(plants, "plant_id").select(
+    return Lookup(plants, ["plant_id"]).join_to(inverters).select(
         *INVERTER,
         "row_count",
         efficiency.alias("efficiency"),
@@ -81,7 +82,7 @@ def with_peer_power(readings: DataFrame, min_peers: int = MIN_PEERS) -> DataFram
         .agg(F.avg(LABEL).alias("power"))
     )
     medians = exact_quantiles(powers, PLANT_TIME, "power", {"peer_power": 0.5})
-    return powers.join(medians.where(F.col("row_count") >= min_peers).drop("row_count"), list(PLANT_TIME))
+    return Lookup(medians.where(F.col("row_count") >= min_peers).drop("row_count"), PLANT_TIME).join_to(powers)
 
 
 def underperforming_inverters(

@@ -23,6 +23,7 @@ from sunledger.functions.times import (
     parse_time,
     utc_date,
 )
+from sunledger.operators.lookups import Lookup
 from sunledger.operators.readings import is_daylight
 from sunledger.operators.timelines import episodes
 from sunledger.session import checkpoint
@@ -163,11 +164,12 @@ def mistyped_inverter_keys(generation: DataFrame) -> DataFrame:
         .withColumn("folded", F.lower(F.trim("source_key")))
     )
     usual = F.min(F.struct((-F.col("row_count")).alias("rarity"), "source_key", "row_count"))
-    intended = names.groupBy("plant_id", "folded").agg(
+    spelling = ["plant_id", "folded"]
+    intended = names.groupBy(*spelling).agg(
         usual["source_key"].alias("likely_key"), usual["row_count"].alias("likely_key_rows")
     )
-    variants = names.join(intended, ["plant_id", "folded"]).where(F.col("source_key") != F.col("likely_key"))
-    return variants.drop("folded")
+    compared = Lookup(intended, spelling).join_to(names)
+    return compared.where(F.col("source_key") != F.col("likely_key")).drop("folded")
 
 
 def arrival_delays(rows: DataFrame) -> DataFrame:

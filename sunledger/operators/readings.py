@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from sunledger.columns import CALENDAR, FEATURES, LABEL, PLANT_TIME, READING_ID, WEATHER_MEASURES
 from sunledger.functions import quoted
-from sunledger.functions.numbers import is_finite, is_present
+from sunledger.functions.numbers import is_finite, is_present, not_null
 from sunledger.functions.times import calendar_parts, canonical_time
+from sunledger.operators.lookups import crowded_keys
+
+# A plant and time should have one weather row. Beyond this many it is joined apart from the rest.
+CROWDED_WEATHER_ROWS = 1_000
 
 # A reading is of no use for modelling without these.
 REQUIRED_MEASURES = (LABEL, "irradiation")
@@ -21,24 +25,41 @@ CLEAN_SCHEMA = (
 
 
 def attach_weather(
-    generation: DataFrame, weather: DataFrame, carried: Sequence[str] = WEATHER_MEASURES
+    generation: DataFrame,
+    weather: DataFrame,
+    carried: Sequence[str] = WEATHER_MEASURES,
+    keep_unmatched: bool = True,
+    crowd_limit: int = CROWDED_WEATHER_ROWS,
 ) -> DataFrame:
-    """Pair each reading with every weather row of its plant and time, or once with null weather.
+    """Pair each reading with every weather row of its plant and time, or else once with null weather.
 
     Weather grows with the fleet, so there is no broadcast hint. The time in the key spreads a giant plant
-    over all tasks, and adaptive execution splits what skew is left, such as readings without a key.
+    over all tasks, and adaptive execution splits a key that has a flood of readings. It cannot split the
+    weather side of a left join, though. So a first pass finds any keys with a flood of weather rows; their
+    readings are sure to match and take an inner join, in which both sides can be split.
+
+    A caller that would drop the unmatched readings anyway saves that pass with `keep_unmatched=False`.
     """
-    joined = generation.join(weather.select(*PLANT_TIME, *carried), list(PLANT_TIME), "left")
+    key = list(PLANT_TIME)
+    skies = weather.where(not_null(*key)).select(*key, *carried)
+    if not keep_unmatched:
+        joined = generation.join(skies, key)
+    elif (crowded := crowded_keys(skies, key, crowd_limit)).is_empty:
+        joined = generation.join(skies, key, "left")
+    else:
+        calm = crowded.join_to(generation, "left_anti").join(crowded.join_to(skies, "left_anti"), key, "left")
+        flood = crowded.join_to(generation, "left_semi").join(crowded.join_to(skies, "left_semi"), key)
+        joined = calm.unionByName(flood)
     return joined.select(*quoted(generation.columns), *carried)
 
 
-def integrate(generation: DataFrame, weather: DataFrame) -> DataFrame:
+def integrate(generation: DataFrame, weather: DataFrame, keep_unmatched: bool = True) -> DataFrame:
     """Raw readings: all generation columns, `date_time` in canonical form, calendar parts and weather.
 
     Everything that follows from `ts` is derived after the join, so it is not shuffled.
     """
     own = quoted(name for name in generation.columns if name != "feed")
-    joined = attach_weather(generation, weather)
+    joined = attach_weather(generation, weather, keep_unmatched=keep_unmatched)
     derived = joined.withColumns({"date_time": canonical_time("ts"), **calendar_parts("ts")})
     return derived.select(*own, *CALENDAR, *WEATHER_MEASURES)
 

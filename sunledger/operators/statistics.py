@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.columns import FEATURES, INVERTER, LABEL, READING_ID
+from sunledger.columns import FEATURES, LABEL, READING_ID
 from sunledger.functions.metrics import r_squared, residual, rmse, row_count
 from sunledger.functions.numbers import is_finite, population_std
 from sunledger.functions.times import DAY, shift_time
@@ -18,19 +18,15 @@ VARIABLES = (*FEATURES, LABEL)
 
 def correlations(examples: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
     """Pearson's coefficient of every two variables, from one pass; null if either is constant."""
+    spread, rows = {name: population_std(name) for name in variables}, row_count()
 
     def pair(first: str, second: str) -> Column:
-        ratio = F.try_divide(F.covar_pop(first, second), population_std(first) * population_std(second))
-        within_limits = F.when(ratio > 1, 1.0).when(ratio < -1, -1.0).otherwise(ratio)
-        return F.struct(
-            F.lit(first).alias("variable_a"),
-            F.lit(second).alias("variable_b"),
-            row_count(),
-            within_limits.alias("correlation"),
-        )
+        ratio = F.try_divide(F.covar_pop(first, second), spread[first] * spread[second])
+        return F.struct(F.lit(first).alias("variable_a"), F.lit(second).alias("variable_b"), rows, ratio.alias("r"))
 
     pairs = F.array(*(pair(first, second) for first, second in combinations(variables, 2)))
-    return examples.agg(pairs.alias("pairs")).select(F.inline("pairs"))
+    within_limits = F.when(F.abs("r") > 1, F.signum("r")).otherwise(F.col("r"))
+    return examples.agg(pairs.alias("pairs")).select(F.inline("pairs")).withColumn("correlation", within_limits).drop("r")
 
 
 def drift(split: TimeSplit, variables: Sequence[str] = VARIABLES) -> DataFrame:
@@ -57,8 +53,9 @@ def persistence_baseline(readings: DataFrame, split: TimeSplit) -> DataFrame:
     """
     forecasts = (
         readings.where(is_finite(LABEL) & (F.col("ts") > shift_time(split.cutoff, -DAY)))
-        .groupBy(shift_time("ts", DAY).alias("ts"), *INVERTER)
+        .groupBy(*READING_ID)
         .agg(F.avg(LABEL).alias("prediction"))
+        .withColumn("ts", shift_time("ts", DAY))
     )
     scored = split.test.join(forecasts, list(READING_ID), "left").withColumn("residual", residual())
     forecast_label = F.when(F.col("prediction").isNotNull(), F.col(LABEL))

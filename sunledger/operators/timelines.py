@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.times import DAY, period_number, second_of_day, shift_time
+from sunledger.functions.times import DAY, period_number, period_start, second_of_day, shift_time
 
 
 def gaps(rows: DataFrame, keys: Sequence[str], min_seconds: int) -> DataFrame:
@@ -105,9 +105,11 @@ def nearest_join(
         .where(F.col("_from") <= F.col("_to"))
         .withColumnsRenamed({"ts": matched_ts, **{key: f"_{key}" for key in keys}})
     )
+    # Joining on the period's start, not on its number, gives the stretches a shuffle of their own.
+    # Adaptive execution splits a hot key only where both sides have one.
     in_stretch = [
         *(F.col(key) == F.col(f"_{key}") for key in keys),
-        own_period == period,
+        period_start("ts", tolerance) == F.timestamp_seconds(period * tolerance),
         F.unix_seconds("ts").between(F.col("_from"), F.col("_to")),
     ]
     helpers = ["_second", "_period", "_from", "_to", *(f"_{key}" for key in keys)]

@@ -19,8 +19,13 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.integrate(generation(spark, data_dir), weather(spark, data_dir))
 
 
+def matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw readings that found weather."""
+    return readings.integrate(generation(spark, data_dir), weather(spark, data_dir), keep_unmatched=False)
+
+
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings.clean(raw(spark, data_dir))
+    return readings.clean(matched(spark, data_dir))
 
 
 def stored_clean(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -50,7 +50,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the boosted model, load it again, and estimate AC power for all daylight readings."""
     warehouse = Warehouse.scratch(spark)
     scoring.fit_and_save(warehouse, inputs.baseline_split(spark, data_dir))
-    return scoring.fill_missing_power(warehouse, inputs.raw(spark, data_dir))
+    return scoring.fill_missing_power(warehouse, inputs.matched(spark, data_dir))
 
 
 def weather_only_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

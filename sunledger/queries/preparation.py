@@ -45,7 +45,7 @@ FROM raw
 
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw readings that have AC power and irradiation, with all their columns."""
-    return readings.drop_missing(inputs.raw(spark, data_dir))
+    return readings.drop_missing(inputs.matched(spark, data_dir))
 
 
 DROP_MISSING_SQL = f"{RAW_SQL} SELECT * FROM raw WHERE NOT isnan(ac_power) AND NOT isnan(irradiation)"

@@ -18,7 +18,7 @@ from sunledger.streaming.job import StreamJob
 def ensure_model(warehouse: Warehouse, history: Telemetry, trees: BoostedTrees = BoostedTrees()) -> None:
     """Fit and save the model on history unless one is saved already, so that a restart keeps its model."""
     if not PowerModel.card(warehouse.spark, warehouse.model_path(MODEL_NAME)):
-        raw = readings.integrate(history.generation(), history.weather())
+        raw = readings.integrate(history.generation(), history.weather(), keep_unmatched=False)
         fit_and_save(warehouse, time_split(checkpoint(readings.examples(readings.clean(raw)))), trees)
 
 
@@ -35,7 +35,7 @@ class LivePredictions(StreamJob):
         folder = warehouse.model_path(MODEL_NAME)
         model = PowerModel.load(self.spark, folder)
         unseen = F.col("ts") > F.timestamp_micros(F.lit(PowerModel.card(self.spark, folder)["cutoff_micros"]))
-        raw = readings.integrate(generation.where(unseen), weather.where(unseen))
+        raw = readings.integrate(generation.where(unseen), weather.where(unseen), keep_unmatched=False)
         scorable = readings.daylight(raw).where(readings.has_features(model.features))
         self._scored = model.score(scorable).select(*READING_ID, LABEL, "prediction", "residual")
 

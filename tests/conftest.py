@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
         "sunledger tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(folder / "shared"),

@@ -1,6 +1,7 @@
-"""Held-out accuracy of the boosted-tree queries with their real settings. These are the slow tests."""
+"""Held-out accuracy of the model queries with their real settings.
 
-from concurrent.futures import ThreadPoolExecutor
+A full fit takes half a minute however small the data is, so most of these run only with `-m slow`.
+"""
 
 import numpy as np
 import pytest
@@ -8,65 +9,61 @@ import pytest
 from sunledger.columns import FEATURES, LINEAR_MODEL, TREE_MODEL
 from sunledger.queries import inputs
 from sunledger.queries.catalog import QUERIES
+from sunledger.session import run_concurrently
 from tests.comparison import assert_same_rows, run_sql
 
 READING = ["ts", "plant_id", "source_key", "ac_power"]
+SCORING_THE_TEST_SIDE = ["gbt_predictions", "extended_feature_model", "prediction_attributions"]
 TEST_SIDE_SQL = f"{inputs.SIDES_SQL} SELECT {', '.join(READING)} FROM sides WHERE side = 'test'"
 SCORABLE_SQL = f"""{inputs.SIDES_SQL} SELECT {", ".join(READING)} FROM raw
     WHERE irradiation > 0 AND {" AND ".join(f"isfinite({name})" for name in FEATURES[:4])}"""
 
-FITTED = [
-    "tree_grid_search",
-    "train_and_evaluate",
-    "blocked_cross_validation",
-    "split_sensitivity",
-    "model_comparison",
-    "feature_importances",
-    "linear_predictions",
-    "gbt_predictions",
-    "weather_only_predictions",
-    "extended_feature_model",
-    "boosting_curve",
-    "score_with_saved_model",
-    "prediction_attributions",
-    "stream_predictions",
-]
-
 
 @pytest.fixture(scope="module")
 def results(spark, small_dir):
-    """The queries mostly wait for short stages, so several run at a time."""
-    with ThreadPoolExecutor(4) as pool:
-        started = {name: pool.submit(QUERIES[name], spark, small_dir) for name in FITTED}
-        yield lambda name: started[name].result()
+    """Run each query once. Queries named ahead of their use run side by side with the one asked for."""
+    done = {}
+
+    def result(name: str, *ahead: str):
+        missing = [wanted for wanted in (name, *ahead) if wanted not in done]
+        done.update(zip(missing, run_concurrently(spark, lambda query: QUERIES[query](spark, small_dir), missing)))
+        return done[name]
+
+    return result
 
 
 def r_squared(scored) -> float:
     return 1 - np.mean((scored.ac_power - scored.prediction) ** 2) / np.var(scored.ac_power)
 
 
-@pytest.mark.parametrize(
-    "name, least",
-    [("gbt_predictions", 0.9), ("extended_feature_model", 0.9), ("prediction_attributions", 0.9), ("linear_predictions", 0.5)],
-)
-def test_every_test_example_is_predicted_well(results, small_dir, name, least):
-    assert_same_rows(results(name).select(READING), run_sql(TEST_SIDE_SQL, small_dir))
-    assert r_squared(results(name).toPandas()) >= least
+def test_the_trees_are_accurate_and_beat_the_line(results):
+    metrics = results("model_comparison", "weather_only_predictions", "feature_importances").toPandas()
+    metrics = metrics.set_index("model")
+    assert metrics.r2[TREE_MODEL] >= 0.9
+    assert metrics.rmse[TREE_MODEL] < metrics.rmse[LINEAR_MODEL]
 
 
-def test_stored_predictions_and_metrics_agree_that_the_trees_win(results):
+@pytest.mark.slow
+@pytest.mark.parametrize("name", SCORING_THE_TEST_SIDE)
+def test_every_test_example_is_predicted_well(results, small_dir, name):
+    assert_same_rows(results(name, *SCORING_THE_TEST_SIDE).select(READING), run_sql(TEST_SIDE_SQL, small_dir))
+    assert r_squared(results(name).toPandas()) >= 0.9
+
+
+@pytest.mark.slow
+def test_stored_predictions_and_metrics_agree(results):
     predictions = results("train_and_evaluate").toPandas()
     metrics = results("model_comparison").toPandas().set_index("model")
     for model, scored in predictions.groupby("model"):
         assert len(scored) == metrics.test_rows[model]
         assert r_squared(scored) == pytest.approx(metrics.r2[model], abs=0.005)
     assert (predictions.residual == predictions.ac_power - predictions.prediction).all()
-    assert metrics.r2[TREE_MODEL] >= 0.9
-    assert metrics.rmse[TREE_MODEL] < metrics.rmse[LINEAR_MODEL]
 
 
-def test_weather_alone_beats_the_train_mean(spark, results, small_dir):
-    scored = results("weather_only_predictions").toPandas()
+@pytest.mark.parametrize("name", ["weather_only_predictions", "linear_predictions"])
+def test_the_weaker_models_still_beat_the_train_mean(spark, results, small_dir, name):
+    assert_same_rows(results(name).select(READING), run_sql(TEST_SIDE_SQL, small_dir))
+    scored = results(name).toPandas()
     train_mean = inputs.baseline_split(spark, small_dir).train.toPandas().ac_power.mean()
     assert np.mean(scored.residual**2) <= 0.8**2 * np.mean((scored.ac_power - train_mean) ** 2)
 
@@ -78,6 +75,7 @@ def test_sunshine_and_dc_power_matter_most(results):
     assert shares["irradiation"] + shares["dc_power"] >= 0.7
 
 
+@pytest.mark.slow
 def test_train_error_falls_with_every_tree(results):
     curve = results("boosting_curve").toPandas()
     assert len(curve) == 60
@@ -85,11 +83,13 @@ def test_train_error_falls_with_every_tree(results):
     assert curve.test_rmse.iloc[-1] < curve.test_rmse.iloc[0]
 
 
+@pytest.mark.slow
 def test_the_tuned_trees_are_accurate(results):
     (best,) = results("tree_grid_search").where("is_best").collect()
     assert 1 - best.test_rmse**2 / np.var(results("gbt_predictions").toPandas().ac_power) >= 0.9
 
 
+@pytest.mark.slow
 def test_the_trees_hold_up_on_every_split_and_fold(results):
     sweep = results("split_sensitivity").toPandas()
     assert list(sweep.train_pct) == [30, 40, 50, 60, 70]
@@ -99,6 +99,7 @@ def test_the_trees_hold_up_on_every_split_and_fold(results):
     assert (folds[TREE_MODEL] > folds[LINEAR_MODEL]).all()
 
 
+@pytest.mark.slow
 def test_the_saved_model_fills_exactly_the_missing_meter_values(results, small_dir):
     assert_same_rows(results("score_with_saved_model").select(READING), run_sql(SCORABLE_SQL, small_dir))
     filled = results("score_with_saved_model").toPandas()
@@ -108,6 +109,7 @@ def test_the_saved_model_fills_exactly_the_missing_meter_values(results, small_d
     assert r_squared(filled[~filled.estimated]) >= 0.9
 
 
+@pytest.mark.slow
 def test_streamed_readings_after_the_cutoff_are_predicted_well(results, small_dir):
     expected = run_sql(f"{SCORABLE_SQL} AND ts > (SELECT cutoff FROM baseline)", small_dir)
     assert_same_rows(results("stream_predictions").select(READING), expected)

@@ -52,7 +52,7 @@ def test_edges_cut_each_column_into_equal_counts(spark):
     assert ordering.equal_count_edges(rows, rows.columns, bins=4) == [[25, 50, 75], [60, 75], [7]]
 
 
-@pytest.mark.parametrize("limit, join", [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+@pytest.mark.parametrize("limit, join", [(3 * 24 + 10, "BroadcastHashJoin"), (3 * 24 + 9, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_within_its_limit(spark, limit, join):
     names = frame(spark, "key int, name string", [(1, "one"), (2, "two"), (None, "none")])
     joined = Lookup(names, ["key"], limit).join_to(frame(spark, "key int", [(1,), (1,), (None,), (3,)]))

@@ -13,9 +13,23 @@ from tests.comparison import plan_of
 ANALYTIC_MODULES = [module.__name__ for module in (evaluation, figures, fleet, preparation, quality, statistics)]
 ANALYTIC = [name for name, query in QUERIES.items() if query.__module__ in ANALYTIC_MODULES]
 
+# These count both sides per key before they join, so no key can be hot.
+JOINS_OF_COUNTS = {"repeated_weather_keys", "stage_counts"}
+
+
+def join_inputs(plan: str) -> list[str]:
+    """For every side of every sort-merge join, the step that feeds its sort."""
+    steps = [(len(line) - len(line.lstrip(" :+-")), line.lstrip(" :+-")) for line in plan.splitlines()]
+    parents, inputs = {}, []
+    for place, (depth, step) in enumerate(steps):
+        parents[depth] = step
+        if parents.get(depth - 3, "").startswith("SortMergeJoin"):
+            inputs.append(steps[place + 1][1])
+    return inputs
+
 
 @pytest.mark.parametrize("name", ANALYTIC)
-def test_no_step_pairs_all_rows_leaves_the_jvm_or_gathers_rows_in_one_task(spark, small_dir, monkeypatch, name):
+def test_no_step_pairs_all_rows_leaves_the_jvm_or_traps_a_hot_key(spark, small_dir, many_tasks, monkeypatch, name):
     frame_type, plans = type(spark.range(1)), []
     cut = frame_type.checkpoint
     monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(plan_of(rows)) or cut(rows))
@@ -25,6 +39,8 @@ def test_no_step_pairs_all_rows_leaves_the_jvm_or_gathers_rows_in_one_task(spark
         assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plan)
         for source in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
             assert "Aggregate(keys=[], functions=[partial_" in source
+        # Adaptive execution splits a hot join key only if both sides come straight from a shuffle.
+        assert name in JOINS_OF_COUNTS or all(step.startswith("Exchange") for step in join_inputs(plan))
 
 
 def test_scans_read_few_columns_filter_early_and_parse_each_time_once(spark, small_dir, configure):

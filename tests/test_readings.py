@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from sunledger.operators import quality, readings
 from sunledger.queries import inputs
 from sunledger.sources.feeds import stack
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.tables import NAN, at, frame
 
 NOON = at("03-01 12:00")
@@ -24,6 +24,13 @@ def test_repeated_weather_multiplies_readings_and_missing_weather_keeps_them(spa
     assert [row.irradiation for row in readings.attach_weather(generation, weather).collect()] == expected
 
 
+def test_keys_with_a_flood_of_weather_join_like_any_other(spark, awkward_dir, many_tasks):
+    feeds = inputs.generation(spark, awkward_dir), inputs.weather(spark, awkward_dir)
+    apart = readings.attach_weather(*feeds, crowd_limit=1)
+    assert "LeftSemi" in plan_of(apart)
+    assert_same_rows(apart, readings.attach_weather(*feeds))
+
+
 def test_null_keys_never_match(spark):
     generation = frame(spark, GENERATION, [(None, 1, "A"), (NOON, None, "A")])
     weather = frame(spark, WEATHER, [(None, 1, 20, 30, 0.5), (NOON, None, 20, 30, 0.5)])
