@@ -20,15 +20,16 @@ from sunledger.plans.resends import CurrentReadings
 from sunledger.plans.uploads import UploadTables
 from sunledger.plans.workflow import Workflow
 from sunledger.queries.catalog import QUERIES
-from sunledger.session import build_session, checkpoint
-from sunledger.sources import feeds, files
+from sunledger.session import build_session
+from sunledger.sources import feeds
 from sunledger.sources.feeds import Feed, Telemetry
 from sunledger.sources.upload_files import read_upload_lines
 from sunledger.sources.warehouse import DEFAULT_DATABASE, Warehouse
+from sunledger.streaming.hourly import HourlyPower
 from sunledger.streaming.ingest import IngestReadings
 from sunledger.streaming.job import StreamJob
 from sunledger.streaming.predictions import LivePredictions, ensure_model
-from sunledger.streaming.summaries import ErrorMonitor, HourlyPower, InverterStatus
+from sunledger.streaming.summaries import ErrorMonitor, InverterStatus
 from sunledger.streaming.weather_join import WeatherJoin
 
 GENERATION_STREAMS = {"ingest": IngestReadings, "hourly-power": HourlyPower, "inverter-status": InverterStatus}
@@ -98,7 +99,7 @@ def merge_resends(spark: SparkSession, args: Namespace) -> None:
 
 def save_model(spark: SparkSession, args: Namespace) -> None:
     warehouse = _warehouse(spark, args)
-    examples = checkpoint(readings.examples(warehouse.table(prepare.CLEAN_TABLE), args.strict_features))
+    examples = readings.examples(warehouse.table(prepare.CLEAN_TABLE), args.strict_features)
     scoring.fit_and_save(warehouse, time_split(examples, args.baseline_pct), _trees(args))
 
 
@@ -135,7 +136,7 @@ def run_query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     result = QUERIES[args.name](spark, args.input)
     if not args.save:
         return result
-    files.overwriting(result).parquet(args.save)
+    result.write.parquet(args.save)
     return None
 
 
@@ -211,7 +212,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("query", run_query, "run a ready-made query on a folder of Parquet tables")
     option("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     option("--input", required=True)
-    option("--save", metavar="FOLDER", help="replace this folder with the whole result as Parquet")
+    option("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
     return parser
 
 

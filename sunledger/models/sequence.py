@@ -5,7 +5,6 @@ before it, and trains data-parallel: in every epoch each task descends on its ow
 weights, and Spark averages the results (McDonald et al., 2010).
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 

@@ -26,7 +26,8 @@ def correlations(examples: DataFrame, variables: Sequence[str] = VARIABLES) -> D
 
     pairs = F.array(*(pair(first, second) for first, second in combinations(variables, 2)))
     within_limits = F.when(F.abs("r") > 1, F.signum("r")).otherwise(F.col("r"))
-    return examples.agg(pairs.alias("pairs")).select(F.inline("pairs")).withColumn("correlation", within_limits).drop("r")
+    ratios = examples.agg(pairs.alias("pairs")).select(F.inline("pairs"))
+    return ratios.withColumn("correlation", within_limits).drop("r")
 
 
 def drift(split: TimeSplit, variables: Sequence[str] = VARIABLES) -> DataFrame:

@@ -40,18 +40,20 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.drift(inputs.baseline_split(spark, data_dir))
 
 
-TRAIN_TEST_DRIFT_SQL = f"""{VARIABLES_SQL}, ranked AS (
-    SELECT variable, side, x,
-           count(*) FILTER (side = 'train') OVER below / nullif(count(*) FILTER (side = 'train') OVER whole, 0)
-           - count(*) FILTER (side = 'test') OVER below / nullif(count(*) FILTER (side = 'test') OVER whole, 0)
-           AS difference,
-           x < min(x) FILTER (side = 'train') OVER whole OR x > max(x) FILTER (side = 'train') OVER whole
-           AS outside
-    FROM variables WINDOW whole AS (PARTITION BY variable), below AS (PARTITION BY variable ORDER BY x)
+TRAIN_TEST_DRIFT_SQL = f"""{VARIABLES_SQL}, counted AS (
+    SELECT variable, x, count(*) FILTER (side = 'train') AS train, count(*) FILTER (side = 'test') AS test
+    FROM variables GROUP BY ALL
+), totals AS (
+    SELECT variable, min(x) FILTER (side = 'train') AS lo, max(x) FILTER (side = 'train') AS hi,
+           count(*) FILTER (side = 'train') AS train_rows, avg(x) FILTER (side = 'train') AS train_mean,
+           count(*) FILTER (side = 'test') AS test_rows, avg(x) FILTER (side = 'test') AS test_mean
+    FROM variables GROUP BY variable HAVING train_rows > 0 AND test_rows > 0
 )
-SELECT variable, avg(x) FILTER (side = 'train') AS train_mean, avg(x) FILTER (side = 'test') AS test_mean,
-       max(abs(difference)) AS ks_distance, avg(outside::INT) FILTER (side = 'test') AS outside_share
-FROM ranked GROUP BY variable HAVING count(DISTINCT side) = 2
+SELECT variable, train_mean, test_mean, max(abs(difference)) AS ks_distance,
+       sum(if(x BETWEEN lo AND hi, 0, test)) / sum(test) AS outside_share
+FROM (SELECT *, sum(train) OVER below / train_rows - sum(test) OVER below / test_rows AS difference
+      FROM counted JOIN totals USING (variable) WINDOW below AS (PARTITION BY variable ORDER BY x))
+GROUP BY ALL
 """
 
 

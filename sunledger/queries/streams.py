@@ -6,9 +6,10 @@ from sunledger.queries.evaluation import ERROR_SUMMARY_SQL
 from sunledger.queries.inputs import FEEDS_SQL, GENERATION_SQL, PREDICTIONS_SQL
 from sunledger.sources.feeds import SCORED_READINGS, Telemetry
 from sunledger.sources.warehouse import Warehouse
+from sunledger.streaming.hourly import HourlyPower
 from sunledger.streaming.ingest import IngestReadings
 from sunledger.streaming.predictions import LivePredictions, ensure_model
-from sunledger.streaming.summaries import ErrorMonitor, HourlyPower, InverterStatus
+from sunledger.streaming.summaries import ErrorMonitor, InverterStatus
 from sunledger.streaming.weather_join import WeatherJoin
 
 

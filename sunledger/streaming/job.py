@@ -1,7 +1,8 @@
 """What all streaming jobs share: a checkpoint in the warehouse, and two ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -41,14 +42,20 @@ class StreamJob(ABC):
         return self.writer().option("checkpointLocation", location).trigger(**trigger).start()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows of a batch while they are read several times. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A sink for a handler that reads its batch several times: the batch is computed only once."""
+    """A sink for a handler that reads its batch several times."""
 
-    def cached(batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
+    def handle_cached(batch: DataFrame, batch_no: int) -> None:
+        with cached(batch):
             handle(batch, batch_no)
-        finally:
-            batch.unpersist()
 
-    return stream.writeStream.foreachBatch(cached)
+    return stream.writeStream.foreachBatch(handle_cached)

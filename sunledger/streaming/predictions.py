@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sunledger.columns import LABEL, READING_ID
+from sunledger.columns import LABEL, PLANT_TIME, READING_ID, WEATHER_MEASURES
 from sunledger.models.estimators import BoostedTrees, PowerModel
 from sunledger.operators import readings
 from sunledger.operators.splits import time_split
@@ -25,7 +25,8 @@ def ensure_model(warehouse: Warehouse, history: Telemetry, trees: BoostedTrees =
 class LivePredictions(StreamJob):
     """Scores the daylight readings that are later than the saved model's training data.
 
-    Weather is a standing table, so the query keeps no state, and the file sink appends exactly once.
+    Weather is a standing table, so the query keeps no state, and the file sink appends exactly once. The part
+    of it that can match is parsed once per start instead of in every batch.
     """
 
     name = "predictions_live"
@@ -35,8 +36,9 @@ class LivePredictions(StreamJob):
         folder = warehouse.model_path(MODEL_NAME)
         model = PowerModel.load(self.spark, folder)
         unseen = F.col("ts") > F.timestamp_micros(F.lit(PowerModel.card(self.spark, folder)["cutoff_micros"]))
-        raw = readings.integrate(generation.where(unseen), weather.where(unseen), keep_unmatched=False)
-        scorable = readings.daylight(raw).where(readings.has_features(model.features))
+        skies = checkpoint(readings.daylight(weather).where(unseen).select(*PLANT_TIME, *WEATHER_MEASURES))
+        raw = readings.integrate(generation.where(unseen), skies, keep_unmatched=False)
+        scorable = raw.where(readings.has_features(model.features))
         self._scored = model.score(scorable).select(*READING_ID, LABEL, "prediction", "residual")
 
     def writer(self) -> DataStreamWriter:

@@ -1,7 +1,7 @@
-"""Live aggregates, upserted into stored tables.
+"""Streaming aggregates, upserted into stored tables.
 
-None has a watermark, because a row counts however late it is. The state holds one small buffer per
-result row, and every batch is aggregated map side before it reaches that state.
+Neither has a watermark, because a row counts however late it is. Their state stays small all the same: one
+buffer per inverter, or four per model and day.
 """
 
 from collections.abc import Sequence
@@ -10,30 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sunledger.columns import INVERTER, LABEL, PLANT_TIME, READING_ID
+from sunledger.columns import INVERTER, LABEL, READING_ID
 from sunledger.functions.metrics import error_summary, row_count
 from sunledger.functions.numbers import is_finite, not_null
-from sunledger.functions.times import HOUR, arrived_late, period_start
+from sunledger.functions.times import arrived_late
 from sunledger.operators.evaluation import with_residuals
 from sunledger.sources.tables import PartitionedTable
 from sunledger.sources.warehouse import Warehouse
 from sunledger.streaming.job import StreamJob, for_each_batch
 
 
-def hourly_power(generation: DataFrame) -> DataFrame:
-    """Each plant's finite AC power per clock hour."""
-    return (
-        generation.where(not_null(*PLANT_TIME) & is_finite(LABEL))
-        .groupBy("plant_id", period_start("ts", HOUR).alias("hour_start"))
-        .agg(
-            row_count(),
-            F.count_if(F.col(LABEL) > 0).alias("producing_rows"),
-            F.avg(LABEL).alias("mean_ac_power"),
-            F.max(LABEL).alias("max_ac_power"),
-        )
-    )
-
-
 def inverter_status(generation: DataFrame) -> DataFrame:
     """Each inverter's newest reading by its own time, when it last produced, and its late rows."""
     newest = F.max(F.struct("ts", "received_at", LABEL))
@@ -85,13 +71,6 @@ class LiveSummary(StreamJob):
         return self._table.read()
 
 
-class HourlyPower(LiveSummary):
-    name = "hourly_power"
-
-    def __init__(self, warehouse: Warehouse, generation: DataFrame):
-        super().__init__(warehouse, hourly_power(generation), ["plant_id", "hour_start"], "hour_start")
-
-
 class InverterStatus(LiveSummary):
     name = "inverter_status"
 

@@ -55,7 +55,7 @@ def test_loads_and_resends(spark, run, feeds, warehouse, small_dir):
 def test_uploaded_files(spark, run, warehouse, tmp_path, capsys):
     upload = tmp_path / "generation_dayfirst" / "plant.csv"
     upload.parent.mkdir()
-    upload.write_bytes(f"﻿{HEADER},DC_POWER,AC_POWER\r\n12-03-2024 06:15,7,A,2,1\r\nlater,7,A,2,1\r\n".encode())
+    upload.write_bytes(f"\ufeff{HEADER},DC_POWER,AC_POWER\r\n12-03-2024 06:15,7,A,2,1\r\nlater,7,A,2,1\r\n".encode())
     assert run("load-uploads", "--uploads", str(tmp_path)) == 0
     assert "bad_time" in capsys.readouterr().out
     loaded = spark.read.parquet(warehouse.table_path("uploaded_generation"))

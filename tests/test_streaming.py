@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sunledger.columns import PLANT_TIME, READING_ID
-from sunledger.functions.numbers import not_null
+from sunledger.functions.numbers import is_finite, not_null
 from sunledger.functions.times import arrived_late
 from sunledger.models.estimators import PowerModel
 from sunledger.plans import scoring
@@ -17,9 +17,10 @@ from sunledger.queries import inputs, streams
 from sunledger.sources import files
 from sunledger.sources.feeds import SCORED_READINGS, Telemetry, stack
 from sunledger.sources.tables import BatchTable, PartitionedTable
+from sunledger.streaming.hourly import HourlyPower
 from sunledger.streaming.ingest import IngestReadings
 from sunledger.streaming.predictions import LivePredictions, ensure_model
-from sunledger.streaming.summaries import ErrorMonitor, HourlyPower, InverterStatus
+from sunledger.streaming.summaries import ErrorMonitor, InverterStatus
 from sunledger.streaming.weather_join import WeatherJoin
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.fleets import FEW_TREES
@@ -27,7 +28,8 @@ from tests.stops import data_files, stopping_at
 from tests.tables import at, write_table
 
 STREAMED = ["generation_dayfirst", "generation_iso", "weather", "scored_readings"]
-CUTS = [at(text).replace(tzinfo=UTC) for text in ("01-01 00:00", "03-09 20:00", "03-10 14:00", "03-11 02:00", "12-31 00:00")]
+QUARTER_EDGES = ["01-01 00:00", "03-09 20:00", "03-10 14:00", "03-11 02:00", "12-31 00:00"]
+CUTS = [at(text).replace(tzinfo=UTC) for text in QUARTER_EDGES]
 
 
 @pytest.fixture
@@ -91,8 +93,9 @@ def test_a_redelivery_is_dropped_however_late_but_changed_power_is_kept(warehous
 )
 def test_live_summaries_count_late_rows_once(spark, warehouse, telemetry, deliver, tmp_path, awkward_dir, job, sql):
     def drain():
-        scored = SCORED_READINGS.in_folder(str(tmp_path))
-        return job(warehouse, scored.stream(spark, 1) if job is ErrorMonitor else telemetry.generation_stream(1)).drain()
+        if job is ErrorMonitor:
+            return job(warehouse, SCORED_READINGS.in_folder(str(tmp_path)).stream(spark, 1)).drain()
+        return job(warehouse, telemetry.generation_stream(1)).drain()
 
     deliver(1, 3)
     with stopping_at(PartitionedTable, "replace_partitions", call_no=2, after=True):
@@ -151,9 +154,4 @@ def test_live_predictions_keep_their_model_and_equal_batch_scoring(spark, wareho
     unseen = F.unix_micros("ts") > PowerModel.card(spark, folder)["cutoff_micros"]
     batch = scoring.fill_missing_power(warehouse, inputs.raw(spark, awkward_dir)).where(unseen)
     assert_same_rows(live.drop("residual"), batch.select(live.drop("residual").columns))
-    assert {str(power) for (power,) in rows_of(live.where("residual IS NULL").select("ac_power"))} <= {
-        "None",
-        "nan",
-        "inf",
-        "-inf",
-    }
+    assert live.where(F.col("residual").isNull() == is_finite("ac_power")).isEmpty()
