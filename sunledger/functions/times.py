@@ -3,14 +3,18 @@
 Loggers report in UTC, and every function here works in UTC whatever the session's time zone is.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sunledger.errors import ConfigurationError
 from sunledger.functions import ColumnOrName, as_column
 
 # The time patterns that loggers write. The first is also the canonical one.
 ISO_PATTERN = "yyyy-MM-dd HH:mm:ss"
 DAY_FIRST_PATTERN = "dd-MM-yyyy HH:mm"
+PATTERN_FIELDS = ("yyyy", "MM", "dd", "HH", "mm", "ss")
 
 # Durations, in seconds.
 MINUTE = 60
@@ -23,10 +27,13 @@ MICROS_PER_SECOND = 1_000_000
 
 
 def parse_time(text: ColumnOrName, pattern: str, strict: bool = False) -> Column:
-    """Read text as a UTC time in a fixed-width pattern with a four-digit year.
+    """Read text as a UTC time in a pattern made of `PATTERN_FIELDS` and separators.
 
     Anything but a real, zero-padded time gives null, or stops the job if `strict`. Null stays null.
     """
+    fields = {match[0] for match in re.finditer(r"([A-Za-z])\1*", re.sub("'.*?'", "", pattern))}
+    if "yyyy" not in fields or not fields.issubset(PATTERN_FIELDS):
+        raise ConfigurationError(f"Time pattern {pattern!r} needs yyyy and may use {', '.join(PATTERN_FIELDS[1:])}.")
     text = as_column(text)
     layout = pattern.replace("'", "")
     # Spark alone would also accept signed years and the year zero.

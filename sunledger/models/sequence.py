@@ -5,6 +5,7 @@ before it, and trains data-parallel: in every epoch each task descends on its ow
 weights, and Spark averages the results (McDonald et al., 2010).
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sunledger.columns import INVERTER, LABEL, READING_ID
 from sunledger.errors import NotEnoughDataError
-from sunledger.functions.metrics import rmse, row_count
+from sunledger.functions.metrics import residual, rmse, row_count
 from sunledger.functions.numbers import finite_or_null, is_finite, not_null
 from sunledger.functions.times import DAY, REPORT_INTERVAL, period_number, second_of_day, shift_time
 from sunledger.models.kernels import gru
@@ -30,6 +31,8 @@ MAX_HISTORY_AGE = 28
 # The fewest and the most inverter days that one training task should get.
 DAYS_PER_TASK = (500, 50_000)
 
+log = logging.getLogger(__name__)
+
 
 def daily_profiles(raw: DataFrame) -> DataFrame:
     """Per inverter and `day_no`: mean `power` and `sunshine` in each slot, null where nothing was reported.
@@ -41,12 +44,30 @@ def daily_profiles(raw: DataFrame) -> DataFrame:
     slots = (
         raw.where(not_null(*READING_ID) & is_finite(LABEL) & ~from_future)
         .groupBy(*INVERTER, period_number("ts", DAY).alias("day_no"), slot)
-        .agg(F.avg(LABEL).alias("power"), F.avg(finite_or_null("irradiation")).alias("sunshine"))
+        .agg(
+            F.avg(LABEL).cast("float").alias("power"),
+            F.avg(finite_or_null("irradiation")).cast("float").alias("sunshine"),
+        )
     )
-    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", F.struct("power", "sunshine"))))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda number: F.col("by_slot")[number])
-    days = slots.groupBy(*INVERTER, "day_no").agg(by_slot.alias("by_slot")).withColumn("dense", dense)
-    return days.select(*INVERTER, "day_no", "dense.power", "dense.sunshine")
+    reports = F.sort_array(F.collect_list(F.struct("slot", "power", "sunshine"))).alias("reports")
+    days = slots.groupBy(*INVERTER, "day_no").agg(reports)
+    return days.select(*INVERTER, "day_no", _all_slots("power"), _all_slots("sunshine"))
+
+
+def _unknown(slots: int | Column) -> Column:
+    return F.array_repeat(F.lit(None).cast("float"), slots)
+
+
+def _all_slots(field: str) -> Column:
+    """A field of the day's sorted `reports`, at most one per slot, with nulls in the slots between them."""
+    reports = F.col("reports")
+
+    def padded(report: Column, place: Column) -> Column:
+        previous_slot = F.coalesce(F.get(reports, place - 1).slot, F.lit(-1))
+        return F.concat(_unknown(report.slot - previous_slot - 1), F.array(report[field]))
+
+    rest_of_day = _unknown(SLOTS - 1 - F.element_at(reports, -1).slot)
+    return F.concat(F.flatten(F.transform(reports, padded)), rest_of_day).alias(field)
 
 
 def with_history(profiles: DataFrame) -> DataFrame:
@@ -55,13 +76,12 @@ def with_history(profiles: DataFrame) -> DataFrame:
     The window holds one row per calendar day, however often an inverter reports.
     """
     by_day = Window.partitionBy(*INVERTER).orderBy("day_no")
-    unknown = F.array_repeat(F.lit(None).cast("double"), SLOTS)
 
     def is_recent(steps: int) -> Column:
         return F.col("day_no") - F.lag("day_no", steps).over(by_day) <= MAX_HISTORY_AGE
 
     def earlier(profile: str, steps: int) -> Column:
-        return F.when(is_recent(steps), F.lag(profile, steps).over(by_day)).otherwise(unknown)
+        return F.when(is_recent(steps), F.lag(profile, steps).over(by_day)).otherwise(_unknown(SLOTS))
 
     lined_up = profiles.select(
         *INVERTER,
@@ -85,10 +105,10 @@ class RecurrentForecaster:
 
     def fit(self, days: DataFrame) -> np.ndarray:
         """Train on rows of `with_history` and return the network's weights."""
-        count = days.count()
-        weights = gru.initial_weights(self.seed)
+        count, weights = days.count(), gru.initial_weights(self.seed)
         if count == 0:
-            raise NotEnoughDataError("No inverter has two days of readings to train the network on.")
+            log.warning("No inverter has two days to train on; the forecast is the average of the history")
+            return weights
         tasks = task_count(days.sparkSession, count, *DAYS_PER_TASK)
         # A hash deals and shuffles the days, so a retried task repeats its steps exactly.
         dealt = days.withColumn("draw", F.xxhash64(*INVERTER, "day_no", F.lit(self.seed)))
@@ -117,8 +137,8 @@ class RecurrentForecaster:
 
 
 def forecast_slots(days: DataFrame, weights: np.ndarray) -> DataFrame:
-    """One row per day and slot: `forecast_ac_power`, the measured `ac_power` and `previous_ac_power` of the
-    last reporting day, if known, and `history_days`, the number of earlier days that the forecast rests on.
+    """One row per day and slot: `forecast_ac_power`, the measured `ac_power` if there is one, and the `earlier`
+    powers of that slot that the forecast rests on, newest first.
     """
 
     @F.pandas_udf("array<double>")
@@ -134,9 +154,8 @@ def forecast_slots(days: DataFrame, weights: np.ndarray) -> DataFrame:
             *INVERTER,
             F.timestamp_seconds(F.col("day_no") * DAY + slot * REPORT_INTERVAL).alias("ts"),
             "forecast_ac_power",
-            sum(value.isNotNull().cast("int") for value in earlier).alias("history_days"),
             F.col("power")[slot].alias(LABEL),
-            earlier[0].alias("previous_ac_power"),
+            F.array_compact(F.array(*earlier)).alias("earlier"),
         )
     )
 
@@ -155,24 +174,32 @@ def _forecast_day(profiles: DataFrame, day_no: int, forecaster: RecurrentForecas
 
 
 def next_day_forecast(raw: DataFrame, forecaster: RecurrentForecaster = RecurrentForecaster()) -> DataFrame:
-    """Every active inverter's AC power in each slot of the day after the fleet's latest reading."""
+    """Every active inverter's AC power in each slot of the day after the fleet's latest reading.
+
+    `history_days` says on how many earlier days the slot was reported. Without any, the forecast is zero.
+    """
     profiles = checkpoint(daily_profiles(raw))
     tomorrow = _last_day(profiles) + 1
     unseen = profiles.select(*INVERTER).distinct().withColumn("day_no", F.lit(tomorrow).cast("long"))
-    extended = profiles.unionByName(unseen, allowMissingColumns=True)
-    return _forecast_day(extended, tomorrow, forecaster).drop(LABEL, "previous_ac_power")
+    slots = _forecast_day(profiles.unionByName(unseen, allowMissingColumns=True), tomorrow, forecaster)
+    return slots.select(*INVERTER, "ts", "forecast_ac_power", F.size("earlier").alias("history_days"))
 
 
 def backtest(raw: DataFrame, forecaster: RecurrentForecaster = RecurrentForecaster()) -> DataFrame:
-    """Hold out the latest day, and compare per plant the network's RMSE with that of repeating the last."""
+    """Hold out the latest day, and give per plant the RMSE of the network and of two naive forecasts: the
+    slot's last reported power, and its average over the history.
+    """
     profiles = checkpoint(daily_profiles(raw))
-    slots = _forecast_day(profiles, _last_day(profiles), forecaster)
+    earlier = F.col("earlier")
+    forecasts = {
+        "network_rmse": F.col("forecast_ac_power"),
+        "persistence_rmse": earlier[0].cast("double"),
+        "average_rmse": F.aggregate(earlier, F.lit(0.0), lambda total, power: total + power) / F.size(earlier),
+    }
+    errors = (rmse(residual(predicted=forecast)).alias(name) for name, forecast in forecasts.items())
     return (
-        slots.where(not_null(LABEL, "previous_ac_power"))
+        _forecast_day(profiles, _last_day(profiles), forecaster)
+        .where(not_null(LABEL) & (F.size(earlier) > 0))
         .groupBy("plant_id")
-        .agg(
-            row_count("compared_slots"),
-            rmse(F.col(LABEL) - F.col("forecast_ac_power")).alias("network_rmse"),
-            rmse(F.col(LABEL) - F.col("previous_ac_power")).alias("persistence_rmse"),
-        )
+        .agg(row_count("compared_slots"), *errors)
     )

@@ -104,5 +104,5 @@ def sequence_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recurrent network against "same as yesterday" on the held-out last day, per plant."""
+    """The recurrent network against two naive forecasts on the held-out last day, per plant."""
     return sequence.backtest(inputs.raw(spark, data_dir))

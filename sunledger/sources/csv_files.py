@@ -27,13 +27,15 @@ _UNUSED_NULL_MARKER = "\x00null\x00"
 
 
 def read_options(multi_line: bool = True) -> dict[str, str | bool]:
-    """Reader options. A file whose header differs from the schema fails instead of shifting columns."""
+    """Reader options. A file whose header differs from the schema fails instead of shifting columns.
+
+    Timestamp columns take any ISO 8601 form, and are UTC unless they give an offset.
+    """
     return {
         **_DIALECT,
         "multiLine": multi_line,
         "enforceSchema": False,
         "nullValue": _UNUSED_NULL_MARKER,
-        "timestampFormat": PRECISE_PATTERN,
     }
 
 

@@ -47,7 +47,11 @@ class Feed:
         return replace(self, path=f"{folder}/{self.name}.{file_format}", file_format=file_format)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All rows as delivered. Further columns of a CSV feed follow the declared ones, as text."""
+        """All rows as delivered.
+
+        In a CSV feed, a field that does not fit its type is null, and further columns follow the declared
+        ones as text.
+        """
         return self._load(spark, spark.read, self.path)
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:

@@ -60,12 +60,14 @@ def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
 
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
-    """The stored note. It is empty if none exists or if a stop left the file empty."""
+    """The stored note. It is empty if none exists or if a stop left the file unfinished."""
     filesystem, location = _resolve(spark, path)
     if not filesystem.exists(location) or filesystem.getFileStatus(location).getLen() == 0:
         return {}
     stream = filesystem.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
+    except json.JSONDecodeError:
+        return {}
     finally:
         stream.close()

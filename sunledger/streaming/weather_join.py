@@ -26,7 +26,8 @@ class WeatherJoin(StreamJob):
     """A left join of two streams in which either side may trail its own time by `patience` seconds.
 
     Each feed must arrive in order of `received_at`. Pairs are appended as soon as both rows are in. A
-    reading without weather is appended once every feed has moved past the end of its wait.
+    reading without weather is appended once every feed has moved past the end of its wait, so a silent feed
+    holds such readings back, as it would hold back a watermark.
 
     Spark's stream-stream join would close a time by the `ts` of other rows, so that one logger with a clock
     in the future would expire the whole fleet, and it cannot split a hot key. Here the waiting rows are a

@@ -5,6 +5,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
+from sunledger.errors import ConfigurationError
 from sunledger.functions import metrics, numbers, times
 from tests.comparison import assert_same_rows, rows_of
 from tests.tables import INF, MALFORMED_TIMES, NAN, at, frame
@@ -23,6 +24,12 @@ def test_a_feed_may_bring_its_own_pattern(spark):
     assert rows_of(texts.select(times.parse_time("text", "yyyy/MM/dd'T'HH.mm"))) == [(at("01-02 06:15"),)]
 
 
+@pytest.mark.parametrize("pattern", ["d/M/yyyy H:mm", "dd-MM-yy HH:mm", "yyyy-MM-dd HH:mm:ss.SSS"])
+def test_a_pattern_that_cannot_be_checked_exactly_is_refused(pattern):
+    with pytest.raises(ConfigurationError, match="Time pattern"):
+        times.parse_time("text", pattern)
+
+
 @pytest.mark.parametrize("pattern", [times.ISO_PATTERN, times.DAY_FIRST_PATTERN])
 def test_malformed_times_become_null(spark, pattern):
     texts = frame(spark, "text string", [(text,) for text in MALFORMED_TIMES])

@@ -75,6 +75,13 @@ def test_logger_files_are_read_by_header_and_further_generation_columns_pass_thr
     )
 
 
+def test_arrival_times_may_be_in_any_iso_form(spark, tmp_path):
+    forms = ["2024-01-02 06:15:00", "2024-01-02 06:15:00+00", "2024-01-02T06:15:00.000Z", "2024-01-02T07:15:00+01:00"]
+    lines = ["date_time,plant_id,source_key,dc_power,ac_power,received_at", *(f",1,A,1,1,{form}" for form in forms)]
+    arrivals = csv_feed(tmp_path / "a.csv", GENERATION_SCHEMA, ISO_PATTERN, *lines).read(spark).select("received_at")
+    assert rows_of(arrivals) == [(at("01-02 06:15"),)] * 4
+
+
 def test_a_feed_that_is_absent_or_lacks_a_column_is_refused(spark, tmp_path):
     with pytest.raises(MissingInputError, match="generation_dayfirst has no files"):
         Telemetry.in_folder(spark, str(tmp_path), "csv").generation()
