@@ -50,7 +50,8 @@ def drift(split: TimeSplit, variables: Sequence[str] = VARIABLES) -> DataFrame:
 def persistence_baseline(readings: DataFrame, split: TimeSplit) -> DataFrame:
     """Per plant, the test accuracy of forecasting each inverter's power by its own a day earlier.
 
-    History that cannot reach the test period is dropped before it is shuffled.
+    History that cannot reach the test period is dropped before it is shuffled. Its times are shifted only after
+    grouping, which gives the join a shuffle of its own, where a flood of copies can be split.
     """
     forecasts = (
         readings.where(is_finite(LABEL) & (F.col("ts") > shift_time(split.cutoff, -DAY)))

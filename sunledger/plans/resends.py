@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.numbers import not_null
-from sunledger.session import checkpoint, run_concurrently
+from sunledger.operators.lookups import Lookup
+from sunledger.session import run_concurrently
 from sunledger.sources.feeds import GENERATION_SCHEMA
 from sunledger.sources.tables import BatchTable, PartitionedTable
 from sunledger.sources.warehouse import Warehouse
@@ -63,7 +64,15 @@ class CurrentReadings:
         run_concurrently(self.table.spark, lambda write: write(), writes)
 
     def merge(self, resends: DataFrame, delivery_no: int = INITIAL_DELIVERY + 1) -> None:
-        """Merge one numbered delivery of resends, rewriting only the dates that it touches."""
+        """Merge one numbered delivery of resends, rewriting only the dates that it touches.
+
+        Only the stored rows whose key was resent go through the merge's join; the rest are copied.
+        """
         self.quarantine.write(delivery_no, resends.where(~not_null(*KEY)))
-        incoming = checkpoint(best_rows(resends))
-        self.table.merge(incoming, lambda stored: merge_rows(stored, incoming))
+        incoming = Lookup(best_rows(resends), KEY)
+
+        def combine(stored: DataFrame) -> DataFrame:
+            contested = merge_rows(incoming.join_to(stored, "left_semi"), incoming.rows)
+            return incoming.join_to(stored, "left_anti").unionByName(contested)
+
+        self.table.merge(incoming.rows, combine)

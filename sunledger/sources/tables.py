@@ -24,10 +24,10 @@ def date_partition(ts: str = "ts") -> Column:
     return F.coalesce(utc_date(ts).cast("string"), F.lit("unknown"))
 
 
-def _absent_from(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key `other` does not hold; null equals null."""
+def _filter_by_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null equals null."""
     same = (F.col(f"own.{name}").eqNullSafe(F.col(f"other.{name}")) for name in key)
-    return rows.alias("own").join(other.alias("other"), reduce(operator.and_, same), "left_anti")
+    return rows.alias("own").join(other.alias("other"), reduce(operator.and_, same), how)
 
 
 @dataclass(frozen=True, eq=False)
@@ -106,15 +106,20 @@ class PartitionedTable(_ParquetFolder):
         writer.partitionBy(self.partition_name).parquet(self.path)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append one row for each key that is not stored yet. `rows` is read twice."""
-        stored = self.read_partitions(self.partitions_of(rows))
-        new = _absent_from(rows.select(*self.columns).dropDuplicates(list(key)), stored, key)
+        """Append one row for each key that is not stored yet. `rows` is read several times.
+
+        An anti join alone would shuffle all stored rows of the touched partitions. The semi join before it
+        lets Spark broadcast a batch that is small enough, so that they are only scanned.
+        """
+        offered = rows.select(*self.columns).dropDuplicates(list(key))
+        known = _filter_by_key(self.read_partitions(self.partitions_of(rows)), offered, key, "left_semi")
+        new = _filter_by_key(offered, known, key, "left_anti")
         self._laid_out(new).write.mode("append").partitionBy(self.partition_name).parquet(self.path)
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert the changed rows, one per key, in place of stored rows with the same key."""
         changes = changes.select(*self.columns)
-        self.merge(changes, lambda stored: _absent_from(stored, changes, key).unionByName(changes))
+        self.merge(changes, lambda stored: _filter_by_key(stored, changes, key, "left_anti").unionByName(changes))
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that `changes` touches with `combine` of their stored rows.
