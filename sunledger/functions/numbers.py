@@ -44,6 +44,20 @@ def population_std(value: ColumnOrName) -> Column:
     return F.when(~varies(value), 0.0).otherwise(F.stddev_pop(value))
 
 
+def repeatable_mean(value: ColumnOrName) -> Column:
+    """Aggregate: the mean to fifteen decimals, with the very same bits for any order of the rows.
+
+    A value is cut into its whole part and two runs of 26 binary places, each summed as a whole number. Doubles
+    add those without rounding up to a hundred million rows; beyond that only the last bits may differ.
+    """
+    rest, sums = as_column(value), []
+    for unit in (1.0, 2.0**-26, 2.0**-52):
+        units = F.rint(rest / unit)
+        sums.append(F.sum(units) * unit)
+        rest = rest - units * unit
+    return sum(sums) / F.count(value)
+
+
 def axis_range(lowest: Column, highest: Column) -> tuple[Column, Column]:
     """The range to bin over: the extremes, moved apart by one unit if they coincide."""
     margin = F.when(lowest == highest, 0.5).otherwise(0.0)

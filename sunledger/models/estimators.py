@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sunledger.columns import FEATURES, LABEL, LINEAR_MODEL, TREE_MODEL
 from sunledger.errors import MissingInputError, NotEnoughDataError
 from sunledger.functions.metrics import residual, row_count
-from sunledger.functions.numbers import is_finite, varies
+from sunledger.functions.numbers import is_finite, repeatable_mean, varies
 from sunledger.operators.ordering import equal_count_edges
 from sunledger.session import checkpoint, task_count
 from sunledger.sources import files
@@ -125,8 +125,9 @@ class BoostedTrees:
         assembler = VectorAssembler(inputCols=inputs, outputCol=VECTOR)
 
         binned = PipelineModel(binning).transform(train)
-        cells = checkpoint(binned.groupBy(*inputs).agg(F.avg(LABEL).alias(LABEL), row_count(WEIGHT)))
-        # MLlib samples its input, so the seed repeats a fit only if the cells are laid out by content.
+        # MLlib samples its input, and last bits decide between tied splits. So a seed repeats a fit only if
+        # the cells' labels and layout depend on nothing but the examples themselves.
+        cells = checkpoint(binned.groupBy(*inputs).agg(repeatable_mean(LABEL).alias(LABEL), row_count(WEIGHT)))
         tasks = task_count(train.sparkSession, cells.count(), *CELLS_PER_TASK)
         vectors = assembler.transform(cells.repartition(tasks, *inputs).sortWithinPartitions(*inputs))
         # Bucketizer declares its bins unordered categories. Without that note the trees split on thresholds.

@@ -88,6 +88,12 @@ def test_test_labels_never_influence_a_prediction(spark, estimator):
     assert_same_rows(*(run.scored().select("ts", "source_key", "prediction") for run in runs))
 
 
+def test_the_trees_do_not_depend_on_the_order_of_the_examples(spark, small_dir):
+    split = inputs.baseline_split(spark, small_dir)
+    first, second = (FEW_TREES.fit(split.train.repartition(tasks, "ac_power")) for tasks in (2, 7))
+    assert rows_of(first.predict(split.test)) == rows_of(second.predict(split.test))
+
+
 def test_weather_only_trees_ignore_dc_power(spark):
     rows = fleet()
     model = replace(FEW_TREES, features=features.WEATHER_ONLY_FEATURES).fit(as_examples(spark, rows))

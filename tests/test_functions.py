@@ -68,6 +68,13 @@ def test_a_constant_has_no_spread_and_no_r_squared(spark):
     assert rows_of(rows.agg(numbers.population_std("ac_power"), metrics.r_squared())) == [(0.0, None)]
 
 
+def test_the_repeatable_mean_has_the_same_bits_in_any_order(spark):
+    values = spark.range(5000).select((F.randn(1) * 900).alias("x"))
+    orders = [values, values.orderBy("x").limit(5000), values.repartition(7)]
+    (mean,) = {order.agg(numbers.repeatable_mean("x")).first()[0] for order in orders}
+    assert mean == pytest.approx(values.agg(F.avg("x")).first()[0], abs=1e-9)
+
+
 def test_r_squared_is_not_a_squared_correlation(spark):
     rows = frame(spark, "ac_power double, prediction double", [(x, x + 5) for x in (10, 20, 30, 40)])
     scores = rows.withColumn("residual", metrics.residual()).agg(*metrics.error_summary())
