@@ -49,16 +49,21 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
-def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
-    """Store a few values, such as a job's progress, as a JSON file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     filesystem, location = _resolve(spark, path)
     stream = filesystem.create(location, True)
     try:
-        stream.write(json.dumps(note).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
+    """Store a few values, such as a job's progress, as a JSON file."""
+    write_bytes(spark, path, json.dumps(note).encode())
+
+
 def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
     """The stored note. It is empty if none exists or if a stop left the file unfinished."""
     filesystem, location = _resolve(spark, path)
