@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.llm.arrays import GOLDEN, bounds_of, mix, owners_of, ranges
-from sunledger.llm.documents import Columns, map_slices, same_document, text_or_empty
+from sunledger.llm.documents import Columns, map_slices, text_or_empty, without
 from sunledger.llm.scratch import stored
 from sunledger.llm.words import LOWER_CASE_UNPUNCTUATED, Words
 from sunledger.operators.ordering import running_totals
@@ -162,5 +162,4 @@ def find_items(documents: DataFrame, benchmark: DataFrame, search: ContainmentSe
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, search: ContainmentSearch | None = None) -> DataFrame:
     """The rows in which `find_items` finds nothing, with all their columns."""
-    contaminated = find_items(documents, benchmark, search).select("doc_id", "text_key").distinct()
-    return documents.join(contaminated, same_document(documents, contaminated), "left_anti")
+    return without(documents, find_items(documents, benchmark, search))

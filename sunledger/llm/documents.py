@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sunledger.operators.lookups import Lookup
 from sunledger.session import fresh_folder
 from sunledger.sources.files import write_bytes
 
@@ -21,6 +22,8 @@ from sunledger.sources.files import write_bytes
 SLICE_BYTES = 4 * 2**20
 SLICE_ROWS = 2**14
 
+DOCUMENT_KEY = ("doc_id", "text_key")
+
 Columns = Mapping[str, Any]
 
 _supplied_contexts: WeakSet = WeakSet()
@@ -100,14 +103,19 @@ def map_slices(documents: DataFrame, work: Callable[[pa.RecordBatch], Columns],
     return task_input(documents).mapInArrow(run, layout.schema)
 
 
-def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], ddl: str) -> DataFrame:
+def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], ddl: str) -> DataFrame:
     """Run `work` on the rows of each key. The caller makes sure that every group fits in a task."""
     ship_library(rows.sparkSession)
     layout = Layout(ddl)
-    return rows.groupBy(key).applyInArrow(lambda group: layout.table(work(group)), layout.schema)
+    return rows.groupBy(*keys).applyInArrow(lambda group: layout.table(work(group)), layout.schema)
+
+
+def keyed(documents: DataFrame) -> DataFrame:
+    """The `DOCUMENT_KEY` of each row, and the row itself as the struct `document`, safe from name clashes."""
+    return documents.select("doc_id", text_key().alias("text_key"), F.struct("*").alias("document"))
 
 
-def same_document(documents: DataFrame, findings: DataFrame) -> Column:
-    """The condition that joins documents to findings that carry their `doc_id` and `text_key`."""
-    own_key = F.xxhash64(F.coalesce(documents["text"].cast("string"), F.lit("")))
-    return documents["doc_id"].eqNullSafe(findings["doc_id"]) & (own_key == findings["text_key"])
+def without(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """The rows whose `DOCUMENT_KEY` is not among the findings, with all their columns."""
+    unwanted = Lookup(findings.select(*DOCUMENT_KEY).distinct(), DOCUMENT_KEY)
+    return unwanted.join_to(keyed(documents), "left_anti").select("document.*")

@@ -83,7 +83,7 @@ def pack(pieces: DataFrame, capacity: int, block_pieces: int = BLOCK_PIECES, ste
     )
     slots = map_groups(
         dealt.repartition(parts(n_partial, block_pieces), "block"),
-        "block",
+        ["block"],
         lambda block: _pack_block(block, capacity, steps),
         "piece_id long, sequence_id long, offset long",
     )

@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm.cascade import Cascade
+from sunledger.llm.corpus import Corpus
 from sunledger.llm.decontamination import find_items
+from sunledger.llm.fuzzy_lines import dedup_lines
+from sunledger.llm.jaccard_join import JaccardJoin
+from sunledger.llm.language_models import BloomModel, UnigramModel
 from sunledger.llm.licences import scan_licences
 from sunledger.llm.packing import cut_pieces, pack
 from sunledger.llm.quality_rules import MAX_REPEAT_PCT, MIN_WORDS
+from sunledger.llm.scratch import stored
+from sunledger.llm.sparse_suffixes import SparseSuffixDedup
+from sunledger.llm.suffix_trees import SuffixTreeDedup
 from sunledger.llm.token_shards import write_shards
 from sunledger.llm.tokens import ID_TYPE
 from sunledger.session import fresh_folder
@@ -32,6 +39,19 @@ def wavelet_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return shards.documents().select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def jaccard_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near copies, linked by 85% Jaccard similarity of four-word shingles."""
+    classes = JaccardJoin(shingle_words=4, threshold_pct=85).classes(read_table(spark, sf_dir))
+    return classes.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def fuzzy_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the lines that resemble an earlier one, and which lines those were."""
+    return dedup_lines(read_table(spark, sf_dir)).select(
+        "document.doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines", "text"
+    )
+
+
 def licence_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licences that each document states, and what they allow."""
     return scan_licences(read_table(spark, sf_dir))
@@ -53,6 +73,44 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_items(read_table(spark, sf_dir), read_table(spark, sf_dir, "benchmark")).drop("text_key")
 
 
+def _kept_words_digest(cut: DataFrame) -> DataFrame:
+    """Replace the text that is left by the SHA-256 of its words, joined by single spaces."""
+    spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"), "spans")
+
+
+def suffix_tree_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when all but the first occurrence of every 20 words are cut."""
+    return _kept_words_digest(SuffixTreeDedup(min_words=20).deduplicate(read_table(spark, sf_dir)))
+
+
+def sparse_suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when all but the first occurrence of every 50 words are cut."""
+    return _kept_words_digest(SparseSuffixDedup(min_words=50).deduplicate(read_table(spark, sf_dir)))
+
+
+def bloom_lm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model and a unigram baseline.
+
+    Both learn from nine tenths of the documents, chosen by a checksum of the id. A null id is held out.
+    """
+    documents = read_table(spark, sf_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
+    training, corpus = documents.where(~held_out), Corpus(documents)
+    scores = BloomModel(training).score(corpus).select("row_id", "score")
+    baseline = UnigramModel(training)
+    base_scores = stored(baseline.score(corpus)).withColumnRenamed("score", "base_score")
+    return base_scores.join(scores, "row_id").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(baseline.vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def quality_cascade(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's basic measures, whether it is too short or repetitive, and whether all rules keep it."""
     documents = read_table(spark, sf_dir)
