@@ -93,7 +93,8 @@ class Census:
         def run(parcels: pa.Table) -> Columns:
             keys, classes = np.unique(from_blobs(parcels["keys"], self.key_type)[0], return_inverse=True)
             counts = np.bincount(classes, from_blobs(parcels["values"], np.uint32)[0]).astype(np.int64)
-            return {"bucket": parcels["bucket"][:1]} | {name: [value] for name, value in summarise(keys, counts).items()}
+            summary = {"bucket": parcels["bucket"][0].as_py(), **summarise(keys, counts)}
+            return {name: [value] for name, value in summary.items()}
 
         sent = map_slices(documents, lambda rows: self._parcels(*tally(keys_of(rows["text"].to_pylist()))), _PARCELS)
         return map_groups(sent, ["bucket"], run, f"bucket int, {ddl}")

@@ -49,7 +49,7 @@ class JaccardJoin:
         with Scratch(documents.sparkSession) as scratch:
             sets = self._sets(documents, scratch)
             components = connected_components(self._links(sets, scratch, spanning=True), scratch)
-            placed = sets.drop("shingles", "rarest").join(components.withColumnRenamed("node", "point"), "point", "left")
+            placed = sets.drop("shingles", "rarest").join(components.toDF("point", "component"), "point", "left")
             placed = scratch.store(placed.withColumn("component", F.coalesce("component", "point")))
             first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), *DOCUMENT_KEY, "row_id")).alias("first")
             heads = scratch.store(placed.groupBy("component").agg(first, F.count("*").alias("component_size")))
@@ -78,7 +78,8 @@ class JaccardJoin:
         twins = Lookup(rows.where("first AND rows > 1").select(*DOCUMENT_KEY), DOCUMENT_KEY)
         if twins.is_empty:
             return kept
-        return kept.union(twins.join_to(keyed(documents), "left_semi").dropDuplicates(DOCUMENT_KEY).select("document.*"))
+        one_each = twins.join_to(keyed(documents), "left_semi").dropDuplicates(DOCUMENT_KEY)
+        return kept.union(one_each.select("document.*"))
 
     def _shingle_sets(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         return Words(block.texts, LOWER_CASE).shingle_sets(self.shingle_words, keep_short=True)

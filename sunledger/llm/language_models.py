@@ -73,7 +73,8 @@ class UnigramModel:
 
     def __init__(self, training: DataFrame):
         def shard(keys: np.ndarray, counts: np.ndarray) -> dict:
-            return {"tokens": keys.tobytes(), "counts": counts.tobytes(), "n_tokens": counts.sum(), "n_types": len(keys)}
+            sizes = {"n_tokens": counts.sum(), "n_types": len(keys)}
+            return {"tokens": keys.tobytes(), "counts": counts.tobytes(), **sizes}
 
         self._census = Census.sized_for(_text_bytes(training), _DISTINCT_SHARE, np.uint64)
         ddl = "tokens binary, counts binary, n_tokens long, n_types long"
@@ -104,7 +105,8 @@ class UnigramModel:
 
         questions = self._census.ask(corpus, lambda block: tally(_tokens(block.texts)[0]))
         replies = self._census.look_up(questions, self._shards, counts_in)
-        return corpus.map_with(replies, score_block, "row_id long, doc_id long, n_tokens long, n_known long, score double")
+        ddl = "row_id long, doc_id long, n_tokens long, n_known long, score double"
+        return corpus.map_with(replies, score_block, ddl)
 
 
 @dataclass(frozen=True)
@@ -185,13 +187,16 @@ class BloomModel:
             score = ngrams.log_probabilities(levels, lengths, vocabulary)
             return {"row_id": block.row_ids, "doc_id": block.rows["doc_id"], "n_tokens": lengths, "score": score}
 
+        def probe_shard(keys: np.ndarray, shard: dict) -> np.ndarray:
+            return ngrams.levels_in(keys, shard.get("bits", b""))
+
         def score_from_replies(block: Block, replies: pa.Table) -> Columns:
             keys, lengths = ngrams.keys(block.texts)
             return scores(block, spread(replies, keys, np.uint8), lengths)
 
         if self.n_bytes > broadcast_bytes:
             questions = census.ask(corpus, lambda block: tally(ngrams.keys(block.texts)[0]))
-            replies = census.look_up(questions, self._shards, lambda keys, row: ngrams.levels_in(keys, row.get("bits", b"")))
+            replies = census.look_up(questions, self._shards, probe_shard)
             return corpus.map_with(replies, score_from_replies, ddl)
 
         shards = corpus.spark.sparkContext.broadcast(dict(self._shards.select("bucket", "bits").toLocalIterator()))
@@ -200,7 +205,8 @@ class BloomModel:
             distinct, classes = np.unique(keys, return_inverse=True)
             buckets, bounds = census.route(distinct)
             routed = zip(buckets.tolist(), np.split(distinct.astype(census.key_type), bounds[1:-1]))
-            return np.concatenate([ngrams.levels_in(own, shards.value.get(bucket, b"")) for bucket, own in routed])[classes]
+            levels = [ngrams.levels_in(own, shards.value.get(bucket, b"")) for bucket, own in routed]
+            return np.concatenate(levels)[classes]
 
         def score_from_filter(block: Block) -> Columns:
             keys, lengths = ngrams.keys(block.texts)

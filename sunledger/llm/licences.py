@@ -43,7 +43,11 @@ def _identifiers(sentence: Column, known: Mapping[str, str]) -> Column:
         for name, pattern in known.items()
     ]
     found = F.array_sort(F.filter(F.array(*places), lambda match: match["place"] > 0))
-    return F.transform(found, lambda match: F.concat_ws("/", match["name"], _version(F.substr(sentence, match["place"]))))
+
+    def with_version(match: Column) -> Column:
+        return F.concat_ws("/", match["name"], _version(F.substr(sentence, match["place"])))
+
+    return F.transform(found, with_version)
 
 
 def _rule_pattern(sequence: str) -> str:

@@ -127,5 +127,6 @@ def metric_links(points: DataFrame, linkage: Linkage, scratch: Scratch, region_b
         weights = cells.select("region", "weight", helped.alias("splittable"))
 
     regions = reduce(DataFrame.union, (rows.select(*_MEMBER) for rows in [*ready, members]))
-    joined = map_groups(regions, ["region"], lambda rows: _join_region(rows, linkage), "point long, partners array<long>")
+    ddl = "point long, partners array<long>"
+    joined = map_groups(regions, ["region"], lambda rows: _join_region(rows, linkage), ddl)
     return reduce(DataFrame.union, links, joined.select("point", F.explode("partners").alias("other")))

@@ -29,7 +29,9 @@ _PLACE = (*DOCUMENT_KEY, "block", "start")
 _PASSAGE_BYTES = 128
 
 
-def passages_of(block: Block, words: Words, width: int, hashes: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> dict:
+def passages_of(
+    block: Block, words: Words, width: int, hashes: np.ndarray, firsts: np.ndarray, counts: np.ndarray
+) -> dict:
     """The columns of `PASSAGES` for runs of windows, given the hashes of all windows of the block.
 
     Only the first of equal passages carries the text, so that a text of one repeated word stays small.

@@ -146,14 +146,17 @@ class SuffixTreeDedup:
             return passages_of(block, words, self.min_words, hashes, *runs(flags & _REPEATED > 0, begins))
 
         census = Census.sized_for(corpus.n_bytes)
-        return scratch.store(corpus.map_with(census.answer(census.ask(corpus, sightings), _flags), select, PASSAGES))
+        # Storing the short replies frees the disk of the long questions before the texts are shuffled.
+        replies = scratch.store(census.answer(census.ask(corpus, sightings), _flags))
+        return scratch.store(corpus.map_with(replies, select, PASSAGES))
 
     def _partition(self, suffixes: DataFrame, scratch: Scratch) -> DataFrame:
         """Give each distinct suffix the shortest prefix, of 1, 2, 4, ... words, whose subtree fits in a task."""
         waiting, placed, length = scratch.store(distinct_passages(suffixes)), [], 0
         while length < self.min_words:
             length = min(2 * length or 1, self.min_words)
-            waiting = waiting.withColumn("prefix", F.xxhash64(F.substring_index(F.col("text").cast("string"), " ", length)))
+            first_words = F.substring_index(F.col("text").cast("string"), " ", length)
+            waiting = waiting.withColumn("prefix", F.xxhash64(first_words))
             subtrees = waiting.groupBy("prefix").agg(memory_bytes().alias("size"), F.count("*").alias("leaves"))
             too_large = Lookup(subtrees.where(f"size > {self.group_bytes} AND leaves > 1").select("prefix"), ["prefix"])
             if too_large.is_empty:
