@@ -2,13 +2,14 @@
 
 import math
 import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.columns import FEATURES, LABEL, LINEAR_MODEL, TREE_MODEL
@@ -16,15 +17,22 @@ from sunledger.errors import MissingInputError, NotEnoughDataError
 from sunledger.functions.metrics import residual, row_count
 from sunledger.functions.numbers import is_finite, repeatable_mean, varies
 from sunledger.operators.ordering import equal_count_edges
-from sunledger.session import checkpoint, task_count
+from sunledger.session import checkpoint, run_concurrently
 from sunledger.sources import files
 
 VECTOR = "features"
 WEIGHT = "weight"
 
 # Boosting launches hundreds of stages. Below the first size a task costs more to start than to run;
-# above the second its rows no longer cache comfortably.
+# above the second its rows no longer cache comfortably. Tasks grow once there are `_BUSY_TASKS` of them.
 CELLS_PER_TASK = (80_000, 2_000_000)
+_BUSY_TASKS = 256
+
+
+def _task_count(cells: int) -> int:
+    """MLlib samples per partition, so the layout follows from the data alone and never from the cluster."""
+    fewest, most = CELLS_PER_TASK
+    return max(math.ceil(cells / most), min(_BUSY_TASKS, math.ceil(cells / fewest)))
 
 
 @dataclass(frozen=True)
@@ -97,6 +105,18 @@ class ElasticNet:
         fitted = regression.fit(assembler.transform(train.withColumns(idle)))
         return PowerModel(LINEAR_MODEL, self.features, PipelineModel([assembler, fitted]))
 
+    def fit_each(self, examples: DataFrame, subsets: Sequence[Column]) -> list[PowerModel]:
+        """One model for each subset of the examples."""
+        return run_concurrently(examples.sparkSession, lambda subset: self.fit(examples.where(subset)), subsets)
+
+
+@dataclass(frozen=True, eq=False)
+class Cells:
+    """Examples folded for boosting, and the steps that bin other rows the same way."""
+
+    steps: list[Transformer]
+    vectors: DataFrame
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -104,7 +124,8 @@ class BoostedTrees:
 
     Boosting passes over its input once per level of every tree, and it sees only which bin each feature
     falls in. So the examples are first folded into one cell per combination of bins, with their count and
-    mean label. Under squared error that gives the same trees, and the cells stop growing with the fleet.
+    mean label. Under squared error that gives the same trees. A small fleet has about half as many cells as
+    examples; the saving grows only once the combinations of bins fill up.
     """
 
     features: tuple[str, ...] = FEATURES
@@ -116,35 +137,32 @@ class BoostedTrees:
 
     def fit(self, train: DataFrame) -> PowerModel:
         """Reads `train` twice: for the bin edges and for the cells."""
-        if train.isEmpty():
-            raise NotEnoughDataError("There are no examples to fit the trees on.")
+        return self.fit_each(train, [F.lit(True)])[0]
+
+    def fit_each(self, examples: DataFrame, subsets: Sequence[Column]) -> list[PowerModel]:
+        """One model for each subset of the examples, fitted side by side."""
+        return run_concurrently(examples.sparkSession, self.boost, self.fold_each(examples, subsets))
+
+    def fold_each(self, examples: DataFrame, subsets: Sequence[Column]) -> list[Cells]:
+        """The cells of each subset, in bins of its own. One pass finds the edges for all."""
         # Whole-number features, such as the hour, have few values and serve as their own bins.
-        measures = [name for name, kind in train.select(*self.features).dtypes if kind == "double"]
+        measures = [name for name, kind in examples.select(*self.features).dtypes if kind == "double"]
+        if measures and subsets:
+            all_edges = equal_count_edges(examples, measures, self.max_bins, subsets)
+            binnings = [[_bucketizer(measures, edges)] for edges in all_edges]
+        else:
+            binnings = [[] for _ in subsets]
         inputs = [f"{name}_bin" if name in measures else name for name in self.features]
-        binning = [self._bucketizer(train, measures)] if measures else []
-        assembler = VectorAssembler(inputCols=inputs, outputCol=VECTOR)
-
-        binned = PipelineModel(binning).transform(train)
-        # MLlib samples its input, and last bits decide between tied splits. So a seed repeats a fit only if
-        # the cells' labels and layout depend on nothing but the examples themselves.
-        cells = checkpoint(binned.groupBy(*inputs).agg(repeatable_mean(LABEL).alias(LABEL), row_count(WEIGHT)))
-        tasks = task_count(train.sparkSession, cells.count(), *CELLS_PER_TASK)
-        vectors = assembler.transform(cells.repartition(tasks, *inputs).sortWithinPartitions(*inputs))
-        # Bucketizer declares its bins unordered categories. Without that note the trees split on thresholds.
-        ordinal = vectors.select(VECTOR, LABEL, WEIGHT).withMetadata(VECTOR, {})
-        fitted = self._boosting().fit(checkpoint(ordinal))
-        return PowerModel(TREE_MODEL, self.features, PipelineModel([*binning, assembler, fitted]))
-
-    def _bucketizer(self, train: DataFrame, measures: list[str]) -> Bucketizer:
-        """Bins of equal count that include their upper edge.
-
-        Bin 0 is left empty: MLlib only estimates whether zeros occur, and might fold it into bin 1.
-        """
-        splits = [
-            [-math.inf, -sys.float_info.max, *(math.nextafter(edge, math.inf) for edge in edges), math.inf]
-            for edges in equal_count_edges(train, measures, self.max_bins)
-        ]
-        return Bucketizer(splitsArray=splits, inputCols=measures, outputCols=[f"{m}_bin" for m in measures])
+
+        def fold(number: int) -> Cells:
+            return _fold(examples.where(subsets[number]), binnings[number], inputs)
+
+        return run_concurrently(examples.sparkSession, fold, range(len(subsets)))
+
+    def boost(self, cells: Cells) -> PowerModel:
+        """Fit on cells, which any settings with the same features and bins can share."""
+        fitted = self._boosting().fit(cells.vectors)
+        return PowerModel(TREE_MODEL, self.features, PipelineModel([*cells.steps, fitted]))
 
     def _boosting(self) -> GBTRegressor:
         return GBTRegressor(
@@ -158,4 +176,28 @@ class BoostedTrees:
         )
 
 
+def _bucketizer(measures: list[str], edges: list[list[float]]) -> Bucketizer:
+    """Bins that include their upper edge.
+
+    Bin 0 is left empty: MLlib only estimates whether zeros occur, and might fold it into bin 1.
+    """
+    splits = [
+        [-math.inf, -sys.float_info.max, *(math.nextafter(edge, math.inf) for edge in own), math.inf] for own in edges
+    ]
+    return Bucketizer(splitsArray=splits, inputCols=measures, outputCols=[f"{name}_bin" for name in measures])
+
+
+def _fold(train: DataFrame, binning: list[Bucketizer], inputs: list[str]) -> Cells:
+    binned = PipelineModel(binning).transform(train)
+    # MLlib samples its input, and last bits decide between tied splits. So a seed repeats a fit only if
+    # the cells' labels and layout depend on nothing but the examples themselves.
+    cells = checkpoint(binned.groupBy(*inputs).agg(repeatable_mean(LABEL).alias(LABEL), row_count(WEIGHT)))
+    if not (count := cells.count()):
+        raise NotEnoughDataError("There are no examples to fit the trees on.")
+    assembler = VectorAssembler(inputCols=inputs, outputCol=VECTOR)
+    vectors = assembler.transform(cells.repartition(_task_count(count), *inputs).sortWithinPartitions(*inputs))
+    # Bucketizer declares its bins unordered categories. Without that note the trees split on thresholds.
+    return Cells([*binning, assembler], checkpoint(vectors.select(VECTOR, LABEL, WEIGHT).withMetadata(VECTOR, {})))
+
+
 Estimator = ElasticNet | BoostedTrees

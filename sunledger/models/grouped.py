@@ -73,10 +73,12 @@ def fit_per_group(
         F.array(*map(F.avg, variables)).alias("means"),
         F.array(*(covariance(first, second) for first in places for second in places)).alias("covariances"),
     )
-    coefficients = _solve_each(solver, len(variables))("covariances")
+    # A UDF runs on every row whatever condition encloses it, so small groups are masked in its argument.
+    unsolvable = F.array_repeat(F.lit(float("nan")), len(variables) ** 2)
+    covariances = F.when(F.col("train_rows") >= min_train_rows, F.col("covariances")).otherwise(unsolvable)
     *feature_means, label_mean = (F.col("means")[place] for place in places)
     models = Lookup(
-        moments.withColumn("coefficients", F.when(F.col("train_rows") >= min_train_rows, coefficients))
+        moments.withColumn("coefficients", _solve_each(solver, len(variables))(covariances))
         .withColumn("intercept", label_mean - _weighted_sum(feature_means))
         .select(*keys, "train_rows", "test_rows", "intercept", "coefficients"),
         keys,

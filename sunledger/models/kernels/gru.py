@@ -1,7 +1,7 @@
 """A gated recurrent unit (Cho et al., 2014) that walks through the slots of a day.
 
-At each slot it reads what the inverter did there on earlier days, and corrects their mean by a share of
-their maximum. An untrained network thus forecasts the mean profile, and nights stay at zero.
+At each slot it reads what the inverter did there on recent days and usually, and corrects the recent mean by
+a share of the maximum. An untrained network thus forecasts the mean profile, and nights stay at zero.
 """
 
 from collections.abc import Iterable
@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 
 HIDDEN = 12
-INPUTS = 7
+INPUTS = 8
 
 
 class Days(NamedTuple):
@@ -27,19 +27,24 @@ def matrix(arrays: Iterable[np.ndarray]) -> np.ndarray:
     return np.array(list(arrays), dtype=float)
 
 
-def encode(histories: Iterable[np.ndarray], sunshines: Iterable[np.ndarray]) -> Days:
-    """A history joins earlier days' profiles, newest first; a sunshine is the newest day's irradiation."""
-    sunshine = matrix(sunshines)
+def encode(histories: Iterable[np.ndarray], sunshines: Iterable[np.ndarray], usuals: Iterable[np.ndarray]) -> Days:
+    """A history joins recent days' profiles, newest first; a sunshine is the newest day's irradiation.
+
+    The usual profile is the mean of all earlier days. It stands in for slots that no recent day has.
+    """
+    sunshine, usual = matrix(sunshines), np.nan_to_num(matrix(usuals))
     history = matrix(histories).reshape(len(sunshine), -1, sunshine.shape[1])
     known = ~np.isnan(history)
     power = np.nan_to_num(history)
-    scale = np.maximum(np.abs(power).max(axis=(1, 2)), 1.0)
+    scale = np.maximum(np.abs(power).max(axis=1), np.abs(usual)).max(axis=1, initial=1.0)
     power /= scale[:, None, None]
-    mean = power.sum(axis=1) / np.maximum(known.sum(axis=1), 1)
-    peak = power.max(axis=1)
+    usual /= scale[:, None]
+    mean = np.where(known.any(axis=1), power.sum(axis=1) / np.maximum(known.sum(axis=1), 1), usual)
+    peak = np.maximum(power.max(axis=1), usual)
     surprise = np.where(known, power - mean[:, None], 0.0)
     sun = np.clip(np.nan_to_num(sunshine), 0.0, 2.0)
-    signals = [mean, peak, surprise[:, 0], surprise[:, 1], known.mean(axis=1), sun, np.ones_like(mean)]
+    last_two = surprise[:, 0], surprise[:, 1:2].sum(axis=1)
+    signals = [mean, peak, *last_two, usual - mean, known.mean(axis=1), sun, np.ones_like(mean)]
     return Days(np.stack(signals).T, mean.T, peak.T, scale)
 
 
@@ -100,13 +105,16 @@ def loss_and_gradient(weights: np.ndarray, days: Days, observed: np.ndarray) ->
     return float(np.mean(slope * (miss - slope / 2))), gradient
 
 
-def descend(weights: np.ndarray, batches: Iterable[tuple[Days, np.ndarray]], rate: float):
-    """Take one Adam step per batch; return the new weights and the number of days seen."""
-    momentum, energy, seen = np.zeros_like(weights), np.zeros_like(weights), 0
-    for step, (days, observed) in enumerate(batches, start=1):
-        _, gradient = loss_and_gradient(weights, days, observed)
-        momentum = 0.9 * momentum + 0.1 * gradient
-        energy = 0.999 * energy + 0.001 * gradient**2
-        weights = weights - rate * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-8)
-        seen += len(observed)
-    return weights, seen
+class Adam:
+    """Weights that follow gradients by the rule of Kingma and Ba (2015)."""
+
+    def __init__(self, weights: np.ndarray):
+        self.weights = weights
+        self._momentum, self._energy, self._steps = np.zeros_like(weights), np.zeros_like(weights), 0
+
+    def step(self, gradient: np.ndarray, rate: float) -> None:
+        self._steps += 1
+        self._momentum = 0.8 * self._momentum + 0.2 * gradient
+        self._energy = 0.999 * self._energy + 0.001 * gradient**2
+        momentum, energy = self._momentum / (1 - 0.8**self._steps), self._energy / (1 - 0.999**self._steps)
+        self.weights = self.weights - rate * momentum / (np.sqrt(energy) + 1e-8)

@@ -31,7 +31,7 @@ def elastic_net(covariances: np.ndarray, penalty: float, l1_ratio: float) -> np.
     """Coefficients under MLlib's elastic-net objective.
 
     Accelerated proximal gradient with adaptive restart (O'Donoghue and Candes, 2015), which copes with
-    nearly collinear features far better than coordinate descent does.
+    nearly collinear features far better than coordinate descent does. A model that has settled is retired.
     """
     correlations, targets, scales = _standardize(covariances)
     spread = np.sqrt(covariances[:, -1, -1:])
@@ -39,16 +39,22 @@ def elastic_net(covariances: np.ndarray, penalty: float, l1_ratio: float) -> np.
     ridge = np.divide(penalty * (1 - l1_ratio), spread, out=np.zeros_like(spread), where=spread > 0)
     rate = 1 / (np.maximum(np.linalg.eigvalsh(correlations)[:, -1:], 1.0) + ridge)
 
+    solved, unsettled = np.zeros_like(targets), np.arange(len(targets))
     weights = probe = np.zeros_like(targets)
     streak = np.zeros_like(spread)
     for _ in range(MAX_STEPS):
         gradient = np.einsum("mij,mj->mi", correlations, probe) + ridge * probe - targets
         moved = probe - rate * gradient
         shrunk = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalty * l1_ratio, 0.0)
-        settled = np.all(np.abs(shrunk - probe) <= STEP_TOLERANCE * spread)
+        moving = np.any(np.abs(shrunk - probe) > STEP_TOLERANCE * spread, axis=1)
         overshot = np.sum((probe - shrunk) * (shrunk - weights), axis=1, keepdims=True) > 0
         streak = np.where(overshot, 0.0, streak + 1)
         probe, weights = shrunk + streak / (streak + 3) * (shrunk - weights), shrunk
-        if settled:
+        solved[unsettled] = weights
+        if not moving.any():
             break
-    return weights * scales
+        if not moving.all():
+            unsettled, weights, probe, streak = (part[moving] for part in (unsettled, weights, probe, streak))
+            problem = correlations, targets, spread, ridge, rate
+            correlations, targets, spread, ridge, rate = (part[moving] for part in problem)
+    return solved * scales

@@ -1,35 +1,38 @@
 """Day-ahead forecasts for every inverter from one recurrent network shared by the fleet.
 
-Spark condenses the readings to one fixed-size row per inverter and day, lines each day up with the days
-before it, and trains data-parallel: in every epoch each task descends on its own shard from the same
-weights, and Spark averages the results (McDonald et al., 2010).
+Spark condenses the readings to one fixed-size row per inverter and day, and lines each day up with the days
+before it. A hash deals those days to batches. For each training step the tasks compute the gradient of their
+part of one batch and Spark adds the parts up, so the number of tasks and cores cannot change the network.
 """
 
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import date
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.columns import INVERTER, LABEL, READING_ID
+from sunledger.columns import INVERTER, LABEL, PLANT_TIME, READING_ID
 from sunledger.errors import NotEnoughDataError
 from sunledger.functions.metrics import residual, rmse, row_count
 from sunledger.functions.numbers import finite_or_null, is_finite, not_null
 from sunledger.functions.times import DAY, REPORT_INTERVAL, period_number, second_of_day, shift_time
 from sunledger.models.kernels import gru
-from sunledger.session import checkpoint, task_count
+from sunledger.operators.lookups import Lookup
+from sunledger.session import checkpoint, stored_as_parquet
 
 SLOTS = DAY // REPORT_INTERVAL
 
-# A day is forecast from the inverter's last reporting days, as far as they are recent enough.
-HISTORY_DAYS = 7
-MAX_HISTORY_AGE = 28
+# The fleet was at work on a day that has this share of the reports of its busiest one. Wrong clocks have less.
+WORKING_DAY_SHARE = 0.02
 
-# The fewest and the most inverter days that one training task should get.
-DAYS_PER_TASK = (500, 50_000)
+# An inverter's size is compared with its plant's only if the plant made this much, in kW, in the slots compared.
+MIN_COMPARED_POWER = 1.0
+
+_DAYS_PER_GRADIENT = 1024
 
 log = logging.getLogger(__name__)
 
@@ -37,21 +40,28 @@ log = logging.getLogger(__name__)
 def daily_profiles(raw: DataFrame) -> DataFrame:
     """Per inverter and `day_no`: mean `power` and `sunshine` in each slot, null where nothing was reported.
 
-    A reading dated more than a day after its arrival comes from a wrong clock and is left out.
+    `slots` counts the slots with power and `readings` all readings. Of those, the `misdated` ones are dated more
+    than a day after their arrival; they come from a wrong clock and are in no mean.
     """
-    from_future = F.coalesce(F.col("ts") > shift_time("received_at", DAY), F.lit(False))
+    misdated = F.coalesce(F.col("ts") > shift_time("received_at", DAY), F.lit(False))
     slot = F.floor(second_of_day("ts") / REPORT_INTERVAL).cast("int").alias("slot")
     slots = (
-        raw.where(not_null(*READING_ID) & is_finite(LABEL) & ~from_future)
+        raw.where(not_null(*READING_ID) & is_finite(LABEL))
         .groupBy(*INVERTER, period_number("ts", DAY).alias("day_no"), slot)
         .agg(
-            F.avg(LABEL).cast("float").alias("power"),
-            F.avg(finite_or_null("irradiation")).cast("float").alias("sunshine"),
+            F.avg(F.when(~misdated, F.col(LABEL))).cast("float").alias("power"),
+            F.avg(F.when(~misdated, finite_or_null("irradiation"))).cast("float").alias("sunshine"),
+            row_count("readings"),
+            F.count_if(misdated).alias("misdated"),
         )
     )
-    reports = F.sort_array(F.collect_list(F.struct("slot", "power", "sunshine"))).alias("reports")
-    days = slots.groupBy(*INVERTER, "day_no").agg(reports)
-    return days.select(*INVERTER, "day_no", _all_slots("power"), _all_slots("sunshine"))
+    days = slots.groupBy(*INVERTER, "day_no").agg(
+        F.sort_array(F.collect_list(F.struct("slot", "power", "sunshine"))).alias("reports"),
+        F.count("power").alias("slots"),
+        F.sum("readings").alias("readings"),
+        F.sum("misdated").alias("misdated"),
+    )
+    return days.select("*", _all_slots("power"), _all_slots("sunshine")).drop("reports")
 
 
 def _unknown(slots: int | Column) -> Column:
@@ -70,136 +80,178 @@ def _all_slots(field: str) -> Column:
     return F.concat(F.flatten(F.transform(reports, padded)), rest_of_day).alias(field)
 
 
-def with_history(profiles: DataFrame) -> DataFrame:
-    """The days that have a past: `history` joins the earlier profiles, and `sunshine` becomes the latest.
+def with_history(profiles: DataFrame, recent_days: int) -> DataFrame:
+    """The days that have a past, however long ago.
 
-    The window holds one row per calendar day, however often an inverter reports.
+    `history` joins the profiles of the last `recent_days` reporting days, newest first, and `sunshine` becomes
+    the newest one's. `usual` is the mean profile of all earlier days, and `history_age_days` the time since the
+    last of them. The window holds one row per calendar day, however often an inverter reports.
     """
     by_day = Window.partitionBy(*INVERTER).orderBy("day_no")
-
-    def is_recent(steps: int) -> Column:
-        return F.col("day_no") - F.lag("day_no", steps).over(by_day) <= MAX_HISTORY_AGE
-
-    def earlier(profile: str, steps: int) -> Column:
-        return F.when(is_recent(steps), F.lag(profile, steps).over(by_day)).otherwise(_unknown(SLOTS))
-
+    all_earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    recent = (F.coalesce(F.lag("power", steps).over(by_day), _unknown(SLOTS)) for steps in range(1, recent_days + 1))
     lined_up = profiles.select(
         *INVERTER,
         "day_no",
         "power",
-        F.concat(*(earlier("power", steps) for steps in range(1, HISTORY_DAYS + 1))).alias("history"),
-        earlier("sunshine", 1).alias("sunshine"),
-        is_recent(1).alias("has_past"),
+        F.concat(*recent).alias("history"),
+        F.lag("sunshine").over(by_day).alias("sunshine"),
+        F.array(*(F.avg(F.col("power")[slot]).over(all_earlier) for slot in range(SLOTS))).alias("usual"),
+        (F.col("day_no") - F.lag("day_no").over(by_day)).alias("history_age_days"),
     )
-    return lined_up.where("has_past").drop("has_past")
+    return lined_up.where(not_null("history_age_days"))
 
 
 @dataclass(frozen=True)
 class RecurrentForecaster:
-    """Training settings of the network."""
+    """Settings of the network.
+
+    It sees an inverter's last `recent_days` reporting days one by one, and all earlier days through their mean.
+    Training takes one step per batch, and passes over all days `epochs` times.
+    """
 
-    epochs: int = 6
-    batch_size: int = 64
-    learning_rate: float = 0.01
+    recent_days: int = 7
+    epochs: int = 4
+    batches: int = 6
+    learning_rate: float = 0.02
     seed: int = 42
 
     def fit(self, days: DataFrame) -> np.ndarray:
         """Train on rows of `with_history` and return the network's weights."""
-        count, weights = days.count(), gru.initial_weights(self.seed)
-        if count == 0:
-            log.warning("No inverter has two days to train on; the forecast is the average of the history")
-            return weights
-        tasks = task_count(days.sparkSession, count, *DAYS_PER_TASK)
-        # A hash deals and shuffles the days, so a retried task repeats its steps exactly.
-        dealt = days.withColumn("draw", F.xxhash64(*INVERTER, "day_no", F.lit(self.seed)))
-        shards = checkpoint(
-            dealt.repartition(tasks, "draw").sortWithinPartitions("draw").select("history", "sunshine", "power")
-        )
-        for epoch in range(self.epochs):
-            weights = self._epoch(shards, weights, self.learning_rate * (1 - epoch / self.epochs))
-        return weights
-
-    def _epoch(self, shards: DataFrame, weights: np.ndarray, rate: float) -> np.ndarray:
-        size = self.batch_size
-
-        def descend(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            parts = (frame[start : start + size] for frame in frames for start in range(0, len(frame), size))
-            batches = ((gru.encode(part.history, part.sunshine), gru.matrix(part.power)) for part in parts)
-            trained, seen = gru.descend(weights, batches, rate)
-            yield pd.DataFrame({"place": np.arange(len(trained)), "weight": trained, "seen": seen})
-
-        averaged = (
-            shards.mapInPandas(descend, "place long, weight double, seen long")
-            .groupBy("place")
-            .agg(F.sum(F.col("weight") * F.col("seen")) / F.sum("seen"))
-        )
-        return np.array([weight for _, weight in sorted(averaged.collect())])
+        draw = F.pmod(F.xxhash64(*INVERTER, "day_no", F.lit(self.seed)), self.batches).alias("batch")
+        dealt = stored_as_parquet(days.select("history", "sunshine", "usual", "power", draw), ["batch"])
+        sizes = sorted(dealt.groupBy("batch").count().collect())
+        if not sizes:
+            raise NotEnoughDataError("No inverter has two days to train the network on.")
+        optimiser, steps = gru.Adam(gru.initial_weights(self.seed)), sizes * self.epochs
+        for step, (batch, size) in enumerate(steps):
+            gradient = _summed_gradient(dealt.where(F.col("batch") == batch), optimiser.weights) / size
+            optimiser.step(gradient, self.learning_rate * (1 - step / len(steps)))
+        return optimiser.weights
+
+
+def _summed_gradient(days: DataFrame, weights: np.ndarray) -> np.ndarray:
+    def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros_like(weights)
+        for frame in frames:
+            for start in range(0, len(frame), _DAYS_PER_GRADIENT):
+                part = frame[start : start + _DAYS_PER_GRADIENT]
+                encoded = gru.encode(part.history, part.sunshine, part.usual)
+                total += len(part) * gru.loss_and_gradient(weights, encoded, gru.matrix(part.power))[1]
+        yield pd.DataFrame({"place": np.arange(len(total)), "slope": total})
+
+    slopes = days.mapInPandas(add_up, "place long, slope double").groupBy("place").sum("slope")
+    return np.array([slope for _, slope in sorted(slopes.collect())])
 
 
 def forecast_slots(days: DataFrame, weights: np.ndarray) -> DataFrame:
-    """One row per day and slot: `forecast_ac_power`, the measured `ac_power` if there is one, and the `earlier`
-    powers of that slot that the forecast rests on, newest first.
+    """One row per day and slot: `forecast_ac_power`, null if the inverter never reported that slot before; the
+    measured `ac_power` if there is one; and the slot's `recent` powers, newest first.
     """
 
     @F.pandas_udf("array<double>")
-    def forecast(history: pd.Series, sunshine: pd.Series) -> pd.Series:
-        return pd.Series(list(gru.forecast(weights, gru.encode(history, sunshine))))
+    def forecast(history: pd.Series, sunshine: pd.Series, usual: pd.Series) -> pd.Series:
+        return pd.Series(list(gru.forecast(weights, gru.encode(history, sunshine, usual))))
 
-    slot = F.col("slot")
-    earlier = [F.col("history")[slot + steps * SLOTS] for steps in range(HISTORY_DAYS)]
+    slot, history = F.col("slot"), F.col("history")
+    recent = F.transform(F.sequence(slot, F.size(history) - 1, F.lit(SLOTS)), lambda place: history[place])
     return (
-        days.withColumn("forecast", forecast("history", "sunshine"))
-        .select("*", F.posexplode("forecast").alias("slot", "forecast_ac_power"))
+        days.withColumn("forecast", forecast("history", "sunshine", "usual"))
+        .select("*", F.posexplode("forecast").alias("slot", "value"))
         .select(
             *INVERTER,
             F.timestamp_seconds(F.col("day_no") * DAY + slot * REPORT_INTERVAL).alias("ts"),
-            "forecast_ac_power",
+            F.when(not_null(F.col("usual")[slot]), F.col("value")).alias("forecast_ac_power"),
+            "history_age_days",
             F.col("power")[slot].alias(LABEL),
-            F.array_compact(F.array(*earlier)).alias("earlier"),
+            F.array_compact(recent).alias("recent"),
         )
     )
 
 
-def _last_day(profiles: DataFrame) -> int:
-    last_day = profiles.agg(F.max("day_no")).first()[0]
-    if last_day is None:
-        raise NotEnoughDataError("There are no readings to forecast from.")
-    return last_day
-
+def _last_working_day(profiles: DataFrame) -> int:
+    """The last day on which the fleet was at work. A stray reading, whatever its date, does not make one."""
+    reports = checkpoint(profiles.groupBy("day_no").agg(F.sum("slots").alias("slots")))
+    enough = max(2, WORKING_DAY_SHARE * (reports.agg(F.max("slots")).first()[0] or 0))
+    day_no = reports.where(F.col("slots") >= enough).agg(F.max("day_no")).first()[0]
+    if day_no is None:
+        raise NotEnoughDataError("There is no day with readings to forecast from.")
+    return day_no
 
-def _forecast_day(profiles: DataFrame, day_no: int, forecaster: RecurrentForecaster) -> DataFrame:
-    days = checkpoint(with_history(profiles))
-    weights = forecaster.fit(days.where(F.col("day_no") < day_no))
-    return forecast_slots(days.where(F.col("day_no") == day_no), weights)
 
+def _day_no(day: date) -> int:
+    return (day - date(1970, 1, 1)).days
 
-def next_day_forecast(raw: DataFrame, forecaster: RecurrentForecaster = RecurrentForecaster()) -> DataFrame:
-    """Every active inverter's AC power in each slot of the day after the fleet's latest reading.
 
-    `history_days` says on how many earlier days the slot was reported. Without any, the forecast is zero.
+def _forecast_day(profiles: DataFrame, day_no: int, forecaster: RecurrentForecaster) -> DataFrame:
+    """The slots of one day, and their `method`: "network", or "history_mean" if no earlier day can train it."""
+    days = checkpoint(with_history(profiles, forecaster.recent_days))
+    earlier = days.where(F.col("day_no") < day_no)
+    if earlier.isEmpty():
+        weights, method = gru.initial_weights(forecaster.seed), "history_mean"
+    else:
+        weights, method = forecaster.fit(earlier), "network"
+    return forecast_slots(days.where(F.col("day_no") == day_no), weights).withColumn("method", F.lit(method))
+
+
+def _filled_from_plant(slots: DataFrame) -> DataFrame:
+    """Give slots without a forecast the mean one of their plant, scaled to the inverter's size."""
+    own, plant = F.col("forecast_ac_power"), F.col("plant_power")
+    plants = Lookup(slots.groupBy(*PLANT_TIME).agg(F.avg(own).alias("plant_power")), PLANT_TIME)
+    whole_day = Window.partitionBy(*INVERTER)
+    compared = F.sum(F.when(not_null(own), plant)).over(whole_day)
+    made = F.sum(own).over(whole_day)
+    size = F.when((compared >= MIN_COMPARED_POWER) & (made > 0), made / compared).otherwise(1.0)
+    method = F.when(not_null(own), F.col("method")).when(not_null(plant), "plant_profile").otherwise("none")
+    return plants.join_to(slots).withColumns({"forecast_ac_power": F.coalesce(own, size * plant), "method": method})
+
+
+def next_day_forecast(
+    raw: DataFrame, forecaster: RecurrentForecaster = RecurrentForecaster(), day: date | None = None
+) -> DataFrame:
+    """The AC power in each slot of `day`, for every inverter that reported at any time before it.
+
+    The day defaults to the one after the fleet's last working day. `method` says where a value comes from:
+    "network" or "history_mean" from the inverter's own past, "plant_profile" for a slot that it never reported,
+    and "none", with a null forecast, if its whole plant never did. `history_age_days` is the time since its
+    last report. `unused_readings` counts those that are misdated, or dated on or after the day; the fleet's
+    total is logged.
     """
     profiles = checkpoint(daily_profiles(raw))
-    tomorrow = _last_day(profiles) + 1
-    unseen = profiles.select(*INVERTER).distinct().withColumn("day_no", F.lit(tomorrow).cast("long"))
-    slots = _forecast_day(profiles.unionByName(unseen, allowMissingColumns=True), tomorrow, forecaster)
-    return slots.select(*INVERTER, "ts", "forecast_ac_power", F.size("earlier").alias("history_days"))
-
-
-def backtest(raw: DataFrame, forecaster: RecurrentForecaster = RecurrentForecaster()) -> DataFrame:
-    """Hold out the latest day, and give per plant the RMSE of the network and of two naive forecasts: the
-    slot's last reported power, and its average over the history.
+    day_no = _last_working_day(profiles) + 1 if day is None else _day_no(day)
+    is_past = (F.col("day_no") < day_no) & (F.col("slots") > 0)
+    unused = F.sum(F.when(is_past, F.col("misdated")).otherwise(F.col("readings"))).alias("unused_readings")
+    if total := profiles.agg(unused).first()[0]:
+        log.warning("%d readings are misdated or not before the forecast day, and are not used", total)
+
+    inverters = profiles.groupBy(*INVERTER).agg(unused, F.bool_or(is_past).alias("has_past")).where("has_past")
+    unseen = inverters.select(*INVERTER, F.lit(day_no).cast("long").alias("day_no"))
+    slots = _forecast_day(profiles.where(is_past).unionByName(unseen, allowMissingColumns=True), day_no, forecaster)
+    columns = [*INVERTER, "ts", "forecast_ac_power", "method", "history_age_days"]
+    filled = _filled_from_plant(checkpoint(slots.select(*columns)))
+    return filled.join(inverters, list(INVERTER)).select(*columns, "unused_readings")
+
+
+def backtest(
+    raw: DataFrame, forecaster: RecurrentForecaster = RecurrentForecaster(), day: date | None = None
+) -> DataFrame:
+    """Hold out `day`, by default the fleet's last working day, and give per plant the RMSE of the network and
+    of two naive forecasts: the slot's last reported power, and its average over the recent days.
+
+    All three are judged on the slots that have a recent power. `network_rmse` is null if no earlier day could
+    train the network.
     """
-    profiles = checkpoint(daily_profiles(raw))
-    earlier = F.col("earlier")
+    profiles = checkpoint(daily_profiles(raw).where(F.col("slots") > 0))
+    recent = F.col("recent")
     forecasts = {
-        "network_rmse": F.col("forecast_ac_power"),
-        "persistence_rmse": earlier[0].cast("double"),
-        "average_rmse": F.aggregate(earlier, F.lit(0.0), lambda total, power: total + power) / F.size(earlier),
+        "network_rmse": F.when(F.col("method") == "network", F.col("forecast_ac_power")),
+        "persistence_rmse": recent[0].cast("double"),
+        "average_rmse": F.aggregate(recent, F.lit(0.0), lambda total, power: total + power) / F.size(recent),
     }
     errors = (rmse(residual(predicted=forecast)).alias(name) for name, forecast in forecasts.items())
     return (
-        _forecast_day(profiles, _last_day(profiles), forecaster)
-        .where(not_null(LABEL) & (F.size(earlier) > 0))
+        _forecast_day(profiles, _last_working_day(profiles) if day is None else _day_no(day), forecaster)
+        .where(not_null(LABEL) & (F.size(recent) > 0))
         .groupBy("plant_id")
         .agg(row_count("compared_slots"), *errors)
     )

@@ -5,7 +5,9 @@ per slice is gathered to say where the slice starts. The slices are checkpointed
 come from a sample and both passes must see the same ones.
 """
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -85,43 +87,65 @@ def cumulative_counts(rows: DataFrame, columns: Sequence[str], tallies: Mapping[
     return running_totals(counts, ["place", "value"], list(tallies)).withColumns(own)
 
 
-def equal_count_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> list[list[float]]:
-    """Per finite column, the ascending values that end each of at most `bins` bins of about equal count.
+def equal_count_edges(
+    rows: DataFrame, columns: Sequence[str], bins: int, subsets: Sequence[Column]
+) -> list[list[list[float]]]:
+    """Per subset of the rows and finite column, the ascending values that end each of at most `bins` bins of
+    about equal count. One pass serves all subsets, and each one's edges depend on its own rows alone.
 
     The last bin is open, so a column has fewer than `bins` edges.
     """
-    counts = cumulative_counts(rows, columns, {"rows": F.lit(True)})
+    tallies = {f"subset_{number}": subset for number, subset in enumerate(subsets)}
+    counts = cumulative_counts(rows.where(reduce(operator.or_, subsets)), columns, tallies)
 
-    def full_bins(rows_so_far: str) -> Column:
-        return F.least(F.expr(f"({rows_so_far}) * {bins} div rows_total"), F.lit(bins - 1))
+    def ends_a_bin(tally: str) -> Column:
+        def full_bins(rows_so_far: str) -> Column:
+            return F.least(F.expr(f"({rows_so_far}) * {bins} div greatest({tally}_total, 1)"), F.lit(bins - 1))
 
-    ends_a_bin = full_bins("rows_so_far") > full_bins("rows_so_far - rows")
-    edges = counts.where(ends_a_bin).select("place", "value").collect()
-    return [sorted(edge.value for edge in edges if edge.place == place) for place in range(len(columns))]
+        return full_bins(f"{tally}_so_far") > full_bins(f"{tally}_so_far - {tally}")
 
+    marked = counts.select("place", "value", F.array(*map(ends_a_bin, tallies)).alias("ends"))
+    edges = sorted(marked.where(F.array_contains("ends", True)).collect())
+    return [
+        [[edge.value for edge in edges if edge.place == place and edge.ends[number]] for place in range(len(columns))]
+        for number in range(len(subsets))
+    ]
 
-def ranks_in_groups(
-    rows: DataFrame, keys: Sequence[str], value: str, group_limit: int = GROUP_ROW_LIMIT
-) -> DataFrame:
-    """Add each row's `rank` by value within its group, from 0, and the group's `row_count`.
 
-    Groups of up to `group_limit` rows are ranked by a window; larger ones are cut into slices.
-    Reads `rows` several times.
-    """
+def _ranks_by_window(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each value with its group's `row_count`, and the ranks from `first_rank` to before `end_rank` that it has."""
     group = Window.partitionBy(*keys)
-    windowed = {
-        "rank": F.row_number().over(group.orderBy(value)).cast("long") - 1,
-        "row_count": F.count("*").over(group),
-    }
-    large = crowded_keys(rows, keys, group_limit)
-    if large.is_empty:
-        return rows.withColumns(windowed)
+    number = F.row_number().over(group.orderBy(value)).cast("long")
+    return rows.withColumns({"first_rank": number - 1, "end_rank": number, "row_count": F.count("*").over(group)})
 
-    placed = row_positions(large.join_to(rows, "left_semi"), [*keys, value], "_position")
-    extents = Lookup(placed.groupBy(*keys).agg(F.min("_position").alias("_first"), row_count()), keys)
-    sliced = extents.join_to(placed).withColumn("rank", F.col("_position") - F.col("_first"))
-    small = large.join_to(rows, "left_anti").withColumns(windowed)
-    return small.unionByName(sliced.drop("_position", "_first"))
+
+def _ranks_near_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, probabilities: Iterable[float]
+) -> DataFrame:
+    """Like `_ranks_by_window` for groups of any size, but right only around the given quantiles.
+
+    A sketch brackets each quantile. A value outside all brackets is moved to the edge of a neighbouring one,
+    which changes no rank inside them. Counting equal values then leaves 0.4% of a group per quantile to sort.
+    """
+    margin = 2 * RANK_ERROR
+    ends = [end for share in sorted(probabilities) for end in (max(share - margin, 0.0), min(share + margin, 1.0))]
+    groups = Lookup(rows.groupBy(*keys).agg(sketched_quantiles(value, ends).alias("_ends"), row_count()), keys)
+    own, edges = F.col(value), F.col("_ends")
+    # In a small group the margin is too narrow to be sure of holding the two ranks around a quantile.
+    moved = F.when(F.col("row_count") * RANK_ERROR < 2, own)
+    for low in range(0, len(ends), 2):
+        moved = moved.when(own <= edges[low + 1], F.greatest(own, edges[low]))
+    counts = (
+        groups.join_to(rows)
+        .withColumn(value, moved.otherwise(edges[len(ends) - 1]))
+        .groupBy(*keys, value, "row_count")
+        .agg(row_count("rows"))
+    )
+    totals = running_totals(counts, [*keys, value], ["rows"])
+    before = F.col("rows_so_far") - F.col("rows")
+    starts = Lookup(totals.groupBy(*keys).agg(F.min(before).alias("_start")), keys)
+    ranks = {"first_rank": before - F.col("_start"), "end_rank": F.col("rows_so_far") - F.col("_start")}
+    return starts.join_to(totals).withColumns(ranks).select(*keys, value, *ranks, "row_count")
 
 
 def exact_quantiles(
@@ -133,14 +157,22 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group, `row_count` and the named quantiles of a finite value, interpolated linearly.
 
-    Reads `rows` several times.
+    Only groups of up to `group_limit` rows are sorted whole. Reads `rows` several times.
     """
-    ranked = ranks_in_groups(rows.select(*keys, value), keys, value, group_limit)
+    rows = rows.select(*keys, value)
+    large = crowded_keys(rows, keys, group_limit)
+    if large.is_empty:
+        ranked = _ranks_by_window(rows, keys, value)
+    else:
+        bracketed = _ranks_near_quantiles(large.join_to(rows, "left_semi"), keys, value, quantiles.values())
+        ranked = _ranks_by_window(large.join_to(rows, "left_anti"), keys, value).unionByName(bracketed)
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("first_rank") <= rank) & (rank < F.col("end_rank")), F.col(value)))
 
     def interpolated(probability: float) -> Column:
         position = probability * (F.col("row_count") - 1)
-        below = F.max(F.when(F.col("rank") == F.floor(position), F.col(value)))
-        above = F.max(F.when(F.col("rank") == F.ceil(position), F.col(value)))
+        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return below + (position - F.floor(position)) * (above - below)
 
     return ranked.groupBy(*keys, "row_count").agg(

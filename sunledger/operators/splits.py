@@ -1,20 +1,33 @@
 """Chronological train and test splits. All plants share one cutoff, so no model sees the future."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.errors import NotEnoughDataError
 from sunledger.functions.metrics import row_count
+from sunledger.functions.times import DAY, period_number
 from sunledger.operators.ordering import RANK_ERROR, running_totals, sketched_quantiles
+from sunledger.session import stored_as_parquet
 
 # Train shares in percent: the baseline, the sensitivity sweep, and the limits for any cutoff.
 BASELINE_PCT = 80
 SWEEP_PCTS = (30, 40, 50, 60, 70)
 MIN_PCT, MAX_PCT = 1, 99
 
+FOLDS = 5
+
+_DAY_PARTITION = "day_no"
+
+
+def stored_by_date(examples: DataFrame) -> DataFrame:
+    """Compute the examples once, partitioned so that each side of a split reads only its own dates."""
+    return stored_as_parquet(examples.withColumn(_DAY_PARTITION, period_number("ts", DAY)), [_DAY_PARTITION])
+
 
 def _held_in_limits(train_pct: int) -> int:
     return min(max(train_pct, MIN_PCT), MAX_PCT)
@@ -88,7 +101,11 @@ class TimeSplit:
 
     @property
     def is_train(self) -> Column:
-        return F.col("ts") <= self.cutoff
+        return (F.col("ts") <= self.cutoff) & self._on_dates(operator.le)
+
+    @property
+    def is_test(self) -> Column:
+        return (F.col("ts") > self.cutoff) & self._on_dates(operator.ge)
 
     @property
     def train(self) -> DataFrame:
@@ -96,7 +113,7 @@ class TimeSplit:
 
     @property
     def test(self) -> DataFrame:
-        return self.examples.where(~self.is_train)
+        return self.examples.where(self.is_test)
 
     @property
     def usable(self) -> bool:
@@ -112,6 +129,12 @@ class TimeSplit:
                 f"{self.train_rows} train and {self.test_rows} test examples."
             )
 
+    def _on_dates(self, compare: Callable[[Column, Column], Column]) -> Column:
+        """What a side implies for the partitions of `stored_by_date`, which the optimizer cannot know."""
+        if _DAY_PARTITION not in self.examples.columns:
+            return F.lit(True)
+        return compare(F.col(_DAY_PARTITION), period_number(self.cutoff, DAY))
+
 
 def time_splits(examples: DataFrame, train_pcts: Sequence[int]) -> list[TimeSplit]:
     """One split per share, in the order given. Every use of a side reads `examples` again."""
@@ -122,3 +145,29 @@ def time_splits(examples: DataFrame, train_pcts: Sequence[int]) -> list[TimeSpli
 
 def time_split(examples: DataFrame, train_pct: int = BASELINE_PCT) -> TimeSplit:
     return time_splits(examples, [train_pct])[0]
+
+
+@dataclass(frozen=True, eq=False)
+class TimeBlock:
+    """One of several consecutive blocks of time, numbered from 1, and the examples before and after it."""
+
+    number: int
+    is_earlier: Column
+    is_inside: Column
+    is_later: Column
+    earlier_rows: int
+    rows: int
+    later_rows: int
+
+
+def time_blocks(examples: DataFrame, blocks: int = FOLDS) -> list[TimeBlock]:
+    """Blocks with about equal numbers of examples. No time is divided, so a block can be empty."""
+    cuts = time_splits(examples, [100 * number // blocks for number in range(1, blocks)])
+    total = cuts[0].train_rows + cuts[0].test_rows
+    ends = [0, *(cut.train_rows for cut in cuts), total]
+    up_to = [F.lit(False), *(cut.is_train for cut in cuts), F.lit(True)]
+    after = [F.lit(True), *(cut.is_test for cut in cuts), F.lit(False)]
+    return [
+        TimeBlock(n + 1, up_to[n], after[n] & up_to[n + 1], after[n + 1], start, end - start, total - end)
+        for n, (start, end) in enumerate(pairwise(ends))
+    ]

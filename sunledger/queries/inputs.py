@@ -37,8 +37,12 @@ def examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.examples(clean(spark, data_dir))
 
 
+def stored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splits.stored_by_date(examples(spark, data_dir))
+
+
 def baseline_split(spark: SparkSession, data_dir: str) -> splits.TimeSplit:
-    return splits.time_split(checkpoint(examples(spark, data_dir)))
+    return splits.time_split(stored_examples(spark, data_dir))
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Session settings, the cluster's shared folder, and running independent jobs side by side."""
 
-import math
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -75,11 +74,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def task_count(spark: SparkSession, rows: int, fewest: int, most: int) -> int:
-    """How many tasks an iterative fit should use: all cores if each gets its `fewest` rows, and as many
-    more as keep every task under `most`."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(math.ceil(rows / most), min(cores, math.ceil(rows / fewest)))
+def stored_as_parquet(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like `checkpoint`, for rows whose later passes need only some of their columns or partitions."""
+    spark, folder = rows.sparkSession, fresh_folder(rows.sparkSession, "rows")
+    laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
+    laid_out.write.partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def run_concurrently(

@@ -28,6 +28,20 @@ def test_quantiles_are_exact_whichever_groups_are_sliced(spark, group_limit):
     assert_same_rows(ordering.exact_quantiles(rows, ["plant"], "x", quantiles, group_limit), expected)
 
 
+def test_quartiles_of_a_large_group_are_exact_though_little_of_it_is_sorted(spark, monkeypatch):
+    rows = spark.range(0, 200_002, numPartitions=8).select(F.lit(1).alias("plant"), F.randn(1).alias("x"))
+    running_totals, sorted_rows = ordering.running_totals, []
+
+    def spy(counts, *columns):
+        sorted_rows.append(counts.count())
+        return running_totals(counts, *columns)
+
+    monkeypatch.setattr(ordering, "running_totals", spy)
+    quartiles = ordering.exact_quantiles(rows, ["plant"], "x", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    assert_same_rows(quartiles, [(1, 200_002, *rows.toPandas().x.quantile([0.25, 0.5, 0.75]))])
+    assert 0 < sum(sorted_rows) < 3_000
+
+
 def test_positions_follow_the_order_with_nulls_first(spark):
     values = [None] * 5 + sorted(skewed_groups()[1])
     numbered = ordering.row_positions(frame(spark, "x double", [(x,) for x in reversed(values)]), ["x"], "place")
@@ -49,7 +63,9 @@ def test_running_totals_carry_over_from_slice_to_slice(spark):
 
 def test_edges_cut_each_column_into_equal_counts(spark):
     rows = frame(spark, "even double, heavy double, flat double", [(n, max(n, 60), 7) for n in range(1, 101)])
-    assert ordering.equal_count_edges(rows, rows.columns, bins=4) == [[25, 50, 75], [60, 75], [7]]
+    subsets = [F.lit(True), F.col("even") <= 40, F.lit(False)]
+    expected = [[[25, 50, 75], [60, 75], [7]], [[10, 20, 30], [60], [7]], [[], [], []]]
+    assert ordering.equal_count_edges(rows, rows.columns, 4, subsets) == expected
 
 
 @pytest.mark.parametrize("limit, join", [(3 * 24 + 10, "BroadcastHashJoin"), (3 * 24 + 9, "SortMergeJoin")])

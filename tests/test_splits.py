@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from sunledger.errors import NotEnoughDataError
 from sunledger.operators import splits, statistics
 from sunledger.queries import inputs, preparation
-from tests.comparison import assert_near_rank, assert_same_rows, rows_of
+from tests.comparison import assert_near_rank, assert_same_rows, plan_of, rows_of
 from tests.tables import at, frame
 
 
@@ -67,3 +67,12 @@ def test_estimated_cutoffs_keep_their_rank_error(spark, many_tasks, request, tab
 
 def test_no_examples_give_no_estimates(spark, empty_dir):
     assert rows_of(preparation.time_cutoffs(spark, empty_dir)) == []
+
+
+def test_each_side_reads_only_its_own_dates(spark, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    times = [(at(f"03-{day:02} {hour}:00"),) for day in range(1, 6) for hour in (10, 14)]
+    split = splits.time_split(splits.stored_by_date(frame(spark, "ts timestamp", times)), 50)
+    for side, bound, expected in (split.train, "<= 19785", times[:5]), (split.test, ">= 19785", times[5:]):
+        assert bound in plan_of(side).split("PartitionFilters")[1].split("]")[0]
+        assert_same_rows(side.select("ts"), expected)
