@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sunledger.columns import INVERTER, LABEL, PLANT_TIME, POWER_MEASURES, WEATHER_MEASURES
 from sunledger.functions.metrics import row_count
-from sunledger.functions.numbers import finite_or_null, is_finite, is_present, not_null, population_std
+from sunledger.functions.numbers import finite_or_null, is_finite, is_present, not_null, population_std, varies
 from sunledger.functions.times import (
     DAY,
     HOUR,
@@ -144,11 +144,16 @@ def stage_counts(generation: DataFrame, weather: DataFrame) -> DataFrame:
 def frozen_sensors(weather: DataFrame, min_reports: int = MIN_FROZEN_REPORTS) -> DataFrame:
     """The episodes in which a weather sensor repeated the same three values, report after report.
 
-    Such rows pass cleaning, and teach the models that power changes while the weather does not.
+    Such rows pass cleaning, and teach the models that power changes while the weather does not. Any
+    report that differs ends an episode, as does one with a missing value or a time with conflicting reports.
     """
-    keys = ["plant_id", "source_key", *WEATHER_MEASURES]
-    reports = weather.where(not_null(*PLANT_TIME, "source_key") & is_finite(*WEATHER_MEASURES))
-    runs = episodes(reports.select(*keys, "ts").distinct(), keys, REPORT_INTERVAL)
+
+    def agreed(measure: str) -> Column:
+        return F.when(F.bool_and(is_finite(measure)) & ~varies(measure), F.max(measure)).alias(measure)
+
+    sensor = ["plant_id", "source_key"]
+    reports = weather.where(not_null(*sensor, "ts")).groupBy(*sensor, "ts").agg(*map(agreed, WEATHER_MEASURES))
+    runs = episodes(reports, sensor, REPORT_INTERVAL, alike=WEATHER_MEASURES)
     return runs.where(F.col("times") >= min_reports).withColumnRenamed("times", "reports")
 
 

@@ -42,14 +42,20 @@ def gaps(rows: DataFrame, keys: Sequence[str], min_seconds: int) -> DataFrame:
     )
 
 
-def _chain(spans: DataFrame, group: Sequence[str], max_step: int) -> DataFrame:
-    """Merge the spans of a group that start at most `max_step` seconds after the one before ends."""
+def _chain(spans: DataFrame, group: Sequence[str], max_step: int, alike: Sequence[str], overnight: bool) -> DataFrame:
+    """Merge the spans of a group that start at most `max_step` seconds after the one before ends, and equal it
+    in the columns `alike`. With `overnight`, only spans on either side of a midnight are merged."""
     in_order = Window.partitionBy(*group).orderBy("first_ts")
-    continues = F.col("first_ts") <= shift_time(F.lag("last_ts").over(in_order), max_step)
+    last_end = F.lag("last_ts").over(in_order)
+    continues = F.col("first_ts") <= shift_time(last_end, max_step)
+    for name in alike:
+        continues &= F.col(name) == F.lag(name).over(in_order)
+    if overnight:
+        continues &= period_number("first_ts", DAY) > period_number(last_end, DAY)
     return (
         spans.withColumn("_opens", F.when(continues, 0).otherwise(1))
         .withColumn("_chain", F.sum("_opens").over(in_order))
-        .groupBy(*group, "_chain")
+        .groupBy(*group, *alike, "_chain")
         .agg(
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
@@ -59,23 +65,25 @@ def _chain(spans: DataFrame, group: Sequence[str], max_step: int) -> DataFrame:
     )
 
 
-def episodes(times: DataFrame, keys: Sequence[str], max_step: int) -> DataFrame:
-    """The longest chains of times that follow each other within `max_step` seconds.
+def episodes(times: DataFrame, keys: Sequence[str], max_step: int, alike: Sequence[str] = ()) -> DataFrame:
+    """The longest chains of a series' consecutive times that follow each other within `max_step` seconds.
 
     `times` has one row per series and `ts`. A chain gives its `first_ts`, `last_ts` and number of `times`.
+    It also ends where one of the columns `alike` changes or is null.
     """
     points = times.select(
         *keys,
+        *alike,
         period_number("ts", DAY).alias("_day"),
         F.col("ts").alias("first_ts"),
         F.col("ts").alias("last_ts"),
         F.lit(1).alias("times"),
     )
-    daily = _chain(points, [*keys, "_day"], max_step)
-    # Chains near midnight, at most two a day, meet in one group per series. The others are final.
+    daily = _chain(points, [*keys, "_day"], max_step, alike, overnight=False)
+    # Only the chains near midnight meet in one group per series. The others are final.
     interior = (second_of_day("first_ts") >= max_step) & (second_of_day("last_ts") < DAY - max_step)
     regrouped = daily.withColumn("_day", F.when(interior, F.col("_day")))
-    return _chain(regrouped, [*keys, "_day"], max_step).drop("_day")
+    return _chain(regrouped, [*keys, "_day"], max_step, alike, overnight=True).drop("_day")
 
 
 def nearest_join(

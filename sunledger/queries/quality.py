@@ -112,14 +112,14 @@ def frozen_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FROZEN_SENSORS_SQL = f"""{FEEDS_SQL}, reports AS (
-    SELECT DISTINCT ts, struct_pack(plant_id, source_key, ambient_temperature, module_temperature, irradiation)
-           AS state
-    FROM skies
-    WHERE plant_id IS NOT NULL AND source_key IS NOT NULL AND ts IS NOT NULL
-      AND isfinite(ambient_temperature) AND isfinite(module_temperature) AND isfinite(irradiation)
+    SELECT ts, plant_id, source_key, if(count(DISTINCT state) = 1 AND bool_and(finite), min(state), NULL) AS state
+    FROM (SELECT *, struct_pack(plant_id, source_key, ambient_temperature, module_temperature, irradiation) AS state,
+                 isfinite(ambient_temperature + module_temperature + irradiation) IS TRUE AS finite FROM skies)
+    WHERE plant_id IS NOT NULL AND source_key IS NOT NULL AND ts IS NOT NULL GROUP BY ts, plant_id, source_key
 ), chained AS (
-    SELECT *, sum(if(step <= INTERVAL 15 MINUTE, 0, 1)) OVER (PARTITION BY state ORDER BY ts) AS episode
-    FROM (SELECT *, ts - lag(ts) OVER (PARTITION BY state ORDER BY ts) AS step FROM reports)
+    SELECT *, sum(if(continues, 0, 1)) OVER (PARTITION BY plant_id, source_key ORDER BY ts) AS episode
+    FROM (SELECT *, ts - lag(ts) OVER sensor <= INTERVAL 15 MINUTE AND state = lag(state) OVER sensor AS continues
+          FROM reports WINDOW sensor AS (PARTITION BY plant_id, source_key ORDER BY ts))
 )
 SELECT state.*, first_ts, last_ts, reports
 FROM (SELECT state, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS reports
