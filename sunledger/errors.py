@@ -15,3 +15,7 @@ class NotEnoughDataError(SunledgerError):
 
 class ConfigurationError(SunledgerError):
     """The session or the arguments lack something that the job needs."""
+
+
+class MalformedInputError(SunledgerError):
+    """A strict job met input that it would otherwise have read only in part."""

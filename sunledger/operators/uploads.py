@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sunledger.columns import POWER_MEASURES, WEATHER_MEASURES
 from sunledger.functions.times import ISO_PATTERN, parse_time
+from sunledger.operators.column_types import NUMBER, narrowest_type
 from sunledger.sources.feeds import GENERATION_DAYFIRST, WEATHER
 
 LINE_ID = ("file_name", "line_no")
@@ -21,10 +22,8 @@ _IDENTIFIERS = ("date_time", "plant_id", "source_key")
 _MEASURES = (*POWER_MEASURES, *WEATHER_MEASURES)
 _KNOWN_COLUMNS = (*_IDENTIFIERS, *_MEASURES)
 
-# What a whole field must look like. Eighteen digits always fit 64 bits.
+# Eighteen digits always fit 64 bits.
 _PLANT_ID = r"\A[0-9]{1,18}\z"
-_INTEGER = r"\A[+-]?[0-9]{1,18}\z"
-_NUMBER = r"\A(NaN|[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)\z"
 
 
 def _with_header(lines: DataFrame) -> DataFrame:
@@ -71,7 +70,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("fields") != F.col("header_width"), "field_count")
         .when(F.col("ts").isNull(), "bad_time")
         .when(F.col("plant_id").isNull() | ~F.col("plant_id").rlike(_PLANT_ID), "bad_plant")
-        .when(_any_required(_MEASURES, lambda name: ~F.col(name).rlike(_NUMBER)), "bad_number")
+        .when(_any_required(_MEASURES, lambda name: ~F.col(name).rlike(NUMBER)), "bad_number")
     )
     # A generator keeps filters on the reason from repeating the split and the parse for every rule.
     return texts.withColumn("reason", F.explode(F.array(reason))).select(
@@ -118,13 +117,6 @@ def infer_types(lines: DataFrame) -> DataFrame:
         )
     )
     value = F.col("value")
-    inferred = (
-        F.when(F.count(value) == 0, "string")
-        .when(F.bool_and(value.rlike(_INTEGER)), "integer")
-        .when(F.bool_and(value.rlike(_NUMBER)), "double")
-        .when(F.count(parse_time(value, ISO_PATTERN)) == F.count(value), "timestamp")
-        .otherwise("string")
-    )
     return cells.groupBy("file_name", "column_no", "column_name").agg(
-        F.count(value).alias("value_count"), inferred.alias("inferred_type")
+        F.count(value).alias("value_count"), narrowest_type(value).alias("inferred_type")
     )

@@ -1,6 +1,11 @@
-"""Headered CSV that gives back the rows that were written."""
+"""Headered CSV that gives back the rows that were written.
 
-from pyspark.sql import DataFrame, SparkSession
+CSV is read line by line, so that a large file is split over tasks and a damaged line harms no other. Only
+where a field may hold a line break must a file be parsed whole; `write_csv` leaves a note that says so.
+"""
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sunledger.errors import MissingInputError
@@ -25,8 +30,11 @@ _DIALECT = {
 # With a null marker that no file contains, a bare empty field is null and a quoted one is empty text.
 _UNUSED_NULL_MARKER = "\x00null\x00"
 
+_LAYOUT_NOTE = "_layout.json"
+_QUOTED_FIELD = r'(?<=^|,)"(?:[^"]++|"")*+"(?=,|$)'
+
 
-def read_options(multi_line: bool = True) -> dict[str, str | bool]:
+def read_options(multi_line: bool) -> dict[str, str | bool]:
     """Reader options. A file whose header differs from the schema fails instead of shifting columns.
 
     Timestamp columns take any ISO 8601 form, and are UTC unless they give an offset.
@@ -44,21 +52,39 @@ def write_csv(
 ) -> None:
     """Replace a folder with the rows as CSV. `single_file` uses one task, so it suits small tables only."""
     rows, rows_per_file = (rows.coalesce(1), 0) if single_file else (rows, MAX_ROWS_PER_FILE)
-    writer = files.overwriting(rows).option("maxRecordsPerFile", rows_per_file)
+    texts = F.concat_ws("", *quoted(name for name, kind in rows.dtypes if kind == "string"))
+    seen = Observation()
+    watched = rows.observe(seen, F.count_if(texts.contains("\n") | texts.contains("\r")).alias("broken_rows"))
+    writer = files.overwriting(watched).option("maxRecordsPerFile", rows_per_file)
     writer.options(**_DIALECT, timestampFormat=time_pattern).csv(folder)
+    files.write_note(rows.sparkSession, f"{folder}/{_LAYOUT_NOTE}", {"multi_line": seen.get["broken_rows"] > 0})
+
+
+def is_multi_line(spark: SparkSession, path: str, unless_noted: bool = False) -> bool:
+    """Whether `write_csv` noted that a field in this folder holds a line break."""
+    return files.read_note(spark, f"{path}/{_LAYOUT_NOTE}").get("multi_line", unless_noted)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Read a file, folder or wildcard of CSV. Without a schema, an extra pass infers the types.
 
-    Turn `multi_line` off if no field holds a line break: Spark can then split a large file over tasks.
+    Set `multi_line` for files from elsewhere whose quoted fields hold line breaks.
     """
-    reader = spark.read.options(**read_options(multi_line))
+    reader = spark.read.options(**read_options(is_multi_line(spark, path, multi_line)))
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
+def malformed_lines(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """The `file_name`, `reason` and `line_text` of lines with a quote left open, or without `width` fields."""
+    bare = F.regexp_replace("value", _QUOTED_FIELD, "")
+    reason = F.when(bare.rlike('(^|,)"'), "open_quote").when(F.size(F.split(bare, ",")) != width, "field_count")
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    named = F.col("_metadata.file_path").alias("file_name"), reason.alias("reason"), F.col("value").alias("line_text")
+    return lines.select(*named).where(F.isnotnull("reason"))
+
+
 def schema_from_header(spark: SparkSession, path: str, known: StructType) -> StructType:
     """The files' columns in lower case and in their own order, typed as in `known` or else as text."""
     header = spark.read.options(**read_options(multi_line=False)).option("enforceSchema", True).csv(path)
@@ -75,5 +101,5 @@ def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> D
     if not files.is_complete(spark, folder):
         raise MissingInputError(f"No finished CSV export at {folder}. Run the stage that writes it first.")
     wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    rows = read_csv(spark, folder, schema_from_header(spark, folder, wanted))
+    rows = read_csv(spark, folder, schema_from_header(spark, folder, wanted), multi_line=True)
     return rows.select(*quoted(wanted.names))

@@ -14,10 +14,8 @@ from sunledger.functions.times import DAY_FIRST_PATTERN, ISO_PATTERN, parse_time
 from sunledger.session import split_skewed_joins
 from sunledger.sources import csv_files, files
 
-GENERATION_SCHEMA = (
-    "date_time string, plant_id bigint, source_key string, dc_power double, ac_power double, "
-    "status_note string, received_at timestamp"
-)
+LOGGER_SCHEMA = "date_time string, plant_id bigint, source_key string, dc_power double, ac_power double"
+GENERATION_SCHEMA = f"{LOGGER_SCHEMA}, status_note string, received_at timestamp"
 WEATHER_SCHEMA = (
     "date_time string, plant_id bigint, source_key string, ambient_temperature double, "
     "module_temperature double, irradiation double, received_at timestamp"
@@ -33,14 +31,17 @@ COLLECTOR_COLUMNS = ("status_note", "received_at")
 
 @dataclass(frozen=True)
 class Feed:
-    """Files that share a layout. `time_pattern` says how their `date_time` text is written."""
+    """Files that share a layout. `time_pattern` says how their `date_time` text is written.
+
+    CSV is read line by line, unless `multi_line` says that quoted fields hold line breaks.
+    """
 
     name: str
     schema: str
     time_pattern: str = ISO_PATTERN
     path: str = ""
     file_format: str = "parquet"
-    multi_line: bool = True
+    multi_line: bool = False
 
     def in_folder(self, folder: str, file_format: str = "parquet") -> "Feed":
         """The feed at its usual place, `<folder>/<name>.<format>`, which is a file or a folder."""
@@ -66,6 +67,20 @@ class Feed:
             path = f"{parent}{slash}{{{name}}}"
         return self._load(spark, reader, path)
 
+    def malformed_lines(self, spark: SparkSession) -> DataFrame | None:
+        """The lines that `read` can take only in part; None if the feed is not read line by line."""
+        if self.file_format != "csv" or csv_files.is_multi_line(spark, self.path, self.multi_line):
+            return None
+        header = csv_files.schema_from_header(spark, self.path, StructType.fromDDL(self.schema))
+        return csv_files.malformed_lines(spark, self.path, len(header)).withColumn("feed", F.lit(self.name))
+
+    def fingerprint(self, spark: SparkSession) -> int | None:
+        """A number that changes when a file is added, removed or rewritten. No file is opened for it."""
+        if not files.matches_any(spark, self.path):
+            return None
+        listing = spark.read.format("binaryFile").load(self.path)
+        return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
     def with_time(self, rows: DataFrame, strict: bool = False) -> DataFrame:
         """Add `ts`, the parsed `date_time`.
 
@@ -86,7 +101,8 @@ class Feed:
         absent = [field for field in declared if field.name not in found.names]
         if required := [field.name for field in absent if field.name not in COLLECTOR_COLUMNS]:
             raise MissingInputError(f"Feed {self.name} at {self.path} lacks {', '.join(required)}.")
-        rows = reader.schema(found).options(**csv_files.read_options(self.multi_line)).csv(path)
+        options = csv_files.read_options(csv_files.is_multi_line(spark, self.path, self.multi_line))
+        rows = reader.schema(found).options(**options).csv(path)
         rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
         return rows.select(*declared.names, *quoted(name for name in found.names if name not in declared.names))
 
@@ -129,6 +145,11 @@ class Telemetry:
     def feeds(self) -> tuple[Feed, ...]:
         return self.generation_feeds + self.weather_feeds
 
+    @property
+    def declared_columns(self) -> set[str]:
+        """The columns of `generation` that have a type of their own. Any others are text from CSV files."""
+        return {"ts", "feed"}.union(*(StructType.fromDDL(feed.schema).names for feed in self.generation_feeds))
+
     def generation(self) -> DataFrame:
         return stack(self._timed(feed, feed.read(self.spark)) for feed in self.generation_feeds)
 

@@ -1,11 +1,13 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from sunledger.errors import ConfigurationError, MissingInputError
+from sunledger.errors import ConfigurationError, MalformedInputError, MissingInputError
 from sunledger.functions.times import DAY_FIRST_PATTERN, ISO_PATTERN
 from sunledger.operators.readings import integrate
+from sunledger.plans import prepare
 from sunledger.sources import csv_files
 from sunledger.sources.feeds import GENERATION_SCHEMA, WEATHER_SCHEMA, Feed, Telemetry
 from sunledger.sources.upload_files import read_upload_lines
@@ -13,12 +15,19 @@ from sunledger.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of
 from tests.tables import AWKWARD_TEXTS, INF, NAN, at, frame
 
+LOGGER_HEADER = "DATE_TIME,PLANT_ID,SOURCE_KEY,DC_POWER,AC_POWER"
+
 
 def csv_feed(path: Path, schema: str, pattern: str, *lines: str) -> Feed:
     path.write_text("\n".join(lines) + "\n")
     return Feed(path.stem, schema, pattern, str(path), "csv")
 
 
+def without_weather(spark, folder: Path, *generation: Feed) -> Telemetry:
+    header = "DATE_TIME,PLANT_ID,SOURCE_KEY,AMBIENT_TEMPERATURE,MODULE_TEMPERATURE,IRRADIATION"
+    return Telemetry(spark, generation, (csv_feed(folder / "sensor.csv", WEATHER_SCHEMA, ISO_PATTERN, header),))
+
+
 @pytest.mark.parametrize("single_file", [False, True])
 def test_csv_gives_back_what_was_written(spark, tmp_path, single_file):
     schema = "text string, number double, id bigint, ts timestamp"
@@ -75,6 +84,40 @@ def test_logger_files_are_read_by_header_and_further_generation_columns_pass_thr
     )
 
 
+def test_further_columns_take_the_type_that_fits_all_feeds_or_is_declared(spark, warehouse, tmp_path):
+    header, schema = f"{LOGGER_HEADER},COUNTER,YIELD.DAY,RESET,SERIAL,CODE,SPARE", f"{GENERATION_SCHEMA}, code string"
+    north = csv_feed(tmp_path / "north.csv", schema, ISO_PATTERN, header, ",1,A,2,1,7,55,2024-03-10 02:30:00,12,007,")
+    south = csv_feed(tmp_path / "south.csv", schema, ISO_PATTERN, header, ',2,A,2,1,-6100000001,0.5,,12b,008,""')
+    raw = prepare.build_raw(warehouse, without_weather(spark, tmp_path, north, south))
+    further = raw.select("counter", "`yield.day`", "reset", "serial", "code", "spare")
+    assert [kind for _, kind in further.dtypes] == ["bigint", "double", "timestamp", "string", "string", "string"]
+    expected = [(7, 55.0, at("03-10 02:30"), "12", "007", None), (-6100000001, 0.5, None, "12b", "008", None)]
+    assert_same_rows(further, expected)
+
+
+def test_a_cut_line_harms_no_other_and_is_reported(spark, warehouse, tmp_path, configure, caplog):
+    configure({"spark.sql.files.maxPartitionBytes": "10k"})
+    # Made up for the test: one line cut inside a quoted note, and one cut between fields.
+    lines = [f'2024-01-02 06:15:00,1,A,2,{number},"fan, ""left"""' for number in range(1000)]
+    lines[2], lines[500] = lines[2][:-5], lines[500][:23]
+    feed = csv_feed(tmp_path / "plant.csv", GENERATION_SCHEMA, ISO_PATTERN, f"{LOGGER_HEADER},STATUS_NOTE", *lines)
+    telemetry = without_weather(spark, tmp_path, feed)
+
+    assert feed.read(spark).rdd.getNumPartitions() > 3
+    raw = prepare.build_raw(warehouse, telemetry)
+    assert (raw.count(), raw.where(F.col("status_note") == 'fan, "left"').count()) == (1000, 998)
+    reported = warehouse.table(prepare.MALFORMED_TABLE).select("feed", "reason", "line_text")
+    assert_same_rows(reported, [("plant", "open_quote", lines[2]), ("plant", "field_count", lines[500])])
+    assert "2 feed lines" in caplog.text
+    with pytest.raises(MalformedInputError, match="2 feed lines"):
+        prepare.build_raw(warehouse, replace(telemetry, strict=True))
+
+
+def test_fields_with_line_breaks_are_read_on_request(spark, tmp_path):
+    feed = csv_feed(tmp_path / "plant.csv", GENERATION_SCHEMA, ISO_PATTERN, LOGGER_HEADER, ',1,"two', 'lines",2,1')
+    assert rows_of(replace(feed, multi_line=True).read(spark).select("source_key", "ac_power")) == [("two\nlines", 1)]
+
+
 def test_arrival_times_may_be_in_any_iso_form(spark, tmp_path):
     forms = ["2024-01-02 06:15:00", "2024-01-02 06:15:00+00", "2024-01-02T06:15:00.000Z", "2024-01-02T07:15:00+01:00"]
     lines = ["date_time,plant_id,source_key,dc_power,ac_power,received_at", *(f",1,A,1,1,{form}" for form in forms)]
