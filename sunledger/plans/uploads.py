@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sunledger.operators.uploads import LINE_ID, accepted_lines, classify_lines, rejected_lines
 from sunledger.session import checkpoint, run_concurrently
 from sunledger.sources.feeds import WEATHER, stack
-from sunledger.sources.tables import PartitionedTable
+from sunledger.sources.tables import HASH_BUCKETS, PartitionedTable
 from sunledger.sources.warehouse import Warehouse
 
 _LINE = "file_name string, line_no bigint, feed string"
@@ -16,25 +16,27 @@ _READING = f"{_LINE}, ts timestamp, plant_id bigint, source_key string"
 class UploadTables:
     """Accepted generation rows, accepted weather rows and rejected lines.
 
-    A line is known by its file and number and is appended only if its table lacks it, so uploads can be
-    loaded again, whole or in part, without doubling anything.
+    A line is known by its file and number, and is in exactly one of the three, as it was last sent. So uploads
+    can be loaded again, whole or in part, corrected or not. The tables are partitioned by a hash of the file's
+    name into `buckets`, a number that must stay the same for the life of a warehouse.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        spark, path = warehouse.spark, warehouse.table_path
-        self.generation = PartitionedTable.by_date(
-            spark, path("uploaded_generation"), f"{_READING}, dc_power double, ac_power double"
-        )
-        self.weather = PartitionedTable.by_date(
-            spark,
-            path("uploaded_weather"),
-            f"{_READING}, ambient_temperature double, module_temperature double, irradiation double",
+    def __init__(self, warehouse: Warehouse, buckets: int = HASH_BUCKETS):
+        def table(name: str, schema: str) -> PartitionedTable:
+            return PartitionedTable.by_hash(warehouse.spark, warehouse.table_path(name), schema, ["file_name"], buckets)
+
+        self.generation = table("uploaded_generation", f"{_READING}, dc_power double, ac_power double")
+        self.weather = table(
+            "uploaded_weather", f"{_READING}, ambient_temperature double, module_temperature double, irradiation double"
         )
-        rejects = f"{_LINE}, reason string, line_text string"
-        self.quarantine = PartitionedTable.by_hash(spark, path("uploads_rejected"), rejects, ["file_name"])
+        self.quarantine = table("uploads_rejected", f"{_LINE}, reason string, line_text string")
+
+    def load(self, lines: DataFrame, whole_files: bool = False) -> None:
+        """Validate every line once against its file's header, and store it in place of any earlier version.
 
-    def load(self, lines: DataFrame) -> None:
-        """Validate every line once against its file's header, and append it to the table it belongs in."""
+        With `whole_files`, stored lines that a resent file no longer has go too. A stopped load is completed by
+        running it again.
+        """
         classified = checkpoint(classify_lines(lines))
         is_weather = F.col("feed") == WEATHER.name
         routes = {
@@ -42,7 +44,8 @@ class UploadTables:
             self.weather: accepted_lines(classified).where(is_weather),
             self.quarantine: rejected_lines(classified),
         }
-        run_concurrently(lines.sparkSession, lambda table: table.append_new(routes[table], LINE_ID), routes)
+        sent = classified.select("file_name").distinct() if whole_files else classified.select(*LINE_ID)
+        run_concurrently(lines.sparkSession, lambda table: table.supersede(sent, routes[table], LINE_ID), routes)
 
     def accepted(self) -> DataFrame:
         """All loaded rows of both kinds. Measures that a feed does not have are null."""

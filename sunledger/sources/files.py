@@ -35,6 +35,12 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(location))
 
 
+def count_small_files(spark: SparkSession, folder: str, below_bytes: int) -> int:
+    """How many data files of a folder are smaller than the given size."""
+    filesystem, pattern = _resolve(spark, f"{folder}/part-*")
+    return sum(file.getLen() < below_bytes for file in filesystem.globStatus(pattern) or ())
+
+
 def overwriting(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces a whole output and marks it complete, whatever the cluster's defaults."""
     return (

@@ -4,7 +4,7 @@ Each table expects one writer at a time.
 """
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,11 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sunledger.functions.times import utc_date
+from sunledger.functions.times import HOUR, period_number, utc_date
 from sunledger.sources import files
 from sunledger.sources.literals import literal_table
 
 DATE_PARTITION = "reading_date"
+HOUR_PARTITION = "hour_no"
+HASH_BUCKETS = 16
+
+# A partition is compacted once appends have left it more than so many files below this size.
+MAX_SMALL_FILES = 32
+SMALL_FILE_BYTES = 4 * 2**20
 
 
 def date_partition(ts: str = "ts") -> Column:
@@ -71,6 +77,31 @@ class BatchTable(_ParquetFolder):
         return f"{self.path}/batch_no={batch_no}"
 
 
+def hours_of(rows: DataFrame) -> set[int]:
+    """The hours since the epoch in which the rows' `ts` lie. The calendar bounds their number."""
+    return {hour for (hour,) in rows.select(period_number("ts", HOUR)).distinct().collect()}
+
+
+@dataclass(frozen=True, eq=False)
+class HourlyLog(_ParquetFolder):
+    """Rows with a `ts`, appended by numbered batches and read back by hour. Nothing is ever rewritten."""
+
+    def append(self, batch_no: int, rows: DataFrame) -> None:
+        """A replayed batch replaces its own rows."""
+        place = {HOUR_PARTITION: period_number("ts", HOUR), "batch_no": F.lit(batch_no)}
+        writer = rows.select(*self.columns).withColumns(place).hint("rebalance", HOUR_PARTITION).write
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*place).parquet(self.path)
+
+    def read_hours(self, hours: Iterable[int], before_batch: int) -> DataFrame:
+        """The rows that earlier batches left in these hours."""
+        folders = [f"{self.path}/{HOUR_PARTITION}={hour}" for hour in hours]
+        folders = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not folders:
+            return literal_table(self.spark, [], self.schema)
+        rows = self.spark.read.schema(f"{self.schema}, batch_no bigint").option("basePath", self.path).parquet(*folders)
+        return rows.where(F.col("batch_no") < before_batch).select(*self.columns)
+
+
 @dataclass(frozen=True, eq=False)
 class PartitionedTable(_ParquetFolder):
     """Partitioned by a value derived from its key, so a change costs only the partitions it touches."""
@@ -82,9 +113,16 @@ class PartitionedTable(_ParquetFolder):
     def by_date(cls, spark: SparkSession, path: str, schema: str, ts: str = "ts") -> "PartitionedTable":
         return cls(spark, path, schema, DATE_PARTITION, date_partition(ts))
 
+    @classmethod
+    def by_hours(
+        cls, spark: SparkSession, path: str, schema: str, ts: str = "ts", hours: int = 1
+    ) -> "PartitionedTable":
+        """Partitions of so many hours, named for their first hour since the epoch. `ts` must not be null."""
+        return cls(spark, path, schema, HOUR_PARTITION, (period_number(ts, hours * HOUR) * hours).cast("string"))
+
     @classmethod
     def by_hash(
-        cls, spark: SparkSession, path: str, schema: str, key: Sequence[str], buckets: int = 16
+        cls, spark: SparkSession, path: str, schema: str, key: Sequence[str], buckets: int = HASH_BUCKETS
     ) -> "PartitionedTable":
         return cls(spark, path, schema, "bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("string"))
 
@@ -93,11 +131,11 @@ class PartitionedTable(_ParquetFolder):
         return [row[0] for row in rows.select(self.partition_value).distinct().collect()]
 
     def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
-        return self._read_folders([f"{self.path}/{self.partition_name}={value}" for value in partitions])
+        return self._read_folders([self._folder(partition) for partition in partitions])
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table, which also abandons a merge that was stopped."""
-        self._set_publishing(False)
+        self._set_publishing([])
         files.overwriting(self._laid_out(rows)).partitionBy(self.partition_name).parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -109,12 +147,29 @@ class PartitionedTable(_ParquetFolder):
         """Append one row for each key that is not stored yet. `rows` is read several times.
 
         An anti join alone would shuffle all stored rows of the touched partitions. The semi join before it
-        lets Spark broadcast a batch that is small enough, so that they are only scanned.
+        lets Spark broadcast a batch that is small enough, so that they are only scanned. Partitions that have
+        gathered many small files are compacted.
         """
+        self._finish_stopped_merge()
         offered = rows.select(*self.columns).dropDuplicates(list(key))
-        known = _filter_by_key(self.read_partitions(self.partitions_of(rows)), offered, key, "left_semi")
+        partitions = [name for name in self.partitions_of(rows) if files.exists(self.spark, self._folder(name))]
+        known = _filter_by_key(self.read_partitions(partitions), offered, key, "left_semi")
         new = _filter_by_key(offered, known, key, "left_anti")
         self._laid_out(new).write.mode("append").partitionBy(self.partition_name).parquet(self.path)
+        self._rewrite([name for name in partitions if self._is_fragmented(name)], lambda stored: stored)
+
+    def supersede(self, scope: DataFrame, rows: DataFrame, key: Sequence[str]) -> None:
+        """Make `rows` the only ones that match a row of `scope`, whose columns must decide the partition.
+
+        Only partitions that hold an outdated row are rewritten; all other rows are appended if their key is new.
+        """
+        self._finish_stopped_merge()
+        if files.exists(self.spark, self.path):
+            touched = self.read_partitions(self.partitions_of(scope))
+            in_scope = _filter_by_key(touched, scope, scope.columns, "left_semi")
+            outdated = _filter_by_key(in_scope, rows, self.columns, "left_anti")
+            self.merge(outdated, lambda stored: _filter_by_key(stored, outdated, key, "left_anti"))
+        self.append_new(rows, key)
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert the changed rows, one per key, in place of stored rows with the same key."""
@@ -127,15 +182,25 @@ class PartitionedTable(_ParquetFolder):
         Swapping a partition is not atomic, and the old rows exist nowhere else. So the new content is
         staged beside the table first, and a swap that was stopped is repeated before the next merge.
         """
-        if files.read_note(self.spark, self._note_path).get("publishing"):
-            self._publish()
-        partitions = self.partitions_of(changes)
-        if not partitions:
-            return
-        merged = combine(self.read_partitions(partitions))
-        files.overwriting(merged.select(*self.columns)).parquet(self._staging_path)
-        self._set_publishing(True)
-        self._publish()
+        self._finish_stopped_merge()
+        self._rewrite(self.partitions_of(changes), combine)
+
+    def _rewrite(self, partitions: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+        if partitions:
+            merged = combine(self.read_partitions(partitions))
+            files.overwriting(merged.select(*self.columns)).parquet(self._staging_path)
+            self._set_publishing(partitions)
+            self._publish(partitions)
+
+    def _finish_stopped_merge(self) -> None:
+        if partitions := files.read_note(self.spark, self._note_path).get("partitions"):
+            self._publish(partitions)
+
+    def _folder(self, partition: str) -> str:
+        return f"{self.path}/{self.partition_name}={partition}"
+
+    def _is_fragmented(self, partition: str) -> bool:
+        return files.count_small_files(self.spark, self._folder(partition), SMALL_FILE_BYTES) > MAX_SMALL_FILES
 
     @property
     def _staging_path(self) -> str:
@@ -145,12 +210,15 @@ class PartitionedTable(_ParquetFolder):
     def _note_path(self) -> str:
         return f"{self.path}.merge/state.json"
 
-    def _publish(self) -> None:
-        self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._staging_path))
-        self._set_publishing(False)
+    def _publish(self, partitions: Sequence[str]) -> None:
+        staged = self.spark.read.schema(self.schema).parquet(self._staging_path)
+        self.replace_partitions(staged)
+        for emptied in set(partitions).difference(self.partitions_of(staged)):
+            files.overwriting(staged.limit(0)).parquet(self._folder(emptied))
+        self._set_publishing([])
 
-    def _set_publishing(self, publishing: bool) -> None:
-        files.write_note(self.spark, self._note_path, {"publishing": publishing})
+    def _set_publishing(self, partitions: Sequence[str]) -> None:
+        files.write_note(self.spark, self._note_path, {"partitions": partitions})
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""

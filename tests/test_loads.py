@@ -92,6 +92,26 @@ def test_uploads_loaded_in_part_stopped_and_loaded_again_hold_each_line_once(spa
     assert rows_of(tables.weather.read()) == [weather_row]
 
 
+def test_a_corrected_file_replaces_its_lines_in_all_tables(spark, warehouse):
+    def upload(name: str, *lines: str):
+        texts = ["DATE_TIME,PLANT_ID,SOURCE_KEY,DC_POWER,AC_POWER", *(f"2024-03-{line}" for line in lines)]
+        return frame(spark, UPLOAD_LINES.schema, [(name, n, "generation_iso", text) for n, text in enumerate(texts, 1)])
+
+    tables = UploadTables(warehouse, buckets=4)
+    first = upload("a.csv", "01 06:15:00,7,A,2,1", "12 06:30:00,7,A,2,?", "12 06:45:00,7,A,2,3", "12 07:00:00,7,A,2,4")
+    tables.load(first.union(upload("b.csv", "12 06:15:00,8,A,2,5")))
+    corrected = upload("a.csv", "12 06:15:00,7,A,2,1", "12 06:30:00,7,A,2,2", "12 06:45:00,7,A,2,30")
+    tables.load(corrected)
+    expected = [("a.csv", 2, at("03-12 06:15"), 1.0), ("a.csv", 3, at("03-12 06:30"), 2.0)]
+    expected += [("a.csv", 4, at("03-12 06:45"), 30.0), ("b.csv", 2, at("03-12 06:15"), 5.0)]
+    columns = ["file_name", "line_no", "ts", "ac_power"]
+    assert_same_rows(tables.accepted().select(columns), [*expected, ("a.csv", 5, at("03-12 07:00"), 4.0)])
+    assert rows_of(tables.quarantine.read()) == []
+
+    tables.load(corrected, whole_files=True)
+    assert_same_rows(tables.accepted().select(columns), expected)
+
+
 def test_a_rejected_line_gets_the_first_reason_that_applies(spark, awkward_dir):
     reasons = {}
     for line in sorted(uploads.rejected_csv_lines(spark, awkward_dir).collect()):

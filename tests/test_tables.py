@@ -52,3 +52,12 @@ def test_a_replayed_batch_replaces_its_own_rows(spark, warehouse):
         log.write(batch_no, frame(spark, SCHEMA, rows))
     assert_same_rows(log.read(), STORED[:2])
     assert log.holds(2) and not log.holds(3)
+
+
+def test_a_partition_of_many_small_files_is_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr("sunledger.sources.tables.MAX_SMALL_FILES", 2)
+    new = [(FIRST, name, 1.0) for name in "xyz"]
+    for row in new:
+        table.append_new(frame(spark, SCHEMA, [row]), KEY)
+        assert len(data_files(f"{table.path}/reading_date=2024-03-01")) <= 2
+    assert_same_rows(table.read(), STORED + new)
