@@ -45,16 +45,17 @@ class HourlyPower(StreamJob):
     """Pools each batch's hours with the stored ones.
 
     No hour ever closes, so a streaming aggregate would hold every hour of every plant in its state for
-    good. The stored table is that state already, and a batch reads only the dates that it touches. Each
-    row records the last batch that it took in, so a replayed batch is not counted twice.
+    good. The stored table is that state already, and a batch rewrites only the partitions, of
+    `partition_hours` each, that it touches. Each row records the last batch that it took in, so a replayed
+    batch is not counted twice.
     """
 
     name = "hourly_power"
 
-    def __init__(self, warehouse: Warehouse, generation: DataFrame):
+    def __init__(self, warehouse: Warehouse, generation: DataFrame, partition_hours: int = 1):
         super().__init__(warehouse)
         self._summaries = _as_summaries(generation)
-        self._table = PartitionedTable.by_date(self.spark, self.table_path, SCHEMA, "hour_start")
+        self._table = PartitionedTable.by_hours(self.spark, self.table_path, SCHEMA, "hour_start", partition_hours)
 
     def writer(self) -> DataStreamWriter:
         return self._summaries.writeStream.foreachBatch(self._upsert)

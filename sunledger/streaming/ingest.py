@@ -17,16 +17,16 @@ class IngestReadings(StreamJob):
     """Appends each distinct reading once and quarantines rows without a full key.
 
     A redelivery may come arbitrarily late, so no watermark could bound the state of `dropDuplicates`.
-    The table itself is the memory instead: a batch is compared with the stored dates that it touches,
-    which also makes a replayed batch harmless.
+    The table itself is the memory instead: a batch is compared with the stored partitions that it touches,
+    of `partition_hours` each, which also makes a replayed batch harmless.
     """
 
     name = "readings_ingested"
 
-    def __init__(self, warehouse: Warehouse, generation: DataFrame):
+    def __init__(self, warehouse: Warehouse, generation: DataFrame, partition_hours: int = 1):
         super().__init__(warehouse)
         self._generation = generation
-        self._table = PartitionedTable.by_date(self.spark, self.table_path, READING_SCHEMA)
+        self._table = PartitionedTable.by_hours(self.spark, self.table_path, READING_SCHEMA, "ts", partition_hours)
         self.quarantine = BatchTable(
             self.spark, f"{self.table_path}_keyless", f"{GENERATION_SCHEMA}, feed string"
         )

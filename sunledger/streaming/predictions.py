@@ -4,29 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sunledger.columns import LABEL, PLANT_TIME, READING_ID, WEATHER_MEASURES
+from sunledger.columns import PLANT_TIME
+from sunledger.functions.numbers import not_null
+from sunledger.functions.times import calendar_parts
 from sunledger.models.estimators import BoostedTrees, PowerModel
 from sunledger.operators import readings
-from sunledger.operators.splits import time_split
+from sunledger.operators.splits import stored_by_date, time_split
 from sunledger.plans.scoring import MODEL_NAME, fit_and_save
-from sunledger.session import checkpoint
 from sunledger.sources.feeds import Telemetry
+from sunledger.sources.tables import BatchTable, HourlyLog, hours_of
 from sunledger.sources.warehouse import Warehouse
-from sunledger.streaming.job import StreamJob
+from sunledger.streaming.job import StreamJob, for_each_batch
+from sunledger.streaming.pairing import ARRIVAL_SCHEMA, arrivals, new_pairs
+
+SCHEMA = "ts timestamp, plant_id bigint, source_key string, ac_power double, prediction double, residual double"
 
 
 def ensure_model(warehouse: Warehouse, history: Telemetry, trees: BoostedTrees = BoostedTrees()) -> None:
     """Fit and save the model on history unless one is saved already, so that a restart keeps its model."""
     if not PowerModel.card(warehouse.spark, warehouse.model_path(MODEL_NAME)):
         raw = readings.integrate(history.generation(), history.weather(), keep_unmatched=False)
-        fit_and_save(warehouse, time_split(checkpoint(readings.examples(readings.clean(raw)))), trees)
+        fit_and_save(warehouse, time_split(stored_by_date(readings.examples(readings.clean(raw)))), trees)
 
 
 class LivePredictions(StreamJob):
     """Scores the daylight readings that are later than the saved model's training data.
 
-    Weather is a standing table, so the query keeps no state, and the file sink appends exactly once. The part
-    of it that can match is parsed once per start instead of in every batch.
+    Both feeds are streams. Each batch adds its daylight weather and its readings to a standing table, and is
+    joined with the hours of that table that it touches. A reading is thus scored as soon as its weather is
+    in, whichever comes first and however late, and the result is that of scoring all rows in one batch.
     """
 
     name = "predictions_live"
@@ -34,15 +40,20 @@ class LivePredictions(StreamJob):
     def __init__(self, warehouse: Warehouse, generation: DataFrame, weather: DataFrame):
         super().__init__(warehouse)
         folder = warehouse.model_path(MODEL_NAME)
-        model = PowerModel.load(self.spark, folder)
+        self._model = PowerModel.load(self.spark, folder)
         unseen = F.col("ts") > F.timestamp_micros(F.lit(PowerModel.card(self.spark, folder)["cutoff_micros"]))
-        skies = checkpoint(readings.daylight(weather).where(unseen).select(*PLANT_TIME, *WEATHER_MEASURES))
-        raw = readings.integrate(generation.where(unseen), skies, keep_unmatched=False)
-        scorable = raw.where(readings.has_features(model.features))
-        self._scored = model.score(scorable).select(*READING_ID, LABEL, "prediction", "residual")
+        self._arrivals = arrivals(generation, readings.daylight(weather)).where(not_null(*PLANT_TIME) & unseen)
+        self._standing = HourlyLog(self.spark, warehouse.state_path(self.name, "arrivals"), ARRIVAL_SCHEMA)
+        self._scored = BatchTable(self.spark, self.table_path, SCHEMA)
 
     def writer(self) -> DataStreamWriter:
-        return self._scored.writeStream.format("parquet").option("path", self.table_path)
+        return for_each_batch(self._arrivals.select(*self._standing.columns), self._score)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._scored.schema).parquet(self.table_path)
+        return self._scored.read()
+
+    def _score(self, batch: DataFrame, batch_no: int) -> None:
+        earlier = self._standing.read_hours(hours_of(batch), before_batch=batch_no)
+        pairs = new_pairs(batch, earlier).withColumns(calendar_parts("ts"))
+        self._scored.write(batch_no, self._model.score(pairs.where(readings.has_features(self._model.features))))
+        self._standing.append(batch_no, batch)

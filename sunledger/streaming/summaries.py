@@ -15,7 +15,7 @@ from sunledger.functions.metrics import error_summary, row_count
 from sunledger.functions.numbers import is_finite, not_null
 from sunledger.functions.times import arrived_late
 from sunledger.operators.evaluation import with_residuals
-from sunledger.sources.tables import PartitionedTable
+from sunledger.sources.tables import HASH_BUCKETS, PartitionedTable
 from sunledger.sources.warehouse import Warehouse
 from sunledger.streaming.job import StreamJob, for_each_batch
 
@@ -49,11 +49,16 @@ def sliding_errors(scored: DataFrame, length: str = "24 hours", slide: str = "6
 class LiveSummary(StreamJob):
     """Upserts the rows of an aggregate that each batch changed.
 
-    The table is partitioned by the date of `time_column`, or by a hash of the key if there is none.
+    The table is partitioned by the date of `time_column`, or else by a hash of the key into `buckets`.
     """
 
     def __init__(
-        self, warehouse: Warehouse, summary: DataFrame, key: Sequence[str], time_column: str | None = None
+        self,
+        warehouse: Warehouse,
+        summary: DataFrame,
+        key: Sequence[str],
+        time_column: str | None = None,
+        buckets: int = HASH_BUCKETS,
     ):
         super().__init__(warehouse)
         self._summary, self._key = summary, key
@@ -61,7 +66,7 @@ class LiveSummary(StreamJob):
         if time_column:
             self._table = PartitionedTable.by_date(self.spark, self.table_path, schema, time_column)
         else:
-            self._table = PartitionedTable.by_hash(self.spark, self.table_path, schema, key)
+            self._table = PartitionedTable.by_hash(self.spark, self.table_path, schema, key, buckets)
 
     def writer(self) -> DataStreamWriter:
         sink = for_each_batch(self._summary, lambda changes, _: self._table.upsert(changes, self._key))
@@ -74,8 +79,8 @@ class LiveSummary(StreamJob):
 class InverterStatus(LiveSummary):
     name = "inverter_status"
 
-    def __init__(self, warehouse: Warehouse, generation: DataFrame):
-        super().__init__(warehouse, inverter_status(generation), INVERTER)
+    def __init__(self, warehouse: Warehouse, generation: DataFrame, buckets: int = HASH_BUCKETS):
+        super().__init__(warehouse, inverter_status(generation), INVERTER, buckets=buckets)
 
 
 class ErrorMonitor(LiveSummary):

@@ -1,25 +1,21 @@
 """Attaching weather to readings while both are still arriving."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sunledger.columns import PLANT_TIME, WEATHER_MEASURES
+from sunledger.columns import PLANT_TIME
 from sunledger.functions.numbers import not_null
-from sunledger.functions.times import LATE_AFTER, MICROS_PER_SECOND, arrived_late
-from sunledger.operators.readings import attach_weather
+from sunledger.functions.times import HOUR, LATE_AFTER, MICROS_PER_SECOND, arrived_late, period_number
 from sunledger.sources import files
 from sunledger.sources.feeds import stack
-from sunledger.sources.tables import BatchTable
+from sunledger.sources.tables import BatchTable, HourlyLog, hours_of
 from sunledger.sources.warehouse import Warehouse
 from sunledger.streaming.job import StreamJob, for_each_batch
-
-JOINED_SCHEMA = (
-    "ts timestamp, plant_id bigint, source_key string, dc_power double, ac_power double, "
-    "ambient_temperature double, module_temperature double, irradiation double"
-)
+from sunledger.streaming.pairing import ARRIVAL_SCHEMA, JOINED_SCHEMA, arrivals, new_pairs, unmatched
 
 
 class WeatherJoin(StreamJob):
@@ -30,9 +26,10 @@ class WeatherJoin(StreamJob):
     holds such readings back, as it would hold back a watermark.
 
     Spark's stream-stream join would close a time by the `ts` of other rows, so that one logger with a clock
-    in the future would expire the whole fleet, and it cannot split a hot key. Here the waiting rows are a
-    small Parquet table and each batch is an ordinary join. A batch reads its predecessor's copy of that
-    table and writes the other copy, so a replayed batch starts from the same state.
+    in the future would expire the whole fleet, and it cannot split a hot key. Here waiting rows are appended
+    to a table by hour, and each batch is an ordinary join with the hours that it touches or closes. A silent
+    feed therefore makes no batch slower. A batch sees only what its predecessors left, so a replayed batch
+    starts from the same state.
     """
 
     name = "readings_joined"
@@ -46,14 +43,10 @@ class WeatherJoin(StreamJob):
         patience: int = LATE_AFTER,
     ):
         super().__init__(warehouse)
-        self._arrivals = stack(
-            [generation.withColumn("is_weather", F.lit(False)), weather.withColumn("is_weather", F.lit(True))]
-        )
+        self._arrivals = arrivals(generation, weather)
         self._feeds, self._patience = feeds, patience
         self._joined = BatchTable(self.spark, self.table_path, JOINED_SCHEMA)
-        self._waiting = BatchTable(
-            self.spark, warehouse.state_path(self.name, "waiting"), f"{JOINED_SCHEMA}, is_weather boolean"
-        )
+        self._waiting = HourlyLog(self.spark, warehouse.state_path(self.name, "waiting"), ARRIVAL_SCHEMA)
         self.set_aside = BatchTable(
             self.spark,
             f"{self.table_path}_set_aside",
@@ -62,8 +55,8 @@ class WeatherJoin(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         reason = F.when(~not_null(*PLANT_TIME), "keyless").when(arrived_late(self._patience), "late")
-        arrivals = self._arrivals.withColumn("reason", reason).select(*self.set_aside.columns, "is_weather")
-        return for_each_batch(arrivals, self._advance)
+        judged = self._arrivals.withColumn("reason", reason).select(*self.set_aside.columns, "is_weather")
+        return for_each_batch(judged, self._advance)
 
     def result(self) -> DataFrame:
         return self._joined.read()
@@ -75,44 +68,42 @@ class WeatherJoin(StreamJob):
         waiting, so draining early never changes the final result.
         """
         super().drain()
-        last_batch = max(self._progress(copy).get("batch_no", -1) for copy in (0, 1))
-        waiting = self._waiting.read_batch(last_batch % 2).withColumn("is_new", F.lit(False))
-        self._joined.write(last_batch + 1, _due(waiting, is_closed=F.lit(True)))
+        latest = max(map(self._progress, (0, 1)), key=lambda progress: progress["batch_no"])
+        next_batch = latest["batch_no"] + 1
+        self._joined.write(next_batch, unmatched(self._waiting.read_hours(latest["open_hours"], next_batch)))
         return self.result()
 
     def _advance(self, batch: DataFrame, batch_no: int) -> None:
-        previous, current = (batch_no - 1) % 2, batch_no % 2
-        clocks = self._progress(previous).get("clocks", {})
+        progress = self._progress(batch_no - 1)
+        clocks, were_open = progress["clocks"], set(progress["open_hours"])
         for feed, latest in batch.groupBy("feed").agg(F.max(F.unix_micros("received_at"))).dropna().collect():
             clocks[feed] = max(latest, clocks.get(feed, latest))
-        is_closed = self._is_closed(clocks)
+        first_open = self._first_open_hour(clocks)
+        is_open = period_number("ts", HOUR) >= first_open
 
-        on_time = batch.where(F.col("reason").isNull()).select(*self._waiting.columns)
-        rows = on_time.withColumn("is_new", F.lit(True)).unionByName(
-            self._waiting.read_batch(previous).withColumn("is_new", F.lit(False))
-        )
-        self.set_aside.write(batch_no, batch.where(F.col("reason").isNotNull()))
-        self._joined.write(batch_no, _due(rows, is_closed))
-        self._waiting.write(current, rows.where(~is_closed))
-        files.write_note(self.spark, self._progress_path(current), {"batch_no": batch_no, "clocks": clocks})
+        new = batch.where(F.col("reason").isNull()).select(*self._waiting.columns)
+        touched = hours_of(new)
+        partners = self._waiting.read_hours(were_open & touched, batch_no)
+        expired = self._waiting.read_hours((hour for hour in were_open if hour < first_open), batch_no)
+        given_up = unmatched(expired.union(new.where(~is_open)))
 
-    def _is_closed(self, clocks: dict[str, int]) -> Column:
-        """Whether no feed can still bring a row that is on time for this `ts`."""
+        self.set_aside.write(batch_no, batch.where(F.col("reason").isNotNull()))
+        self._joined.write(batch_no, stack([new_pairs(new, partners), given_up]))
+        self._waiting.append(batch_no, new.where(is_open))
+        open_hours = sorted(hour for hour in were_open | touched if hour >= first_open)
+        note = {"batch_no": batch_no, "clocks": clocks, "open_hours": open_hours}
+        files.write_note(self.spark, self._progress_path(batch_no), note)
+
+    def _first_open_hour(self, clocks: dict[str, int]) -> float:
+        """The earliest hour for which some feed can still bring a row on time."""
         if any(feed not in clocks for feed in self._feeds):
-            return F.lit(False)
-        return F.unix_micros("ts") < min(clocks.values()) - self._patience * MICROS_PER_SECOND
-
-    def _progress(self, copy: int) -> dict:
-        return files.read_note(self.spark, self._progress_path(copy))
-
-    def _progress_path(self, copy: int) -> str:
-        return self.warehouse.state_path(self.name, f"progress-{copy}.json")
+            return -math.inf
+        return (min(clocks.values()) // MICROS_PER_SECOND - self._patience) // HOUR
 
+    def _progress(self, batch_no: int) -> dict:
+        start = {"batch_no": -1, "clocks": {}, "open_hours": []}
+        return files.read_note(self.spark, self._progress_path(batch_no)) or start
 
-def _due(rows: DataFrame, is_closed: Column) -> DataFrame:
-    """The joined rows to append now: pairs with a new member, and unmatched readings whose wait is over."""
-    readings = rows.where(~F.col("is_weather")).drop(*WEATHER_MEASURES)
-    weather = rows.where("is_weather").withColumnRenamed("is_new", "weather_is_new")
-    joined = attach_weather(readings, weather, [*WEATHER_MEASURES, "weather_is_new"])
-    unmatched = F.col("weather_is_new").isNull()
-    return joined.where(F.when(unmatched, is_closed).otherwise(F.col("is_new") | F.col("weather_is_new")))
+    def _progress_path(self, batch_no: int) -> str:
+        """Two notes take turns, so that a batch never overwrites the one that it starts from."""
+        return self.warehouse.state_path(self.name, f"progress-{batch_no % 2}.json")

@@ -1,7 +1,8 @@
 """Streams fed in several batches, stopped at bad moments and restarted, against SQL over all the rows."""
 
 import os
-from datetime import UTC
+from collections import Counter
+from datetime import UTC, datetime, timedelta
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from sunledger.plans import scoring
 from sunledger.queries import inputs, streams
 from sunledger.sources import files
 from sunledger.sources.feeds import SCORED_READINGS, Telemetry, stack
-from sunledger.sources.tables import BatchTable, PartitionedTable
+from sunledger.sources.tables import BatchTable, HourlyLog, PartitionedTable
 from sunledger.streaming.hourly import HourlyPower
 from sunledger.streaming.ingest import IngestReadings
 from sunledger.streaming.predictions import LivePredictions, ensure_model
@@ -36,8 +37,8 @@ CUTS = [at(text).replace(tzinfo=UTC) for text in QUARTER_EDGES]
 def deliver(awkward_dir, tmp_path):
     """Drop the numbered quarters of the awkward tables into the feed folders, in order of arrival."""
 
-    def drop(*quarters: int) -> None:
-        for name in STREAMED:
+    def drop(*quarters: int, feeds=STREAMED) -> None:
+        for name in feeds:
             rows = pq.read_table(f"{awkward_dir}/{name}.parquet")
             arrival = pc.field("ts" if name == "scored_readings" else "received_at")
             for quarter in quarters:
@@ -133,24 +134,60 @@ def test_the_join_survives_early_drains_and_stops(warehouse, telemetry, deliver,
     assert_same_rows(set_aside, unusable.select(set_aside.columns))
 
 
-def test_the_join_forgets_times_that_every_feed_has_left_behind(spark, warehouse, telemetry, deliver):
+def test_the_join_forgets_hours_that_every_feed_has_left_behind(spark, warehouse, telemetry, deliver):
     deliver(0, 1)
     weather_join(warehouse, telemetry).drain()
-    waiting = spark.read.parquet(warehouse.state_path(WeatherJoin.name, "waiting", "batch_no=1"))
-    [(oldest,)] = rows_of(waiting.agg(F.min("ts")))
-    assert at("03-10 07:30") <= oldest <= at("03-10 08:00")
+    oldest = min(files.read_note(spark, warehouse.state_path(WeatherJoin.name, "progress-1.json"))["open_hours"])
+    assert datetime(1970, 1, 1) + timedelta(hours=oldest) == at("03-10 07:00")
 
 
-def test_live_predictions_keep_their_model_and_equal_batch_scoring(spark, warehouse, telemetry, deliver, awkward_dir):
+def test_a_silent_feed_makes_no_batch_read_more(spark, warehouse, telemetry, tmp_path, monkeypatch):
+    read_hours, rows_read = HourlyLog.read_hours, Counter()
+
+    def counting(log, hours, before_batch):
+        rows = read_hours(log, hours, before_batch)
+        rows_read[before_batch] += rows.count()
+        return rows
+
+    monkeypatch.setattr(HourlyLog, "read_hours", counting)
+    for name in ("generation_dayfirst", "weather"):
+        write_table(tmp_path / f"{name}.parquet/0.parquet", name, [])
+    for batch in range(10):
+        ts = at("03-01 00:00") + timedelta(minutes=30 * batch)
+        file = tmp_path / f"generation_iso.parquet/{batch}.parquet"
+        write_table(file, "generation_iso", [(str(ts), plant, "A", 2.0, 1.0, None, ts) for plant in range(20)])
+        os.utime(file, (1e9 + batch, 1e9 + batch))
+
+    assert weather_join(warehouse, telemetry).drain().count() == 200
+    assert [rows_read[batch] for batch in range(10)] == [0, 20] * 5
+    assert spark.read.parquet(warehouse.state_path(WeatherJoin.name, "waiting")).count() == 200
+
+
+def test_live_predictions_equal_batch_scoring_in_any_order(spark, warehouse, telemetry, deliver, awkward_dir):
     history, folder = Telemetry.in_folder(spark, awkward_dir), warehouse.model_path(scoring.MODEL_NAME)
-    model_files = []
-    for quarters in (0, 3), (1, 2):
-        deliver(*quarters)
+    generation, weather = STREAMED[:2], ["weather"]
+
+    def restarted() -> LivePredictions:
         ensure_model(warehouse, history, FEW_TREES)
-        model_files.append(data_files(folder))
-        live = LivePredictions(warehouse, telemetry.generation_stream(1), history.weather()).drain()
-    assert model_files[0] == model_files[1]
+        return LivePredictions(warehouse, telemetry.generation_stream(), telemetry.weather_stream())
 
+    deliver(0, 1, 2)
+    query = restarted().start(every="200 milliseconds")
+    model_files = data_files(folder)
+    try:
+        for feeds in generation[:1], weather:
+            deliver(3, feeds=feeds)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    scored_while_running = restarted().result().count()
+    deliver(3, feeds=generation[1:])
+    with stopping_at(HourlyLog, "append", after=True):
+        restarted().drain()
+    live = restarted().drain()
+
+    assert data_files(folder) == model_files
+    assert 0 < scored_while_running < live.count()
     unseen = F.unix_micros("ts") > PowerModel.card(spark, folder)["cutoff_micros"]
     batch = scoring.fill_missing_power(warehouse, inputs.raw(spark, awkward_dir)).where(unseen)
     assert_same_rows(live.drop("residual"), batch.select(live.drop("residual").columns))
