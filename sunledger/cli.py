@@ -13,8 +13,8 @@ from sunledger.columns import FEATURES
 from sunledger.errors import ConfigurationError, SunledgerError
 from sunledger.models.estimators import BoostedTrees, ElasticNet
 from sunledger.operators import readings
-from sunledger.operators.splits import BASELINE_PCT, SWEEP_PCTS, time_split
-from sunledger.plans import prepare, scoring
+from sunledger.operators.splits import BASELINE_PCT, SWEEP_PCTS, stored_by_date, time_split
+from sunledger.plans import prepare, repairs, scoring, versions
 from sunledger.plans.incremental import IncrementalRaw
 from sunledger.plans.resends import CurrentReadings
 from sunledger.plans.uploads import UploadTables
@@ -23,6 +23,7 @@ from sunledger.queries.catalog import QUERIES
 from sunledger.session import build_session
 from sunledger.sources import feeds
 from sunledger.sources.feeds import Feed, Telemetry
+from sunledger.sources.tables import HASH_BUCKETS
 from sunledger.sources.upload_files import read_upload_lines
 from sunledger.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from sunledger.streaming.hourly import HourlyPower
@@ -32,8 +33,8 @@ from sunledger.streaming.predictions import LivePredictions, ensure_model
 from sunledger.streaming.summaries import ErrorMonitor, InverterStatus
 from sunledger.streaming.weather_join import WeatherJoin
 
-GENERATION_STREAMS = {"ingest": IngestReadings, "hourly-power": HourlyPower, "inverter-status": InverterStatus}
-STREAMS = (*GENERATION_STREAMS, "weather-join", "predictions", "error-monitor")
+STREAMS_BY_HOUR = {"ingest": IngestReadings, "hourly-power": HourlyPower}
+STREAMS = (*STREAMS_BY_HOUR, "inverter-status", "weather-join", "predictions", "error-monitor")
 OPTION_GROUPS = ("warehouse", "feeds", "layout", "model", "sweep", "export")
 SHOWN_ROWS = 30
 
@@ -57,6 +58,9 @@ def _telemetry(spark: SparkSession, args: Namespace) -> Telemetry:
         return tuple(custom or (_standard_feed(feed, args) for feed in standard))
 
     generation = of_kind(args.generation, feeds.GENERATION_DAYFIRST, feeds.GENERATION_ISO)
+    if args.further_columns:
+        further = args.further_columns.lower()
+        generation = tuple(replace(feed, schema=f"{feed.schema}, {further}") for feed in generation)
     return Telemetry(spark, generation, of_kind(args.weather, feeds.WEATHER), args.strict_times)
 
 
@@ -78,8 +82,8 @@ def run_stages(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def load_uploads(spark: SparkSession, args: Namespace) -> DataFrame:
-    tables = UploadTables(_warehouse(spark, args))
-    tables.load(read_upload_lines(spark, args.uploads))
+    tables = UploadTables(_warehouse(spark, args), args.buckets)
+    tables.load(read_upload_lines(spark, args.uploads), whole_files=True)
     return tables.quarantine.read().groupBy("reason").count()
 
 
@@ -103,9 +107,24 @@ def save_model(spark: SparkSession, args: Namespace) -> None:
     scoring.fit_and_save(warehouse, time_split(examples, args.baseline_pct), _trees(args))
 
 
+def retrain(spark: SparkSession, args: Namespace) -> DataFrame:
+    warehouse = _warehouse(spark, args)
+    examples = readings.examples(warehouse.table(prepare.CLEAN_TABLE), args.strict_features)
+    return versions.retrain_and_promote(warehouse, stored_by_date(examples), _trees(args)).orderBy("version")
+
+
+def correct_dc(spark: SparkSession, args: Namespace) -> DataFrame:
+    return repairs.correct_dc_units(_warehouse(spark, args), _telemetry(spark, args)).groupBy("dc_factor").count()
+
+
+def regular_series(spark: SparkSession, args: Namespace) -> DataFrame:
+    return repairs.store_regular_series(_warehouse(spark, args), _telemetry(spark, args)).groupBy("state").count()
+
+
 def fill_power(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse = _warehouse(spark, args)
-    filled = scoring.fill_missing_power(warehouse, warehouse.table(prepare.RAW_TABLE))
+    model = versions.ModelVersions(warehouse).in_service() if args.in_service else None
+    filled = scoring.fill_missing_power(warehouse, warehouse.table(prepare.RAW_TABLE), model)
     return filled.groupBy("estimated").count()
 
 
@@ -120,8 +139,10 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
         return WeatherJoin(warehouse, generation, telemetry.weather_stream(pace), names)
     if args.job == "predictions":
         ensure_model(warehouse, telemetry)
-        return LivePredictions(warehouse, generation, telemetry.weather())
-    return GENERATION_STREAMS[args.job](warehouse, generation)
+        return LivePredictions(warehouse, generation, telemetry.weather_stream(pace))
+    if args.job == "inverter-status":
+        return InverterStatus(warehouse, generation, args.buckets)
+    return STREAMS_BY_HOUR[args.job](warehouse, generation, args.partition_hours)
 
 
 def run_stream(spark: SparkSession, args: Namespace) -> None:
@@ -153,9 +174,11 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     for kind in ("generation", "weather"):
         text = f"a {kind} feed and its time pattern, in place of the standard ones; repeatable"
         option(f"--{kind}", nargs=2, action="append", default=[], metavar=("PATH", "PATTERN"), help=text)
-    option("--strict-times", action="store_true", help="stop at a malformed time")
-    text = "promise that no CSV field holds a line break, so that large files can be split over tasks"
-    option("--single-line", action="store_false", dest="multi_line", help=text)
+    option("--strict-times", action="store_true", help="stop at a malformed time or CSV line")
+    text = "let quoted CSV fields hold line breaks; each file is then read by one task"
+    option("--multi-line", action="store_true", help=text)
+    text = "types for further generation columns, as in 'daily_yield double'; the build infers the rest"
+    option("--further-columns", metavar="COLUMNS", help=text)
 
     option = groups["layout"].add_argument
     option("--partition-by", nargs="+", default=[], metavar="COLUMN", help="partition the stored table")
@@ -196,18 +219,25 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command("load-uploads", load_uploads, "validate and load uploaded CSV files", "warehouse")
     option("--uploads", required=True, help="folder with one subfolder of CSV files per feed")
+    option("--buckets", type=int, default=HASH_BUCKETS, help="partitions of the tables; keep it for every load")
     option = command("apply-load", apply_load, "add a load to the incremental raw table", "warehouse", "feeds")
     option("--load-no", type=int, required=True)
     command("store-current", store_current, "store one row per inverter and time", "warehouse", "feeds")
     option = command("merge-resends", merge_resends, "merge corrections into those rows", "warehouse", "feeds")
     option("--delivery-no", type=int, required=True, help="1 for the first delivery of resends, and so on")
     command("save-model", save_model, "fit the trees on the modelling table", "warehouse", "model")
-    command("fill-power", fill_power, "estimate missing AC power with the saved model", "warehouse")
+    command("retrain", retrain, "fit versions on growing history and promote the better ones", "warehouse", "model")
+    option = command("fill-power", fill_power, "estimate missing AC power with the saved model", "warehouse")
+    option("--in-service", action="store_true", help="use the version that retraining put into service")
+    command("correct-dc", correct_dc, "store readings with DC power on the scale of AC power", "warehouse", "feeds")
+    command("regular-series", regular_series, "store each inverter's power per quarter hour", "warehouse", "feeds")
 
     option = command("stream", run_stream, "run a streaming job", "warehouse", "feeds")
     option("job", choices=STREAMS)
     option("--every", metavar="INTERVAL", help="keep running, as in '1 minute'; else stop when caught up")
     option("--files-per-batch", type=int)
+    option("--partition-hours", type=int, default=1, help="for ingest and hourly-power; keep it across restarts")
+    option("--buckets", type=int, default=HASH_BUCKETS, help="for inverter-status; keep it across restarts")
 
     option = command("query", run_query, "run a ready-made query on a folder of Parquet tables")
     option("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))

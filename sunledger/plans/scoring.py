@@ -22,12 +22,12 @@ def fit_and_save(warehouse: Warehouse, split: TimeSplit, trees: BoostedTrees = B
     return model
 
 
-def fill_missing_power(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Score all daylight readings with the saved model and replace the table of filled power.
+def fill_missing_power(warehouse: Warehouse, raw: DataFrame, model: PowerModel | None = None) -> DataFrame:
+    """Score all daylight readings with the given or else the saved model, and replace the table of filled power.
 
     Where the meter value is missing, `estimated` is true and `filled_power` is the prediction.
     """
-    model = PowerModel.load(warehouse.spark, warehouse.model_path(MODEL_NAME))
+    model = model or PowerModel.load(warehouse.spark, warehouse.model_path(MODEL_NAME))
     estimated = ~is_present(LABEL)
     filled = model.predict(daylight(raw).where(has_features(model.features))).select(
         *READING_ID,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.plans import export, prepare, report, train
+from sunledger.plans import export, prepare, repairs, report, train
 from sunledger.plans.resends import CurrentReadings
 from sunledger.queries import evaluation, figures, inputs
 from sunledger.queries.inputs import CLEAN_SQL, GENERATION_SQL, ISO_TIME_SQL, PREDICTION_ROWS_SQL
@@ -103,3 +103,44 @@ WHERE plant_id IS NOT NULL AND source_key IS NOT NULL AND ts IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY plant_id, source_key, ts
     ORDER BY received_at DESC, resent, ac_power DESC NULLS LAST, dc_power DESC NULLS LAST) = 1
 """
+
+
+def correct_dc_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each plant's unit of DC power, and store all readings with DC power on the scale of AC power."""
+    return repairs.correct_dc_units(Warehouse.scratch(spark), Telemetry.in_folder(spark, data_dir))
+
+
+CORRECT_DC_UNITS_SQL = f"""{GENERATION_SQL}, factors AS (
+    SELECT plant_id, pow(10, floor(log10(quantile_disc(dc_power / ac_power, 0.5)) + 0.5)) AS factor
+    FROM generation WHERE isfinite(dc_power) AND isfinite(ac_power) AND dc_power > 0 AND ac_power > 0 GROUP BY ALL
+)
+SELECT ts, plant_id, source_key, ac_power, dc_power, coalesce(factor, 1) AS dc_factor,
+       dc_power / dc_factor AS corrected_dc_power
+FROM generation LEFT JOIN factors USING (plant_id)
+"""
+
+
+def regular_inverter_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every inverter's AC power per quarter hour, with short gaps interpolated."""
+    return repairs.store_regular_series(Warehouse.scratch(spark), Telemetry.in_folder(spark, data_dir))
+
+
+REGULAR_INVERTER_SERIES_SQL = f"""{GENERATION_SQL}, measured AS (
+    SELECT plant_id, source_key, time_bucket(INTERVAL 15 MINUTE, ts) AS slot_start, count(*) AS n,
+           struct_pack(second := epoch(slot_start), power := avg(ac_power)) AS point
+    FROM generation
+    WHERE plant_id IS NOT NULL AND source_key IS NOT NULL AND ts IS NOT NULL AND isfinite(ac_power) GROUP BY 1, 2, 3
+), grid AS (
+    SELECT plant_id, source_key, unnest(range(midnight, midnight + INTERVAL 1 DAY, INTERVAL 15 MINUTE)) AS slot_start
+    FROM (SELECT DISTINCT plant_id, source_key, slot_start::DATE::TIMESTAMP AS midnight FROM measured)
+), framed AS (
+    SELECT *, last(point IGNORE NULLS) OVER (PARTITION BY plant_id, source_key ORDER BY slot_start) AS a,
+           last(point IGNORE NULLS) OVER (PARTITION BY plant_id, source_key ORDER BY slot_start DESC) AS b
+    FROM grid LEFT JOIN measured USING (plant_id, source_key, slot_start)
+)
+SELECT plant_id, source_key, slot_start, coalesce(n, 0) AS row_count,
+       CASE WHEN n > 0 THEN point.power WHEN b.second - a.second <= 3600
+            THEN a.power + (b.power - a.power) * (epoch(slot_start) - a.second) / (b.second - a.second) END AS ac_power,
+       CASE WHEN n > 0 THEN 'measured' WHEN b.second - a.second <= 3600 THEN 'interpolated' ELSE 'missing' END AS state
+FROM framed
+"""

@@ -7,9 +7,8 @@ from sunledger.models import experiments, explain, features, grouped, sequence
 from sunledger.models.estimators import BoostedTrees, ElasticNet
 from sunledger.models.experiments import Run
 from sunledger.operators import readings, splits
-from sunledger.plans import scoring, train
+from sunledger.plans import scoring, train, versions
 from sunledger.queries import inputs
-from sunledger.session import checkpoint
 from sunledger.sources.warehouse import Warehouse
 
 
@@ -36,7 +35,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the boosted trees' accuracy depends on the amount of history."""
-    examples = checkpoint(inputs.examples(spark, data_dir))
+    examples = inputs.stored_examples(spark, data_dir)
     return experiments.sensitivity_curve(experiments.sweep_metrics(examples, splits.SWEEP_PCTS))
 
 
@@ -61,7 +60,7 @@ def weather_only_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extended_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of trees that also see the weekday, the season and weather interactions."""
-    examples = features.with_added_features(checkpoint(inputs.examples(spark, data_dir)))
+    examples = features.with_added_features(inputs.stored_examples(spark, data_dir))
     run = Run.fit(splits.time_split(examples), BoostedTrees(features.EXTENDED_FEATURES))
     return run.scored().select(*READING_ID, LABEL, *features.ADDED_FEATURES, "prediction")
 
@@ -78,7 +77,12 @@ def tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocked_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' accuracy on each of five consecutive blocks of time."""
-    return experiments.blocked_cross_validation(checkpoint(inputs.examples(spark, data_dir)))
+    return experiments.blocked_cross_validation(inputs.stored_examples(spark, data_dir))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of the trees fitted on ever more history, and which of them earned a place in service."""
+    return versions.retrain_and_promote(Warehouse.scratch(spark), inputs.stored_examples(spark, data_dir))
 
 
 def per_inverter_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def stream_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for streamed readings, by the model fitted once on history."""
     warehouse, telemetry = Warehouse.scratch(spark), Telemetry.in_folder(spark, data_dir)
     ensure_model(warehouse, telemetry)
-    return LivePredictions(warehouse, telemetry.generation_stream(), telemetry.weather()).drain()
+    return LivePredictions(warehouse, telemetry.generation_stream(), telemetry.weather_stream()).drain()
 
 
 def stream_hourly_power(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,12 @@ def test_each_stage_runs_alone(run, feeds, warehouse, capsys):
 
     assert run("save-model", *few_trees) == run("fill-power") == 0
     assert warehouse.table("readings_filled").where("estimated").count() > 0
+    assert run("retrain", *few_trees) == run("fill-power", "--in-service") == 0
+
+
+def test_repairs(run, feeds, capsys):
+    assert run("correct-dc", *feeds) == run("regular-series", *feeds) == 0
+    assert "interpolated" in capsys.readouterr().out
 
 
 def test_a_missing_input_gives_a_message_and_a_failure_status(run, capsys):
