@@ -1,6 +1,6 @@
 """Held-out accuracy of the model queries with their real settings.
 
-A full fit takes half a minute however small the data is, so most of these run only with `-m slow`.
+A full fit takes half a minute however small the data is, so all queries run once, side by side.
 """
 
 import numpy as np
@@ -14,22 +14,29 @@ from tests.comparison import assert_same_rows, run_sql
 
 READING = ["ts", "plant_id", "source_key", "ac_power"]
 SCORING_THE_TEST_SIDE = ["gbt_predictions", "extended_feature_model", "prediction_attributions"]
+FITTED = [
+    "tree_grid_search",
+    "train_and_evaluate",
+    "blocked_cross_validation",
+    "split_sensitivity",
+    "retrain_and_promote",
+    "model_comparison",
+    "weather_only_predictions",
+    "linear_predictions",
+    "feature_importances",
+    "boosting_curve",
+    "score_with_saved_model",
+    "stream_predictions",
+    *SCORING_THE_TEST_SIDE,
+]
 TEST_SIDE_SQL = f"{inputs.SIDES_SQL} SELECT {', '.join(READING)} FROM sides WHERE side = 'test'"
 SCORABLE_SQL = f"""{inputs.SIDES_SQL} SELECT {", ".join(READING)} FROM raw
     WHERE irradiation > 0 AND {" AND ".join(f"isfinite({name})" for name in FEATURES[:4])}"""
 
 
 @pytest.fixture(scope="module")
-def results(spark, small_dir):
-    """Run each query once. Queries named ahead of their use run side by side with the one asked for."""
-    done = {}
-
-    def result(name: str, *ahead: str):
-        missing = [wanted for wanted in (name, *ahead) if wanted not in done]
-        done.update(zip(missing, run_concurrently(spark, lambda query: QUERIES[query](spark, small_dir), missing)))
-        return done[name]
-
-    return result
+def results(spark, medium_dir):
+    return dict(zip(FITTED, run_concurrently(spark, lambda name: QUERIES[name](spark, medium_dir), FITTED))).get
 
 
 def r_squared(scored) -> float:
@@ -37,20 +44,17 @@ def r_squared(scored) -> float:
 
 
 def test_the_trees_are_accurate_and_beat_the_line(results):
-    metrics = results("model_comparison", "weather_only_predictions", "feature_importances").toPandas()
-    metrics = metrics.set_index("model")
+    metrics = results("model_comparison").toPandas().set_index("model")
     assert metrics.r2[TREE_MODEL] >= 0.9
     assert metrics.rmse[TREE_MODEL] < metrics.rmse[LINEAR_MODEL]
 
 
-@pytest.mark.slow
 @pytest.mark.parametrize("name", SCORING_THE_TEST_SIDE)
-def test_every_test_example_is_predicted_well(results, small_dir, name):
-    assert_same_rows(results(name, *SCORING_THE_TEST_SIDE).select(READING), run_sql(TEST_SIDE_SQL, small_dir))
+def test_every_test_example_is_predicted_well(results, medium_dir, name):
+    assert_same_rows(results(name).select(READING), run_sql(TEST_SIDE_SQL, medium_dir))
     assert r_squared(results(name).toPandas()) >= 0.9
 
 
-@pytest.mark.slow
 def test_stored_predictions_and_metrics_agree(results):
     predictions = results("train_and_evaluate").toPandas()
     metrics = results("model_comparison").toPandas().set_index("model")
@@ -61,10 +65,10 @@ def test_stored_predictions_and_metrics_agree(results):
 
 
 @pytest.mark.parametrize("name", ["weather_only_predictions", "linear_predictions"])
-def test_the_weaker_models_still_beat_the_train_mean(spark, results, small_dir, name):
-    assert_same_rows(results(name).select(READING), run_sql(TEST_SIDE_SQL, small_dir))
+def test_the_weaker_models_still_beat_the_train_mean(spark, results, medium_dir, name):
+    assert_same_rows(results(name).select(READING), run_sql(TEST_SIDE_SQL, medium_dir))
     scored = results(name).toPandas()
-    train_mean = inputs.baseline_split(spark, small_dir).train.toPandas().ac_power.mean()
+    train_mean = inputs.baseline_split(spark, medium_dir).train.toPandas().ac_power.mean()
     assert np.mean(scored.residual**2) <= 0.8**2 * np.mean((scored.ac_power - train_mean) ** 2)
 
 
@@ -75,7 +79,6 @@ def test_sunshine_and_dc_power_matter_most(results):
     assert shares["irradiation"] + shares["dc_power"] >= 0.7
 
 
-@pytest.mark.slow
 def test_train_error_falls_with_every_tree(results):
     curve = results("boosting_curve").toPandas()
     assert len(curve) == 60
@@ -83,25 +86,30 @@ def test_train_error_falls_with_every_tree(results):
     assert curve.test_rmse.iloc[-1] < curve.test_rmse.iloc[0]
 
 
-@pytest.mark.slow
 def test_the_tuned_trees_are_accurate(results):
     (best,) = results("tree_grid_search").where("is_best").collect()
     assert 1 - best.test_rmse**2 / np.var(results("gbt_predictions").toPandas().ac_power) >= 0.9
 
 
-@pytest.mark.slow
 def test_the_trees_hold_up_on_every_split_and_fold(results):
     sweep = results("split_sensitivity").toPandas()
     assert list(sweep.train_pct) == [30, 40, 50, 60, 70]
-    assert (sweep.r2 > 0.7).all()
+    assert sweep.r2[sweep.train_rows >= 10_000].min() >= 0.9
     folds = results("blocked_cross_validation").toPandas().pivot(index="fold", columns="model", values="r2")
     assert len(folds) == 5
     assert (folds[TREE_MODEL] > folds[LINEAR_MODEL]).all()
+    assert folds[TREE_MODEL].min() >= 0.85
+
+
+def test_every_version_with_enough_history_is_accurate(results):
+    record = results("retrain_and_promote").toPandas()
+    assert sorted(record.version) == [1, 2, 3, 4]
+    assert record.r2[record.train_rows >= 10_000].min() >= 0.9
+    assert list(record.version[record.in_service]) == [record.version[record.promoted].max()]
 
 
-@pytest.mark.slow
-def test_the_saved_model_fills_exactly_the_missing_meter_values(results, small_dir):
-    assert_same_rows(results("score_with_saved_model").select(READING), run_sql(SCORABLE_SQL, small_dir))
+def test_the_saved_model_fills_exactly_the_missing_meter_values(results, medium_dir):
+    assert_same_rows(results("score_with_saved_model").select(READING), run_sql(SCORABLE_SQL, medium_dir))
     filled = results("score_with_saved_model").toPandas()
     assert filled.estimated.any()
     assert (filled.estimated == filled.ac_power.isna()).all()
@@ -109,8 +117,7 @@ def test_the_saved_model_fills_exactly_the_missing_meter_values(results, small_d
     assert r_squared(filled[~filled.estimated]) >= 0.9
 
 
-@pytest.mark.slow
-def test_streamed_readings_after_the_cutoff_are_predicted_well(results, small_dir):
-    expected = run_sql(f"{SCORABLE_SQL} AND ts > (SELECT cutoff FROM baseline)", small_dir)
+def test_streamed_readings_after_the_cutoff_are_predicted_well(results, medium_dir):
+    expected = run_sql(f"{SCORABLE_SQL} AND ts > (SELECT cutoff FROM baseline)", medium_dir)
     assert_same_rows(results("stream_predictions").select(READING), expected)
     assert r_squared(results("stream_predictions").toPandas().dropna(subset="residual")) >= 0.9
