@@ -2,7 +2,7 @@
 
 Equal lines are folded into one first. Each distinct line gets a MinHash signature of its character shingles,
 and lines that agree on a band of it share a bucket. Exact Jaccard similarity then decides, in two rounds that
-together connect whatever comparing all pairs of every bucket would:
+together connect whatever comparing all pairs of every bucket with alike signatures would:
 
 1. Each line meets the most frequent line of its bucket, which links most variants of a common line.
 2. Only lines that ended up outside their bucket's largest component meet the rest of that bucket.
@@ -11,46 +11,15 @@ Union-find joins the links, and each component keeps its first line. Lines and s
 hashes.
 """
 
-import random
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.llm.components import connected_components
 from sunledger.llm.documents import DOCUMENT_KEY, keyed, text_key, text_or_empty
+from sunledger.llm.line_signatures import LineSimilarity
 from sunledger.llm.scratch import Scratch
 from sunledger.operators.lookups import Lookup
 
-# Hash functions multiply within 31 bits, so that no product overflows.
-_HASH_MASK = 2**31 - 1
-
-# Lines are shingled as UTF-32, where the n-th character is found without reading those before it.
-_CHAR_BYTES = 4
-
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """Two lines link if the Jaccard similarity of their shingle sets reaches `threshold_pct`.
-
-    Banding misses such a pair with a chance of at most (1 - threshold^band_rows)^bands: with the defaults,
-    0.5% at the threshold and 0.002% at a similarity of 0.9.
-    """
-
-    shingle_chars: int = 7
-    threshold_pct: int = 80
-    bands: int = 10
-    band_rows: int = 4
-
-    def shingle_starts(self, wide: Column) -> Column:
-        return F.sequence(F.lit(1), F.length(wide) - _CHAR_BYTES * self.shingle_chars + 1, F.lit(_CHAR_BYTES))
-
-    def shingle_at(self, wide: Column, start: Column) -> Column:
-        return F.xxhash64(F.substring(wide, start, _CHAR_BYTES * self.shingle_chars))
-
-    def shingle_set(self, wide: Column) -> Column:
-        return F.array_distinct(F.transform(self.shingle_starts(wide), lambda start: self.shingle_at(wide, start)))
-
 
 def _lines(documents: DataFrame) -> DataFrame:
     """Every `line` that is not blank, with its document, its `line_no` and the `key` of its text."""
@@ -59,44 +28,37 @@ def _lines(documents: DataFrame) -> DataFrame:
     return texts.select(*DOCUMENT_KEY, numbered).where(F.col("line").rlike(r"\S")).withColumn("key", F.xxhash64("line"))
 
 
-def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per distinct line that has a shingle: its `key`, its number of `copies`, and a hash of each of its `bands`."""
-    distinct = (
-        lines.where(F.length("line") >= similarity.shingle_chars)
-        .groupBy("key")
-        .agg(F.count("*").alias("copies"), F.encode(F.first("line"), "UTF-32").alias("wide"))
-    )
-    # The lines are partitioned by key already, so the exploded shingles are folded back without a shuffle.
-    shingles = distinct.select("*", F.explode(similarity.shingle_starts(F.col("wide"))).alias("start")).select(
-        "key", "copies", similarity.shingle_at(F.col("wide"), F.col("start")).bitwiseAND(_HASH_MASK).alias("shingle")
-    )
-    multipliers = random.Random(0)
-
-    def minimum() -> Column:
-        return F.min((F.col("shingle") * multipliers.randrange(1, _HASH_MASK, 2)).bitwiseAND(_HASH_MASK))
-
-    bands = [F.xxhash64(F.lit(band), *(minimum() for _ in range(similarity.band_rows))) for band in range(similarity.bands)]
-    return shingles.groupBy("key").agg(F.max("copies").alias("copies"), F.array(*bands).alias("bands"))
+def _signatures(lines: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
+    thinned = scratch.store(similarity.signatures(lines, thinned=True))
+    repetitive = Lookup(thinned.where("too_thin").select("key"), ["key"])
+    whole = scratch.store(similarity.signatures(repetitive.join_to(lines, "left_semi"), thinned=False))
+    return thinned.where("NOT too_thin").union(whole)
 
 
 def _bucket_members(signatures: DataFrame, scratch: Scratch) -> DataFrame:
-    """`bucket`, `key` and `copies` for the buckets that hold more than one line."""
-    entries = signatures.select(F.explode("bands").alias("bucket"), "key", "copies")
+    """`bucket`, `key`, `copies` and `sketch` for the buckets that hold more than one line."""
+    entries = signatures.select(F.explode("bands").alias("bucket"), "key")
     shared = scratch.store(entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
-    return scratch.store(Lookup(shared, ["bucket"]).join_to(entries, "left_semi"))
+    buckets = Lookup(shared, ["bucket"]).join_to(entries, "left_semi").groupBy("key").agg(F.collect_list("bucket"))
+    members = Lookup(buckets.toDF("key", "buckets"), ["key"]).join_to(signatures)
+    return scratch.store(members.select(F.explode("buckets").alias("bucket"), "key", "copies", "sketch"))
 
 
-def _leader_pairs(members: DataFrame, scratch: Scratch) -> DataFrame:
-    leaders = scratch.store(members.groupBy("bucket").agg(F.max(F.struct("copies", "key"))["key"].alias("other")))
-    return members.join(leaders, "bucket").where(F.col("key") != F.col("other")).select("key", "other").distinct()
+def _leader_pairs(members: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
+    leaders = scratch.store(members.groupBy("bucket").agg(F.max(F.struct("copies", "key", "sketch")).alias("leader")))
+    promising = (F.col("key") != F.col("leader.key")) & similarity.may_link("sketch", "leader.sketch")
+    return members.join(leaders, "bucket").where(promising).select("key", F.col("leader.key").alias("other")).distinct()
 
 
-def _outsider_pairs(members: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
+def _outsider_pairs(
+    members: DataFrame, components: DataFrame, similarity: LineSimilarity, scratch: Scratch
+) -> DataFrame:
     """The pairs that share a bucket but no component, each taken from the first bucket that it shares."""
     placed = scratch.store(
         members.join(components.withColumnRenamed("node", "key"), "key", "left").select(
             "bucket",
             "key",
+            "sketch",
             F.coalesce("component", "key").alias("component"),
             F.collect_list("bucket")
             .over(Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
@@ -116,32 +78,30 @@ def _outsider_pairs(members: DataFrame, components: DataFrame, scratch: Scratch)
         "own.bucket = other.bucket AND (other.component = other.largest OR own.component < other.component) "
         "AND NOT arrays_overlap(own.earlier, other.earlier)"
     )
-    return own.join(other, owed).select("own.key", F.col("other.key").alias("other"))
+    pairs = own.join(other, owed & similarity.may_link("own.sketch", "other.sketch"))
+    return pairs.select("own.key", F.col("other.key").alias("other"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs whose exact similarity reaches the threshold; the `other` end is null in the rest."""
     both = pairs.join(texts, "key").join(texts.toDF("other", "other_line"), "other")
-    wide = both.withColumns({name: F.encode(name, "UTF-32") for name in ("line", "other_line")})
-    sets = wide.withColumns({name: similarity.shingle_set(F.col(name)) for name in ("line", "other_line")})
-    shared, sizes = F.size(F.array_intersect("line", "other_line")), F.size("line") + F.size("other_line")
-    pct = F.lit(similarity.threshold_pct).cast("long")
+    sets = both.withColumns({name: similarity.shingle_set(name) for name in ("line", "other_line")})
     # A filter would be pushed below the projection and build each set twice.
-    return sets.select("key", F.when((100 + pct) * shared >= pct * sizes, F.col("other")).alias("other"))
+    return sets.select("key", F.when(similarity.links("line", "other_line"), F.col("other")).alias("other"))
 
 
 def _line_components(lines: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
     """The `component` of each line `key` that resembles another."""
-    members = _bucket_members(scratch.store(_signatures(lines, similarity)), scratch)
+    members = _bucket_members(_signatures(lines, similarity, scratch), scratch)
     candidates = Lookup(members.select("key").distinct(), ["key"])
     texts = scratch.store(candidates.join_to(lines.select("key", "line"), "left_semi").dropDuplicates(["key"]))
 
-    tried = scratch.store(_leader_pairs(members, scratch))
-    components = connected_components(_verified(tried, texts, similarity), scratch)
-    untried = _outsider_pairs(members, components, scratch).join(
+    tried = scratch.store(_leader_pairs(members, similarity, scratch))
+    components = connected_components(scratch.store(_verified(tried, texts, similarity)), scratch)
+    untried = _outsider_pairs(members, components, similarity, scratch).join(
         tried.union(tried.select("other", "key")), ["key", "other"], "left_anti"
     )
-    links = components.union(_verified(untried, texts, similarity))
+    links = components.union(scratch.store(_verified(untried, texts, similarity)))
     return connected_components(links, scratch).withColumnRenamed("node", "key")
 
 
