@@ -57,15 +57,14 @@ def licence_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scan_licences(read_table(spark, sf_dir))
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """The sequence and offset of every piece of these documents, with a checksum in place of its ids."""
-    pieces = cut_pieces(documents, SEQUENCE_TOKENS, PACKING_END_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+def checked_pieces(documents: DataFrame) -> DataFrame:
+    """The documents cut to fit sequences of 1,024 tokens, each piece with a checksum of its ids."""
+    return cut_pieces(documents, SEQUENCE_TOKENS, PACKING_END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document goes in sequences of 1,024 tokens."""
-    return packing_plan(read_table(spark, sf_dir))
+    return pack(checked_pieces(read_table(spark, sf_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
