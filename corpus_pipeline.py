@@ -17,7 +17,8 @@ from sunledger.llm.cascade import Cascade
 from sunledger.llm.decontamination import decontaminate
 from sunledger.llm.fuzzy_lines import dedup_lines
 from sunledger.llm.jaccard_join import JaccardJoin
-from sunledger.llm.queries import packing_plan, read_table
+from sunledger.llm.packing import pack
+from sunledger.llm.queries import SEQUENCE_TOKENS, checked_pieces, read_table
 from sunledger.session import build_session, fresh_folder
 
 
@@ -54,8 +55,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of 1,024 tokens. A null text is one end token."""
-    return packing_plan(docs)
+    """Give every piece of every row its token ids and its place in a sequence of 1,024 tokens.
+
+    A null text is one end token. `sunledger.llm.packing.sequences` turns the result into one row per sequence.
+    """
+    packed = pack(checked_pieces(docs), SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
