@@ -12,6 +12,10 @@ from sunledger.streaming.predictions import LivePredictions, ensure_model
 from sunledger.streaming.summaries import ErrorMonitor, InverterStatus
 from sunledger.streaming.weather_join import WeatherJoin
 
+# These runs take in weeks of history at once and then end. Hourly partitions, which keep the later batches
+# of a live job small, would only cost them files.
+CATCH_UP_PARTITION_HOURS = 24
+
 
 def _generation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return Telemetry.in_folder(spark, data_dir).generation_stream()
@@ -19,7 +23,8 @@ def _generation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both generation feeds streamed into one table, without redelivered readings."""
-    return IngestReadings(Warehouse.scratch(spark), _generation_stream(spark, data_dir)).drain()
+    generation = _generation_stream(spark, data_dir)
+    return IngestReadings(Warehouse.scratch(spark), generation, CATCH_UP_PARTITION_HOURS).drain()
 
 
 STREAM_INGEST_READINGS_SQL = f"""{GENERATION_SQL}
@@ -51,7 +56,8 @@ def stream_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's hourly AC power, kept current as readings stream in."""
-    return HourlyPower(Warehouse.scratch(spark), _generation_stream(spark, data_dir)).drain()
+    generation = _generation_stream(spark, data_dir)
+    return HourlyPower(Warehouse.scratch(spark), generation, CATCH_UP_PARTITION_HOURS).drain()
 
 
 STREAM_HOURLY_POWER_SQL = f"""{GENERATION_SQL}

@@ -105,6 +105,19 @@ def test_live_summaries_count_late_rows_once(spark, warehouse, telemetry, delive
     assert_matches_sql(drain(), sql, awkward_dir)
 
 
+def test_a_late_reading_rewrites_only_its_own_hour(warehouse, telemetry, tmp_path):
+    write_table(tmp_path / "generation_dayfirst.parquet/0.parquet", "generation_dayfirst", [])
+    stored = []
+    for number, hours in enumerate([(10, 11, 12), (11,)]):
+        readings = [(f"2024-03-01 {hour}:15:00", 1, "A", 2.0, 1.0, None, None) for hour in hours]
+        write_table(tmp_path / f"generation_iso.parquet/{number}.parquet", "generation_iso", readings)
+        job = HourlyPower(warehouse, telemetry.generation_stream())
+        job.drain()
+        stored.append(data_files(job.table_path))
+    assert (len(stored[0] & stored[1]), len(stored[1])) == (2, 3)
+    assert_same_rows(job.result().select("row_count"), [(1,), (2,), (1,)])
+
+
 def test_a_running_stream_picks_up_new_files(warehouse, telemetry, deliver, awkward_dir):
     deliver(0)
     job = InverterStatus(warehouse, telemetry.generation_stream())
