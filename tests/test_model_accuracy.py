@@ -1,12 +1,17 @@
 """Held-out accuracy of the model queries with their real settings.
 
-A full fit takes half a minute however small the data is, so all queries run once, side by side.
+A full fit takes half a minute however small the data is, so all queries run once, side by side, and those that
+boost the same cells with the same settings share the fit.
 """
 
+from collections import defaultdict
+from threading import Lock
+
 import numpy as np
 import pytest
 
 from sunledger.columns import FEATURES, LINEAR_MODEL, TREE_MODEL
+from sunledger.models.estimators import BoostedTrees
 from sunledger.queries import inputs
 from sunledger.queries.catalog import QUERIES
 from sunledger.session import run_concurrently
@@ -36,7 +41,19 @@ SCORABLE_SQL = f"""{inputs.SIDES_SQL} SELECT {", ".join(READING)} FROM raw
 
 @pytest.fixture(scope="module")
 def results(spark, medium_dir):
-    return dict(zip(FITTED, run_concurrently(spark, lambda name: QUERIES[name](spark, medium_dir), FITTED))).get
+    boost, models, locks = BoostedTrees.boost, {}, defaultdict(Lock)
+
+    def boost_once(trees, cells):
+        edges = str(cells.steps[0].getSplitsArray())
+        key = trees, edges, cells.vectors.selectExpr("bit_xor(xxhash64(*))").first()[0]
+        with locks[key]:
+            if key not in models:
+                models[key] = boost(trees, cells)
+        return models[key]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(BoostedTrees, "boost", boost_once)
+        return dict(zip(FITTED, run_concurrently(spark, lambda name: QUERIES[name](spark, medium_dir), FITTED))).get
 
 
 def r_squared(scored) -> float:
