@@ -62,7 +62,8 @@ def write_csv(
 
 def is_multi_line(spark: SparkSession, path: str, unless_noted: bool = False) -> bool:
     """Whether `write_csv` noted that a field in this folder holds a line break."""
-    return files.read_note(spark, f"{path}/{_LAYOUT_NOTE}").get("multi_line", unless_noted)
+    note = {} if files.is_file(spark, path) else files.read_note(spark, f"{path}/{_LAYOUT_NOTE}")
+    return note.get("multi_line", unless_noted)
 
 
 def read_csv(

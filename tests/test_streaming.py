@@ -23,7 +23,7 @@ from sunledger.streaming.ingest import IngestReadings
 from sunledger.streaming.predictions import LivePredictions, ensure_model
 from sunledger.streaming.summaries import ErrorMonitor, InverterStatus
 from sunledger.streaming.weather_join import WeatherJoin
-from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.fleets import FEW_TREES
 from tests.stops import data_files, stopping_at
 from tests.tables import at, write_table
