@@ -3,9 +3,11 @@ from collections import Counter
 
 import pytest
 
+from sunledger.llm import scratch
 from sunledger.llm.sparse_suffixes import SparseSuffixDedup
 from sunledger.llm.suffix_trees import SuffixTreeDedup, internal_nodes
 from tests.llm.corpora import edited, in_id_order, odd_rows, prose, table, words_of
+from tests.test_lost_work import lose_executors
 
 METHODS = [SuffixTreeDedup(min_words=4), SparseSuffixDedup(min_words=4, seed_words=2)]
 
@@ -54,6 +56,22 @@ def test_exactly_the_words_of_repeated_windows_go(spark, rows, many_buckets, met
         assert row.n_removed == sum(span.n_words for span in row.spans) == row.n_words - len(words_of(row.text))
 
 
+def test_losing_the_executors_after_every_pass_changes_nothing(spark, rows, monkeypatch):
+    write_and_read = scratch._write_and_read
+
+    def followed_by_loss(*arguments):
+        written = write_and_read(*arguments)
+        lose_executors(spark)
+        return written
+
+    monkeypatch.setattr(scratch, "_write_and_read", followed_by_loss)
+    cut = SuffixTreeDedup().deduplicate(table(spark, rows).repartition(5))
+    for _ in range(2):
+        kept = Counter((row.doc_id, row.n_words, *words_of(row.text)) for row in cut.collect())
+        assert kept == cut_by_all_windows(rows, 20)
+        lose_executors(spark)
+
+
 @pytest.mark.parametrize("method", METHODS)
 def test_the_layout_of_what_stays_is_kept(spark, method):
     rows = [(1, "a b c d"), (2, " x\n\na b\tc d  y\nz a b c d\n"), (3, "A b c d"), (4, None)]
