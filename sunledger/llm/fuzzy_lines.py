@@ -11,7 +11,9 @@ Union-find joins the links, and each component keeps its first line. Lines and s
 hashes.
 """
 
-from pyspark.sql import DataFrame, Window
+import string
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.llm.components import connected_components
@@ -25,7 +27,8 @@ def _lines(documents: DataFrame) -> DataFrame:
     """Every `line` that is not blank, with its document, its `line_no` and the `key` of its text."""
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     texts = documents.select("doc_id", text_key().alias("text_key"), text_or_empty().alias("text"))
-    return texts.select(*DOCUMENT_KEY, numbered).where(F.col("line").rlike(r"\S")).withColumn("key", F.xxhash64("line"))
+    has_word = F.btrim("line", F.lit(string.whitespace)) != ""
+    return texts.select(*DOCUMENT_KEY, numbered).where(has_word).withColumn("key", F.xxhash64("line"))
 
 
 def _signatures(lines: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
@@ -44,25 +47,25 @@ def _bucket_members(signatures: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.store(members.select(F.explode("buckets").alias("bucket"), "key", "copies", "sketch"))
 
 
-def _leader_pairs(members: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
+def _leader_links(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
+    """Each line with the leaders of its buckets. The `other` end is null where they do not link."""
     leaders = scratch.store(members.groupBy("bucket").agg(F.max(F.struct("copies", "key", "sketch")).alias("leader")))
     promising = (F.col("key") != F.col("leader.key")) & similarity.may_link("sketch", "leader.sketch")
-    return members.join(leaders, "bucket").where(promising).select("key", F.col("leader.key").alias("other")).distinct()
+    pairs = members.join(leaders, "bucket").where(promising).select("key", F.col("leader.key").alias("other"))
+    both = scratch.store(pairs.distinct()).join(texts, "key").join(texts.toDF("other", "other_line"), "other")
+    sets = both.withColumns({name: similarity.shingle_set(name) for name in ("line", "other_line")})
+    # A filter would be pushed below the projection and build each set twice.
+    linked = F.when(similarity.links("line", "other_line", F.size("line") + F.size("other_line")), F.col("other"))
+    return scratch.store(sets.select("key", linked.alias("other")))
 
 
-def _outsider_pairs(
-    members: DataFrame, components: DataFrame, similarity: LineSimilarity, scratch: Scratch
-) -> DataFrame:
-    """The pairs that share a bucket but no component, each taken from the first bucket that it shares."""
+def _contested(members: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of buckets that span several components, each with its `component`, the bucket's `largest`
+    one, and the `earlier` buckets that the line is in."""
+    before = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     placed = scratch.store(
-        members.join(components.withColumnRenamed("node", "key"), "key", "left").select(
-            "bucket",
-            "key",
-            "sketch",
-            F.coalesce("component", "key").alias("component"),
-            F.collect_list("bucket")
-            .over(Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
-            .alias("earlier"),
+        members.join(components.withColumnRenamed("node", "key"), "key", "left").withColumns(
+            {"component": F.coalesce("component", "key"), "earlier": F.collect_list("bucket").over(before)}
         )
     )
     mixed = scratch.store(
@@ -72,48 +75,61 @@ def _outsider_pairs(
         .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components"))
         .where(F.col("components") > 1)
     )
-    contested = scratch.store(placed.join(mixed, "bucket"))
-    own, other = contested.where("component != largest").alias("own"), contested.alias("other")
+    return scratch.store(placed.join(mixed, "bucket"))
+
+
+def _outsider_links(contested: DataFrame, texts: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
+    """Links between components, from lines outside their bucket's largest one.
+
+    Two lines are compared in the first bucket that they share. That happens inside the join, so only links leave
+    it. A line enters as the few shingles by which it deviates from the line that names the largest component.
+    """
     owed = F.expr(
         "own.bucket = other.bucket AND (other.component = other.largest OR own.component < other.component) "
         "AND NOT arrays_overlap(own.earlier, other.earlier)"
+    ) & similarity.may_link("own.sketch", "other.sketch")
+
+    def meet(members: DataFrame, condition: Column, how: str) -> DataFrame:
+        return members.where("component != largest").alias("own").join(members.alias("other"), condition, how)
+
+    unsettled = Lookup(meet(contested, owed, "left_semi").select("bucket").distinct(), ["bucket"])
+    members = unsettled.join_to(contested, "left_semi")
+    place = F.struct("bucket", "component", "earlier", "sketch")
+    places = scratch.store(members.groupBy("key", "largest").agg(F.collect_list(place).alias("places")))
+    references = texts.toDF("largest", "line").join(places, "largest", "left_semi")
+    sets = (
+        places.join(texts, "key")
+        .join(references.select("largest", similarity.shingle_set("line").alias("reference")), "largest")
+        .withColumn("shingles", similarity.shingle_set("line"))
     )
-    pairs = own.join(other, owed & similarity.may_link("own.sketch", "other.sketch"))
-    return pairs.select("own.key", F.col("other.key").alias("other"))
+    deviation = F.concat(F.array_except("shingles", "reference"), F.array_except("reference", "shingles"))
+    deviations = sets.select("largest", F.size("shingles").alias("size"), deviation.alias("deviation"), "places")
+    entries = scratch.store(deviations).select("*", F.inline("places"))
+    linked = similarity.links("own.deviation", "other.deviation", F.col("own.size") + F.col("other.size"))
+    links = meet(entries, owed & linked, "inner")
+    return links.select(F.col("own.component").alias("node"), "other.component")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs whose exact similarity reaches the threshold; the `other` end is null in the rest."""
-    both = pairs.join(texts, "key").join(texts.toDF("other", "other_line"), "other")
-    sets = both.withColumns({name: similarity.shingle_set(name) for name in ("line", "other_line")})
-    # A filter would be pushed below the projection and build each set twice.
-    return sets.select("key", F.when(similarity.links("line", "other_line"), F.col("other")).alias("other"))
-
-
-def _line_components(lines: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
+def _line_components(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
     """The `component` of each line `key` that resembles another."""
-    members = _bucket_members(_signatures(lines, similarity, scratch), scratch)
-    candidates = Lookup(members.select("key").distinct(), ["key"])
-    texts = scratch.store(candidates.join_to(lines.select("key", "line"), "left_semi").dropDuplicates(["key"]))
-
-    tried = scratch.store(_leader_pairs(members, similarity, scratch))
-    components = connected_components(scratch.store(_verified(tried, texts, similarity)), scratch)
-    untried = _outsider_pairs(members, components, similarity, scratch).join(
-        tried.union(tried.select("other", "key")), ["key", "other"], "left_anti"
-    )
-    links = components.union(scratch.store(_verified(untried, texts, similarity)))
-    return connected_components(links, scratch).withColumnRenamed("node", "key")
+    components = connected_components(_leader_links(members, texts, similarity, scratch), scratch)
+    bridges = _outsider_links(_contested(members, components, scratch), texts, similarity, scratch)
+    return connected_components(components.union(bridges), scratch).withColumnRenamed("node", "key")
 
 
 def _removals(documents: DataFrame, similarity: LineSimilarity) -> Lookup:
     """For each document that loses lines, the numbers of the `removed` ones."""
     with Scratch(documents.sparkSession) as scratch:
         lines = _lines(documents)
-        components = Lookup(_line_components(lines, similarity, scratch), ["key"])
-        place = F.struct(F.isnull("doc_id").alias("no_id"), *DOCUMENT_KEY, "line_no")
-        placed = scratch.store(
-            components.join_to(lines, "left").select(F.coalesce("component", "key").alias("key"), place.alias("place"))
-        )
+        members = _bucket_members(_signatures(lines, similarity, scratch), scratch)
+        candidates = Lookup(members.select("key", F.lit(True).alias("candidate")).distinct(), ["key"])
+        place = F.struct(F.isnull("doc_id").alias("no_id"), *DOCUMENT_KEY, "line_no").alias("place")
+        needed_text = F.when(F.col("candidate"), F.col("line")).alias("line")
+        occurrences = scratch.store(candidates.join_to(lines, "left").select("key", place, needed_text))
+        texts = scratch.store(occurrences.select("key", "line").dropna().dropDuplicates(["key"]))
+
+        components = Lookup(_line_components(members, texts, similarity, scratch), ["key"])
+        placed = components.join_to(occurrences, "left").select(F.coalesce("component", "key").alias("key"), "place")
         firsts = placed.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
         later = placed.join(scratch.store(firsts.where("copies > 1")), "key").where(F.col("place") > F.col("first"))
         removed = later.select("place.*").groupBy(*DOCUMENT_KEY).agg(F.collect_set("line_no").alias("removed"))
@@ -129,12 +145,17 @@ def dedup_lines(documents: DataFrame, similarity: LineSimilarity | None = None)
     matches only its exact copies. A null text stays null and has no lines. An empty table gives no rows.
     """
     joined = _removals(documents, similarity or LineSimilarity()).join_to(keyed(documents), "left")
-    split = joined.select("document", "removed", F.split("document.text", "\n").alias("lines"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    shortened = F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n")
-    return split.select(
+    lines = F.split("document.text", "\n")
+
+    def without_removed(own: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), "removed")
+        return F.array_join(F.transform(kept, lambda line_no: own[line_no]), "\n")
+
+    # As a lambda's argument the text is split once, wherever the optimizer moves this expression.
+    shortened = F.transform(F.array(lines), without_removed)[0]
+    return joined.select(
         "document",
         F.when(F.isnull("removed"), F.col("document.text")).otherwise(shortened).alias("text"),
-        F.zeroifnull(F.array_size("lines")).alias("n_lines"),
+        F.zeroifnull(F.array_size(lines)).alias("n_lines"),
         F.coalesce(F.sort_array("removed"), F.array().cast("array<int>")).alias("removed_lines"),
     )

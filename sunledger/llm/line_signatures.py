@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # Lines are shingled as UTF-32, where the n-th character is found without reading those before it.
 _CHAR_BYTES = 4
 
-# A shingle's code holds, from the high bits down, its row, its band and its rank.
-_BAND_BITS, _RANK_BITS = 10, 40
+# A shingle's code holds its band above its rank.
+_RANK_BITS = 40
 _RANKS = 2**_RANK_BITS
 
 # A thinned line keeps about so many shingles per bin.
@@ -41,6 +41,11 @@ class LineSimilarity:
     def bins(self) -> int:
         return self.bands * self.band_rows
 
+    @property
+    def _sketch_bits(self) -> int:
+        """How many bits of each bin a sketch keeps. The bands of a row share one 64-bit number."""
+        return min(6, 63 // self.bands)
+
     def signatures(self, lines: DataFrame, thinned: bool) -> DataFrame:
         """Per distinct `key` of a `line` that has a shingle: its `copies`, a hash of each of its `bands`, and a
         `sketch` with a few bits of every bin.
@@ -57,34 +62,45 @@ class LineSimilarity:
         )
         hashed = F.col("hash")
         rank, place = hashed.bitwiseAND(_RANKS - 1), F.shiftrightunsigned(hashed, _RANK_BITS)
-        row, band = F.shiftright(place, 12) % self.band_rows, place.bitwiseAND(2**12 - 1) % self.bands
-        code = F.shiftleft(F.shiftleft(row, _BAND_BITS).bitwiseOR(band), _RANK_BITS).bitwiseOR(rank)
+        row = (F.shiftright(place, 12) % self.band_rows).alias("row")
+        code = F.shiftleft(place.bitwiseAND(2**12 - 1) % self.bands, _RANK_BITS).bitwiseOR(rank).alias("code")
         # The first shingle always passes, so that no line vanishes.
         codes = (
             distinct.withColumn("start", F.explode(self._starts(F.col("wide"))))
             .withColumn("hash", self._shingle_at(F.col("wide"), F.col("start")))
             .where((rank < F.col("ranks")) | (F.col("start") == 1))
-            .select("key", "copies", (F.col("ranks") < _RANKS).alias("thinned"), code.alias("code"))
+            .select("key", "copies", (F.col("ranks") < _RANKS).alias("thinned"), row, code)
         )
 
-        # XOR with a bin's own row and band puts its shingles first, and next those of the nearest other bands.
+        # XOR with a band's number puts its own shingles first, and next those of the nearest other bands.
         # The lines are partitioned by key already, so their shingles are folded back without a shuffle.
-        bins = [row << _BAND_BITS | band for band in range(self.bands) for row in range(self.band_rows)]
-        minima = [f"min(code ^ {own << _RANK_BITS}L)" for own in bins]
-        in_bands = (minima[first : first + self.band_rows] for first in range(0, self.bins, self.band_rows))
-        bands = ", ".join(f"xxhash64({band}, {', '.join(own)})" for band, own in enumerate(in_bands))
-        sketch = ", ".join(f"int({minimum} & 255 | {number << 8})" for number, minimum in enumerate(minima))
-        filled = " + ".join(f"int({minimum} < {_RANKS})" for minimum in minima)
-        return codes.groupBy("key", "copies", "thinned").agg(
-            F.expr(f"array({bands})").alias("bands"),
-            F.expr(f"array({sketch})").alias("sketch"),
-            F.expr(f"thinned AND 3 * ({filled}) < 2 * {self.bins}").alias("too_thin"),
+        bands, bits, line = range(self.bands), self._sketch_bits, ["key", "copies", "thinned"]
+        minima = (F.expr(f"min(code ^ {band << _RANK_BITS}L) AS min_{band}") for band in bands)
+        band_hashes = ", ".join(f"bit_xor(xxhash64({band}, row, min_{band}))" for band in bands)
+        packed = " | ".join(f"shiftleft(min_{band} & {2**bits - 1}, {band * bits})" for band in bands)
+        sketch = ", ".join(f"bit_or(if(row = {row}, {packed}, 0L))" for row in range(self.band_rows))
+        filled = " | ".join(f"if(min_{band} < {_RANKS}, {1 << band}L, 0L)" for band in bands)
+        return (
+            codes.groupBy(*line, "row")
+            .agg(*minima)
+            .groupBy(*line)
+            .agg(
+                F.expr(f"array({band_hashes})").alias("bands"),
+                F.expr(f"struct({sketch})").alias("sketch"),
+                F.expr(f"thinned AND 3 * sum(bit_count({filled})) < 2 * {self.bins}").alias("too_thin"),
+            )
         )
 
     def may_link(self, sketch: str, other: str) -> Column:
-        """Whether two sketches agree enough to be worth an exact comparison."""
-        agreeing = F.size(F.array_intersect(sketch, other))
-        return 100 * agreeing >= (self.threshold_pct - _AGREEMENT_SLACK_PCT) * self.bins
+        """Whether two sketches agree in enough bins to be worth an exact comparison."""
+        lowest_bits = sum(1 << band * self._sketch_bits for band in range(self.bands))
+
+        def differing_bins(field: str) -> str:
+            smeared = (f"shiftright({sketch}.{field} ^ {other}.{field}, {bit})" for bit in range(self._sketch_bits))
+            return f"bit_count(({' | '.join(smeared)}) & {lowest_bits}L)"
+
+        differing = F.expr(" + ".join(differing_bins(f"col{row + 1}") for row in range(self.band_rows)))
+        return 100 * differing <= (100 - self.threshold_pct + _AGREEMENT_SLACK_PCT) * self.bins
 
     def shingle_set(self, line: str) -> Column:
         def shingles(wide: Column) -> Column:
@@ -93,10 +109,14 @@ class LineSimilarity:
         # As a lambda's argument the bytes are read in place. A binary column would be copied for every shingle.
         return F.array_distinct(F.transform(F.array(_wide(line)), shingles)[0])
 
-    def links(self, shingles: str, other: str) -> Column:
-        """Whether two shingle sets are similar enough."""
-        shared, pct = F.size(F.array_intersect(shingles, other)), F.lit(self.threshold_pct).cast("long")
-        return (100 + pct) * shared >= pct * (F.size(shingles) + F.size(other))
+    def links(self, shingles: str, other: str, sizes: Column) -> Column:
+        """Whether two shingle sets, whose `sizes` add up as given, are similar enough.
+
+        Only the shingles that one has and the other lacks matter. So in place of the sets, their symmetric
+        differences from any common third set will do.
+        """
+        differing = F.size(shingles) + F.size(other) - 2 * F.size(F.array_intersect(shingles, other)).cast("long")
+        return (100 + self.threshold_pct) * differing <= (100 - self.threshold_pct) * sizes.cast("long")
 
     def _starts(self, wide: Column) -> Column:
         return F.sequence(F.lit(1), F.length(wide) - _CHAR_BYTES * self.shingle_chars + 1, F.lit(_CHAR_BYTES))

@@ -51,6 +51,12 @@ def test_buckets_full_of_unlike_lines_lose_no_link(spark):
     assert results(dedup_lines(table(spark, rows), LineSimilarity(bands=6, band_rows=1))) == dedup_by_all_pairs(rows)
 
 
+def test_a_text_of_very_many_lines_can_be_filtered_on(spark):
+    rows = [(1, "\n".join(str(number % 100_000) for number in range(200_000)))]
+    [row] = dedup_lines(table(spark, rows)).where("text != ''").collect()
+    assert (row.text.split("\n"), len(row.removed_lines)) == (list(map(str, range(100_000))), 100_000)
+
+
 def test_an_empty_table_has_no_lines(spark):
     assert dedup_lines(table(spark, [])).collect() == []
 
