@@ -7,17 +7,21 @@ touches memory once.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
-from sunledger.llm.arrays import mix
+from sunledger.llm.arrays import bounds_of, mix
+
+EMPTY_FILTER = bytes(8)
 
 _BITS_SET = 5
+_PROBES_PER_PASS = 2**16
 
 
-def _entries(keys: np.ndarray, levels: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+def _entries(keys: np.ndarray, levels: np.ndarray, n_words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The word and the bits in it that stand for each 32-bit key at its level."""
     hashes = mix(keys.astype(np.uint64) | levels.astype(np.uint64) << 32)
     masks = np.zeros(len(keys), np.uint64)
@@ -26,6 +30,14 @@ def _entries(keys: np.ndarray, levels: np.ndarray, n_words: int) -> tuple[np.nda
     return (((hashes >> 32) * np.uint64(n_words)) >> 32).view(np.int64), masks
 
 
+class Filters:
+    """Filters end to end in one array, so that keys of all of them are probed together."""
+
+    def __init__(self, filters: Sequence[bytes]):
+        self.words = np.frombuffer(b"".join(filters), np.uint64)
+        self.bounds = bounds_of([len(bits) // 8 for bits in filters])
+
+
 @dataclass(frozen=True)
 class LogFrequencyCode:
     """Each level starts at `base` times the count of the one below. 12 bits an entry give 1% false positives."""
@@ -58,14 +70,21 @@ class LogFrequencyCode:
             levels = levels - 1
         return words.tobytes()
 
-    def probe(self, bits: bytes, keys: np.ndarray, lowest: np.ndarray) -> np.ndarray:
-        """Each key's level in a filter, or 0 if it lacks the key's `lowest`."""
-        words, found = np.frombuffer(bits, np.uint64), np.zeros(len(keys), np.uint8)
+    def probe(self, filters: Filters, which: np.ndarray, keys: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+        """Each key's level in the filter that `which` names for it, or 0 if that lacks the key's `lowest`."""
+        found, sizes = np.zeros(len(keys), np.uint8), np.diff(filters.bounds)
         rising, levels = np.arange(len(keys)), lowest
-        while len(words) and len(rising):
-            places, masks = _entries(keys[rising], levels, len(words))
-            present = words[places] & masks == masks
-            rising, levels = rising[present], levels[present]
+
+        def present(part: slice) -> np.ndarray:
+            own = which[rising[part]]
+            places, masks = _entries(keys[rising[part]], levels[part], sizes[own])
+            return filters.words[filters.bounds[own] + places] & masks == masks
+
+        while len(rising):
+            # Short passes keep their arrays in the processor's cache.
+            starts = range(0, len(rising), _PROBES_PER_PASS)
+            hits = np.flatnonzero(np.concatenate([present(slice(at, at + _PROBES_PER_PASS)) for at in starts]))
+            rising, levels = rising[hits], levels[hits]
             found[rising] = levels
             levels = levels + 1
         return found

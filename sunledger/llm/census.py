@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from sunledger.llm.arrays import from_blobs, to_blobs
 from sunledger.llm.corpus import Block, Corpus
-from sunledger.llm.documents import Columns, Layout, map_groups, map_slices
+from sunledger.llm.documents import SLICE_BYTES, Columns, Layout, map_groups, map_slices
 from sunledger.llm.scratch import parts
 
 BUCKET_KEYS = 1_250_000
@@ -58,10 +58,9 @@ class Census:
     def sized_for(cls, text_bytes: int, keys_per_word: float = 1, key_type: type = np.uint32) -> "Census":
         return cls(parts(int(text_bytes * keys_per_word / _BYTES_PER_WORD), BUCKET_KEYS), key_type)
 
-    def route(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets that ascending keys go to, and the bounds of each bucket's keys."""
-        buckets, firsts = np.unique(((keys >> 32) * np.uint64(self.buckets)) >> 32, return_index=True)
-        return buckets.astype(np.int32), np.append(firsts, len(keys))
+    def bucket_of(self, keys: np.ndarray) -> np.ndarray:
+        """Buckets rise with the keys, so ascending keys are in parcel order already."""
+        return (((keys >> 32) * np.uint64(self.buckets)) >> 32).astype(np.int32)
 
     def ask(self, corpus: Corpus, question: Callable[[Block], Entries]) -> DataFrame:
         """The parcels of every block's entries, for `answer` or `look_up`."""
@@ -87,6 +86,7 @@ class Census:
         keys_of: Callable[[list[bytes]], np.ndarray],
         summarise: Callable[[np.ndarray, np.ndarray], dict],
         ddl: str,
+        slice_bytes: int = SLICE_BYTES,
     ) -> DataFrame:
         """One row per `bucket` that got a key: what `summarise` makes of its distinct keys and their counts."""
 
@@ -96,8 +96,10 @@ class Census:
             summary = {"bucket": parcels["bucket"][0].as_py(), **summarise(keys, counts)}
             return {name: [value] for name, value in summary.items()}
 
-        sent = map_slices(documents, lambda rows: self._parcels(*tally(keys_of(rows["text"].to_pylist()))), _PARCELS)
-        return map_groups(sent, ["bucket"], run, f"bucket int, {ddl}")
+        def send(rows: pa.RecordBatch) -> Columns:
+            return self._parcels(*tally(keys_of(rows["text"].to_pylist())))
+
+        return map_groups(map_slices(documents, send, _PARCELS, slice_bytes), ["bucket"], run, f"bucket int, {ddl}")
 
     def look_up(
         self, questions: DataFrame, summaries: DataFrame, reply: Callable[[np.ndarray, dict], np.ndarray]
@@ -113,7 +115,8 @@ class Census:
         return asked.cogroup(summaries.groupBy("bucket")).applyInArrow(run, layout.schema)
 
     def _parcels(self, keys: np.ndarray, values: np.ndarray) -> Columns:
-        buckets, bounds = self.route(keys)
+        buckets, firsts = np.unique(self.bucket_of(keys), return_index=True)
+        bounds = np.append(firsts, len(keys))
         return {
             "bucket": buckets,
             "keys": to_blobs(keys.astype(self.key_type), bounds),

@@ -92,12 +92,14 @@ def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) ->
             yield batch.slice(first)
 
 
-def map_slices(documents: DataFrame, work: Callable[[pa.RecordBatch], Columns], ddl: str) -> DataFrame:
+def map_slices(
+    documents: DataFrame, work: Callable[[pa.RecordBatch], Columns], ddl: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Run `work` on every slice of the documents, without a shuffle."""
     layout = Layout(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
+        for rows in slices(batches, slice_bytes):
             yield from layout.batches(work(rows))
 
     return task_input(documents).mapInArrow(run, layout.schema)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.llm.arrays import GOLDEN, bounds_of, chain, sums
-from sunledger.llm.bloom import LogFrequencyCode
+from sunledger.llm.bloom import EMPTY_FILTER, Filters, LogFrequencyCode
 from sunledger.llm.census import Census, spread, tally
 from sunledger.llm.corpus import Block, Corpus
 from sunledger.llm.documents import Columns, text_or_empty
@@ -26,6 +26,9 @@ ADDED_COUNT = 0.1
 
 BROADCAST_BYTES = 128 * 2**20
 
+# A word has several n-grams, so tasks that handle them should take this much text at a time.
+NGRAM_BLOCK_BYTES = 2 * 2**20
+
 _END = GOLDEN
 
 # The two lowest bits of an n-gram's key are its length less one.
@@ -141,8 +144,8 @@ class Ngrams:
         bits = self.code.build(keys, self.code.levels_of(counts), self._lowest_levels(keys))
         return {"bits": bits, "n_bytes": len(bits), "n_tokens": single.sum(), "n_types": len(single)}
 
-    def levels_in(self, keys: np.ndarray, bits: bytes) -> np.ndarray:
-        return self.code.probe(bits, keys, self._lowest_levels(keys))
+    def levels_in(self, filters: Filters, which: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        return self.code.probe(filters, which, keys, self._lowest_levels(keys))
 
     def log_probabilities(self, levels: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
         """Each text's log10 probability from the levels of its `keys`."""
@@ -170,7 +173,8 @@ class BloomModel:
         ngrams = self._ngrams = ngrams or Ngrams()
         self._census = Census.sized_for(_text_bytes(training), len(ngrams.weights))
         ddl = "bits binary, n_bytes long, n_tokens long, n_types long"
-        self._shards = stored(self._census.count(training, lambda texts: ngrams.keys(texts)[0], ngrams.shard, ddl))
+        shards = self._census.count(training, lambda texts: ngrams.keys(texts)[0], ngrams.shard, ddl, NGRAM_BLOCK_BYTES)
+        self._shards = stored(shards)
         self.vocabulary = Vocabulary.of(self._shards)
         self.n_bytes = self._shards.agg(F.sum("n_bytes")).first()[0] or 0
 
@@ -188,7 +192,7 @@ class BloomModel:
             return {"row_id": block.row_ids, "doc_id": block.rows["doc_id"], "n_tokens": lengths, "score": score}
 
         def probe_shard(keys: np.ndarray, shard: dict) -> np.ndarray:
-            return ngrams.levels_in(keys, shard.get("bits", b""))
+            return ngrams.levels_in(Filters([shard.get("bits", EMPTY_FILTER)]), np.zeros(len(keys), np.int32), keys)
 
         def score_from_replies(block: Block, replies: pa.Table) -> Columns:
             keys, lengths = ngrams.keys(block.texts)
@@ -199,14 +203,13 @@ class BloomModel:
             replies = census.look_up(questions, self._shards, probe_shard)
             return corpus.map_with(replies, score_from_replies, ddl)
 
-        shards = corpus.spark.sparkContext.broadcast(dict(self._shards.select("bucket", "bits").toLocalIterator()))
+        shards = dict(self._shards.select("bucket", "bits").toLocalIterator())
+        filters = Filters([shards.pop(bucket, EMPTY_FILTER) for bucket in range(census.buckets)])
+        shared = corpus.spark.sparkContext.broadcast(filters)
 
         def probe(keys: np.ndarray) -> np.ndarray:
             distinct, classes = np.unique(keys, return_inverse=True)
-            buckets, bounds = census.route(distinct)
-            routed = zip(buckets.tolist(), np.split(distinct.astype(census.key_type), bounds[1:-1]))
-            levels = [ngrams.levels_in(own, shards.value.get(bucket, b"")) for bucket, own in routed]
-            return np.concatenate(levels)[classes]
+            return ngrams.levels_in(shared.value, census.bucket_of(distinct), distinct.astype(census.key_type))[classes]
 
         def score_from_filter(block: Block) -> Columns:
             keys, lengths = ngrams.keys(block.texts)

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from sunledger.llm.bloom import LogFrequencyCode
+from sunledger.llm.bloom import Filters, LogFrequencyCode
 from sunledger.llm.corpus import Corpus
 from sunledger.llm.language_models import BloomModel, Ngrams, UnigramModel
 from tests.llm.corpora import lower_ascii, odd_rows, table, words_of
@@ -49,10 +49,10 @@ def test_the_filter_never_lowers_a_level_and_seldom_raises_one():
     code, chance = LogFrequencyCode(), np.random.default_rng(0)
     keys, counts, lowest = np.arange(50_000, dtype=np.uint32), chance.zipf(1.7, 50_000), np.ones(50_000, np.uint8)
     levels = code.levels_of(counts)
-    bits = code.build(keys, levels, lowest)
-    found = code.probe(bits, keys, lowest)
+    filters, which = Filters([code.build(keys, levels, lowest)]), np.zeros(50_000, int)
+    found = code.probe(filters, which, keys, lowest)
     assert (found >= levels).all() and np.mean(found > levels) < 0.02
-    assert np.mean(code.probe(bits, keys + 50_000, lowest) > 0) < 0.02
+    assert np.mean(code.probe(filters, which, keys + 50_000, lowest) > 0) < 0.02
     assert np.abs(np.log(code.counts_of(levels) / counts)).max() <= math.log(code.base) / 2
 
 
