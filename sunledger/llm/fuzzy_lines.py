@@ -5,7 +5,7 @@ and lines that agree on a band of it share a bucket. Exact Jaccard similarity th
 together connect whatever comparing all pairs of every bucket with alike signatures would:
 
 1. Each line meets the most frequent line of its bucket, which links most variants of a common line.
-2. Only lines that ended up outside their bucket's largest component meet the rest of that bucket.
+2. Only lines that ended up outside their bucket's largest component meet its other lines too.
 
 Union-find joins the links, and each component keeps its first line. Lines and shingles are known by 64-bit
 hashes.
@@ -27,7 +27,7 @@ def _lines(documents: DataFrame) -> DataFrame:
     """Every `line` that is not blank, with its document, its `line_no` and the `key` of its text."""
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     texts = documents.select("doc_id", text_key().alias("text_key"), text_or_empty().alias("text"))
-    has_word = F.btrim("line", F.lit(string.whitespace)) != ""
+    has_word = F.ltrim("line", F.lit(string.whitespace)) != ""
     return texts.select(*DOCUMENT_KEY, numbered).where(has_word).withColumn("key", F.xxhash64("line"))
 
 
@@ -47,12 +47,18 @@ def _bucket_members(signatures: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.store(members.select(F.explode("buckets").alias("bucket"), "key", "copies", "sketch"))
 
 
-def _leader_links(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
-    """Each line with the leaders of its buckets. The `other` end is null where they do not link."""
-    leaders = scratch.store(members.groupBy("bucket").agg(F.max(F.struct("copies", "key", "sketch")).alias("leader")))
-    promising = (F.col("key") != F.col("leader.key")) & similarity.may_link("sketch", "leader.sketch")
-    pairs = members.join(leaders, "bucket").where(promising).select("key", F.col("leader.key").alias("other"))
-    both = scratch.store(pairs.distinct()).join(texts, "key").join(texts.toDF("other", "other_line"), "other")
+def _followers(members: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
+    """All members but each bucket's most frequent line. That is their `leader`, if the sketches are alike."""
+    heads = scratch.store(members.groupBy("bucket").agg(F.max(F.struct("copies", "key", "sketch")).alias("head")))
+    leader = F.when(similarity.may_link("sketch", "head.sketch"), F.col("head.key")).alias("leader")
+    others = members.join(heads, "bucket").where(F.col("key") != F.col("head.key"))
+    return scratch.store(others.select("bucket", "key", "sketch", leader))
+
+
+def _leader_links(followers: DataFrame, texts: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
+    """Each line with its leaders. The `other` end is null where they do not link."""
+    pairs = scratch.store(followers.select("key", F.col("leader").alias("other")).dropna().distinct())
+    both = pairs.join(texts, "key").join(texts.toDF("other", "other_line"), "other")
     sets = both.withColumns({name: similarity.shingle_set(name) for name in ("line", "other_line")})
     # A filter would be pushed below the projection and build each set twice.
     linked = F.when(similarity.links("line", "other_line", F.size("line") + F.size("other_line")), F.col("other"))
@@ -96,12 +102,9 @@ def _outsider_links(contested: DataFrame, texts: DataFrame, similarity: LineSimi
     members = unsettled.join_to(contested, "left_semi")
     place = F.struct("bucket", "component", "earlier", "sketch")
     places = scratch.store(members.groupBy("key", "largest").agg(F.collect_list(place).alias("places")))
-    references = texts.toDF("largest", "line").join(places, "largest", "left_semi")
-    sets = (
-        places.join(texts, "key")
-        .join(references.select("largest", similarity.shingle_set("line").alias("reference")), "largest")
-        .withColumn("shingles", similarity.shingle_set("line"))
-    )
+    named = texts.toDF("largest", "line").join(places.select("largest").distinct(), "largest")
+    references = scratch.store(named.select("largest", similarity.shingle_set("line").alias("reference")))
+    sets = places.join(texts, "key").join(references, "largest").withColumn("shingles", similarity.shingle_set("line"))
     deviation = F.concat(F.array_except("shingles", "reference"), F.array_except("reference", "shingles"))
     deviations = sets.select("largest", F.size("shingles").alias("size"), deviation.alias("deviation"), "places")
     entries = scratch.store(deviations).select("*", F.inline("places"))
@@ -112,20 +115,30 @@ def _outsider_links(contested: DataFrame, texts: DataFrame, similarity: LineSimi
 
 def _line_components(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
     """The `component` of each line `key` that resembles another."""
-    components = connected_components(_leader_links(members, texts, similarity, scratch), scratch)
-    bridges = _outsider_links(_contested(members, components, scratch), texts, similarity, scratch)
+    followers = _followers(members, similarity, scratch)
+    components = connected_components(_leader_links(followers, texts, similarity, scratch), scratch)
+    bridges = _outsider_links(_contested(followers, components, scratch), texts, similarity, scratch)
     return connected_components(components.union(bridges), scratch).withColumnRenamed("node", "key")
 
 
+def _occurrences(lines: DataFrame, signatures: DataFrame, members: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The `key` and `place` of every line that may have a copy or a variant. The latter also keep their `line`."""
+    copied = signatures.where("copies > 1").select("key", F.lit(False).alias("in_bucket"))
+    keys = copied.union(members.select("key", F.lit(True)))
+    in_doubt = keys.groupBy("key").agg(F.max("in_bucket").alias("in_bucket"))
+    unsigned = F.substring("line", similarity.shingle_chars, 1) == ""
+    place = F.struct(F.isnull("doc_id").alias("no_id"), *DOCUMENT_KEY, "line_no").alias("place")
+    found = Lookup(in_doubt, ["key"]).join_to(lines, "left").where(F.isnotnull("in_bucket") | unsigned)
+    return found.select("key", place, F.when(F.col("in_bucket"), F.col("line")).alias("line"))
+
+
 def _removals(documents: DataFrame, similarity: LineSimilarity) -> Lookup:
     """For each document that loses lines, the numbers of the `removed` ones."""
     with Scratch(documents.sparkSession) as scratch:
         lines = _lines(documents)
-        members = _bucket_members(_signatures(lines, similarity, scratch), scratch)
-        candidates = Lookup(members.select("key", F.lit(True).alias("candidate")).distinct(), ["key"])
-        place = F.struct(F.isnull("doc_id").alias("no_id"), *DOCUMENT_KEY, "line_no").alias("place")
-        needed_text = F.when(F.col("candidate"), F.col("line")).alias("line")
-        occurrences = scratch.store(candidates.join_to(lines, "left").select("key", place, needed_text))
+        signatures = _signatures(lines, similarity, scratch)
+        members = _bucket_members(signatures, scratch)
+        occurrences = scratch.store(_occurrences(lines, signatures, members, similarity))
         texts = scratch.store(occurrences.select("key", "line").dropna().dropDuplicates(["key"]))
 
         components = Lookup(_line_components(members, texts, similarity, scratch), ["key"])
