@@ -33,17 +33,23 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTE_LIMIT):
         self.rows = checkpoint(rows)
-        size = self.rows.agg(F.sum(_row_bytes(self.rows))).first()[0] or 0
+        size, null_keys = self.rows.agg(
+            F.zeroifnull(F.sum(_row_bytes(self.rows))), F.count_if(F.isnull(keys[0]))
+        ).first()
         self.is_empty = size == 0
         self._broadcast = size <= broadcast_bytes
         self._aliases = {key: f"_lookup_{key}" for key in keys}
+        # Spark has a faster hash table for one integer key, but a null-safe join makes two keys of it.
+        one_integer = [kind for name, kind in self.rows.dtypes if name in keys] == ["bigint"]
+        self._plain_equality = one_integer and not null_keys
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys, where null equals null."""
         side = self.rows.withColumnsRenamed(self._aliases)
         if self._broadcast:
             side = F.broadcast(side)
-        same = (F.col(key).eqNullSafe(F.col(alias)) for key, alias in self._aliases.items())
+        equal = operator.eq if self._plain_equality else lambda key, alias: key.eqNullSafe(alias)
+        same = (equal(F.col(key), F.col(alias)) for key, alias in self._aliases.items())
         return rows.join(side, reduce(operator.and_, same), how).drop(*self._aliases.values())
 
 

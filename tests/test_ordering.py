@@ -76,6 +76,13 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, limit, join):
     assert join in plan_of(joined)
 
 
+@pytest.mark.parametrize("keys, unmatched", [([1], [None, 3]), ([1, None], [3]), ([], [1, None, 3])])
+def test_a_null_integer_key_matches_only_a_null_in_the_lookup(spark, keys, unmatched):
+    lookup = Lookup(frame(spark, "key long", [(key,) for key in keys]), ["key"])
+    rows = frame(spark, "key long", [(1,), (None,), (3,)])
+    assert_same_rows(lookup.join_to(rows, "left_anti"), [(key,) for key in unmatched])
+
+
 def test_estimated_quartiles_keep_their_rank_error(spark, medium_dir):
     power = inputs.clean(spark, medium_dir).select("plant_id", "ac_power").toPandas().groupby("plant_id").ac_power
     estimates = rows_of(figures.plant_quartiles_approx(spark, medium_dir))
