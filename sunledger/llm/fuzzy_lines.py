@@ -48,11 +48,15 @@ def _bucket_members(signatures: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _followers(members: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
-    """All members but each bucket's most frequent line. That is their `leader`, if the sketches are alike."""
-    heads = scratch.store(members.groupBy("bucket").agg(F.max(F.struct("copies", "key", "sketch")).alias("head")))
+    """All members but each bucket's most frequent line. That is their `leader`, if the sketches are alike.
+
+    A `sole` follower has no other line to meet in its bucket.
+    """
+    head = F.max(F.struct("copies", "key", "sketch")).alias("head")
+    heads = scratch.store(members.groupBy("bucket").agg(head, (F.count("*") == 2).alias("sole")))
     leader = F.when(similarity.may_link("sketch", "head.sketch"), F.col("head.key")).alias("leader")
     others = members.join(heads, "bucket").where(F.col("key") != F.col("head.key"))
-    return scratch.store(others.select("bucket", "key", "sketch", leader))
+    return scratch.store(others.select("bucket", "key", "sketch", "sole", leader))
 
 
 def _leader_links(followers: DataFrame, texts: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
@@ -88,18 +92,20 @@ def _outsider_links(contested: DataFrame, texts: DataFrame, similarity: LineSimi
     """Links between components, from lines outside their bucket's largest one.
 
     Two lines are compared in the first bucket that they share. That happens inside the join, so only links leave
-    it. A line enters as the few shingles by which it deviates from the line that names the largest component.
+    it. A line enters as the few shingles by which it deviates from the line that names the largest component,
+    and a bitmap of those rules out most pairs before any set is built.
     """
-    owed = F.expr(
-        "own.bucket = other.bucket AND (other.component = other.largest OR own.component < other.component) "
-        "AND NOT arrays_overlap(own.earlier, other.earlier)"
-    ) & similarity.may_link("own.sketch", "other.sketch")
+    owed = F.expr("own.bucket = other.bucket AND (other.component = other.largest OR own.component < other.component)")
+    first_meeting = ~F.arrays_overlap("own.detail.earlier", "other.detail.earlier")
+    promising = first_meeting & similarity.may_link("own.detail.sketch", "other.detail.sketch")
 
-    def meet(members: DataFrame, condition: Column, how: str) -> DataFrame:
-        return members.where("component != largest").alias("own").join(members.alias("other"), condition, how)
+    # A join reads each column of its condition for every pair, but the fields of a struct only once they matter.
+    def meet(members: DataFrame, details: list[str], condition: Column, how: str) -> DataFrame:
+        members = members.withColumn("detail", F.struct(*details))
+        return members.where("component != largest").alias("own").join(members.alias("other"), owed & condition, how)
 
-    unsettled = Lookup(meet(contested, owed, "left_semi").select("bucket").distinct(), ["bucket"])
-    members = unsettled.join_to(contested, "left_semi")
+    unsettled = meet(contested, ["earlier", "sketch"], promising, "left_semi").select("bucket").distinct()
+    members = Lookup(unsettled, ["bucket"]).join_to(contested, "left_semi")
     place = F.struct("bucket", "component", "earlier", "sketch")
     places = scratch.store(members.groupBy("key", "largest").agg(F.collect_list(place).alias("places")))
     named = texts.toDF("largest", "line").join(places.select("largest").distinct(), "largest")
@@ -107,9 +113,11 @@ def _outsider_links(contested: DataFrame, texts: DataFrame, similarity: LineSimi
     sets = places.join(texts, "key").join(references, "largest").withColumn("shingles", similarity.shingle_set("line"))
     deviation = F.concat(F.array_except("shingles", "reference"), F.array_except("reference", "shingles"))
     deviations = sets.select("largest", F.size("shingles").alias("size"), deviation.alias("deviation"), "places")
-    entries = scratch.store(deviations).select("*", F.inline("places"))
-    linked = similarity.links("own.deviation", "other.deviation", F.col("own.size") + F.col("other.size"))
-    links = meet(entries, owed & linked, "inner")
+    entries = scratch.store(deviations.withColumns(similarity.parities("deviation"))).select("*", F.inline("places"))
+    sizes = F.col("own.size") + F.col("other.size")
+    possible = similarity.parities_allow("own", "other", sizes)
+    linked = similarity.links("own.detail.deviation", "other.detail.deviation", sizes)
+    links = meet(entries, ["earlier", "sketch", "deviation"], possible & promising & linked, "inner")
     return links.select(F.col("own.component").alias("node"), "other.component")
 
 
@@ -117,7 +125,8 @@ def _line_components(members: DataFrame, texts: DataFrame, similarity: LineSimil
     """The `component` of each line `key` that resembles another."""
     followers = _followers(members, similarity, scratch)
     components = connected_components(_leader_links(followers, texts, similarity, scratch), scratch)
-    bridges = _outsider_links(_contested(followers, components, scratch), texts, similarity, scratch)
+    contested = _contested(followers.where("NOT sole").select("bucket", "key", "sketch"), components, scratch)
+    bridges = _outsider_links(contested, texts, similarity, scratch)
     return connected_components(components.union(bridges), scratch).withColumnRenamed("node", "key")
 
 

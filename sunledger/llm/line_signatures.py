@@ -23,6 +23,9 @@ _SHINGLES_PER_BIN = 2
 # Signatures may agree in this much smaller a share of bins than the threshold: over four standard deviations.
 _AGREEMENT_SLACK_PCT = 30
 
+# The columns that hold the 64-bit words of a parity bitmap.
+_PARITIES = tuple(f"parity_{word}" for word in range(4))
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -94,10 +97,13 @@ class LineSimilarity:
     def may_link(self, sketch: str, other: str) -> Column:
         """Whether two sketches agree in enough bins to be worth an exact comparison."""
         lowest_bits = sum(1 << band * self._sketch_bits for band in range(self.bands))
+        top_bits = lowest_bits << self._sketch_bits - 1
+        lower_bits = top_bits - lowest_bits
 
+        # The sum carries a difference in any lower bit of a bin into its top bit.
         def differing_bins(field: str) -> str:
-            smeared = (f"shiftright({sketch}.{field} ^ {other}.{field}, {bit})" for bit in range(self._sketch_bits))
-            return f"bit_count(({' | '.join(smeared)}) & {lowest_bits}L)"
+            changed = f"({sketch}.{field} ^ {other}.{field})"
+            return f"bit_count(((({changed} & {lower_bits}L) + {lower_bits}L) | {changed}) & {top_bits}L)"
 
         differing = F.expr(" + ".join(differing_bins(f"col{row + 1}") for row in range(self.band_rows)))
         return 100 * differing <= (100 - self.threshold_pct + _AGREEMENT_SLACK_PCT) * self.bins
@@ -115,8 +121,29 @@ class LineSimilarity:
         Only the shingles that one has and the other lacks matter. So in place of the sets, their symmetric
         differences from any common third set will do.
         """
-        differing = F.size(shingles) + F.size(other) - 2 * F.size(F.array_intersect(shingles, other)).cast("long")
-        return (100 + self.threshold_pct) * differing <= (100 - self.threshold_pct) * sizes.cast("long")
+        only_own = F.size(F.array_except(shingles, other)).cast("long")
+        return self._allows(2 * only_own + F.size(other) - F.size(shingles), sizes)
+
+    def parities(self, shingles: str) -> dict[str, Column]:
+        """The words of a bitmap in which each shingle of a set flips one bit (Sandes, Teodoro and Melo, 2020)."""
+        flipped = "bits ^ shiftleft(1L, int(shiftrightunsigned(shingle, 58)))"
+
+        def parity(word: int) -> Column:
+            step = f"if(pmod(shingle, {len(_PARITIES)}) = {word}, {flipped}, bits)"
+            return F.expr(f"aggregate({shingles}, 0L, (bits, shingle) -> {step})")
+
+        return {name: parity(word) for word, name in enumerate(_PARITIES)}
+
+    def parities_allow(self, side: str, other: str, sizes: Column) -> Column:
+        """Whether the `parities` of two sides of a join leave room for a link.
+
+        This loses none: two sets differ in at least as many shingles as their bitmaps do in bits.
+        """
+        differing = " + ".join(f"bit_count({side}.{name} ^ {other}.{name})" for name in _PARITIES)
+        return self._allows(F.expr(differing), sizes)
+
+    def _allows(self, differing: Column, sizes: Column) -> Column:
+        return (100 + self.threshold_pct) * differing.cast("long") <= (100 - self.threshold_pct) * sizes.cast("long")
 
     def _starts(self, wide: Column) -> Column:
         return F.sequence(F.lit(1), F.length(wide) - _CHAR_BYTES * self.shingle_chars + 1, F.lit(_CHAR_BYTES))

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from sunledger.llm.fuzzy_lines import dedup_lines
 from sunledger.llm.line_signatures import LineSimilarity
@@ -57,6 +58,25 @@ def test_a_text_of_very_many_lines_can_be_filtered_on(spark):
     assert (row.text.split("\n"), len(row.removed_lines)) == (list(map(str, range(100_000))), 100_000)
 
 
+def test_parity_bitmaps_rule_out_unlike_lines_and_no_link(spark):
+    similarity, lines = LineSimilarity(), [prose(pair, 5 + pair % 40) for pair in range(400)]
+    pairs = [(line, edited(line, pair, pair % 5)) for pair, line in enumerate(lines)]
+    sides = ("own", "other")
+    rows = literal_table(spark, pairs, "own_line string, other_line string")
+    rows = rows.withColumns({f"{side}_set": similarity.shingle_set(f"{side}_line") for side in sides})
+    for side in sides:
+        words = similarity.parities(f"{side}_set")
+        rows = rows.withColumn(side, F.struct(*(word.alias(name) for name, word in words.items())))
+    sizes = F.size("own_set") + F.size("other_set")
+    verdicts = similarity.parities_allow(*sides, sizes), similarity.links("own_set", "other_set", sizes)
+    outcomes = Counter()
+    for line, other, allowed, linked in rows.select("own_line", "other_line", *verdicts).collect():
+        assert linked == bool(similar_pairs([shingles(line), shingles(other)], 80))
+        outcomes[allowed, linked] += 1
+    assert outcomes[False, True] == 0
+    assert outcomes[False, False] > outcomes[True, False]
+
+
 def test_an_empty_table_has_no_lines(spark):
     assert dedup_lines(table(spark, [])).collect() == []
 
