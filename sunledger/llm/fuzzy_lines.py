@@ -31,13 +31,6 @@ def _lines(documents: DataFrame) -> DataFrame:
     return texts.select(*DOCUMENT_KEY, numbered).where(has_word).withColumn("key", F.xxhash64("line"))
 
 
-def _signatures(lines: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
-    thinned = scratch.store(similarity.signatures(lines, thinned=True))
-    repetitive = Lookup(thinned.where("too_thin").select("key"), ["key"])
-    whole = scratch.store(similarity.signatures(repetitive.join_to(lines, "left_semi"), thinned=False))
-    return thinned.where("NOT too_thin").union(whole)
-
-
 def _bucket_members(signatures: DataFrame, scratch: Scratch) -> DataFrame:
     """`bucket`, `key`, `copies` and `sketch` for the buckets that hold more than one line."""
     entries = signatures.select(F.explode("bands").alias("bucket"), "key")
@@ -145,7 +138,7 @@ def _removals(documents: DataFrame, similarity: LineSimilarity) -> Lookup:
     """For each document that loses lines, the numbers of the `removed` ones."""
     with Scratch(documents.sparkSession) as scratch:
         lines = _lines(documents)
-        signatures = _signatures(lines, similarity, scratch)
+        signatures = scratch.store(similarity.signatures(lines))
         members = _bucket_members(signatures, scratch)
         occurrences = scratch.store(_occurrences(lines, signatures, members, similarity))
         texts = scratch.store(occurrences.select("key", "line").dropna().dropDuplicates(["key"]))

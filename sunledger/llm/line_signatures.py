@@ -1,10 +1,10 @@
 """MinHash signatures and exact shingle sets of lines, as built-in expressions.
 
-A signature comes from one permutation (Li, Owen and Zhang, 2012): a shingle's hash gives it a bin and a rank,
-and each bin keeps its smallest rank. A long line has many shingles per bin, so only those of small rank need
-to reach the aggregate. A bin that stays empty borrows from a neighbour in the same row of another band.
+Each bin of a signature keeps the smallest value that a hash function of its own gives any shingle of the line.
+The bins are thus independent however few shingles there are, and recall does not depend on a line's length.
 """
 
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +13,8 @@ from pyspark.sql import functions as F
 # Lines are shingled as UTF-32, where the n-th character is found without reading those before it.
 _CHAR_BYTES = 4
 
-# A shingle's code holds its band above its rank.
-_RANK_BITS = 40
-_RANKS = 2**_RANK_BITS
-
-# A thinned line keeps about so many shingles per bin.
-_SHINGLES_PER_BIN = 2
+# A bin permutes hashes of so many bits by an odd factor that is one bit shorter, so that no product overflows.
+_HASH_BITS = 32
 
 # Signatures may agree in this much smaller a share of bins than the threshold: over four standard deviations.
 _AGREEMENT_SLACK_PCT = 30
@@ -31,8 +27,8 @@ _PARITIES = tuple(f"parity_{word}" for word in range(4))
 class LineSimilarity:
     """Two lines link if the Jaccard similarity of their shingle sets reaches `threshold_pct`.
 
-    With the default banding, about 98% of the pairs right at the threshold become candidates, and over 99.9%
-    of those at a similarity of 0.9.
+    With the default banding, about 99.5% of the pairs right at the threshold become candidates, and over 99.99%
+    of those at a similarity of 0.9, at every length.
     """
 
     shingle_chars: int = 7
@@ -49,50 +45,36 @@ class LineSimilarity:
         """How many bits of each bin a sketch keeps. The bands of a row share one 64-bit number."""
         return min(6, 63 // self.bands)
 
-    def signatures(self, lines: DataFrame, thinned: bool) -> DataFrame:
+    def signatures(self, lines: DataFrame) -> DataFrame:
         """Per distinct `key` of a `line` that has a shingle: its `copies`, a hash of each of its `bands`, and a
         `sketch` with a few bits of every bin.
-
-        Thinning goes by length, so it leaves too little of a line that repeats itself. Those are `too_thin`.
         """
-        n_shingles = F.length("line") - self.shingle_chars + 1
-        share = _SHINGLES_PER_BIN * self.bins / n_shingles if thinned else F.lit(1)
-        distinct = (
-            lines.where(n_shingles > 0)
+        hashed = F.shiftrightunsigned(self._shingle_at(F.col("wide"), F.col("start")), 64 - _HASH_BITS)
+        hashes = (
+            lines.where(F.length("line") >= self.shingle_chars)
             .groupBy("key")
             .agg(F.count("*").alias("copies"), F.first("line").alias("line"))
-            .select("key", "copies", _wide("line").alias("wide"), (share * _RANKS).cast("long").alias("ranks"))
-        )
-        hashed = F.col("hash")
-        rank, place = hashed.bitwiseAND(_RANKS - 1), F.shiftrightunsigned(hashed, _RANK_BITS)
-        row = (F.shiftright(place, 12) % self.band_rows).alias("row")
-        code = F.shiftleft(place.bitwiseAND(2**12 - 1) % self.bands, _RANK_BITS).bitwiseOR(rank).alias("code")
-        # The first shingle always passes, so that no line vanishes.
-        codes = (
-            distinct.withColumn("start", F.explode(self._starts(F.col("wide"))))
-            .withColumn("hash", self._shingle_at(F.col("wide"), F.col("start")))
-            .where((rank < F.col("ranks")) | (F.col("start") == 1))
-            .select("key", "copies", (F.col("ranks") < _RANKS).alias("thinned"), row, code)
+            .select("key", "copies", _wide("line").alias("wide"))
+            .withColumn("start", F.explode(self._starts(F.col("wide"))))
+            .select("key", "copies", hashed.alias("hash"))
         )
+        bands, rows, bits = range(self.bands), range(self.band_rows), self._sketch_bits
+
+        def minimum(band: int, row: int) -> Column:
+            factor = random.Random(band * self.band_rows + row).getrandbits(_HASH_BITS - 1) | 1
+            return F.expr(f"min((hash * {factor}L) & {2**_HASH_BITS - 1}L) AS min_{band}_{row}")
+
+        def band_hash(band: int) -> Column:
+            return F.xxhash64(F.lit(band), *(f"min_{band}_{row}" for row in rows))
+
+        def packed(row: int) -> Column:
+            bins = (f"shiftleft(min_{band}_{row} & {2**bits - 1}, {band * bits})" for band in bands)
+            return F.expr(" | ".join(bins)).alias(f"col{row + 1}")
 
-        # XOR with a band's number puts its own shingles first, and next those of the nearest other bands.
         # The lines are partitioned by key already, so their shingles are folded back without a shuffle.
-        bands, bits, line = range(self.bands), self._sketch_bits, ["key", "copies", "thinned"]
-        minima = (F.expr(f"min(code ^ {band << _RANK_BITS}L) AS min_{band}") for band in bands)
-        band_hashes = ", ".join(f"bit_xor(xxhash64({band}, row, min_{band}))" for band in bands)
-        packed = " | ".join(f"shiftleft(min_{band} & {2**bits - 1}, {band * bits})" for band in bands)
-        sketch = ", ".join(f"bit_or(if(row = {row}, {packed}, 0L))" for row in range(self.band_rows))
-        filled = " | ".join(f"if(min_{band} < {_RANKS}, {1 << band}L, 0L)" for band in bands)
-        return (
-            codes.groupBy(*line, "row")
-            .agg(*minima)
-            .groupBy(*line)
-            .agg(
-                F.expr(f"array({band_hashes})").alias("bands"),
-                F.expr(f"struct({sketch})").alias("sketch"),
-                F.expr(f"thinned AND 3 * sum(bit_count({filled})) < 2 * {self.bins}").alias("too_thin"),
-            )
-        )
+        minima = hashes.groupBy("key", "copies").agg(*(minimum(band, row) for band in bands for row in rows))
+        sketch = F.struct(*map(packed, rows)).alias("sketch")
+        return minima.select("key", "copies", F.array(*map(band_hash, bands)).alias("bands"), sketch)
 
     def may_link(self, sketch: str, other: str) -> Column:
         """Whether two sketches agree in enough bins to be worth an exact comparison."""

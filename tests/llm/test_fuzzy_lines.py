@@ -1,3 +1,5 @@
+import random
+import string
 from collections import Counter
 
 import pytest
@@ -92,6 +94,32 @@ def test_banding_finds_nearly_all_pairs_just_above_a_similarity(spark, similarit
                 break
             variant = further
         lines += [line, variant]
-    signatures = LineSimilarity().signatures(literal_table(spark, enumerate(lines), "key long, line string"), True)
+    signatures = LineSimilarity().signatures(literal_table(spark, enumerate(lines), "key long, line string"))
     bands = [set(row.bands) for row in signatures.orderBy("key").collect()]
     assert sum(bool(one & other) for one, other in zip(bands[::2], bands[1::2])) >= 1000 * recall
+
+
+def line_and_longer_one(length, number, similarity_pct):
+    """A line of random letters, and that line with the longest suffix that keeps the similarity."""
+    extra = (length - 6) * (100 - similarity_pct) // similarity_pct
+    longer = "".join(random.Random(f"{length} {number}").choices(string.ascii_lowercase, k=length + extra))
+    return longer[:length], longer
+
+
+@pytest.mark.parametrize("similarity_pct, recall", [(80, 0.99), (90, 0.999)])
+def test_recall_is_as_high_for_short_lines_as_for_long_ones(spark, similarity_pct, recall, record_property):
+    similarity, lengths, n_pairs = LineSimilarity(), (11, 12, 14, 18, 22, 30, 46, 86, 166, 406), 3000
+    pairs = [line_and_longer_one(length, number, similarity_pct) for length in lengths for number in range(n_pairs)]
+    lines = literal_table(spark, enumerate(line for pair in pairs for line in pair), "key long, line string")
+    signed = similarity.signatures(lines.localCheckpoint()).localCheckpoint()
+    both = signed.alias("own").join(signed.alias("other"), F.expr("own.key % 2 = 0 AND own.key + 1 = other.key"))
+    met = both.where(F.arrays_overlap("own.bands", "other.bands") & similarity.may_link("own.sketch", "other.sketch"))
+    found = Counter(len(pairs[key // 2][0]) for (key,) in met.select("own.key").collect())
+    record_property("recall", {length: found[length] / n_pairs for length in lengths})
+    assert {length: found[length] for length in lengths if found[length] < recall * n_pairs} == {}
+
+
+def test_near_copies_of_short_lines_are_removed(spark):
+    rows = [(number, "\n".join(line_and_longer_one(14, number, 80))) for number in range(2000)]
+    removed = Counter(tuple(row.removed_lines) for row in dedup_lines(table(spark, rows)).collect())
+    assert set(removed) <= {(), (1,)} and removed[(1,)] >= 0.99 * len(rows)
