@@ -118,14 +118,14 @@ class Ngrams:
 
     There is one of `weights` for each length from 2 up to at most 4. The relative frequency at that length is
     interpolated with the estimate from the shorter ones, with a weight that reaches half of its full value
-    once the context was seen `half_trust` times. All n-grams are counted; those of two tokens or more enter the
-    filter from `min_count` occurrences on, since a single one says more about its document than about the
-    language.
+    once the context was seen `half_trust` times. By default every n-gram enters the filter. A higher
+    `min_count` leaves out the rarer ones of two tokens or more; their probability is then lost, not handed to
+    the shorter ones.
     """
 
     weights: tuple[float, ...] = (0.4, 0.1)
     half_trust: float = 20.0
-    min_count: int = 2
+    min_count: int = 1
     code: LogFrequencyCode = LogFrequencyCode()
 
     def keys(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -200,7 +200,8 @@ class BloomModel:
 
         if self.n_bytes > broadcast_bytes:
             questions = census.ask(corpus, lambda block: tally(ngrams.keys(block.texts)[0]))
-            replies = census.look_up(questions, self._shards, probe_shard)
+            # Storing the replies frees the disk of the much larger questions before the corpus is shuffled.
+            replies = stored(census.look_up(questions, self._shards, probe_shard))
             return corpus.map_with(replies, score_from_replies, ddl)
 
         shards = dict(self._shards.select("bucket", "bits").toLocalIterator())

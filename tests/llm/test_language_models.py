@@ -70,7 +70,7 @@ def test_unigram_scores_are_exact(spark, many_buckets):
     assert Counter((row.doc_id, row.n_tokens, row.n_known, round(row.score, 3)) for row in scored) == expected
 
 
-@pytest.mark.parametrize("ngrams", [Ngrams(), Ngrams(min_count=1)], ids=["default", "with singletons"])
+@pytest.mark.parametrize("ngrams", [Ngrams(), Ngrams(min_count=2)], ids=["default", "without singletons"])
 def test_the_filter_scores_like_exact_counts_and_prefers_fluent_text(spark, many_buckets, ngrams):
     training = [*((number, walk(number)) for number in range(200)), *odd_rows(3000)]
     fluent = walk("held out")
@@ -85,6 +85,15 @@ def test_the_filter_scores_like_exact_counts_and_prefers_fluent_text(spark, many
     assert broadcast[0] > broadcast[1] / 2
 
 
+def test_ngrams_seen_once_count_by_default(spark):
+    text = " ".join(f"w{number}" for number in range(500))
+    documents = table(spark, [(1, text)])
+    model, corpus = BloomModel(documents), Corpus(documents)
+    [exact] = scores_from_exact_counts([text], [text], Ngrams(min_count=1))
+    for limit in (model.n_bytes, 0):
+        assert model.score(corpus, limit).first().score == pytest.approx(exact, rel=0.01)
+
+
 def test_models_of_an_empty_table_know_nothing(spark):
     empty = table(spark, [])
     for model in (UnigramModel(empty), BloomModel(empty)):
