@@ -97,16 +97,25 @@ class Linkage:
         return cells
 
     def links(self, points: Points) -> Iterator[tuple[int, np.ndarray]]:
-        """Ids of points with the ids that they link to. Regions are split while that halves the pairs."""
+        """Ids of points with the ids that they link to. Pivots cut every region at least once, however small."""
+        return self._join_cells(points, self._own_cells(points))
+
+    def _own_cells(self, points: Points) -> list[Cell]:
+        # Ids are hashes, so the smallest ones are a random sample.
+        return self.cells(points, [points.set_of(point) for point in np.argsort(points.ids)[:PIVOTS]])
+
+    def _join_cells(self, points: Points, cells: Sequence[Cell]) -> Iterator[tuple[int, np.ndarray]]:
+        for cell in cells:
+            region = points.take(cell.members)
+            yield from self._join_cell(replace(region, marks=region.marks << 1 | cell.guests))
+
+    def _join_cell(self, points: Points) -> Iterator[tuple[int, np.ndarray]]:
+        """A cell is split again while that halves the pairs."""
         if len(points) > _LEAF_POINTS:
-            # Ids are hashes, so the smallest ones are a random sample.
-            cells = self.cells(points, [points.set_of(point) for point in np.argsort(points.ids)[:PIVOTS]])
+            cells = self._own_cells(points)
             if 2 * sum(len(cell.members) ** 2 for cell in cells) <= len(points) ** 2:
-                for cell in cells:
-                    region = points.take(cell.members)
-                    yield from self.links(replace(region, marks=region.marks << 1 | cell.guests))
-                return
-        yield from self._compare(points)
+                return self._join_cells(points, cells)
+        return self._compare(points)
 
     def _compare(self, points: Points) -> Iterator[tuple[int, np.ndarray]]:
         """Join a region that is not split further. Each point in turn meets those that are still waiting."""

@@ -41,6 +41,20 @@ def test_recursive_voronoi_regions_lose_no_link_and_repeat_none(seed):
     assert smallest_reachable(range(300), links(spanning=True)) == smallest_reachable(range(300), expected)
 
 
+def test_pivots_keep_far_points_apart_even_in_a_small_region(monkeypatch):
+    hashes = np.array([value for start in (0, 1, 30, 31) for value in range(start, start + 60)], np.uint64)
+    points = Points(np.arange(4), hashes, np.full(4, 60), np.zeros(4, np.int64))
+    compared, compare = [], Linkage._compare
+
+    def recording(linkage, region):
+        compared.append(set(region.ids))
+        return compare(linkage, region)
+
+    monkeypatch.setattr(Linkage, "_compare", recording)
+    assert [(one, other) for one, others in Linkage(85, False).links(points) for other in others] == [(0, 1), (2, 3)]
+    assert all(ids <= {0, 1} or ids <= {2, 3} for ids in compared)
+
+
 @pytest.mark.parametrize("region_bytes", [2**24, 40_000], ids=["in one task", "split over tasks"])
 def test_classes_equal_those_of_all_pairs(spark, rows, many_buckets, region_bytes):
     sets = [shingles(text) for _, text in rows]
