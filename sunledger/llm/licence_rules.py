@@ -4,15 +4,18 @@ The patterns are Java regular expressions over a normalised sentence: lower case
 and single spaces in place of all punctuation, so that "CC BY-NC 4.0" reads "cc by nc 4 0".
 """
 
-# Every sentence below holds one of these stems. Texts and sentences without any are skipped.
+# Every sentence below holds one of these stems. Texts and sentences without any are skipped. That happens
+# before normalising, so a stem must lie within one word.
 KEYWORDS = (
     "licen",
     "right",
     "permission",
     "distribut",
     "warrant",
-    "public domain",
+    "domain",
     "under",
+    "governed",
+    "terms",
     "software",
     "acknowledg",
 )

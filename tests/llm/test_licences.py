@@ -1,5 +1,6 @@
 from collections import Counter
 
+from sunledger.llm.licence_rules import SENTENCES
 from sunledger.llm.licences import scan_licences
 from tests.llm.corpora import odd_rows, prose, table
 
@@ -37,6 +38,10 @@ CASES = [
     ("Available under a Creative Commons Attribution-ShareAlike 3.0 licence.", ["CC-BY-SA-3.0"], "copyleft"),
     ("Code released under MIT. Text licensed under CC BY-NC-ND 4.0.", ["CC-BY-NC-ND-4.0", "MIT"], "restricted"),
     (UNLICENSE, ["Unlicense"], "public_domain"),
+    ("This work is governed by CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
+    ("Governed by the GPLv3.", ["GPL-3.0"], "copyleft"),
+    ("Subject to the terms of the MPL 2.0.", ["MPL-2.0"], "copyleft"),
+    ("Dedicated to the public\ndomain.", ["LicenseRef-Public-Domain"], "public_domain"),
     ("All rights reserved.", ["LicenseRef-All-Rights-Reserved"], "proprietary"),
     ("// SPDX-License-Identifier: (GPL-2.0+ OR MIT)\nint x;", ["GPL-2.0+", "MIT"], "copyleft"),
     ("This is not licensed under the MIT License.", [], "none"),
@@ -51,6 +56,28 @@ def test_notices_are_recognised_by_their_sequence_of_sentences(spark):
     assert found[4].unmatched == ["mit_notice", "mit_grant"]
 
 
+def test_the_keywords_hide_no_known_sentence(spark):
+    # Notices made up for the test: every opening with every name, on one line and with a break after each word.
+    verbs = ("Licensed", "Released", "Distributed", "Available", "Published")
+    openings = ["Governed by", "Subject to the terms of the", *(f"{verb} under" for verb in verbs)]
+    names = ["MIT", "ISC licence", "Simplified BSD", "New BSD", "Apache 2", "MPL", "GPL", "LGPL", "AGPL", "CC0"]
+    names += [f"CC BY{terms}" for terms in ("", "-SA", "-ND", "-NC", "-NC-SA", "-NC-ND")]
+    texts = [
+        *(case[0] for case in CASES),
+        *(f"{opening} {name}" for opening in openings for name in names),
+        *(f"{gift} the public domain" for gift in ("Dedicated to", "Placed in", "Placed into", "Released into")),
+        "Permission to use, copy, modify and distribute this software for any purpose with or without",
+        "All advertising materials mentioning features or use of this software must display",
+        "Permission is granted to anyone to use this software for any purpose, including commercial",
+        "The origin of this software must not be misrepresented",
+        "Anyone is free to copy, modify, publish, use, compile, sell or distribute this software",
+    ]
+    documents = table(spark, enumerate([*texts, *(text.replace(" ", "\n") for text in texts)]))
+    unfiltered = sorted(scan_licences(documents, keywords=[""]).collect())
+    assert {name for row in unfiltered for name in row.sentences} == set(SENTENCES)
+    assert sorted(scan_licences(documents).collect()) == unfiltered
+
+
 def test_odd_rows_have_no_licence(spark):
     found = scan_licences(table(spark, odd_rows())).collect()
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in odd_rows())
