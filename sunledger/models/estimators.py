@@ -1,4 +1,4 @@
-"""The two fleet-wide models of AC power, fitted by MLlib."""
+"""The two fleet-wide models of AC power, as MLlib pipelines."""
 
 import math
 import sys
@@ -16,6 +16,7 @@ from sunledger.columns import FEATURES, LABEL, LINEAR_MODEL, TREE_MODEL
 from sunledger.errors import MissingInputError, NotEnoughDataError
 from sunledger.functions.metrics import residual, row_count
 from sunledger.functions.numbers import is_finite, repeatable_mean, varies
+from sunledger.models import boosting
 from sunledger.operators.ordering import equal_count_edges
 from sunledger.session import checkpoint, run_concurrently
 from sunledger.sources import files
@@ -28,6 +29,9 @@ WEIGHT = "weight"
 CELLS_PER_TASK = (80_000, 2_000_000)
 _BUSY_TASKS = 256
 
+# With fewer cells a fit's time goes into launching jobs, and those of MLlib launch faster than Python's.
+PACKED_FROM_CELLS = 250_000
+
 
 def _task_count(cells: int) -> int:
     """MLlib samples per partition, so the layout follows from the data alone and never from the cluster."""
@@ -115,7 +119,7 @@ class Cells:
     """Examples folded for boosting, and the steps that bin other rows the same way."""
 
     steps: list[Transformer]
-    vectors: DataFrame
+    vectors: DataFrame | boosting.PackedCells
 
 
 @dataclass(frozen=True)
@@ -125,7 +129,8 @@ class BoostedTrees:
     Boosting passes over its input once per level of every tree, and it sees only which bin each feature
     falls in. So the examples are first folded into one cell per combination of bins, with their count and
     mean label. Under squared error that gives the same trees. A small fleet has about half as many cells as
-    examples; the saving grows only once the combinations of bins fill up.
+    examples; the saving grows only once the combinations of bins fill up. Many cells are packed into blocks, over
+    which a pass costs far less time and memory than over MLlib's rows.
     """
 
     features: tuple[str, ...] = FEATURES
@@ -155,13 +160,14 @@ class BoostedTrees:
         inputs = [f"{name}_bin" if name in measures else name for name in self.features]
 
         def fold(number: int) -> Cells:
-            return _fold(examples.where(subsets[number]), binnings[number], inputs)
+            return _fold(examples.where(subsets[number]), binnings[number], inputs, self.max_bins + 1)
 
         return run_concurrently(examples.sparkSession, fold, range(len(subsets)))
 
     def boost(self, cells: Cells) -> PowerModel:
         """Fit on cells, which any settings with the same features and bins can share."""
-        fitted = self._boosting().fit(cells.vectors)
+        settings, packed = self._boosting(), isinstance(cells.vectors, boosting.PackedCells)
+        fitted = boosting.fit(cells.vectors, settings) if packed else settings.fit(cells.vectors)
         return PowerModel(TREE_MODEL, self.features, PipelineModel([*cells.steps, fitted]))
 
     def _boosting(self) -> GBTRegressor:
@@ -187,7 +193,7 @@ def _bucketizer(measures: list[str], edges: list[list[float]]) -> Bucketizer:
     return Bucketizer(splitsArray=splits, inputCols=measures, outputCols=[f"{name}_bin" for name in measures])
 
 
-def _fold(train: DataFrame, binning: list[Bucketizer], inputs: list[str]) -> Cells:
+def _fold(train: DataFrame, binning: list[Bucketizer], inputs: list[str], max_values: int) -> Cells:
     binned = PipelineModel(binning).transform(train)
     # MLlib samples its input, and last bits decide between tied splits. So a seed repeats a fit only if
     # the cells' labels and layout depend on nothing but the examples themselves.
@@ -195,6 +201,8 @@ def _fold(train: DataFrame, binning: list[Bucketizer], inputs: list[str]) -> Cel
     if not (count := cells.count()):
         raise NotEnoughDataError("There are no examples to fit the trees on.")
     assembler = VectorAssembler(inputCols=inputs, outputCol=VECTOR)
+    if count >= PACKED_FROM_CELLS and (packed := boosting.pack(cells, count, max_values)):
+        return Cells([*binning, assembler], packed)
     vectors = assembler.transform(cells.repartition(_task_count(count), *inputs).sortWithinPartitions(*inputs))
     # Bucketizer declares its bins unordered categories. Without that note the trees split on thresholds.
     return Cells([*binning, assembler], checkpoint(vectors.select(VECTOR, LABEL, WEIGHT).withMetadata(VECTOR, {})))
