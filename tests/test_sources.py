@@ -12,7 +12,7 @@ from sunledger.sources import csv_files
 from sunledger.sources.feeds import GENERATION_SCHEMA, WEATHER_SCHEMA, Feed, Telemetry
 from sunledger.sources.upload_files import read_upload_lines
 from sunledger.sources.warehouse import Warehouse
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.tables import AWKWARD_TEXTS, INF, NAN, at, frame
 
 LOGGER_HEADER = "DATE_TIME,PLANT_ID,SOURCE_KEY,DC_POWER,AC_POWER"
@@ -182,3 +182,12 @@ def test_upload_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_
         (tmp_path / name).write_text("\n".join(lines) + "\n")
         expected += [(name, number, name.split("/")[0], text) for number, text in enumerate(lines, 1)]
     assert_same_rows(read_upload_lines(spark, str(tmp_path)), expected)
+
+
+def test_only_lines_with_quotes_are_checked_by_patterns(spark, tmp_path):
+    # Made up for the test, and damaged on purpose.
+    reasons = {"1,2": "field_count", ",,,": "field_count", '1,"2,3': "open_quote", '1,"2,3"': "field_count"}
+    (tmp_path / "plant.csv").write_text("\n".join(["a,b,c", ",,", "1,é,3", '1,"2,""x""",3', *reasons]), "utf-8")
+    found = csv_files.malformed_lines(spark, str(tmp_path), 3)
+    assert dict(found.select("line_text", "reason").collect()) == reasons
+    assert "CASE WHEN Contains(value" in plan_of(found)
