@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sunledger.functions.numbers import not_null
-from sunledger.operators.lookups import Lookup
-from sunledger.session import run_concurrently
+from sunledger.operators.lookups import KeyFilter
+from sunledger.session import checkpoint, run_concurrently
 from sunledger.sources.feeds import GENERATION_SCHEMA
-from sunledger.sources.tables import BatchTable, PartitionedTable
+from sunledger.sources.tables import DATE_PARTITION, BatchTable, PartitionedTable, date_partition
 from sunledger.sources.warehouse import Warehouse
 
 KEY = ("plant_id", "source_key", "ts")
@@ -66,13 +67,16 @@ class CurrentReadings:
     def merge(self, resends: DataFrame, delivery_no: int = INITIAL_DELIVERY + 1) -> None:
         """Merge one numbered delivery of resends, rewriting only the dates that it touches.
 
-        Only the stored rows whose key was resent go through the merge's join; the rest are copied.
+        Only the stored rows whose key may have been resent are shuffled for the merge's join; the rest are copied.
         """
         self.quarantine.write(delivery_no, resends.where(~not_null(*KEY)))
-        incoming = Lookup(best_rows(resends), KEY)
+        types = StructType.fromDDL(CURRENT_SCHEMA)
+        incoming = checkpoint(best_rows(resends.withColumns({k: F.col(k).cast(types[k].dataType) for k in KEY})))
+        resent = KeyFilter(incoming, KEY)
 
         def combine(stored: DataFrame) -> DataFrame:
-            contested = merge_rows(incoming.join_to(stored, "left_semi"), incoming.rows)
-            return incoming.join_to(stored, "left_anti").unionByName(contested)
+            contested, untouched = resent.divide(stored)
+            merged = merge_rows(contested, incoming).withColumn(DATE_PARTITION, date_partition())
+            return untouched.unionByName(merged.hint("rebalance", DATE_PARTITION).drop(DATE_PARTITION))
 
-        self.table.merge(incoming.rows, combine)
+        self.table.merge(incoming, combine, clustered=True)

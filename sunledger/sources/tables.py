@@ -138,9 +138,12 @@ class PartitionedTable(_ParquetFolder):
         self._set_publishing([])
         files.overwriting(self._laid_out(rows)).partitionBy(self.partition_name).parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in. The rows must not be read from this table."""
-        writer = self._laid_out(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def replace_partitions(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Replace the partitions that the rows fall in. The rows must not be read from this table.
+
+        If they are `clustered`, so that each task holds few partitions, they are written without a shuffle.
+        """
+        writer = self._laid_out(rows, clustered).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition_name).parquet(self.path)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -176,21 +179,25 @@ class PartitionedTable(_ParquetFolder):
         changes = changes.select(*self.columns)
         self.merge(changes, lambda stored: _filter_by_key(stored, changes, key, "left_anti").unionByName(changes))
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], clustered: bool = False) -> None:
         """Replace the partitions that `changes` touches with `combine` of their stored rows.
 
         Swapping a partition is not atomic, and the old rows exist nowhere else. So the new content is
         staged beside the table first, and a swap that was stopped is repeated before the next merge.
+        If `combine` leaves the rows `clustered` by partition, they are shuffled only to compact small files.
         """
         self._finish_stopped_merge()
-        self._rewrite(self.partitions_of(changes), combine)
+        partitions = self.partitions_of(changes)
+        self._rewrite(partitions, combine, clustered and not any(map(self._is_fragmented, partitions)))
 
-    def _rewrite(self, partitions: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+    def _rewrite(
+        self, partitions: Sequence[str], combine: Callable[[DataFrame], DataFrame], clustered: bool = False
+    ) -> None:
         if partitions:
             merged = combine(self.read_partitions(partitions))
             files.overwriting(merged.select(*self.columns)).parquet(self._staging_path)
             self._set_publishing(partitions)
-            self._publish(partitions)
+            self._publish(partitions, clustered)
 
     def _finish_stopped_merge(self) -> None:
         if partitions := files.read_note(self.spark, self._note_path).get("partitions"):
@@ -210,9 +217,9 @@ class PartitionedTable(_ParquetFolder):
     def _note_path(self) -> str:
         return f"{self.path}.merge/state.json"
 
-    def _publish(self, partitions: Sequence[str]) -> None:
+    def _publish(self, partitions: Sequence[str], clustered: bool = False) -> None:
         staged = self.spark.read.schema(self.schema).parquet(self._staging_path)
-        self.replace_partitions(staged)
+        self.replace_partitions(staged, clustered)
         for emptied in set(partitions).difference(self.partitions_of(staged)):
             files.overwriting(staged.limit(0)).parquet(self._folder(emptied))
         self._set_publishing([])
@@ -220,7 +227,7 @@ class PartitionedTable(_ParquetFolder):
     def _set_publishing(self, partitions: Sequence[str]) -> None:
         files.write_note(self.spark, self._note_path, {"partitions": partitions})
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         rows = rows.select(*self.columns, self.partition_value.alias(self.partition_name))
-        return rows.hint("rebalance", self.partition_name)
+        return rows if clustered else rows.hint("rebalance", self.partition_name)
