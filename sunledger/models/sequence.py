@@ -119,7 +119,8 @@ class RecurrentForecaster:
     def fit(self, days: DataFrame) -> np.ndarray:
         """Train on rows of `with_history` and return the network's weights."""
         draw = F.pmod(F.xxhash64(*INVERTER, "day_no", F.lit(self.seed)), self.batches).alias("batch")
-        dealt = stored_as_parquet(days.select("history", "sunshine", "usual", "power", draw), ["batch"])
+        # A step reads one batch, so a batch that was gathered into one file would keep only one core busy.
+        dealt = stored_as_parquet(days.select("history", "sunshine", "usual", "power", draw), ["batch"], spread=True)
         sizes = sorted(dealt.groupBy("batch").count().collect())
         if not sizes:
             raise NotEnoughDataError("No inverter has two days to train the network on.")

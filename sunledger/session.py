@@ -74,10 +74,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored_as_parquet(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Like `checkpoint`, for rows whose later passes need only some of their columns or partitions."""
+def stored_as_parquet(rows: DataFrame, partition_by: Sequence[str] = (), spread: bool = False) -> DataFrame:
+    """Like `checkpoint`, for rows whose later passes need only some of their columns or partitions.
+
+    A partition is gathered into few files. With `spread`, each task writes its own share of it instead.
+    """
     spark, folder = rows.sparkSession, fresh_folder(rows.sparkSession, "rows")
-    laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
+    laid_out = rows.hint("rebalance", *partition_by) if partition_by and not spread else rows
     laid_out.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
