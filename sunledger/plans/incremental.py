@@ -43,7 +43,8 @@ class IncrementalRaw:
             table, rows = delivery
             if not table.holds(load_no):
                 stamped = rows.withColumns({"load_no": F.lit(load_no), DATE_PARTITION: date_partition()})
-                table.write(load_no, stamped, [DATE_PARTITION])
+                # The join shuffles these rows anyway, so they land from the tasks that read them.
+                table.write(load_no, stamped, [DATE_PARTITION], spread=True)
             return table.read_batch(load_no).select("ts")
 
         deliveries = [(self._generation, generation), (self._weather, weather)]

@@ -61,9 +61,10 @@ class _ParquetFolder:
 class BatchTable(_ParquetFolder):
     """Grows by one folder per numbered batch. A replayed batch replaces its own folder."""
 
-    def write(self, batch_no: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def write(self, batch_no: int, rows: DataFrame, partition_by: Sequence[str] = (), spread: bool = False) -> None:
+        """A partition is gathered into few files. With `spread`, each task writes its own share of it instead."""
         rows = rows.select(*self.columns)
-        if partition_by:
+        if partition_by and not spread:
             rows = rows.hint("rebalance", *partition_by)
         files.overwriting(rows).partitionBy(*partition_by).parquet(self._folder(batch_no))
 

@@ -122,3 +122,17 @@ def test_a_rejected_line_gets_the_first_reason_that_applies(spark, awkward_dir):
     assert reasons["headless.csv"] == ["missing_column", "blank"]
     assert reasons["plants.csv"] == ["bad_plant"] * 6
     assert reasons["numbers.csv"] == ["bad_number"] * 8
+
+
+def test_a_load_lands_without_a_shuffle(spark, warehouse):
+    measures = ("dc_power", "ac_power", "ambient_temperature", "module_temperature", "irradiation")
+    rows = spark.range(0, 30, numPartitions=3).select(
+        F.timestamp_seconds(F.col("id") * 900).alias("ts"),
+        F.col("id").alias("plant_id"),
+        F.lit("A").alias("source_key"),
+        *(F.lit(1.0).alias(name) for name in measures),
+    )
+    raw = IncrementalRaw(warehouse)
+    raw.apply(1, rows.drop(*measures[2:]), rows.drop(*measures[:2]))
+    assert len(data_files(warehouse.table_path("landed_generation"))) == 3
+    assert_same_rows(raw.table.read().drop("load_no"), rows)
