@@ -17,9 +17,17 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+SHUFFLE_WIDTH_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 MAX_CONCURRENT_JOBS = 8
 
+# A reading takes about twelve bytes in Parquet, and twenty times as many in a sort or a hash table.
+TASK_BYTES = {SPLIT_SETTING: 16 * 2**20, TASK_SIZE_SETTING: 32 * 2**20}
+PARQUET_BYTES_PER_PARTITION = 4 * 2**20
+
 _checkpoint_lock = threading.Lock()
+_settings_lock = threading.Lock()
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -45,6 +53,21 @@ def split_skewed_joins(spark: SparkSession) -> None:
         spark.conf.set(SKEW_SETTING, "true")
 
 
+def bound_task_sizes(spark: SparkSession, parquet_bytes: int) -> None:
+    """Make tasks grow in number with a feed of the given size, so that they do not grow in memory or spill.
+
+    Shuffles start with enough partitions for the feed, and adaptive execution merges those that turn out small.
+    Explicit task sizes are respected, and the number of partitions is never lowered.
+    """
+    with _settings_lock:
+        for setting, size in TASK_BYTES.items():
+            if spark.conf.get(setting, None) is None:
+                spark.conf.set(setting, size)
+        width = spark.conf.get(SHUFFLE_WIDTH_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions")
+        if (needed := parquet_bytes // PARQUET_BYTES_PER_PARTITION) > int(width):
+            spark.conf.set(SHUFFLE_WIDTH_SETTING, needed)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors share, and make sure that checkpoints can be written.
 

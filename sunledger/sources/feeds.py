@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from sunledger.errors import MissingInputError
 from sunledger.functions import quoted
 from sunledger.functions.times import DAY_FIRST_PATTERN, ISO_PATTERN, parse_time
-from sunledger.session import split_skewed_joins
+from sunledger.session import bound_task_sizes, split_skewed_joins
 from sunledger.sources import csv_files, files
 
 LOGGER_SCHEMA = "date_time string, plant_id bigint, source_key string, dc_power double, ac_power double"
@@ -28,6 +28,9 @@ UPLOAD_LINES_SCHEMA = "file_name string, line_no bigint, feed string, line_text
 # Columns that the collector adds. Files taken straight from a logger lack them.
 COLLECTOR_COLUMNS = ("status_note", "received_at")
 
+# About how many times larger a feed is as CSV than as Parquet.
+_CSV_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -53,7 +56,9 @@ class Feed:
         In a CSV feed, a field that does not fit its type is null, and further columns follow the declared
         ones as text.
         """
-        return self._load(spark, spark.read, self.path)
+        rows = self._load(spark, spark.read, self.path)
+        bound_task_sizes(spark, files.scanned_bytes(rows) // (_CSV_GROWTH if self.file_format == "csv" else 1))
+        return rows
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The same rows as a stream that picks up new files, oldest first."""

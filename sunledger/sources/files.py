@@ -41,6 +41,11 @@ def count_small_files(spark: SparkSession, folder: str, below_bytes: int) -> int
     return sum(file.getLen() < below_bytes for file in filesystem.globStatus(pattern) or ())
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files behind a plain scan, which Spark has listed already."""
+    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 def overwriting(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces a whole output and marks it complete, whatever the cluster's defaults."""
     return (

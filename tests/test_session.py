@@ -5,6 +5,8 @@ import pytest
 
 from sunledger import session
 from sunledger.errors import ConfigurationError
+from sunledger.queries import quality
+from tests.comparison import assert_same_rows, plan_of
 
 
 def fake_session(master: str, settings: dict[str, str]) -> SimpleNamespace:
@@ -46,3 +48,17 @@ def test_concurrent_jobs_keep_their_order_and_their_errors(spark):
     assert session.run_concurrently(spark, lambda size: spark.range(size).count(), [30, 1, 2]) == [30, 1, 2]
     with pytest.raises(ZeroDivisionError):
         session.run_concurrently(spark, lambda size: 1 / size, [1, 0])
+
+
+def test_tasks_grow_in_number_with_a_feed(spark, awkward_dir, monkeypatch):
+    narrow, own = quality.frozen_sensors(spark, awkward_dir), spark.newSession()
+    own.conf.set(session.TASK_SIZE_SETTING, "1m")
+    monkeypatch.setattr(session, "PARQUET_BYTES_PER_PARTITION", 200)
+    wide = quality.frozen_sensors(own, awkward_dir)
+
+    width = int(own.conf.get(session.SHUFFLE_WIDTH_SETTING))
+    assert width > int(own.conf.get("spark.sql.shuffle.partitions"))
+    assert f", {width}), ENSURE_REQUIREMENTS" in plan_of(wide)
+    assert own.conf.get(session.SPLIT_SETTING) == str(session.TASK_BYTES[session.SPLIT_SETTING])
+    assert own.conf.get(session.TASK_SIZE_SETTING) == "1m"
+    assert_same_rows(wide, narrow)
