@@ -7,6 +7,7 @@ are ignored. A model trained on an empty table knows no token and gives every te
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sunledger.llm.arrays import GOLDEN, bounds_of, chain, sums
 from sunledger.llm.bloom import EMPTY_FILTER, Filters, LogFrequencyCode
-from sunledger.llm.census import Census, spread, tally
+from sunledger.llm.census import Census, Entries, spread, tally
 from sunledger.llm.corpus import Block, Corpus
 from sunledger.llm.documents import Columns, text_or_empty
 from sunledger.llm.scratch import stored
@@ -29,6 +30,9 @@ BROADCAST_BYTES = 128 * 2**20
 # A word has several n-grams, so tasks that handle them should take this much text at a time.
 NGRAM_BLOCK_BYTES = 2 * 2**20
 
+# A corpus's probes are twice as large as its text, so they go to the shards in this many passes.
+PROBE_PASSES = 2
+
 _END = GOLDEN
 
 # The two lowest bits of an n-gram's key are its length less one.
@@ -198,10 +202,17 @@ class BloomModel:
             keys, lengths = ngrams.keys(block.texts)
             return scores(block, spread(replies, keys, np.uint8), lengths)
 
+        def replies_of(turn: int) -> DataFrame:
+            def question(block: Block) -> Entries:
+                keys = ngrams.keys(block.texts)[0]
+                return tally(keys[census.bucket_of(keys) % PROBE_PASSES == turn])
+
+            asked = self._shards.where(F.col("bucket") % PROBE_PASSES == turn)
+            # Storing the replies frees the disk of the much larger questions before anything else is shuffled.
+            return stored(census.look_up(census.ask(corpus, question), asked, probe_shard))
+
         if self.n_bytes > broadcast_bytes:
-            questions = census.ask(corpus, lambda block: tally(ngrams.keys(block.texts)[0]))
-            # Storing the replies frees the disk of the much larger questions before the corpus is shuffled.
-            replies = stored(census.look_up(questions, self._shards, probe_shard))
+            replies = reduce(DataFrame.unionByName, map(replies_of, range(PROBE_PASSES)))
             return corpus.map_with(replies, score_from_replies, ddl)
 
         shards = dict(self._shards.select("bucket", "bits").toLocalIterator())

@@ -95,8 +95,11 @@ def bloom_lm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     documents = read_table(spark, sf_dir)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
-    training, corpus = documents.where(~held_out), Corpus(documents, block_bytes=NGRAM_BLOCK_BYTES)
-    scores = BloomModel(training).score(corpus).select("row_id", "score")
+    training = documents.where(~held_out)
+    # Counting needs the most disk, so it ends before the corpus is stored.
+    model = BloomModel(training)
+    corpus = Corpus(documents, block_bytes=NGRAM_BLOCK_BYTES)
+    scores = model.score(corpus).select("row_id", "score")
     baseline = UnigramModel(training)
     base_scores = stored(baseline.score(corpus)).withColumnRenamed("score", "base_score")
     return base_scores.join(scores, "row_id").select(

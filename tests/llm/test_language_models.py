@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from sunledger.llm.bloom import Filters, LogFrequencyCode
+from sunledger.llm.census import Census
 from sunledger.llm.corpus import Corpus
 from sunledger.llm.language_models import BloomModel, Ngrams, UnigramModel
 from tests.llm.corpora import lower_ascii, odd_rows, table, words_of
@@ -99,3 +100,17 @@ def test_models_of_an_empty_table_know_nothing(spark):
     for model in (UnigramModel(empty), BloomModel(empty)):
         assert [row.score for row in model.score(Corpus(table(spark, [(None, "a b")]))).collect()] == [0]
         assert model.score(Corpus(empty)).collect() == []
+
+
+def test_only_a_part_of_the_probes_is_shuffled_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr("sunledger.llm.census.BUCKET_KEYS", 100)
+    documents = table(spark, [(seed, walk(seed)) for seed in range(40)])
+    model, corpus, look_up, sizes = BloomModel(documents), Corpus(documents), Census.look_up, []
+
+    def measured(census, questions, *rest):
+        sizes.append(sum(len(parcel["keys"]) for parcel in questions.collect()))
+        return look_up(census, questions, *rest)
+
+    monkeypatch.setattr(Census, "look_up", measured)
+    assert sorted(model.score(corpus, broadcast_bytes=0).collect()) == sorted(model.score(corpus).collect())
+    assert max(sizes) < 0.7 * sum(sizes)
