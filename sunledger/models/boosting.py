@@ -3,14 +3,15 @@
 The rules are those of MLlib's `GBTRegressor`, and the result is its model. But MLlib keeps several objects per
 row and walks each through the tree at every level. Here a level is one Spark job that adds up the blocks'
 histograms, and only the smaller child of a node is counted: the larger one is the difference from the parent.
+Several models grow in step, so that they share those jobs.
 """
 
 import json
 import math
-import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.models.kernels import histograms
-from sunledger.session import checkpoint, fresh_folder
+from sunledger.session import checkpoint, fresh_folder, run_concurrently
 
 BLOCK_CELLS = 200_000
 
@@ -42,16 +43,17 @@ _NODE_SCHEMA = (
 
 @dataclass(frozen=True, eq=False)
 class PackedCells:
-    """Blocks of cells, each feature's distinct `values` in order, and the `mass` of all absolute labels."""
+    """Blocks of `size` cells in all, each feature's distinct `values` in order, and the `mass` of absolute labels."""
 
     spark: SparkSession
     blocks: RDD
+    size: int
     values: list[np.ndarray]
     mass: float
 
 
-def pack(cells: DataFrame, count: int, max_values: int) -> PackedCells | None:
-    """Pack `count` stored cells, whose columns are the features, the label and the weight.
+def pack(cells: DataFrame, size: int, max_values: int) -> PackedCells | None:
+    """Pack `size` stored cells, whose columns are the features, the label and the weight.
 
     Gives None if a feature has more than `max_values` values, and so is not binned yet.
     """
@@ -84,11 +86,9 @@ def pack(cells: DataFrame, count: int, max_values: int) -> PackedCells | None:
         codes, weights, labels = map(np.frombuffer, row, kinds)
         return codes.reshape(len(values), -1), weights, labels
 
-    fewest, most = CELLS_PER_TASK
-    tasks = max(math.ceil(count / most), min(spark.sparkContext.defaultParallelism, math.ceil(count / fewest)))
-    dealt = cells.repartition(tasks, *inputs).select(*features, label, weight)
-    stored = checkpoint(dealt.mapInArrow(encode, "codes binary, weights binary, labels binary"))
-    return PackedCells(spark, stored.rdd.map(decode), values, mass)
+    numbers = cells.select(*features, label, weight)
+    stored = checkpoint(numbers.mapInArrow(encode, "codes binary, weights binary, labels binary"))
+    return PackedCells(spark, stored.rdd.map(decode), size, values, mass)
 
 
 @dataclass
@@ -118,43 +118,98 @@ class _Tree:
         return True
 
 
-def _grow(blocks: RDD, depth: int, width: int, unit: float) -> _Tree:
-    tree, parents, counted = _Tree(), {}, [1]
+class _Fit:
+    """One model in the making. `counted` are the nodes of its newest tree whose histograms it needs next."""
+
+    def __init__(self, cells: PackedCells, settings: GBTRegressor):
+        self.rounds, self.depth = max(settings.getMaxIter(), 1), settings.getMaxDepth()
+        self.step_size, self.mass, self.width = settings.getStepSize(), cells.mass, max(map(len, cells.values))
+        self.trees, self.parents, self.counted = [], {}, []
+
+    @property
+    def unit(self) -> float:
+        """No sum of residuals exceeds the mass, so in this unit a double holds each one exactly."""
+        return 2 * math.ulp(self.mass)
+
+    def start_tree(self) -> None:
+        self.trees.append(_Tree())
+        self.counted = [1]
+
+    def tally(self) -> partial:
+        splits = dict(self.trees[-1].splits)
+        return partial(histograms.tally, splits=splits, nodes=self.counted, width=self.width, unit=self.unit)
+
+    def add_level(self, tallies: np.ndarray) -> None:
+        tree, level = self.trees[-1], dict(zip(self.counted, tallies))
+        level |= {node ^ 1: self.parents[node // 2] - level[node] for node in self.counted if node > 1}
+        self.parents = {node: histogram for node, histogram in level.items() if tree.split(node, histogram, self.unit)}
+        unfinished = (node for node in self.parents if node.bit_length() < self.depth)
+        self.counted = [min(2 * node, 2 * node + 1, key=tree.nodes.get) for node in unfinished]
+        if not self.depth:
+            self.trees[-1] = _Tree({1: tree.nodes[1]})
+
+    def finish_tree(self) -> partial:
+        """What takes the newest tree off the residuals of a block."""
+        # The first tree fits the labels, and the others the loss's slope, which is twice the residual.
+        tree, rate = self.trees[-1], 1.0 if len(self.trees) == 1 else 2 * self.step_size
+        steps = {node: rate * mean for node, (_, mean) in tree.nodes.items() if node not in tree.splits}
+        self.mass += sum(abs(step) * tree.nodes[node][0] for node, step in steps.items())
+        return partial(histograms.advance, splits=tree.splits, steps=steps)
+
+
+def _deal(all_cells: Sequence[PackedCells]) -> RDD:
+    """Pairs of a fit's number and a block. Every task gets an even share of each fit."""
+    context, size = all_cells[0].spark.sparkContext, sum(cells.size for cells in all_cells)
+    fewest, most = CELLS_PER_TASK
+    cores = min(context.defaultParallelism, math.ceil(size / fewest))
+    tasks = cores * math.ceil(size / cores / most)
+    owned = context.union([cells.blocks.keyBy(lambda _, own=own: own) for own, cells in enumerate(all_cells)])
+    return owned.zipWithIndex().map(lambda pair: pair[::-1]).partitionBy(tasks, int).values()
+
+
+def _apply(blocks: RDD, work: dict[int, partial]) -> RDD:
+    """Each fit's work on its own blocks. Those of other fits are left out."""
+    return blocks.mapPartitions(lambda pairs: ((own, work[own](block)) for own, block in pairs if own in work))
+
+
+def _grow(blocks: RDD, fits: dict[int, _Fit]) -> None:
+    """Add a tree to each fit, with one job per level for all of them."""
     merges = max(1, math.ceil(math.log(blocks.getNumPartitions(), _FAN_IN)))
-    for _ in range(max(depth, 1)):
-        tally = partial(histograms.tally, splits=dict(tree.splits), nodes=counted, width=width, unit=unit)
-        level = dict(zip(counted, blocks.map(tally).treeReduce(operator.add, merges)))
-        level |= {node ^ 1: parents[node // 2] - level[node] for node in counted if node > 1}
-        parents = {node: histogram for node, histogram in level.items() if tree.split(node, histogram, unit)}
-        counted = [min(2 * node, 2 * node + 1, key=tree.nodes.get) for node in parents]
-        if not counted:
-            break
-    return tree if depth else _Tree({1: tree.nodes[1]})
-
-
-def fit(cells: PackedCells, settings: GBTRegressor) -> GBTRegressionModel:
-    """Boost with the rounds, depth and step size of `settings`. The layout of the cells does not matter."""
-    blocks, earlier = cells.blocks.map(tuple).persist(StorageLevel.MEMORY_AND_DISK), None
-    trees, mass, width = [], cells.mass, max(map(len, cells.values))
+    for fit in fits.values():
+        fit.start_tree()
+    while work := {own: fit.tally() for own, fit in fits.items() if fit.counted}:
+        level = _apply(blocks, work).map(lambda pair: dict([pair])).treeReduce(histograms.merge, merges)
+        for own, tallies in level.items():
+            fits[own].add_level(tallies)
+
+
+def fit_each(trials: Sequence[tuple[PackedCells, GBTRegressor]]) -> list[GBTRegressionModel]:
+    """Boost each set of cells with the rounds, depth and step size of its settings.
+
+    A model depends neither on the layout of its cells nor on the other trials.
+    """
+    if not trials:
+        return []
+    fits = [_Fit(*trial) for trial in trials]
+    blocks, earlier = _deal([cells for cells, _ in trials]).persist(StorageLevel.MEMORY_AND_DISK), None
+    growing = dict(enumerate(fits))
     try:
-        for number in range(1, max(settings.getMaxIter(), 1) + 1):
-            if number % _CHECKPOINT_TREES == 0 and number < settings.getMaxIter():
+        for number in count(1):
+            remaining = {own: fit for own, fit in growing.items() if number < fit.rounds}
+            if remaining and number % _CHECKPOINT_TREES == 0:
                 blocks.checkpoint()
-            # No sum of residuals exceeds the mass, so in this unit a double holds each one exactly.
-            tree = _grow(blocks, settings.getMaxDepth(), width, 2 * math.ulp(mass))
-            trees.append(tree)
-            # The first tree fits the labels, and the others the loss's slope, which is twice the residual.
-            rate = 1.0 if number == 1 else 2 * settings.getStepSize()
-            steps = {node: rate * mean for node, (_, mean) in tree.nodes.items() if node not in tree.splits}
-            mass += sum(abs(step) * tree.nodes[node][0] for node, step in steps.items())
+            _grow(blocks, growing)
+            if not (growing := remaining):
+                break
             if earlier is not None:
                 earlier.unpersist()
-            advanced = blocks.map(partial(histograms.advance, splits=tree.splits, steps=steps))
+            advanced = _apply(blocks, {own: fit.finish_tree() for own, fit in growing.items()})
             blocks, earlier = advanced.persist(StorageLevel.MEMORY_AND_DISK), blocks
     finally:
         for cached in filter(None, (blocks, earlier)):
             cached.unpersist()
-    return _as_model(cells, trees, settings)
+    finished = [(cells, fit.trees, settings) for (cells, settings), fit in zip(trials, fits)]
+    return run_concurrently(trials[0][0].spark, lambda parts: _as_model(*parts), finished)
 
 
 def _node_rows(tree: _Tree, values: list[np.ndarray], scale: float) -> Iterator[tuple]:

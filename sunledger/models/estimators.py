@@ -121,6 +121,13 @@ class Cells:
     steps: list[Transformer]
     vectors: DataFrame | boosting.PackedCells
 
+    @property
+    def packed(self) -> bool:
+        return isinstance(self.vectors, boosting.PackedCells)
+
+    def model(self, features: tuple[str, ...], fitted: GBTRegressionModel) -> PowerModel:
+        return PowerModel(TREE_MODEL, features, PipelineModel([*self.steps, fitted]))
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -146,7 +153,7 @@ class BoostedTrees:
 
     def fit_each(self, examples: DataFrame, subsets: Sequence[Column]) -> list[PowerModel]:
         """One model for each subset of the examples, fitted side by side."""
-        return run_concurrently(examples.sparkSession, self.boost, self.fold_each(examples, subsets))
+        return boost_each(examples.sparkSession, [(self, cells) for cells in self.fold_each(examples, subsets)])
 
     def fold_each(self, examples: DataFrame, subsets: Sequence[Column]) -> list[Cells]:
         """The cells of each subset, in bins of its own. One pass finds the edges for all."""
@@ -166,11 +173,11 @@ class BoostedTrees:
 
     def boost(self, cells: Cells) -> PowerModel:
         """Fit on cells, which any settings with the same features and bins can share."""
-        settings, packed = self._boosting(), isinstance(cells.vectors, boosting.PackedCells)
-        fitted = boosting.fit(cells.vectors, settings) if packed else settings.fit(cells.vectors)
-        return PowerModel(TREE_MODEL, self.features, PipelineModel([*cells.steps, fitted]))
+        settings = self.regressor()
+        fitted = boosting.fit_each([(cells.vectors, settings)])[0] if cells.packed else settings.fit(cells.vectors)
+        return cells.model(self.features, fitted)
 
-    def _boosting(self) -> GBTRegressor:
+    def regressor(self) -> GBTRegressor:
         return GBTRegressor(
             labelCol=LABEL,
             weightCol=WEIGHT,
@@ -182,6 +189,18 @@ class BoostedTrees:
         )
 
 
+def boost_each(spark: SparkSession, fits: Sequence[tuple[BoostedTrees, Cells]]) -> list[PowerModel]:
+    """Fit each setting on its cells. All fits on packed cells share one job per level of their trees."""
+    packed = {place: (cells.vectors, trees.regressor()) for place, (trees, cells) in enumerate(fits) if cells.packed}
+    grown = dict(zip(packed, boosting.fit_each(list(packed.values()))))
+
+    def model(place: int) -> PowerModel:
+        trees, cells = fits[place]
+        return cells.model(trees.features, grown[place]) if cells.packed else trees.boost(cells)
+
+    return run_concurrently(spark, model, range(len(fits)))
+
+
 def _bucketizer(measures: list[str], edges: list[list[float]]) -> Bucketizer:
     """Bins that include their upper edge.
 

@@ -46,6 +46,11 @@ def tally(block: Block, splits: Splits, nodes: Sequence[int], width: int, unit:
     return totals
 
 
+def merge(tallies: dict[int, np.ndarray], others: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """Add up two sets of tallies, each by the number of its model."""
+    return tallies | {own: tallies.get(own, 0) + totals for own, totals in others.items()}
+
+
 def advance(block: Block, splits: Splits, steps: Mapping[int, float]) -> Block:
     """The block with each leaf's step taken off the residuals of its cells."""
     codes, weights, residuals = block

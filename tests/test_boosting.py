@@ -4,7 +4,9 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from sunledger.models import boosting, estimators, explain
 from sunledger.models.estimators import BoostedTrees, PowerModel
@@ -24,6 +26,14 @@ def pack_cells(monkeypatch):
     return apply
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """Grows by one item with every pass over packed cells."""
+    seen, reduce = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", lambda *arguments: seen.append(1) or reduce(*arguments))
+    return seen
+
+
 def test_packed_cells_give_the_trees_of_mllib(spark, pack_cells):
     examples = as_examples(spark, fleet(steps=600))
     trees = BoostedTrees(("irradiation", "ambient_temperature", "hour"), trees=12, max_depth=3, max_bins=24)
@@ -55,3 +65,12 @@ def test_packed_trees_do_not_split_a_constant_label(spark, pack_cells, power):
     model = replace(FEW_TREES, features=("hour", "irradiation")).fit(examples)
     assert model.regressor.totalNumNodes == FEW_TREES.trees
     assert model.predict(examples).first().prediction == pytest.approx(power)
+
+
+def test_fits_on_several_subsets_share_their_passes(spark, pack_cells, passes):
+    examples, subsets = as_examples(spark, fleet()), [F.col("day") <= 2, F.col("day") <= 5]
+    pack_cells()
+    together = FEW_TREES.fit_each(examples, subsets)
+    assert len(passes) == FEW_TREES.trees * FEW_TREES.max_depth
+    for model, subset in zip(together, subsets):
+        assert rows_of(model.predict(examples)) == rows_of(FEW_TREES.fit(examples.where(subset)).predict(examples))
