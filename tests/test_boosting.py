@@ -8,8 +8,9 @@ from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from sunledger.models import boosting, estimators, explain
+from sunledger.models import boosting, estimators, experiments, explain
 from sunledger.models.estimators import BoostedTrees, PowerModel
+from sunledger.operators.splits import time_split
 from tests.comparison import assert_same_rows, rows_of
 from tests.fleets import FEW_TREES, as_examples, fleet
 
@@ -74,3 +75,13 @@ def test_fits_on_several_subsets_share_their_passes(spark, pack_cells, passes):
     assert len(passes) == FEW_TREES.trees * FEW_TREES.max_depth
     for model, subset in zip(together, subsets):
         assert rows_of(model.predict(examples)) == rows_of(FEW_TREES.fit(examples.where(subset)).predict(examples))
+
+
+def test_the_settings_of_a_grid_share_their_passes(spark, pack_cells, passes):
+    split = time_split(as_examples(spark, fleet()))
+    pack_cells()
+    grid = experiments.grid_search(split, FEW_TREES, depths=(2, 3)).collect()
+    [best] = [row for row in grid if row.is_best]
+    assert len(passes) == FEW_TREES.trees * (3 + best.max_depth)
+    alone = experiments.Run.fit(time_split(split.train), replace(FEW_TREES, max_depth=2, learning_rate=0.05))
+    assert min(grid).validation_rmse == pytest.approx(alone.test_rmse(), rel=1e-12)
