@@ -8,6 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.columns import INVERTER
 from sunledger.errors import NotEnoughDataError
 from sunledger.functions.metrics import row_count
 from sunledger.functions.times import DAY, period_number
@@ -29,6 +30,11 @@ def stored_by_date(examples: DataFrame) -> DataFrame:
     return stored_as_parquet(examples.withColumn(_DAY_PARTITION, period_number("ts", DAY)), [_DAY_PARTITION])
 
 
+def stored_for_one_fit(examples: DataFrame) -> DataFrame:
+    """Compute what a fit reads of the examples once. It needs most dates, so they are not worth a shuffle."""
+    return stored_as_parquet(examples.drop(*INVERTER))
+
+
 def _held_in_limits(train_pct: int) -> int:
     return min(max(train_pct, MIN_PCT), MAX_PCT)
 

@@ -9,7 +9,7 @@ from sunledger.functions.numbers import not_null
 from sunledger.functions.times import calendar_parts
 from sunledger.models.estimators import BoostedTrees, PowerModel
 from sunledger.operators import readings
-from sunledger.operators.splits import stored_by_date, time_split
+from sunledger.operators.splits import stored_for_one_fit, time_split
 from sunledger.plans.scoring import MODEL_NAME, fit_and_save
 from sunledger.sources.feeds import Telemetry
 from sunledger.sources.tables import BatchTable, HourlyLog, hours_of
@@ -24,7 +24,7 @@ def ensure_model(warehouse: Warehouse, history: Telemetry, trees: BoostedTrees =
     """Fit and save the model on history unless one is saved already, so that a restart keeps its model."""
     if not PowerModel.card(warehouse.spark, warehouse.model_path(MODEL_NAME)):
         raw = readings.integrate(history.generation(), history.weather(), keep_unmatched=False)
-        fit_and_save(warehouse, time_split(stored_by_date(readings.examples(readings.clean(raw)))), trees)
+        fit_and_save(warehouse, time_split(stored_for_one_fit(readings.examples(readings.clean(raw)))), trees)
 
 
 class LivePredictions(StreamJob):
