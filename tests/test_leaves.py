@@ -3,8 +3,11 @@
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import functions as F
 
-from sunledger.models.estimators import VECTOR, BoostedTrees
+from sunledger.models import experiments
+from sunledger.models.estimators import VECTOR, WEIGHT, BoostedTrees
+from sunledger.operators.splits import time_split
 from tests.fleets import FEW_TREES, as_examples, fleet
 
 # These have more leaves than a word has bits.
@@ -19,3 +22,14 @@ def test_predictions_need_no_walk_through_the_trees_for_each_row(spark, monkeypa
     monkeypatch.setattr(GBTRegressionModel, "transform", lambda *_: pytest.fail("Rows were scored one by one."))
     both = model.predict(walked.drop(VECTOR)).toPandas()
     np.testing.assert_allclose(both.prediction, both.walked, rtol=1e-12)
+
+
+def test_the_curve_needs_no_walk_through_the_trees_for_each_row(spark, monkeypatch):
+    split = time_split(as_examples(spark, fleet()))
+    model = DEEP_TREES.fit(split.train)
+    sides = (model.with_vector(side).withColumn(WEIGHT, F.lit(1)) for side in (split.train, split.test))
+    train, test = (list(model.regressor.evaluateEachIteration(side, "squared")) for side in sides)
+    monkeypatch.setattr(GBTRegressionModel, "evaluateEachIteration", lambda *_: pytest.fail("Scored one by one."))
+    curve = sorted(experiments.boosting_curve(split, DEEP_TREES).collect())
+    assert [row.train_rmse**2 for row in curve] == pytest.approx(train, rel=1e-9)
+    assert [row.test_rmse**2 for row in curve] == pytest.approx(test, rel=1e-9)
