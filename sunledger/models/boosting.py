@@ -52,6 +52,28 @@ class PackedCells:
     mass: float
 
 
+def _survey(numbers: DataFrame, max_values: int) -> tuple[list[np.ndarray], float, int]:
+    """From one pass: each feature's values in order, the mass of the labels, and the greatest weight.
+
+    Of a feature with more than `max_values` values, one more than that is enough to show it.
+    """
+    width = len(numbers.columns) - 2
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, mass, heaviest = [np.empty(0)] * width, 0.0, 0
+        for batch in batches:
+            *columns, labels, weights = (column.to_numpy() for column in batch.columns)
+            values = [np.union1d(own, column)[: max_values + 1] for own, column in zip(values, columns)]
+            mass, heaviest = mass + float(np.abs(labels * weights).sum()), max(heaviest, int(weights.max()))
+        if heaviest:
+            yield pa.record_batch({"seen": [values], "mass": [mass], "heaviest": [heaviest]})
+
+    tasks = numbers.mapInArrow(summarise, "seen array<array<double>>, mass double, heaviest long")
+    seen = (F.array_distinct(F.flatten(F.collect_set(F.col("seen")[place]))) for place in range(width))
+    *values, mass, heaviest = tasks.agg(*seen, F.sum("mass"), F.max("heaviest")).first()
+    return list(map(np.unique, values)), mass, heaviest
+
+
 def pack(cells: DataFrame, size: int, max_values: int) -> PackedCells | None:
     """Pack `size` stored cells, whose columns are the features, the label and the weight.
 
@@ -59,11 +81,11 @@ def pack(cells: DataFrame, size: int, max_values: int) -> PackedCells | None:
     """
     spark, (*inputs, label, weight) = cells.sparkSession, cells.columns
     features = [F.col(name).cast("double") for name in inputs]
-    seen = cells.select(F.posexplode(F.array(*features))).distinct().limit(len(inputs) * max_values + 1).collect()
-    values = [np.sort([value for place, value in seen if place == own]) for own in range(len(inputs))]
+    # Every block costs each later pass some time, however few cells it has, so small partitions are merged.
+    numbers = cells.select(*features, label, weight).coalesce(math.ceil(size / BLOCK_CELLS))
+    values, mass, heaviest = _survey(numbers, max_values)
     if max(map(len, values)) > max_values:
         return None
-    mass, heaviest = cells.agg(F.sum(F.abs(label) * F.col(weight)), F.max(weight)).first()
     kinds, block_cells = (np.min_scalar_type(max_values), np.min_scalar_type(heaviest), float), BLOCK_CELLS
 
     def encoded(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -86,7 +108,6 @@ def pack(cells: DataFrame, size: int, max_values: int) -> PackedCells | None:
         codes, weights, labels = map(np.frombuffer, row, kinds)
         return codes.reshape(len(values), -1), weights, labels
 
-    numbers = cells.select(*features, label, weight)
     stored = checkpoint(numbers.mapInArrow(encode, "codes binary, weights binary, labels binary"))
     return PackedCells(spark, stored.rdd.map(decode), size, values, mass)
 

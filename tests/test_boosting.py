@@ -85,3 +85,13 @@ def test_the_settings_of_a_grid_share_their_passes(spark, pack_cells, passes):
     assert len(passes) == FEW_TREES.trees * (3 + best.max_depth)
     alone = experiments.Run.fit(time_split(split.train), replace(FEW_TREES, max_depth=2, learning_rate=0.05))
     assert min(grid).validation_rmse == pytest.approx(alone.test_rmse(), rel=1e-12)
+
+
+def test_packing_reads_the_cells_twice_and_merges_small_partitions(spark):
+    reads = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize(range(600), 12).map(lambda n: reads.add(1) or (n % 5, n % 7, -0.5, 2))
+    cells = spark.createDataFrame(rows, "one int, other int, label double, weight long")
+    packed = boosting.pack(cells, 600, max_values=7)
+    assert reads.value == 2 * 600 and packed.blocks.count() == 1
+    assert [own.tolist() for own in packed.values] == [[*range(5)], [*range(7)]] and packed.mass == 600
+    assert boosting.pack(cells, 600, max_values=6) is None
