@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sunledger.columns import INVERTER
 from sunledger.operators import evaluation, readings, splits
 from sunledger.session import checkpoint
 from sunledger.sources.feeds import SCORED_READINGS, Telemetry
@@ -41,6 +42,11 @@ def stored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.stored_by_date(examples(spark, data_dir))
 
 
+def unnamed_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored examples without their inverter, for queries that report errors and no single reading."""
+    return splits.stored_by_date(examples(spark, data_dir).drop(*INVERTER))
+
+
 def baseline_split(spark: SparkSession, data_dir: str) -> splits.TimeSplit:
     return splits.time_split(stored_examples(spark, data_dir))
 

@@ -35,7 +35,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the boosted trees' accuracy depends on the amount of history."""
-    examples = inputs.stored_examples(spark, data_dir)
+    examples = inputs.unnamed_examples(spark, data_dir)
     return experiments.sensitivity_curve(experiments.sweep_metrics(examples, splits.SWEEP_PCTS))
 
 
@@ -77,12 +77,12 @@ def tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocked_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' accuracy on each of five consecutive blocks of time."""
-    return experiments.blocked_cross_validation(inputs.stored_examples(spark, data_dir))
+    return experiments.blocked_cross_validation(inputs.unnamed_examples(spark, data_dir))
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions of the trees fitted on ever more history, and which of them earned a place in service."""
-    return versions.retrain_and_promote(Warehouse.scratch(spark), inputs.stored_examples(spark, data_dir))
+    return versions.retrain_and_promote(Warehouse.scratch(spark), inputs.unnamed_examples(spark, data_dir))
 
 
 def per_inverter_models(spark: SparkSession, data_dir: str) -> DataFrame:
