@@ -41,7 +41,8 @@ def split_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven features ranked by how much the boosted trees rely on them."""
-    model = BoostedTrees().fit(inputs.baseline_split(spark, data_dir).train)
+    examples = splits.stored_for_one_fit(inputs.examples(spark, data_dir))
+    model = BoostedTrees().fit(splits.time_split(examples).train)
     return train.store_importances(Warehouse.scratch(spark), model)
 
 

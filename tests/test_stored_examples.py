@@ -40,7 +40,7 @@ def joins_stored_by(spark, feeds, monkeypatch):
     return run
 
 
-@pytest.mark.parametrize("name", ["stream_predictions"])
+@pytest.mark.parametrize("name", ["stream_predictions", "feature_importances"])
 def test_a_single_fit_stores_only_its_inputs_and_without_a_further_shuffle(joins_stored_by, name):
     [examples] = joins_stored_by(name)
     assert examples.columns == ["ts", LABEL, *FEATURES]
