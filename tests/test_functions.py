@@ -1,4 +1,6 @@
 from datetime import date, datetime
+from functools import reduce
+from itertools import product
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -19,6 +21,21 @@ def test_both_patterns_give_the_same_instant(spark):
     assert rows_of(parsed) == [(at("01-02 06:15"), at("01-02 06:15"))]
 
 
+@pytest.mark.parametrize("pattern", [times.ISO_PATTERN, times.DAY_FIRST_PATTERN, "yyyy.MM"])
+def test_well_formed_times_need_no_general_parser(spark, monkeypatch, pattern):
+    # Made-up times around the ends of every field, most of them impossible.
+    dates = ("0000", "0001", "1582", "1900", "2024", "9999"), ("00", "02", "10", "13"), ("00", "10", "29", "31", "32")
+    fields = product(*dates, ("00", "23", "24"), ("59", "60"), ("59", "60"))
+    made = {reduce(lambda text, pair: text.replace(*pair), zip(times.PATTERN_FIELDS, own), pattern) for own in fields}
+    texts = frame(spark, "text string", [(text,) for text in (*made, *MALFORMED_TIMES)])
+    with monkeypatch.context() as patch:
+        patch.setattr(F, "try_to_timestamp", lambda *_: F.lit(None).cast("timestamp"))
+        by_places = F.unix_seconds(times.parse_time("text", pattern))
+    monkeypatch.setattr(times, "_time_by_places", lambda *_: F.lit(None))
+    both = texts.select(by_places, F.unix_seconds(times.parse_time("text", pattern))).collect()
+    assert any(general for _, general in both) and all(own == general for own, general in both)
+
+
 def test_a_feed_may_bring_its_own_pattern(spark):
     texts = frame(spark, "text string", [("2024/01/02T06.15",)])
     assert rows_of(texts.select(times.parse_time("text", "yyyy/MM/dd'T'HH.mm"))) == [(at("01-02 06:15"),)]
