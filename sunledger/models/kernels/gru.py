@@ -14,7 +14,10 @@ INPUTS = 8
 
 
 class Days(NamedTuple):
-    """A batch of inverter days, laid out as (slot, day), in units of each inverter's recent peak."""
+    """A batch of inverter days, in units of each inverter's recent peak.
+
+    Arrays are laid out as (slot, day), or (slot, signal, day), so that each step works on unbroken runs of memory.
+    """
 
     inputs: np.ndarray
     mean: np.ndarray
@@ -45,7 +48,7 @@ def encode(histories: Iterable[np.ndarray], sunshines: Iterable[np.ndarray], usu
     sun = np.clip(np.nan_to_num(sunshine), 0.0, 2.0)
     last_two = surprise[:, 0], surprise[:, 1:2].sum(axis=1)
     signals = [mean, peak, *last_two, usual - mean, known.mean(axis=1), sun, np.ones_like(mean)]
-    return Days(np.stack(signals).T, mean.T, peak.T, scale)
+    return Days(*map(np.ascontiguousarray, (np.moveaxis(np.stack(signals), 2, 0), mean.T, peak.T)), scale)
 
 
 def initial_weights(seed: int) -> np.ndarray:
@@ -61,18 +64,15 @@ def _parts(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _forward(weights: np.ndarray, days: Days) -> tuple[np.ndarray, np.ndarray, list]:
     from_input, from_state, readout = _parts(weights)
-    state = np.zeros((len(days.scale), HIDDEN))
-    states, tape = [], []
-    for driven in days.inputs @ from_input:
-        echo = state @ from_state
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (driven[:, :-HIDDEN] + echo[:, :-HIDDEN]))
-        reset, keep, recalled = gates[:, :HIDDEN], gates[:, HIDDEN:], echo[:, -HIDDEN:]
-        fresh = np.tanh(driven[:, -HIDDEN:] + reset * recalled)
+    states, tape = np.zeros((len(days.inputs) + 1, HIDDEN, len(days.scale))), []
+    for inputs, state, following in zip(days.inputs, states, states[1:]):
+        driven, echo = from_input.T @ inputs, from_state.T @ state
+        gates = 0.5 + 0.5 * np.tanh(0.5 * (driven[:-HIDDEN] + echo[:-HIDDEN]))
+        reset, keep, recalled = gates[:HIDDEN], gates[HIDDEN:], echo[-HIDDEN:].copy()
+        fresh = np.tanh(driven[-HIDDEN:] + reset * recalled)
         tape.append((state, reset, keep, recalled, fresh))
-        state = fresh + keep * (state - fresh)
-        states.append(state)
-    states = np.stack(states)
-    return days.mean + days.peak * (states @ readout), states, tape
+        np.add(fresh, keep * (state - fresh), out=following)
+    return days.mean + days.peak * (readout @ states[1:]), states[1:], tape
 
 
 def forecast(weights: np.ndarray, days: Days) -> np.ndarray:
@@ -90,18 +90,19 @@ def loss_and_gradient(weights: np.ndarray, days: Days, observed: np.ndarray) ->
     _, from_state, readout = _parts(weights)
     gradient = np.zeros_like(weights)
     by_input, by_state, by_readout = _parts(gradient)
-    by_readout += np.einsum("sd,sdh->h", at_output, states)
+    by_readout += np.einsum("sd,shd->h", at_output, states)
     at_state = np.zeros_like(states[0])
     for slot in reversed(range(len(tape))):
         before, reset, keep, recalled, fresh = tape[slot]
-        at_state = at_state + at_output[slot][:, None] * readout
+        at_state = at_state + at_output[slot] * readout[:, None]
         at_fresh = at_state * (1 - keep) * (1 - fresh**2)
         at_reset = at_fresh * recalled * reset * (1 - reset)
         at_keep = at_state * (before - fresh) * keep * (1 - keep)
-        at_echo = np.hstack([at_reset, at_keep, at_fresh * reset])
-        by_input += days.inputs[slot].T @ np.hstack([at_reset, at_keep, at_fresh])
-        by_state += before.T @ at_echo
-        at_state = at_state * keep + at_echo @ from_state.T
+        at_echo = np.vstack([at_reset, at_keep, at_fresh])
+        by_input += days.inputs[slot] @ at_echo.T
+        at_echo[-HIDDEN:] *= reset
+        by_state += before @ at_echo.T
+        at_state = at_state * keep + from_state @ at_echo
     return float(np.mean(slope * (miss - slope / 2))), gradient
 
 
