@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.columns import INVERTER
 from sunledger.operators import evaluation, readings, splits
-from sunledger.session import checkpoint
+from sunledger.session import checkpoint, stored_as_parquet
 from sunledger.sources.feeds import SCORED_READINGS, Telemetry
 
 
@@ -25,6 +25,11 @@ def matched(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.integrate(generation(spark, data_dir), weather(spark, data_dir), keep_unmatched=False)
 
 
+def stored_daylight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw readings taken in daylight, joined once for a job that both learns from them and scores them."""
+    return stored_as_parquet(readings.daylight(matched(spark, data_dir)).select(*readings.CLEAN_COLUMNS))
+
+
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.clean(matched(spark, data_dir))
 

@@ -48,9 +48,9 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the boosted model, load it again, and estimate AC power for all daylight readings."""
-    warehouse = Warehouse.scratch(spark)
-    scoring.fit_and_save(warehouse, inputs.baseline_split(spark, data_dir))
-    return scoring.fill_missing_power(warehouse, inputs.matched(spark, data_dir))
+    warehouse, daylight = Warehouse.scratch(spark), inputs.stored_daylight(spark, data_dir)
+    scoring.fit_and_save(warehouse, splits.time_split(readings.examples(readings.clean(daylight))))
+    return scoring.fill_missing_power(warehouse, daylight)
 
 
 def weather_only_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,3 +51,7 @@ def test_a_single_fit_stores_only_its_inputs_and_without_a_further_shuffle(joins
 def test_a_report_of_errors_does_not_carry_the_inverters_names(joins_stored_by, name):
     [examples] = joins_stored_by(name)
     assert examples.columns == ["ts", LABEL, *FEATURES, "day_no"]
+
+
+def test_fitting_and_scoring_share_one_join_of_the_feeds(joins_stored_by):
+    assert len(joins_stored_by("score_with_saved_model")) == 1
