@@ -30,7 +30,7 @@ def gbt_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and R-squared of the linear baseline and the boosted trees on the held-out fifth."""
-    return train.compare_models(Warehouse.scratch(spark), inputs.baseline_split(spark, data_dir))
+    return train.compare_models(Warehouse.scratch(spark), splits.time_split(inputs.unnamed_examples(spark, data_dir)))
 
 
 def split_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +68,12 @@ def extended_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test error after every added tree."""
-    return experiments.boosting_curve(inputs.baseline_split(spark, data_dir))
+    return experiments.boosting_curve(splits.time_split(inputs.unnamed_examples(spark, data_dir)))
 
 
 def tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth and learning rate tuned on a validation period, and the winner's test error."""
-    return experiments.grid_search(inputs.baseline_split(spark, data_dir))
+    return experiments.grid_search(splits.time_split(inputs.unnamed_examples(spark, data_dir)))
 
 
 def blocked_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:

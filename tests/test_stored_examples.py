@@ -47,7 +47,7 @@ def test_a_single_fit_stores_only_its_inputs_and_without_a_further_shuffle(joins
     assert "REBALANCE" not in plan_of(examples)
 
 
-@pytest.mark.parametrize("name", ["retrain_and_promote"])
+@pytest.mark.parametrize("name", ["retrain_and_promote", "model_comparison"])
 def test_a_report_of_errors_does_not_carry_the_inverters_names(joins_stored_by, name):
     [examples] = joins_stored_by(name)
     assert examples.columns == ["ts", LABEL, *FEATURES, "day_no"]
