@@ -114,6 +114,28 @@ class Census:
         asked = questions.drop("values").groupBy("bucket")
         return asked.cogroup(summaries.groupBy("bucket")).applyInArrow(run, layout.schema)
 
+    def count_and_look_up(
+        self,
+        questions: DataFrame,
+        summarise: Callable[[np.ndarray, np.ndarray], dict],
+        reply: Callable[[np.ndarray, dict], np.ndarray],
+        ddl: str,
+    ) -> DataFrame:
+        """`count` and `look_up` from one shuffle, for questions whose values are counts. A count of 0 only asks.
+
+        A bucket that counted a key has its summary in one of its replies. Elsewhere the columns of `ddl` are null.
+        """
+
+        def run(parcels: pa.Table) -> Columns:
+            keys, classes = np.unique(from_blobs(parcels["keys"], self.key_type)[0], return_inverse=True)
+            counts = np.bincount(classes, from_blobs(parcels["values"], np.uint32)[0]).astype(np.int64)
+            summary = summarise(keys[counts > 0], counts[counts > 0])
+            others = [None] * (len(parcels) - 1)
+            once = {name: [value if counts.any() else None, *others] for name, value in summary.items()}
+            return {**self._replies(parcels, lambda _: reply(keys, summary)[classes]), **once}
+
+        return map_groups(questions, ["bucket"], run, f"{_REPLIES}, {ddl}")
+
     def _parcels(self, keys: np.ndarray, values: np.ndarray) -> Columns:
         buckets, firsts = np.unique(self.bucket_of(keys), return_index=True)
         bounds = np.append(firsts, len(keys))

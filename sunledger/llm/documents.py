@@ -69,13 +69,14 @@ def text_key() -> Column:
     return F.xxhash64(text_or_empty())
 
 
-def task_input(documents: DataFrame) -> DataFrame:
-    """`doc_id`, `text_key` and `text` as UTF-8 bytes, with a null text read as empty."""
+def task_input(documents: DataFrame, *carried: Column) -> DataFrame:
+    """`doc_id`, `text_key` and `text` as UTF-8 bytes, with a null text read as empty, and any `carried` columns."""
     ship_library(documents.sparkSession)
     return documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         text_key().alias("text_key"),
         text_or_empty().cast("binary").alias("text"),
+        *carried,
     )
 
 

@@ -11,7 +11,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.llm.arrays import GOLDEN, bounds_of, chain, sums
@@ -35,6 +35,8 @@ PROBE_PASSES = 2
 
 _END = GOLDEN
 
+_SHARD = "bits binary, n_bytes long, n_tokens long, n_types long"
+
 # The two lowest bits of an n-gram's key are its length less one.
 _LENGTH_MASK = 3
 
@@ -151,6 +153,9 @@ class Ngrams:
     def levels_in(self, filters: Filters, which: np.ndarray, keys: np.ndarray) -> np.ndarray:
         return self.code.probe(filters, which, keys, self._lowest_levels(keys))
 
+    def levels_in_shard(self, keys: np.ndarray, shard: dict) -> np.ndarray:
+        return self.levels_in(Filters([shard.get("bits", EMPTY_FILTER)]), np.zeros(len(keys), np.int32), keys)
+
     def log_probabilities(self, levels: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
         """Each text's log10 probability from the levels of its `keys`."""
         counts = np.minimum(self.code.counts_of(levels[0]), vocabulary.n_tokens)
@@ -171,22 +176,49 @@ class BloomModel:
 
     The filter is built in shards that are sized to their contents, so it grows with the corpus at a constant
     error rate. `n_bytes` is its size.
+
+    To score the very table that a model learns from, say with `trains` which of its rows count. All rows are then
+    kept as the model's `corpus`, whose n-grams travel only once: each shard answers them as soon as it is built.
     """
 
-    def __init__(self, training: DataFrame, ngrams: Ngrams | None = None):
+    def __init__(self, training: DataFrame, ngrams: Ngrams | None = None, trains: Column | None = None):
         ngrams = self._ngrams = ngrams or Ngrams()
-        self._census = Census.sized_for(_text_bytes(training), len(ngrams.weights))
-        ddl = "bits binary, n_bytes long, n_tokens long, n_types long"
-        shards = self._census.count(training, lambda texts: ngrams.keys(texts)[0], ngrams.shard, ddl, NGRAM_BLOCK_BYTES)
-        self._shards = stored(shards)
+        counted = training if trains is None else training.where(trains)
+        census = self._census = Census.sized_for(_text_bytes(counted), len(ngrams.weights))
+        if trains is None:
+            shards = census.count(counted, lambda texts: ngrams.keys(texts)[0], ngrams.shard, _SHARD, NGRAM_BLOCK_BYTES)
+            self.corpus, self._shards = None, stored(shards)
+        else:
+            marked = [trains.eqNullSafe(True).alias("trains")]
+            self.corpus = Corpus(training, block_bytes=NGRAM_BLOCK_BYTES, carried=marked)
+            built = reduce(DataFrame.unionByName, map(self._build_and_probe, range(PROBE_PASSES)))
+            self._shards = built.where(F.isnotnull("n_bytes")).drop("block", "replies")
+            self._own_replies = built.select("block", "bucket", "replies")
         self.vocabulary = Vocabulary.of(self._shards)
         self.n_bytes = self._shards.agg(F.sum("n_bytes")).first()[0] or 0
 
+    def _build_and_probe(self, turn: int) -> DataFrame:
+        """One pass's shards, with their replies to every block of the model's own corpus."""
+        ngrams, census = self._ngrams, self._census
+
+        def question(block: Block) -> Entries:
+            keys, lengths = ngrams.keys(block.texts)
+            due = census.bucket_of(keys) % PROBE_PASSES == turn
+            trains = np.repeat(block.rows["trains"].to_numpy(zero_copy_only=False), lengths)
+            distinct, counts = tally(keys[due])
+            held_out, surplus = tally(keys[due & ~trains])
+            counts[np.searchsorted(distinct, held_out)] -= surplus
+            return distinct, counts
+
+        questions = census.ask(self.corpus, question)
+        return stored(census.count_and_look_up(questions, ngrams.shard, ngrams.levels_in_shard, _SHARD))
+
     def score(self, corpus: Corpus, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
         """Per row: `row_id`, `doc_id`, `n_tokens`, and as `score` the text's log10 probability.
 
-        A filter of up to `broadcast_bytes` is broadcast, and scoring shuffles nothing. A larger one stays in its
-        shards and the probes are sent there. The scores are the same.
+        The model's own corpus has its replies already. For any other, a filter of up to `broadcast_bytes` is
+        broadcast, and scoring shuffles nothing. A larger one stays in its shards and the probes are sent there.
+        The scores are the same.
         """
         ngrams, vocabulary, census = self._ngrams, self.vocabulary, self._census
         ddl = "row_id long, doc_id long, n_tokens long, score double"
@@ -195,9 +227,6 @@ class BloomModel:
             score = ngrams.log_probabilities(levels, lengths, vocabulary)
             return {"row_id": block.row_ids, "doc_id": block.rows["doc_id"], "n_tokens": lengths, "score": score}
 
-        def probe_shard(keys: np.ndarray, shard: dict) -> np.ndarray:
-            return ngrams.levels_in(Filters([shard.get("bits", EMPTY_FILTER)]), np.zeros(len(keys), np.int32), keys)
-
         def score_from_replies(block: Block, replies: pa.Table) -> Columns:
             keys, lengths = ngrams.keys(block.texts)
             return scores(block, spread(replies, keys, np.uint8), lengths)
@@ -209,8 +238,10 @@ class BloomModel:
 
             asked = self._shards.where(F.col("bucket") % PROBE_PASSES == turn)
             # Storing the replies frees the disk of the much larger questions before anything else is shuffled.
-            return stored(census.look_up(census.ask(corpus, question), asked, probe_shard))
+            return stored(census.look_up(census.ask(corpus, question), asked, ngrams.levels_in_shard))
 
+        if corpus is self.corpus:
+            return corpus.map_with(self._own_replies, score_from_replies, ddl)
         if self.n_bytes > broadcast_bytes:
             replies = reduce(DataFrame.unionByName, map(replies_of, range(PROBE_PASSES)))
             return corpus.map_with(replies, score_from_replies, ddl)

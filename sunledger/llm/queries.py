@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm.cascade import Cascade
-from sunledger.llm.corpus import Corpus
 from sunledger.llm.decontamination import find_items
 from sunledger.llm.fuzzy_lines import dedup_lines
 from sunledger.llm.jaccard_join import JaccardJoin
-from sunledger.llm.language_models import NGRAM_BLOCK_BYTES, BloomModel, UnigramModel
+from sunledger.llm.language_models import BloomModel, UnigramModel
 from sunledger.llm.licences import scan_licences
 from sunledger.llm.packing import cut_pieces, pack
 from sunledger.llm.quality_rules import MAX_REPEAT_PCT, MIN_WORDS
@@ -95,13 +94,10 @@ def bloom_lm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     documents = read_table(spark, sf_dir)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
-    training = documents.where(~held_out)
-    # Counting needs the most disk, so it ends before the corpus is stored.
-    model = BloomModel(training)
-    corpus = Corpus(documents, block_bytes=NGRAM_BLOCK_BYTES)
-    scores = model.score(corpus).select("row_id", "score")
-    baseline = UnigramModel(training)
-    base_scores = stored(baseline.score(corpus)).withColumnRenamed("score", "base_score")
+    model = BloomModel(documents, trains=~held_out)
+    scores = model.score(model.corpus).select("row_id", "score")
+    baseline = UnigramModel(documents.where(~held_out))
+    base_scores = stored(baseline.score(model.corpus)).withColumnRenamed("score", "base_score")
     return base_scores.join(scores, "row_id").select(
         "doc_id",
         held_out.alias("held_out"),

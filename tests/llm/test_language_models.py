@@ -114,3 +114,18 @@ def test_only_a_part_of_the_probes_is_shuffled_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(Census, "look_up", measured)
     assert sorted(model.score(corpus, broadcast_bytes=0).collect()) == sorted(model.score(corpus).collect())
     assert max(sizes) < 0.7 * sum(sizes)
+
+
+@pytest.mark.parametrize("modulus", [1, 3])
+def test_a_model_scores_its_own_corpus_without_sending_the_ngrams_again(spark, monkeypatch, modulus):
+    monkeypatch.setattr("sunledger.llm.census.BUCKET_KEYS", 2000)
+    documents = table(spark, odd_rows(3000))
+    trains = documents.doc_id % modulus != 0
+    apart, model = BloomModel(documents.where(trains)), BloomModel(documents, trains=trains)
+    expected = sorted(apart.score(model.corpus).collect())
+    assert (model.vocabulary, model.n_bytes) == (apart.vocabulary, apart.n_bytes)
+    other = Corpus(documents)
+    assert sorted(model.score(other, broadcast_bytes=0).collect()) == sorted(apart.score(other).collect())
+
+    monkeypatch.setattr(Census, "ask", lambda *_: pytest.fail("The n-grams were sent again."))
+    assert sorted(model.score(model.corpus, broadcast_bytes=0).collect()) == expected
