@@ -16,6 +16,9 @@ _CHAR_BYTES = 4
 # A bin permutes hashes of so many bits by an odd factor that is one bit shorter, so that no product overflows.
 _HASH_BITS = 32
 
+# Updating a bin's running minimum costs far more than permuting a hash, so a row brings this many shingles.
+_SHINGLES_PER_ROW = 16
+
 # Signatures may agree in this much smaller a share of bins than the threshold: over four standard deviations.
 _AGREEMENT_SLACK_PCT = 30
 
@@ -49,20 +52,27 @@ class LineSimilarity:
         """Per distinct `key` of a `line` that has a shingle: its `copies`, a hash of each of its `bands`, and a
         `sketch` with a few bits of every bin.
         """
-        hashed = F.shiftrightunsigned(self._shingle_at(F.col("wide"), F.col("start")), 64 - _HASH_BITS)
+        wide, places = F.col("wide"), range(_SHINGLES_PER_ROW)
+
+        # A line's last row is filled up with its last shingle, which changes no minimum.
+        def hashed(place: int) -> Column:
+            start = F.least(F.col("start") + place * _CHAR_BYTES, self._last_start(wide))
+            return F.shiftrightunsigned(self._shingle_at(wide, start), 64 - _HASH_BITS).alias(f"hash_{place}")
+
         hashes = (
             lines.where(F.length("line") >= self.shingle_chars)
             .groupBy("key")
             .agg(F.count("*").alias("copies"), F.first("line").alias("line"))
             .select("key", "copies", _wide("line").alias("wide"))
-            .withColumn("start", F.explode(self._starts(F.col("wide"))))
-            .select("key", "copies", hashed.alias("hash"))
+            .withColumn("start", F.explode(self._starts(wide, _SHINGLES_PER_ROW)))
+            .select("key", "copies", *map(hashed, places))
         )
         bands, rows, bits = range(self.bands), range(self.band_rows), self._sketch_bits
 
         def minimum(band: int, row: int) -> Column:
             factor = random.Random(band * self.band_rows + row).getrandbits(_HASH_BITS - 1) | 1
-            return F.expr(f"min((hash * {factor}L) & {2**_HASH_BITS - 1}L) AS min_{band}_{row}")
+            permuted = ", ".join(f"(hash_{place} * {factor}L) & {2**_HASH_BITS - 1}L" for place in places)
+            return F.expr(f"min(least({permuted})) AS min_{band}_{row}")
 
         def band_hash(band: int) -> Column:
             return F.xxhash64(F.lit(band), *(f"min_{band}_{row}" for row in rows))
@@ -127,8 +137,11 @@ class LineSimilarity:
     def _allows(self, differing: Column, sizes: Column) -> Column:
         return (100 + self.threshold_pct) * differing.cast("long") <= (100 - self.threshold_pct) * sizes.cast("long")
 
-    def _starts(self, wide: Column) -> Column:
-        return F.sequence(F.lit(1), F.length(wide) - _CHAR_BYTES * self.shingle_chars + 1, F.lit(_CHAR_BYTES))
+    def _last_start(self, wide: Column) -> Column:
+        return F.length(wide) - _CHAR_BYTES * self.shingle_chars + 1
+
+    def _starts(self, wide: Column, every: int = 1) -> Column:
+        return F.sequence(F.lit(1), self._last_start(wide), F.lit(every * _CHAR_BYTES))
 
     def _shingle_at(self, wide: Column, start: Column) -> Column:
         return F.xxhash64(F.substring(wide, start, _CHAR_BYTES * self.shingle_chars))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sunledger.llm.fuzzy_lines import dedup_lines
 from sunledger.llm.line_signatures import LineSimilarity
 from sunledger.sources.literals import literal_table
+from tests.comparison import plan_of
 from tests.llm.corpora import edited, in_id_order, odd_rows, prose, table, words_of
 from tests.llm.graphs import similar_pairs, smallest_reachable
 
@@ -123,3 +124,15 @@ def test_near_copies_of_short_lines_are_removed(spark):
     rows = [(number, "\n".join(line_and_longer_one(14, number, 80))) for number in range(2000)]
     removed = Counter(tuple(row.removed_lines) for row in dedup_lines(table(spark, rows)).collect())
     assert set(removed) <= {(), (1,)} and removed[(1,)] >= 0.99 * len(rows)
+
+
+def test_signing_many_shingles_per_row_misses_none_at_any_length(spark):
+    similarity, text = LineSimilarity(), prose(1, 40)
+    lines = literal_table(spark, [(length, text[:length]) for length in range(7, 60)], "key long, line string")
+    factors = [random.Random(row).getrandbits(31) | 1 for row in range(similarity.band_rows)]
+    permuted = (f"transform(shingles, s -> shiftrightunsigned(s, 32) * {factor}L & {2**32 - 1}L)" for factor in factors)
+    first_band = F.xxhash64(F.lit(0), *(F.array_min(F.expr(values)) for values in permuted))
+    expected = lines.withColumn("shingles", similarity.shingle_set("line")).select("key", first_band)
+    signed = similarity.signatures(lines).select("key", F.col("bands")[0])
+    assert sorted(map(tuple, signed.collect())) == sorted(map(tuple, expected.collect()))
+    assert "min(least(" in plan_of(signed)
