@@ -100,13 +100,16 @@ def per_inverter_models(
 def lagged_cases(readings: DataFrame) -> DataFrame:
     """Each plant's mean power at the times that also have one at every lag.
 
-    A value is sent ahead to the times that need it, so gaps need no filling and no series is sorted.
+    A value is sent ahead to the times that need it, so gaps need no filling and no series is sorted. A time
+    gets at most one value per lag, so combining them before the shuffle would save no rows and fill a task's memory.
     """
     series = readings.where(is_finite(LABEL)).groupBy(*PLANT_TIME).agg(F.avg(LABEL).alias("value"))
     roles = {LABEL: 0, **LAGS}
     return (
         series.withColumn("lag", F.explode(F.lit(list(roles.values()))))
-        .groupBy("plant_id", shift_time("ts", F.col("lag")).alias("ts"))
+        .withColumn("ts", shift_time("ts", F.col("lag")))
+        .repartition(*PLANT_TIME)
+        .groupBy(*PLANT_TIME)
         .agg(*(F.max(F.when(F.col("lag") == lag, F.col("value"))).alias(name) for name, lag in roles.items()))
         .where(not_null(*roles))
     )

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from sunledger.models import grouped
 from sunledger.operators import availability, readings
 from sunledger.queries import evaluation, figures, fleet, preparation, quality, statistics
 from sunledger.queries.catalog import QUERIES
@@ -59,6 +60,14 @@ def test_the_worst_errors_are_picked_before_the_shuffle(spark, small_dir):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(evaluation.largest_errors(spark, small_dir)))
 
 
+def test_values_sent_ahead_are_not_held_in_memory_before_their_shuffle(spark):
+    series = spark.range(200).selectExpr("id % 2 AS plant_id", "timestamp_seconds(id div 2 * 900) AS ts", "id")
+    cases = grouped.lagged_cases(series.withColumn("ac_power", F.col("id").cast("double")))
+    before_shuffle = plan_of(cases).partition("Generate")[0].rpartition("Exchange")[2]
+    assert "Aggregate" not in before_shuffle
+    assert sorted(row[2:] for row in cases.collect()) == [(n, n - 2, n - 4, n - 192) for n in range(192, 200)]
+
+
 def test_a_hot_join_key_is_split_even_before_an_aggregate_on_that_key(spark, configure):
     configure(
         {
