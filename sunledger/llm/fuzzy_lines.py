@@ -19,22 +19,48 @@ from pyspark.sql import functions as F
 from sunledger.llm.components import connected_components
 from sunledger.llm.documents import DOCUMENT_KEY, keyed, text_key, text_or_empty
 from sunledger.llm.line_signatures import LineSimilarity
-from sunledger.llm.scratch import Scratch
-from sunledger.operators.lookups import Lookup
+from sunledger.llm.scratch import HASH_TABLE_OPTIONS, Scratch, parts
+from sunledger.operators.lookups import Lookup, crowded_keys
+
+# Buckets are shuffled and sorted in parcels of about this many.
+_PARCEL_BUCKETS = 2**15
+
+# One line in so many scouts for crowded buckets, and more than so many scouts in a bucket prove a crowd.
+_LINES_PER_SCOUT = 64
+_CROWD_SCOUTS = 3
 
 
 def _lines(documents: DataFrame) -> DataFrame:
     """Every `line` that is not blank, with its document, its `line_no` and the `key` of its text."""
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     texts = documents.select("doc_id", text_key().alias("text_key"), text_or_empty().alias("text"))
-    has_word = F.ltrim("line", F.lit(string.whitespace)) != ""
+    # Trimming copies a line, so it is left to those that do not begin with a word.
+    has_word = (F.col("line") >= "!") | (F.ltrim("line", F.lit(string.whitespace)) != "")
     return texts.select(*DOCUMENT_KEY, numbered).where(has_word).withColumn("key", F.xxhash64("line"))
 
 
-def _bucket_members(signatures: DataFrame, scratch: Scratch) -> DataFrame:
+def _shared_buckets(entries: DataFrame, n_entries: int) -> DataFrame:
+    """Each `bucket` that has more than one entry.
+
+    Nearly all buckets have just one, so counting would shuffle and hash a row for each. They travel in arrays
+    instead, where sorting puts equal ones side by side. Crowded buckets are known to be shared beforehand and
+    stay out, so no parcel grows with a flood of near copies.
+    """
+    crowded = crowded_keys(entries.where(F.col("key") % _LINES_PER_SCOUT == 0), ["bucket"], _CROWD_SCOUTS)
+    parcels = (
+        crowded.join_to(entries, "left_anti")
+        .groupBy(F.pmod("bucket", F.lit(parts(n_entries, _PARCEL_BUCKETS))))
+        .agg(F.sort_array(F.collect_list("bucket")).alias("bucket"))
+    )
+    following = F.slice("bucket", 2, F.size("bucket")).alias("following")
+    repeated = parcels.select(F.inline(F.arrays_zip("bucket", following))).where(F.col("bucket") == F.col("following"))
+    return repeated.select("bucket").distinct().union(crowded.rows)
+
+
+def _bucket_members(signatures: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
     """`bucket`, `key`, `copies` and `sketch` for the buckets that hold more than one line."""
     entries = signatures.select(F.explode("bands").alias("bucket"), "key")
-    shared = scratch.store(entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
+    shared = scratch.store(_shared_buckets(entries, signatures.count() * similarity.bands))
     buckets = Lookup(shared, ["bucket"]).join_to(entries, "left_semi").groupBy("key").agg(F.collect_list("bucket"))
     members = Lookup(buckets.toDF("key", "buckets"), ["key"]).join_to(signatures)
     return scratch.store(members.select(F.explode("buckets").alias("bucket"), "key", "copies", "sketch"))
@@ -128,7 +154,7 @@ def _occurrences(lines: DataFrame, signatures: DataFrame, members: DataFrame, si
     copied = signatures.where("copies > 1").select("key", F.lit(False).alias("in_bucket"))
     keys = copied.union(members.select("key", F.lit(True)))
     in_doubt = keys.groupBy("key").agg(F.max("in_bucket").alias("in_bucket"))
-    unsigned = F.substring("line", similarity.shingle_chars, 1) == ""
+    unsigned = ~similarity.has_shingle("line")
     place = F.struct(F.isnull("doc_id").alias("no_id"), *DOCUMENT_KEY, "line_no").alias("place")
     found = Lookup(in_doubt, ["key"]).join_to(lines, "left").where(F.isnotnull("in_bucket") | unsigned)
     return found.select("key", place, F.when(F.col("in_bucket"), F.col("line")).alias("line"))
@@ -136,10 +162,10 @@ def _occurrences(lines: DataFrame, signatures: DataFrame, members: DataFrame, si
 
 def _removals(documents: DataFrame, similarity: LineSimilarity) -> Lookup:
     """For each document that loses lines, the numbers of the `removed` ones."""
-    with Scratch(documents.sparkSession) as scratch:
+    with Scratch(documents.sparkSession, HASH_TABLE_OPTIONS) as scratch:
         lines = _lines(documents)
         signatures = scratch.store(similarity.signatures(lines))
-        members = _bucket_members(signatures, scratch)
+        members = _bucket_members(signatures, similarity, scratch)
         occurrences = scratch.store(_occurrences(lines, signatures, members, similarity))
         texts = scratch.store(occurrences.select("key", "line").dropna().dropDuplicates(["key"]))
 

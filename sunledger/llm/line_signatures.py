@@ -15,17 +15,22 @@ from pyspark.sql import functions as F
 # Lines are shingled as UTF-32, where the n-th character is found without reading those before it.
 _CHAR_BYTES = 4
 
-# A bin permutes hashes of so many bits by an odd factor that is one bit shorter, so that no product overflows.
+# A bin permutes hashes of so many bits by an odd factor. The products are meant to wrap around.
 _HASH_BITS = 32
 
+# Unsigned hashes are held as signed integers that are so much lower. An odd factor keeps that offset.
+_OFFSET = 2 ** (_HASH_BITS - 1)
+
 # Updating a bin's running minimum costs far more than permuting a hash, so a row brings this many shingles.
-_SHINGLES_PER_ROW = 16
+# From about 48 on, the code that hashes them is too long for the JVM to compile.
+_SHINGLES_PER_ROW = 32
 
 # Signatures may agree in this much smaller a share of bins than the threshold: over four standard deviations.
 _AGREEMENT_SLACK_PCT = 30
 
-# The columns that hold the 64-bit words of a parity bitmap.
-_PARITIES = tuple(f"parity_{word}" for word in range(4))
+# Shingles are dealt to the 64-bit words of a parity bitmap in two steps, each by so many bits of their hash.
+_DEALING_BITS = 2
+_PARITIES = tuple(f"parity_{word}" for word in range(2 ** (2 * _DEALING_BITS)))
 
 _ANSI_SETTING = "spark.sql.ansi.enabled"
 
@@ -57,26 +62,19 @@ class LineSimilarity:
         `sketch` with a few bits of every bin.
         """
         wide, places = F.col("wide"), range(_SHINGLES_PER_ROW)
+        bands, rows, bits = range(self.bands), range(self.band_rows), self._sketch_bits
 
         # A line's last row is filled up with its last shingle, which changes no minimum.
         def hashed(place: int) -> Column:
-            start = F.least(F.col("start") + place * _CHAR_BYTES, self._last_start(wide))
-            return F.shiftrightunsigned(self._shingle_at(wide, start), 64 - _HASH_BITS).alias(f"hash_{place}")
-
-        hashes = (
-            lines.where(F.length("line") >= self.shingle_chars)
-            .groupBy("key")
-            .agg(F.count("*").alias("copies"), F.first("line").alias("line"))
-            .select("key", "copies", _wide("line").alias("wide"))
-            .withColumn("start", F.explode(self._starts(wide, _SHINGLES_PER_ROW)))
-            .select("key", "copies", *map(hashed, places))
-        )
-        bands, rows, bits = range(self.bands), range(self.band_rows), self._sketch_bits
+            start = F.least(F.col("start") + place * _CHAR_BYTES, "last_start")
+            unsigned = F.shiftrightunsigned(self._shingle_at(wide, start), 64 - _HASH_BITS)
+            return (unsigned - _OFFSET).cast("int").alias(f"hash_{place}")
 
+        # A 32-bit product needs no mask. The JVM finds the least of them faster once they are widened.
         def minimum(band: int, row: int) -> Column:
             factor = random.Random(band * self.band_rows + row).getrandbits(_HASH_BITS - 1) | 1
-            permuted = ", ".join(f"(hash_{place} * {factor}L) & {2**_HASH_BITS - 1}L" for place in places)
-            return F.expr(f"min(least({permuted})) AS min_{band}_{row}")
+            permuted = ", ".join(f"bigint(hash_{place} * {factor})" for place in places)
+            return F.expr(f"min(least({permuted})) + {_OFFSET}L AS min_{band}_{row}")
 
         def band_hash(band: int) -> Column:
             return F.xxhash64(F.lit(band), *(f"min_{band}_{row}" for row in rows))
@@ -85,12 +83,25 @@ class LineSimilarity:
             bins = (f"shiftleft(min_{band}_{row} & {2**bits - 1}, {band * bits})" for band in bands)
             return F.expr(" | ".join(bins)).alias(f"col{row + 1}")
 
+        strides = (
+            lines.where(self.has_shingle("line"))
+            .groupBy("key")
+            .agg(F.count("*").alias("copies"), F.first("line").alias("line"))
+            .select("key", "copies", _wide("line").alias("wide"))
+            .withColumn("last_start", self._last_start(wide))
+            .withColumn("start", F.explode(self._starts(wide, _SHINGLES_PER_ROW)))
+        )
         # The lines are partitioned by key already, so their shingles are folded back without a shuffle.
-        with _unchecked_arithmetic(lines.sparkSession):
+        with _wrapping_arithmetic(lines.sparkSession):
+            hashes = strides.select("key", "copies", *map(hashed, places))
             minima = hashes.groupBy("key", "copies").agg(*(minimum(band, row) for band in bands for row in rows))
         sketch = F.struct(*map(packed, rows)).alias("sketch")
         return minima.select("key", "copies", F.array(*map(band_hash, bands)).alias("bands"), sketch)
 
+    def has_shingle(self, line: str) -> Column:
+        """Whether a line is long enough for a shingle, told without counting all its characters."""
+        return F.substring(line, self.shingle_chars, 1) != ""
+
     def may_link(self, sketch: str, other: str) -> Column:
         """Whether two sketches agree in enough bins to be worth an exact comparison."""
         lowest_bits = sum(1 << band * self._sketch_bits for band in range(self.bands))
@@ -122,21 +133,32 @@ class LineSimilarity:
         return self._allows(2 * only_own + F.size(other) - F.size(shingles), sizes)
 
     def parities(self, shingles: str) -> dict[str, Column]:
-        """The words of a bitmap in which each shingle of a set flips one bit (Sandes, Teodoro and Melo, 2020)."""
-        flipped = "bits ^ shiftleft(1L, int(shiftrightunsigned(shingle, 58)))"
+        """A bitmap in which each shingle of a set flips one bit (Sandes, Teodoro and Melo, 2020).
+
+        It only tells sets apart while it has several times as many bits as they have differing shingles.
+        """
+
+        def dealt(hashes: str, shift: int) -> str:
+            mask = 2**_DEALING_BITS - 1 << shift
+            hands = (f"filter({hashes}, s -> s & {mask}L = {hand << shift}L)" for hand in range(2**_DEALING_BITS))
+            return f"array({', '.join(hands)})"
+
+        parity = "aggregate(word, 0L, (bits, s) -> bits ^ shiftleft(1L, int(shiftrightunsigned(s, 58))))"
+        words = f"transform({dealt('hand', _DEALING_BITS)}, word -> {parity})"
+        bitmap = F.expr(f"flatten(transform({dealt(shingles, 0)}, hand -> {words}))")
 
-        def parity(word: int) -> Column:
-            step = f"if(pmod(shingle, {len(_PARITIES)}) = {word}, {flipped}, bits)"
-            return F.expr(f"aggregate({shingles}, 0L, (bits, shingle) -> {step})")
+        # With an array's bounds checks, the code of a join on all the words is too long for the JVM to compile.
+        def as_struct(own: Column) -> Column:
+            return F.struct(*(own[word].alias(name) for word, name in enumerate(_PARITIES)))
 
-        return {name: parity(word) for word, name in enumerate(_PARITIES)}
+        return {"parities": F.transform(F.array(bitmap), as_struct)[0]}
 
     def parities_allow(self, side: str, other: str, sizes: Column) -> Column:
         """Whether the `parities` of two sides of a join leave room for a link.
 
         This loses none: two sets differ in at least as many shingles as their bitmaps do in bits.
         """
-        differing = " + ".join(f"bit_count({side}.{name} ^ {other}.{name})" for name in _PARITIES)
+        differing = " + ".join(f"bit_count({side}.parities.{name} ^ {other}.parities.{name})" for name in _PARITIES)
         return self._allows(F.expr(differing), sizes)
 
     def _allows(self, differing: Column, sizes: Column) -> Column:
@@ -153,8 +175,8 @@ class LineSimilarity:
 
 
 @contextmanager
-def _unchecked_arithmetic(spark: SparkSession) -> Iterator[None]:
-    """Build steps whose products cannot overflow without the check for it, which costs as much as all their other work.
+def _wrapping_arithmetic(spark: SparkSession) -> Iterator[None]:
+    """Build steps whose integer products wrap around, where they would otherwise be checked for overflow.
 
     An expression keeps the mode that it was built in, so no job runs under the changed setting.
     """

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
 
@@ -19,6 +19,9 @@ PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 
+# Hashes hardly repeat, so the writer would build a dictionary of each column only to give it up.
+HASH_TABLE_OPTIONS = {**PARQUET_OPTIONS, "parquet.enable.dictionary": "false"}
+
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
@@ -31,9 +34,9 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, path: str, options: Mapping[str, str] = PARQUET_OPTIONS) -> DataFrame:
     with releasing_shuffles(rows.sparkSession):
-        rows.write.options(**PARQUET_OPTIONS).parquet(path)
+        rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -50,8 +53,9 @@ def parts(size: int | None, limit: int) -> int:
 class Scratch:
     """A new folder for tables that are needed only inside a `with` block, and removed at its end."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, options: Mapping[str, str] = PARQUET_OPTIONS):
         self._spark = spark
+        self._options = options
         self._folder = fresh_folder(spark, "scratch")
         self._numbers = count()
 
@@ -63,4 +67,4 @@ class Scratch:
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
     def store(self, rows: DataFrame) -> DataFrame:
-        return _write_and_read(rows, f"{self._folder}/{next(self._numbers)}")
+        return _write_and_read(rows, f"{self._folder}/{next(self._numbers)}", self._options)

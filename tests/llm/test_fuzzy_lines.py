@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from sunledger.llm import fuzzy_lines
 from sunledger.llm.fuzzy_lines import dedup_lines
 from sunledger.llm.line_signatures import LineSimilarity
 from sunledger.sources.literals import literal_table
@@ -146,3 +147,45 @@ def test_signing_checks_no_permutation_for_overflow_and_leaves_the_session_stric
     code = capsys.readouterr().out
     assert "hashUnsafeBytes" in code and code.count("multiplyExact") < similarity.bins
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
+def test_wrapping_products_give_every_band_its_unsigned_minima(spark):
+    similarity, text = LineSimilarity(), "é語😀 " + prose(2, 60)
+    lines = literal_table(spark, [(length, text[:length]) for length in range(110)], "key long, line string")
+    factors = [random.Random(number).getrandbits(31) | 1 for number in range(similarity.bins)]
+    minima = []
+    for key, hashes in lines.where("key >= 7").select("key", similarity.shingle_set("line")).collect():
+        least = [min((shingle >> 32) * factor % 2**32 for shingle in hashes) for factor in factors]
+        minima += [(key, band, *least[4 * band :][:4]) for band in range(similarity.bands)]
+    bins = literal_table(spark, minima, "key long, band int, a long, b long, c long, d long")
+    expected = bins.select("key", "band", F.xxhash64("band", *"abcd"))
+    signed = similarity.signatures(lines).select("key", F.posexplode("bands"))
+    assert sorted(map(tuple, signed.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_parity_bitmaps_rule_out_long_lines_that_differ_in_many_shingles(spark):
+    similarity, letters = LineSimilarity(), random.Random(0)
+    texts = ["".join(letters.choices(string.ascii_lowercase, k=1000)) for _ in range(100)]
+    shifts = [20 + 60 * (number % 4) for number in range(len(texts))]
+    pairs = [(shift, text[:800], text[shift:][:800]) for shift, text in zip(shifts, texts)]
+    rows = literal_table(spark, pairs, "shift int, own string, other string")
+    for side in ("own", "other"):
+        bitmap = F.struct(*(words.alias(name) for name, words in similarity.parities(side).items()))
+        rows = rows.withColumn(side, similarity.shingle_set(side)).withColumn(side, bitmap)
+    verdicts = rows.select("shift", similarity.parities_allow("own", "other", F.lit(2 * 794))).collect()
+    assert set(map(tuple, verdicts)) == {(20, True), (80, True), (140, False), (200, False)}
+
+
+def test_shared_buckets_are_found_once_each_in_parcels_and_in_crowds(spark, monkeypatch, many_tasks):
+    monkeypatch.setattr(fuzzy_lines, "_PARCEL_BUCKETS", 100)
+    sizes = {bucket: 1 + bucket % 4 for bucket in range(-300, 300)} | {-(2**63): 2, 2**63 - 1: 1, 777: 3000}
+    rows = [(bucket, key) for bucket, size in sizes.items() for key in range(size)]
+    shared = fuzzy_lines._shared_buckets(literal_table(spark, rows, "bucket long, key long"), len(rows))
+    assert sorted(row.bucket for row in shared.collect()) == sorted(bucket for bucket in sizes if sizes[bucket] > 1)
+
+
+def test_a_line_is_blank_only_if_all_of_it_is_whitespace(spark):
+    # Made up for the test: lines that begin with whitespace, control characters and other scripts.
+    lines = ["", " \t\r", "\x0b\x0c", "  indented", "\x00", "\x1f ", "!", "\xa0", "語", "😀" * 6, "😀" * 7, "😀" * 8]
+    rows = [(number, "\n".join(lines)) for number in range(2)]
+    assert results(dedup_lines(table(spark, rows))) == dedup_by_all_pairs(rows)
